@@ -1,0 +1,14 @@
+"""Row filters."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_among(column: str, values: Collection) -> Column:
+    """Whether a column holds one of the values, which may include null, in a form that Spark pushes into a scan."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.isnull(column) if None in values else listed
