@@ -41,7 +41,7 @@ def upsert_orders_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = silver.table("orders")
     source = feeds.latest_order_changes(data.table("order_feed").where(identified))
     changes = stage_changes(source, orders, feeds.ORDER_RULE, Scratch(spark))
-    apply_changes(changes, orders, feeds.ORDER_RULE)
+    apply_changes(changes, orders)
     return summaries.order_changes_by_month(orders.read(), changes)
 
 
@@ -63,7 +63,8 @@ def kpi_refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = house.gold.replace("fact_sales", star.sales_fact(lines))
     before = stage(house.gold.replace("kpi_daily_revenue", kpis.daily_revenue(sales)))
 
-    orders, daily_revenue = house.silver.table("orders"), house.gold.table("kpi_daily_revenue")
+    orders, order_items = house.silver.table("orders"), house.silver.table("order_items")
+    fact, daily_revenue = house.gold.table("fact_sales"), house.gold.table("kpi_daily_revenue")
     upsert(feeds.latest_order_changes(feed), orders, feeds.ORDER_RULE)
-    refresh_sales(feed, orders, silver["order_items"], products, house.gold.table("fact_sales"), daily_revenue)
+    refresh_sales(feed, orders, order_items, products, fact, daily_revenue)
     return summaries.revenue_before_and_after(before, daily_revenue.read())

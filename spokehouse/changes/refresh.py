@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spokehouse.functions.filters import is_among
+from spokehouse.functions.literals import is_among
 from spokehouse.marts import kpis, star
 from spokehouse.operators.joins import outside
 from spokehouse.storage.scratch import Scratch
@@ -16,25 +16,25 @@ from spokehouse.storage.targets import Table
 from spokehouse.storage.upsert import read_matching, replace_rows
 
 
-def refresh_days(daily_revenue: Table, sales: DataFrame, changed_sales: DataFrame) -> None:
-    """Recompute from ``sales`` the revenue of the days that occur in ``changed_sales``; days left empty disappear.
+def order_days(sales: DataFrame) -> set:
+    """The distinct order dates, null included. The calendar bounds their number, however many sales there are."""
+    return {row.order_date for row in sales.select("order_date").distinct().collect()}
 
-    The days are bounded by the calendar, so they are collected into a filter that reaches the scan of ``sales``.
-    """
-    days = {row.order_date for row in changed_sales.select("order_date").distinct().collect()}
+
+def refresh_days(daily_revenue: Table, sales: DataFrame, days: set) -> None:
+    """Recompute the given days of the unpartitioned revenue table from ``sales``; days left without any disappear."""
     affected = is_among("order_date", days)
     fresh = kpis.daily_revenue(sales.where(affected))
     if not daily_revenue.exists():
         daily_revenue.create(fresh)
     elif days:
-        with Scratch(daily_revenue.spark) as scratch:
-            replace_rows(daily_revenue, daily_revenue.read().where(affected).select("order_date"), scratch.stage(fresh))
+        daily_revenue.rewrite(daily_revenue.read().where(~affected).unionByName(fresh))
 
 
 def refresh_sales(
     changed_orders: DataFrame,
     orders: Table,
-    order_items: DataFrame,
+    order_items: Table,
     products: DataFrame,
     fact: Table,
     daily_revenue: Table,
@@ -46,8 +46,8 @@ def refresh_sales(
     """
     with Scratch(fact.spark) as scratch:
         changed = scratch.stage(changed_orders.select("order_id").distinct())
-        lines = star.sales_lines(order_items, read_matching(orders, changed, ["order_id"]), products)
-        fresh = scratch.stage(star.sales_fact(lines))
-        outdated = read_matching(fact, changed, ["order_id"])
-        refresh_days(daily_revenue, outside(fact.read(), changed).unionByName(fresh), outdated.unionByName(fresh))
+        lines, headers, outdated = (read_matching(table, changed, ["order_id"]) for table in (order_items, orders, fact))
+        fresh = scratch.stage(star.sales_fact(star.sales_lines(lines, headers, products)))
+        sales = outside(fact.read(), changed).unionByName(fresh)
+        refresh_days(daily_revenue, sales, order_days(outdated.unionByName(fresh)))
         replace_rows(fact, changed, fresh)

@@ -46,6 +46,11 @@ def as_instant(time: Column) -> Column:
     return F.timestamp_seconds(seconds_between(wall_time(_EPOCH), time))
 
 
+def utc_now() -> Column:
+    """The current time in UTC as a zoneless timestamp. Local time would run backwards when daylight saving ends."""
+    return wall_time(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(F.current_timestamp())
+
+
 def run_time(fixed: datetime | None = None) -> Column:
     """The time to stamp on stored rows: ``fixed`` for a repeatable run, otherwise the time of the write."""
     return F.current_timestamp() if fixed is None else F.lit(fixed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,9 @@ def comparable_amount(amount: Column | str) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values, and zero if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def finite(value: Column | str) -> Column:
+    """A value, or null if it is NaN or infinite: one such amount would otherwise spoil a whole model."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(F.abs(value) < math.inf, value)

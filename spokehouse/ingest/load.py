@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.concurrency import run_concurrently
 from spokehouse.entities import ENTITIES, INGESTED_AT
+from spokehouse.functions.dates import utc_now
 from spokehouse.functions.names import lowercase_names, quoted
 from spokehouse.ingest.inference import infer_schemas
 from spokehouse.lakehouse import Namespace
@@ -112,7 +113,7 @@ class BronzeLoader:
         if options.run_no is not None:
             records = records.withColumns({"file_name": F.col(_SOURCE_FILE), "run_no": F.lit(options.run_no)})
         if options.arrivals is None:
-            records = records.withColumn(INGESTED_AT, F.localtimestamp())
+            records = records.withColumn(INGESTED_AT, utc_now())
         else:
             landed = options.arrivals.where(F.col("entity") == entity).select("file_name", "landed_at")
             records = records.join(landed.toDF(_SOURCE_FILE, INGESTED_AT), _SOURCE_FILE, "left")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.concurrency import run_concurrently
 from spokehouse.entities import ENTITIES
+from spokehouse.functions.literals import sql_literal
 from spokehouse.storage import filesystem
 from spokehouse.storage.partitioning import Partitioning, by_key_range
 from spokehouse.storage.scratch import Scratch
-from spokehouse.storage.targets import Table, sql_literal
+from spokehouse.storage.targets import Table
 
 BRONZE_LAYOUTS = {name: entity.layout for name, entity in ENTITIES.items() if entity.layout}
 
@@ -25,8 +26,6 @@ MERGE_LAYOUTS = {
     "customer_ltv": by_key_range("customer_id"),
     "orders": by_key_range("order_id"),
     "order_items": by_key_range("order_id"),
-    "order_sales": by_key_range("order_id"),
-    "sales_lines": by_key_range("order_id"),
     "fact_sales": by_key_range("order_id"),
     "products": by_key_range("product_id"),
     "stocks": by_key_range("product_id", bits=16),
@@ -58,10 +57,10 @@ class Namespace:
                 self.table(name).register()
         return self
 
-    def table(self, name: str) -> Table:
-        """The table of this name, whether or not it exists yet."""
+    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        """The table of this name, whether or not it exists yet; by default partitioned as ``layouts`` says."""
         location = filesystem.join_path(self.location, name) if self.location else None
-        return Table(self.spark, f"{self.name}.{name}", self.layouts.get(name), self.format, location)
+        return Table(self.spark, f"{self.name}.{name}", partitioning or self.layouts.get(name), self.format, location)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""

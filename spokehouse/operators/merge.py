@@ -106,18 +106,18 @@ def plan_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataF
     )
 
 
-def effective(changes: DataFrame) -> DataFrame:
-    """The planned changes that alter the target: inserts and updates."""
-    return changes.where(F.col("outcome").isin(INSERT, UPDATE))
+def effective(changes: DataFrame, identifying: Sequence[str]) -> DataFrame:
+    """The planned inserts and updates, with ``before`` cut down to the columns that identify the replaced row."""
+    before = F.struct(*(f"before.{quoted(name)}" for name in dict.fromkeys(identifying)))
+    return changes.where(F.col("outcome").isin(INSERT, UPDATE)).withColumn("before", before)
 
 
-def superseded(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of the target rows that the planned changes replace."""
-    updates = changes.where(F.col("outcome") == UPDATE)
-    return updates.select(*(f"before.{quoted(name)}" for name in dict.fromkeys(columns)))
+def superseded(changes: DataFrame) -> DataFrame:
+    """The target rows that the changes replace."""
+    return changes.where(F.col("outcome") == UPDATE).select("before.*")
 
 
 def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The rows of ``target`` after an upsert of ``source``: matches updated, the rest inserted, nothing deleted."""
-    changes = effective(plan_changes(target, latest_changes(source, rule), rule))
-    return outside(target, superseded(changes, [*rule.keys, rule.version])).unionByName(changes.select("after.*"))
+    changes = effective(plan_changes(target, latest_changes(source, rule), rule), [*rule.keys, rule.version])
+    return outside(target, superseded(changes)).unionByName(changes.select("after.*"))

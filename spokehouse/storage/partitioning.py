@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_of, read_date
-from spokehouse.functions.filters import is_among
+from spokehouse.functions.literals import is_among
+
+_FEW_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -33,12 +35,14 @@ class Partitioning:
         """Rows with their partition column."""
         return rows.withColumn(self.column, self.value())
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for writing.
+    def arrange(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
+        """Prepare rows for writing, given the ``partitions`` that they fall into if those are known.
 
         Rebalancing gathers each partition's rows, so that not every task writes a small file into every folder, and
-        splits a hot partition over as many tasks as its size calls for.
+        splits a hot partition over as many tasks as its size calls for. A few folders are not worth that shuffle.
         """
+        if partitions is not None and len(partitions) <= _FEW_FOLDERS:
+            return self.attach(rows)
         return self.attach(rows).hint("rebalance", self.column)
 
     def hide(self, rows: DataFrame) -> DataFrame:

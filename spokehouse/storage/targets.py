@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from spokehouse.functions.literals import sql_literal
 from spokehouse.functions.names import quoted
 from spokehouse.storage import filesystem
 from spokehouse.storage.partitioning import Partitioning
@@ -28,11 +29,6 @@ class SchemaChange(ValueError):
     """A replacement has other columns or types than the stored table."""
 
 
-def sql_literal(value: object) -> str:
-    """A value as SQL text, for the statements that take no parameters."""
-    return "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Target(ABC):
     """What tables and folders have in common."""
 
@@ -55,7 +51,7 @@ class Target(ABC):
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving the stored files alone."""
+        """Add rows, leaving the stored files alone. A missing target is created."""
 
     @abstractmethod
     def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
@@ -82,22 +78,24 @@ class Target(ABC):
 
     def _load(self, folder: str) -> DataFrame:
         """Read a folder, giving the partition column its declared type rather than one guessed from folder names."""
-        rows = self.spark.read.load(filesystem.literal_path(folder), self.format)
-        if self.partitioning is None:
+        path = filesystem.literal_path(folder)
+        rows = self.spark.read.load(path, self.format)
+        if self.partitioning is None or dict(rows.dtypes).get(self.partitioning.column) == self.partitioning.data_type:
             return rows
         column = self.partitioning.column
-        return rows.withColumn(column, rows[column].cast(self.partitioning.data_type))
+        declared = rows.withColumn(column, rows[column].cast(self.partitioning.data_type)).schema
+        return self.spark.read.load(path, self.format, declared)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return self.partitioning.arrange(rows) if self.partitioning else rows
+    def _arranged(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
+        return self.partitioning.arrange(rows, partitions) if self.partitioning else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._arranged(rows).write.format(self.format)
+    def _writer(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrameWriter:
+        writer = self._arranged(rows, partitions).write.format(self.format)
         return writer.partitionBy(self.partitioning.column) if self.partitioning else writer
 
-    def _swap_partitions(self, rows: DataFrame, folder: str) -> None:
+    def _swap_partitions(self, rows: DataFrame, partitions: Collection, folder: str) -> None:
         """Spark writes beside the old partitions and swaps them at commit, so a failed job changes nothing."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(folder, mode="overwrite")
+        self._writer(rows, partitions).option("partitionOverwriteMode", "dynamic").save(folder, mode="overwrite")
 
 
 @dataclass(frozen=True)
@@ -134,15 +132,20 @@ class Table(Target):
             if error.getCondition() in _NO_DATA_FILES:
                 return
             raise
-        partitioned_by = f"PARTITIONED BY ({quoted(self.partitioning.column)})" if self.partitioning else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toDDL()}) USING {self.format} {partitioned_by} "
-            f"LOCATION {sql_literal(self.location)}"
-        )
-        if self.partitioning:
-            self.spark.catalog.recoverPartitions(self.name)
+        create = f"CREATE TABLE {self.name} ({schema.toDDL()}) USING {self.format}"
+        if self.partitioning is None:
+            self.spark.sql(f"{create} LOCATION {sql_literal(self.location)}")
+            return
+        # Created right on a stream's output, a table would get its partition column's type guessed from folder names.
+        elsewhere = sql_literal(filesystem.join_path(self.location, "_empty"))
+        self.spark.sql(f"{create} PARTITIONED BY ({quoted(self.partitioning.column)}) LOCATION {elsewhere}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_literal(self.location)}")
+        self.spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame) -> None:
+        if not self.exists():
+            self.create(rows)
+            return
         self._arranged(rows).select(*map(quoted, self._scan().columns)).write.insertInto(self.name)
         self.refresh()
 
@@ -188,7 +191,7 @@ class Table(Target):
             raise ValueError(f"the change would empty a numeric null partition of {self.name}, which Spark cannot clear")
         if filled:
             details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-            self._swap_partitions(rows, details["Location"])
+            self._swap_partitions(rows, filled, details["Location"])
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(clause, filled))}")
         no_rows = ", ".join("null" for name in rows.columns if name != self.partitioning.column)
         for value in emptied:
@@ -249,7 +252,7 @@ class Folder(Target):
     def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
         if emptied:
             raise ValueError(f"the change would empty a partition of {self.path}; that needs a catalog table")
-        self._swap_partitions(rows, self.path)
+        self._swap_partitions(rows, filled, self.path)
 
     def _scan(self) -> DataFrame:
         return self._load(self.path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,8 @@ def upsert(source: DataFrame, target: Target, rule: MergeRule) -> DataFrame:
     The source's column names are lower-cased, and only its latest row per key counts. Matched rows are updated unless
     the source is older, unmatched rows are inserted, and nothing is deleted. Repeating an upsert changes nothing,
     except that a row with a null in its key is inserted again, unless the rule lets null keys match.
+
+    The source's keys are read once ahead of its rows, so stage a source that may change between two reads.
     """
     if isinstance(target, Folder) and target.partitioning.source not in rule.keys:
         raise ValueError("a folder must be partitioned by a key column; use a table if rows can change partition")
@@ -31,47 +31,37 @@ def upsert(source: DataFrame, target: Target, rule: MergeRule) -> DataFrame:
         rows.sparkSession.sql(merge_statement(source, target, rule), source=rows)
     else:
         with Scratch(target.spark) as scratch:
-            apply_changes(stage_changes(source, target, rule, scratch), target, rule)
+            apply_changes(stage_changes(source, target, rule, scratch), target)
     return target.read()
 
 
 def stage_changes(source: DataFrame, target: Target, rule: MergeRule, scratch: Scratch) -> DataFrame:
     """The inserts and updates that ``source``, with one row per key, makes in ``target``.
 
-    They are staged, so they stay valid once the target has changed and can serve as a change log.
+    They are staged, so they stay valid once the target has changed and can serve as a change log. Of a replaced row
+    they keep what is needed to find it again: its key, its version and the column that decides its partition.
     """
-    source = scratch.stage(source)
-    return scratch.stage(effective(plan_changes(read_matching(target, source, rule.keys), source, rule)))
-
-
-def apply_changes(changes: DataFrame, target: Target, rule: MergeRule) -> None:
-    """Write the result of :func:`stage_changes` to the target."""
     placed_by = [target.partitioning.source] if target.partitioning else []
-    replace_rows(target, superseded(changes, [*rule.keys, rule.version, *placed_by]), changes.select("after.*"))
-
+    if set(placed_by) & set(rule.keys):
+        candidates = target.read(*partitions_of(target, source))
+    else:
+        # A match may lie anywhere. Keys that measure below the broadcast threshold filter the target during its scan.
+        candidates = within(target.read(), source.select(*map(quoted, rule.keys)))
+    return scratch.stage(effective(plan_changes(candidates, source, rule), [*rule.keys, rule.version, *placed_by]))
 
-def read_matching(target: Target, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is among the staged rows ``wanted``.
 
-    If the key decides the partition, only those partitions are read. While the wanted keys measure below Spark's
-    broadcast threshold, the target is filtered during its scan and never shuffled.
-    """
-    partitions = None
-    if target.partitioning and target.partitioning.source in keys:
-        (partitions,) = _partitions_of(target, wanted)
-    return within(target.read(partitions), wanted.select(*map(quoted, keys)))
+def apply_changes(changes: DataFrame, target: Target) -> None:
+    """Write the result of :func:`stage_changes` to the target."""
+    replace_rows(target, superseded(changes), changes.select("after.*"))
 
 
 def replace_rows(target: Target, stale: DataFrame, fresh: DataFrame) -> None:
     """Remove the stored rows that equal a row of ``stale`` in all of its columns, and add ``fresh``.
 
     Only partitions that lose or gain a row are rewritten, so ``stale`` must include the column that the target is
-    partitioned by. Both frames are read more than once: stage them if they are costly. A missing target is created.
+    partitioned by. Both frames are read more than once: stage them if they are costly.
     """
-    if not target.exists():
-        target.create(fresh)
-        return
-    losing, gaining = _partitions_of(target, stale, fresh)
+    losing, gaining = partitions_of(target, stale, fresh)
     if not losing:
         if gaining:
             target.append(fresh)
@@ -79,11 +69,29 @@ def replace_rows(target: Target, stale: DataFrame, fresh: DataFrame) -> None:
     filled, emptied = gaining, set()
     if target.partitioning and (only_losing := losing - gaining):
         stored = target.read(only_losing)
-        occupied, surviving = _partitions_of(target, stored, outside(stored, stale))
+        occupied, surviving = partitions_of(target, stored, outside(stored, stale))
         filled, emptied = gaining | surviving, occupied - surviving
     target.rewrite(outside(target.read(filled), stale).unionByName(fresh), filled, emptied)
 
 
+def read_matching(target: Target, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows whose key is among the staged rows ``wanted``, read only from partitions that can hold them."""
+    prunable = target.partitioning and target.partitioning.source in keys
+    stored = target.read(*partitions_of(target, wanted)) if prunable else target.read()
+    return within(stored, wanted.select(*map(quoted, keys)))
+
+
+def partitions_of(target: Target, *frames: DataFrame) -> list[set]:
+    """The partitions that each frame's rows belong to. This collects at most one value per folder and frame."""
+    partition = target.partitioning.value() if target.partitioning else F.lit(0)
+    tagged = union_all(
+        frame.select(F.lit(position).alias("frame"), partition.alias("partition"))
+        for position, frame in enumerate(frames)
+    )
+    found = tagged.distinct().collect()
+    return [{row.partition for row in found if row.frame == position} for position in range(len(frames))]
+
+
 def merge_statement(source: DataFrame, target: Target, rule: MergeRule) -> str:
     """The upsert as a MERGE statement for transactional formats, with ``{source}`` standing for the source rows."""
     assigned = rule.assigned(source, target.read())
@@ -96,14 +104,3 @@ def merge_statement(source: DataFrame, target: Target, rule: MergeRule) -> str:
         f"MERGE INTO {target.identifier} AS target USING {{source}} AS source ON {rule.matches} {when_matched}"
         f"WHEN NOT MATCHED THEN INSERT ({', '.join(values)}) VALUES ({', '.join(values.values())})"
     )
-
-
-def _partitions_of(target: Target, *frames: DataFrame) -> list[set]:
-    """The partitions that each frame's rows belong to. This collects at most one value per folder and frame."""
-    partition = target.partitioning.value() if target.partitioning else F.lit(0)
-    tagged = union_all(
-        frame.select(F.lit(position).alias("frame"), partition.alias("partition"))
-        for position, frame in enumerate(frames)
-    )
-    found = tagged.distinct().collect()
-    return [{row.partition for row in found if row.frame == position} for position in range(len(frames))]

@@ -12,6 +12,7 @@ from spokehouse.changes.feeds import FEED_VERSION, ORDER_RULE, STOCK_RULE, order
 from spokehouse.functions.dates import as_instant, hour_of
 from spokehouse.operators.latest import precedence
 from spokehouse.operators.merge import MergeRule
+from spokehouse.storage.scratch import Scratch
 from spokehouse.storage.targets import Table, Target
 from spokehouse.storage.upsert import upsert
 from spokehouse.streaming.runner import StreamRun
@@ -48,7 +49,13 @@ def count_hourly_activity(
     counts = messages.groupBy(
         F.window(_EVENT_TIME, "1 hour"), hour_of(F.col("changed_at")).alias("hour_start"), "order_status"
     ).agg(F.count("*").alias("message_count"))
-    return run.each_batch(counts.drop("window"), lambda batch: upsert(batch, table, _HOURLY_RULE))
+
+    def store(batch: DataFrame) -> None:
+        # Staged, because every read of the batch would run the stateful operators again.
+        with Scratch(table.spark) as scratch:
+            upsert(scratch.stage(batch), table, _HOURLY_RULE)
+
+    return run.each_batch(counts.drop("window"), store)
 
 
 def with_message_columns(orders: DataFrame) -> DataFrame:

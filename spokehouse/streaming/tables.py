@@ -1,8 +1,9 @@
 """Streaming jobs that keep silver and gold tables current as raw rows arrive.
 
-A correction may come years after the row it corrects, so no watermark could bound these jobs' state. They keep it in
-partitioned tables instead and merge each micro-batch into them. Whatever the order and the boundaries of the batches,
-and however often one is repeated, the tables end up equal to a rebuild from all rows.
+A correction may come years after the row it corrects, so no watermark could bound these jobs' state. The gold jobs
+append every version they receive to a partitioned table instead, and recompute from it only the orders, days or
+customers that a batch concerns. Appending rewrites nothing, and versions that a repeated batch appends twice fall away
+with all other copies. Whatever the order and boundaries of the batches, the result equals a rebuild from all rows.
 """
 
 from __future__ import annotations
@@ -13,59 +14,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.changes.refresh import refresh_days
-from spokehouse.cleaning.clean import clean_increment
+from spokehouse.changes.refresh import order_days, refresh_days
+from spokehouse.cleaning.clean import clean_increment, current_rows
 from spokehouse.concurrency import run_concurrently
-from spokehouse.entities import ORDER_ITEMS, ORDERS, Entity
+from spokehouse.entities import INGESTED_AT, ORDER_ITEMS, ORDERS, Entity
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.marts import kpis, star
-from spokehouse.operators.joins import lookup, union_all, within
-from spokehouse.operators.merge import latest_changes
+from spokehouse.operators.joins import lookup, outside, union_all, within
+from spokehouse.operators.latest import latest_by_key
+from spokehouse.storage.partitioning import by_month
 from spokehouse.storage.scratch import Scratch
-from spokehouse.storage.targets import Target
-from spokehouse.storage.upsert import read_matching, replace_rows, upsert
+from spokehouse.storage.upsert import partitions_of, replace_rows, upsert
 from spokehouse.streaming.runner import StreamRun
 
 # A fact that is maintained line by line also needs the line number.
 MAINTAINED_FACT = (*star.FACT_SALES[:2], "order_item_id", *star.FACT_SALES[2:])
 
 
-def merge_raw_rows(raw: DataFrame, entity: Entity, silver_table: Target) -> None:
-    """Clean a batch of an entity's raw rows and merge it into the entity's silver table."""
-    rows, rule = clean_increment(raw, entity)
-    upsert(rows, silver_table, rule)
-
-
 def maintain_silver(raw: DataFrame, entity: Entity, house: Lakehouse, run: StreamRun) -> StreamingQuery:
-    """Keep an entity's silver table current from a stream of its raw rows."""
+    """Clean each batch of an entity's raw rows and merge it into the entity's silver table."""
     table = house.silver.create().table(entity.name)
-    return run.each_batch(raw, lambda batch: merge_raw_rows(batch, entity, table))
+    rows, rule = clean_increment(raw, entity)
+    return run.each_batch(rows, lambda batch: upsert(batch, table, rule))
 
 
 def maintain_sales_fact(
     raw_orders: DataFrame, raw_order_items: DataFrame, products: DataFrame, house: Lakehouse, run: StreamRun
 ) -> StreamingQuery:
-    """Keep ``fact_sales`` current from independent streams of raw orders and raw order lines.
+    """Keep ``fact_sales`` current from independent streams of raw orders and raw order lines; products are static.
 
     Both streams run as one query, so the fact has a single writer and a single checkpoint. A line whose order has not
-    arrived waits in the silver table, and enters the fact with the batch that brings the order.
+    arrived waits among the versions, and enters the fact with the batch that brings the order.
     """
-    streams = ((ORDERS, raw_orders), (ORDER_ITEMS, raw_order_items))
-    silver, fact = house.silver.create(), house.gold.create().table("fact_sales")
+    streams = {"orders": raw_orders, "order_items": raw_order_items}
+    fact = house.gold.create().table("fact_sales")
+    versions = {name: house.silver.create().table(f"{name}_versions", fact.partitioning) for name in streams}
 
     def apply(batch: DataFrame) -> None:
-        with Scratch(fact.spark) as scratch:
-            changed_orders = batch.select(F.coalesce("orders.order_id", "order_items.order_id").alias("order_id"))
-            jobs = {"changed": partial(scratch.stage, changed_orders.distinct())}
-            for entity, _ in streams:
-                arrived = batch.where(F.isnotnull(entity.name)).select(f"{entity.name}.*")
-                jobs[entity.name] = partial(merge_raw_rows, arrived, entity, silver.table(entity.name))
-            changed = run_concurrently(fact.spark, jobs)["changed"]
-            orders, order_items = (read_matching(silver.table(entity.name), changed, ["order_id"]) for entity, _ in streams)
-            fresh = scratch.stage(star.sales_lines(order_items, orders, products).select(*MAINTAINED_FACT))
-            replace_rows(fact, changed, fresh)
+        changed = batch.select(F.coalesce("orders.order_id", "order_items.order_id").alias("order_id")).distinct()
+        jobs = {"partitions": partial(partitions_of, fact, changed)}
+        for name, table in versions.items():
+            jobs[name] = partial(table.append, batch.where(F.isnotnull(name)).select(f"{name}.*"))
+        (partitions,) = run_concurrently(fact.spark, jobs)["partitions"]
 
-    return run.each_batch(union_all(raw.select(F.struct("*").alias(entity.name)) for entity, raw in streams), apply)
+        order_items, orders = (
+            current_rows(within(versions[entity.name].read(partitions), changed), entity)
+            for entity in (ORDER_ITEMS, ORDERS)
+        )
+        fresh = star.sales_lines(order_items, orders, products).select(*MAINTAINED_FACT)
+        if not fact.exists():
+            fact.create(fresh)
+        elif partitions:
+            fact.rewrite(outside(fact.read(partitions), changed).unionByName(fresh), partitions)
+
+    return run.each_batch(union_all(raw.select(F.struct("*").alias(name)) for name, raw in streams.items()), apply)
 
 
 def maintain_daily_revenue(
@@ -73,16 +75,20 @@ def maintain_daily_revenue(
 ) -> StreamingQuery:
     """Keep ``kpi_daily_revenue`` current from a stream of raw order lines; cleaned orders and products are static.
 
-    The latest version of each sales line is kept, with its amount and day, in the silver table ``sales_lines``.
+    Line versions are stored with their order's date and by month, so a day is recomputed from its own month alone.
     """
-    lines, revenue = house.silver.create().table("sales_lines"), house.gold.create().table("kpi_daily_revenue")
-    order_dates = orders.select("order_id", "order_date")
+    versions = house.silver.create().table("dated_line_versions", by_month("order_date", "order_month"))
+    revenue = house.gold.create().table("kpi_daily_revenue")
 
     def apply(batch: DataFrame) -> None:
-        rows, rule = clean_increment(batch, ORDER_ITEMS)
-        with Scratch(lines.spark) as scratch:
-            arrived = scratch.stage(lookup(star.priced_lines(rows, products), order_dates, "order_id", "inner"))
-            refresh_days(revenue, upsert(arrived, lines, rule), arrived)
+        arrived = lookup(batch, orders.select("order_id", "order_date"), "order_id", "inner")
+        jobs = {"append": partial(versions.append, arrived), "days": partial(order_days, arrived)}
+        days = run_concurrently(versions.spark, jobs)["days"]
+
+        months = {day and day.replace(day=1) for day in days}
+        # All versions of a line share their date. As part of the key, it is filtered on before they are compared.
+        lines = latest_by_key(versions.read(months), [*ORDER_ITEMS.keys, "order_date"], [INGESTED_AT])
+        refresh_days(revenue, star.priced_lines(lines, products), days)
 
     return run.each_batch(raw_order_items, apply)
 
@@ -92,23 +98,23 @@ def maintain_customer_value(
 ) -> StreamingQuery:
     """Keep the measures of ``customer_ltv`` current from a stream of raw orders; their amounts are static.
 
-    The latest version of each order is kept in the silver table ``order_sales``. A correction can move an order to
-    another customer, and only that table remembers the previous one. It is therefore written last, so that a batch
-    that is repeated after a failure still finds everyone it affects.
+    A correction can move an order to another customer, so a batch concerns everyone who is named in any version of
+    its orders. A customer who is left without orders disappears.
     """
-    orders, value = house.silver.create().table("order_sales"), house.gold.create().table("customer_ltv")
+    versions = house.silver.create().table("valued_order_versions")
+    value = house.gold.create().table("customer_ltv")
+
+    def all_versions_of(orders: DataFrame) -> DataFrame:
+        return within(versions.read(), orders.select("order_id").distinct())
 
     def apply(batch: DataFrame) -> None:
-        rows, rule = clean_increment(batch, ORDERS)
-        with Scratch(orders.spark) as scratch:
-            arrived = scratch.stage(latest_changes(rows, rule).join(order_amounts, "order_id"))
-            if not orders.exists():
-                value.replace(kpis.customer_value(arrived))
-            else:
-                versions = read_matching(orders, arrived, rule.keys).unionByName(arrived)
-                affected = scratch.stage(versions.select("customer_id").distinct())
-                their_orders = latest_changes(within(orders.read(), affected).unionByName(arrived), rule)
-                replace_rows(value, affected, scratch.stage(kpis.customer_value(their_orders)))
-            upsert(arrived, orders, rule)
+        versions.append(lookup(batch, order_amounts.select("order_id", "net_amount"), "order_id", "inner"))
+        if not value.exists():
+            value.create(kpis.customer_value(current_rows(versions.read(), ORDERS)))
+            return
+        with Scratch(value.spark) as scratch:
+            concerned = scratch.stage(all_versions_of(batch).select("customer_id").distinct())
+            orders = current_rows(all_versions_of(within(versions.read(), concerned)), ORDERS)
+            replace_rows(value, concerned, scratch.stage(within(kpis.customer_value(orders), concerned)))
 
     return run.each_batch(raw_orders, apply)
