@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.changes import feeds, summaries
 from spokehouse.changes.refresh import refresh_sales
+from spokehouse.concurrency import side_by_side
 from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.marts import kpis, star
 from spokehouse.operators.merge import plan_changes
@@ -54,17 +55,18 @@ def upsert_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the merged order feed through to the stored sales fact and daily revenue; show days before and after."""
-    data, house = Dataset(spark, data_dir), Lakehouse.isolated(spark, MERGE_LAYOUTS)
-    products, feed = data.raw("products"), data.table("order_feed")
-    silver = house.silver.replace_tables(
-        {"orders": feeds.versioned(data.current("orders")), "order_items": data.current("order_items")}
+    data = Dataset(spark, data_dir)
+    house = data.lakehouse(MERGE_LAYOUTS, entities=["order_items"])
+    orders, fact = house.silver.create().table("orders"), house.gold.create().table("fact_sales")
+    daily_revenue = house.gold.table("kpi_daily_revenue")
+    sales, _ = side_by_side(
+        spark,
+        lambda: fact.replace(star.sales_fact(data.sales().lines())),
+        lambda: orders.replace(feeds.versioned(data.current("orders"))),
     )
-    lines = star.sales_lines(silver["order_items"], silver["orders"], products)
-    sales = house.gold.replace("fact_sales", star.sales_fact(lines))
-    before = stage(house.gold.replace("kpi_daily_revenue", kpis.daily_revenue(sales)))
+    before = stage(daily_revenue.replace(kpis.daily_revenue(sales)))
 
-    orders, order_items = house.silver.table("orders"), house.silver.table("order_items")
-    fact, daily_revenue = house.gold.table("fact_sales"), house.gold.table("kpi_daily_revenue")
+    feed = data.table("order_feed")
     upsert(feeds.latest_order_changes(feed), orders, feeds.ORDER_RULE)
-    refresh_sales(feed, orders, order_items, products, fact, daily_revenue)
+    refresh_sales(feed, orders, house.bronze.table("order_items"), data.raw("products"), fact, daily_revenue)
     return summaries.revenue_before_and_after(before, daily_revenue.read())

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from spokehouse.cleaning.clean import current_rows
+from spokehouse.concurrency import side_by_side
+from spokehouse.entities import ORDER_ITEMS
 from spokehouse.functions.literals import is_among
 from spokehouse.marts import kpis, star
 from spokehouse.operators.joins import outside
@@ -41,13 +44,20 @@ def refresh_sales(
 ) -> None:
     """Update the sales fact and daily revenue for the ``order_id`` values in ``changed_orders``.
 
-    The days that an order leaves are known only from its old fact rows, so the fact is written last: a refresh that
-    fails half way still finds them when it is run again.
+    ``orders`` holds cleaned rows; ``order_items`` may be raw, since only the lines of those orders are cleaned. The
+    days that an order leaves are known only from its old fact rows, so the fact is written last: a refresh that fails
+    half way still finds them when it is run again.
     """
     with Scratch(fact.spark) as scratch:
         changed = scratch.stage(changed_orders.select("order_id").distinct())
-        lines, headers, outdated = (read_matching(table, changed, ["order_id"]) for table in (order_items, orders, fact))
-        fresh = scratch.stage(star.sales_fact(star.sales_lines(lines, headers, products)))
-        sales = outside(fact.read(), changed).unionByName(fresh)
-        refresh_days(daily_revenue, sales, order_days(outdated.unionByName(fresh)))
+
+        def of_changed_orders(table: Table) -> DataFrame:
+            return read_matching(table, changed, ["order_id"])
+
+        def stage_fresh_sales() -> DataFrame:
+            lines = current_rows(of_changed_orders(order_items), ORDER_ITEMS)
+            return scratch.stage(star.sales_fact(star.sales_lines(lines, of_changed_orders(orders), products)))
+
+        fresh, old_days = side_by_side(fact.spark, stage_fresh_sales, lambda: order_days(of_changed_orders(fact)))
+        refresh_days(daily_revenue, outside(fact.read(), changed).unionByName(fresh), old_days | order_days(fresh))
         replace_rows(fact, changed, fresh)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_of
 from spokehouse.operators.joins import union_all
-from spokehouse.operators.merge import INSERT, UPDATE
+from spokehouse.operators.merge import INSERT, UPDATE, takes_effect
 
 
 def stock_outcomes(changes: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def stock_outcomes(changes: DataFrame) -> DataFrame:
         "after.product_id",
         "outcome",
         F.col("before.quantity").alias("old_quantity"),
-        F.col("after.quantity").alias("new_quantity"),
+        F.when(takes_effect(), F.col("after.quantity")).otherwise(F.col("before.quantity")).alias("new_quantity"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.entities import INGESTED_AT, PROCESSED_AT, Entity
 from spokehouse.functions.dates import run_time
 from spokehouse.functions.names import lowercase_columns
-from spokehouse.operators.latest import latest_by_key, precedence
+from spokehouse.operators.latest import columns_to_decide, latest_by_key, precedence
 from spokehouse.operators.merge import MergeRule
 
 
@@ -32,6 +32,14 @@ def current_rows(raw: DataFrame, entity: Entity, version: Sequence[str] = (INGES
     return apply_rules(latest_raw(raw, entity, version), entity)
 
 
+def current_columns(raw: DataFrame, entity: Entity, columns: Sequence[str]) -> DataFrame:
+    """The business key and some raw ``columns`` of :func:`current_rows`, reading only what it takes to decide them."""
+    raw = lowercase_columns(raw)
+    keys = entity.keys_in(raw.columns)
+    narrow = raw.select(*columns_to_decide(raw.columns, keys, [INGESTED_AT], columns))
+    return current_rows(narrow, entity).select(*dict.fromkeys([*keys, *columns]))
+
+
 def clean(
     raw: DataFrame, entity: Entity, version: Sequence[str] = (INGESTED_AT,), processed_at: datetime | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,3 +33,8 @@ def run_concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], Result
     if failures:
         raise JobsFailed(failures) from next(iter(failures.values()))
     return {name: future.result() for name, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """:func:`run_concurrently` for the unnamed steps of one job, with the results in the order of the steps."""
+    return list(run_concurrently(spark, {f"step {number}": job for number, job in enumerate(jobs, start=1)}).values())

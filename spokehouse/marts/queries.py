@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.cleaning.clean import clean
-from spokehouse.concurrency import run_concurrently
+from spokehouse.concurrency import side_by_side
 from spokehouse.entities import CUSTOMERS, PROCESSED_AT
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.marts import kpis, star
@@ -35,7 +35,7 @@ def dim_staffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact: one row per current order line of a known order and product."""
-    return _gold_table("fact_sales", star.sales_fact(Dataset(spark, data_dir).sales_lines()))
+    return _gold_table("fact_sales", star.sales_fact(Dataset(spark, data_dir).sales().lines()))
 
 
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,47 +46,42 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order lines that the sales fact drops, with the reason and the revenue at stake."""
-    data = Dataset(spark, data_dir)
-    rejects = star.rejected_lines(data.current("order_items"), data.raw("orders"), data.raw("products"))
-    return _gold_table("fact_sales_rejects", rejects)
+    return _gold_table("fact_sales_rejects", Dataset(spark, data_dir).sales().rejected_lines())
 
 
 def sales_star_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact and its four dimensions as one wide table for dashboards."""
     data = Dataset(spark, data_dir)
     dimensions = (_product_dimension(data), data.current("customers"), data.current("stores"), data.current("staffs"))
-    return _gold_table("sales_star_extract", star.flattened_sales(data.sales_lines(), *dimensions))
+    return _gold_table("sales_star_extract", star.flattened_sales(data.sales().lines_of_any_product(), *dimensions))
 
 
 def kpi_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store net revenue per order day."""
-    return _gold_table("kpi_daily_revenue", kpis.daily_revenue(Dataset(spark, data_dir).sales_lines()))
+    return _gold_table("kpi_daily_revenue", kpis.daily_revenue(Dataset(spark, data_dir).sales().lines("order_date")))
 
 
 def kpi_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store net sales per product, and return all products with the best sellers first."""
-    totals = _gold_table("kpi_top_products", kpis.product_sales(Dataset(spark, data_dir).sales_lines()))
+    totals = _gold_table("kpi_top_products", Dataset(spark, data_dir).sales().per_product())
     return totals.orderBy(F.desc_nulls_last("total_sales"), "product_id")
 
 
 def top_ten_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and name the ten best-selling products."""
     data = Dataset(spark, data_dir)
-    return kpis.best_sellers(kpis.product_sales(data.sales_lines()), data.current("products"), count=10)
+    return kpis.best_sellers(data.sales().per_product(), data.current("products", "product_name"), count=10)
 
 
 def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each buyer's lifetime value and attributes, computed from the stored sales fact and silver customers."""
     data, house = Dataset(spark, data_dir), Lakehouse.isolated(spark)
-    stored = run_concurrently(
+    sales, customers = side_by_side(
         spark,
-        {
-            "sales": lambda: house.gold.replace("fact_sales", star.sales_fact(data.sales_lines())),
-            "customers": lambda: house.silver.replace("customers", clean(data.raw("customers"), CUSTOMERS)),
-        },
+        lambda: house.gold.replace("fact_sales", star.sales_fact(data.sales().lines())),
+        lambda: house.silver.replace("customers", clean(data.raw("customers"), CUSTOMERS)),
     )
-    value = kpis.described_customer_value(stored["sales"], stored["customers"])
-    return house.gold.replace("customer_ltv", value).drop(PROCESSED_AT)
+    return house.gold.replace("customer_ltv", kpis.described_customer_value(sales, customers)).drop(PROCESSED_AT)
 
 
 def _product_dimension(data: Dataset) -> DataFrame:

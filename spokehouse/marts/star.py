@@ -24,6 +24,10 @@ FACT_SALES = (
 )
 FACT_INVENTORY = ("store_id", "product_id", "quantity")
 
+ORDER_HEADER = (
+    "order_id", "store_id", "customer_id", "staff_id", "order_date", "required_date", "shipped_date", "order_status"
+)
+
 
 def with_product_group_names(rows: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``brand_name`` and ``category_name``; a null or unknown id gives a null name."""
@@ -51,20 +55,25 @@ def staff_dimension(staffs: DataFrame) -> DataFrame:
     return staffs.select(*DIM_STAFFS)
 
 
-def priced_lines(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    """The order lines of known products, with ``gross_amount`` and ``net_amount``.
+def of_known_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows whose ``product_id`` is known. Only the ids are read, so raw products serve as well as cleaned ones."""
+    return lookup(rows, products.select("product_id").distinct(), "product_id", "left_semi")
 
-    Only the ids of ``products`` are read, so raw products serve as well as cleaned ones.
-    """
-    lines = lookup(order_items, products.select("product_id").distinct(), "product_id", "left_semi")
-    return lines.withColumns({"gross_amount": gross_amount(), "net_amount": net_amount()})
+
+def with_amounts(order_items: DataFrame) -> DataFrame:
+    """Order lines with their ``gross_amount`` and ``net_amount``."""
+    return order_items.withColumns({"gross_amount": gross_amount(), "net_amount": net_amount()})
+
+
+def priced_lines(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """The order lines of known products, with their amounts."""
+    return with_amounts(of_known_products(order_items, products))
 
 
 def order_headers(orders: DataFrame) -> DataFrame:
-    """The columns that an order passes on to its lines."""
-    references = ("order_id", "store_id", "customer_id", "staff_id")
-    dates = ("order_date", "required_date", "shipped_date")
-    return orders.select(*references, *dates, F.col("order_status").alias("status"))
+    """The columns that an order passes on to its lines, as far as ``orders`` has them."""
+    present = (name for name in ORDER_HEADER if name in orders.columns)
+    return orders.select(*present).withColumnRenamed("order_status", "status")
 
 
 def sales_lines(order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -77,15 +86,6 @@ def order_amounts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.sum("net_amount").alias("net_amount"), F.count("*").alias("line_count"))
 
 
-def order_sales(order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The sales lines rolled up to one row per order, for reports that do not look at products.
-
-    Lines are summed before they meet their order. The join is then one to one, however large an order is, and
-    counting orders afterwards needs no distinct count.
-    """
-    return order_amounts(priced_lines(order_items, products)).join(order_headers(orders), "order_id")
-
-
 def sales_fact(lines: DataFrame) -> DataFrame:
     """The published columns of the sales lines."""
     return lines.select(*FACT_SALES)
@@ -96,10 +96,10 @@ def inventory_fact(stocks: DataFrame, taken_at: datetime | None = None) -> DataF
     return stocks.select(*FACT_INVENTORY, run_time(taken_at).alias("last_updated"))
 
 
-def rejected_lines(order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The order lines that are no sales lines, each with the first ``reason`` that applies and its ``net_amount``.
+def with_reject_reasons(order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The order lines that are no sales lines, each with the first ``reason`` that applies.
 
-    Only the ids of ``orders`` and ``products`` are read.
+    Only ids are compared, so all three may be raw rows as well as cleaned ones.
     """
     lines = order_items
     for key, parents in (("product_id", products), ("order_id", orders)):
@@ -110,15 +110,18 @@ def rejected_lines(order_items: DataFrame, orders: DataFrame, products: DataFram
         .when(F.isnull("product_id"), "null_product")
         .when(F.isnull("known_product_id"), "unknown_product")
     )
-    return lines.select(
-        "order_id", "product_id", "order_item_id", reason.alias("reason"), net_amount().alias("net_amount")
-    ).where(F.isnotnull("reason"))
+    return lines.select(*order_items.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+
+
+def reject_fact(rejects: DataFrame) -> DataFrame:
+    """The published columns of the rejected lines, with the revenue at stake as ``net_amount``."""
+    return rejects.select("order_id", "product_id", "order_item_id", "reason", net_amount().alias("net_amount"))
 
 
 def flattened_sales(
     lines: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame, staffs: DataFrame
 ) -> DataFrame:
-    """The sales lines with the descriptive columns of all four dimensions, for tools that cannot join."""
+    """The lines of known products with the descriptive columns of all four dimensions, for tools that cannot join."""
     attributes = {
         "store_id": stores.select("store_id", "store_name"),
         "staff_id": staffs.select("staff_id", F.col("full_name").alias("staff_name")),
@@ -128,12 +131,12 @@ def flattened_sales(
             F.col("state").alias("customer_state"),
             "email_domain",
         ),
-        # Last, so that the long product names go through no further shuffle.
-        "product_id": products.select("product_id", "product_name", "brand_name", "category_name"),
     }
     for key, dimension in attributes.items():
         lines = lookup(lines, dimension, key)
-    return lines.select(
+    # Last, so that the long product names go through no further shuffle.
+    names = products.select("product_id", "product_name", "brand_name", "category_name")
+    return lookup(lines, names, "product_id", "inner").select(
         "order_id", "product_id", "order_item_id", "order_date", "status", "quantity", "net_amount",
         "product_name", "brand_name", "category_name", "customer_name", "customer_state", "email_domain",
         "store_name", "staff_name",

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.concurrency import run_concurrently
+from spokehouse.concurrency import side_by_side
 from spokehouse.functions.money import comparable_amount, finite
 from spokehouse.functions.special import hypergeometric, log_gamma
 from spokehouse.models.likelihood import maximize
@@ -73,9 +73,9 @@ class LifetimeModel:
     @classmethod
     def fit(cls, histories: DataFrame) -> LifetimeModel:
         """Fit both parts to all of the :func:`purchase_histories`."""
-        fits = {"purchases": lambda: _fit_purchases(histories), "spend": lambda: _fit_spend(histories)}
-        parameters = run_concurrently(histories.sparkSession, fits)
-        return cls(**parameters["purchases"], **parameters["spend"])
+        spark = histories.sparkSession
+        purchases, spend = side_by_side(spark, lambda: _fit_purchases(histories), lambda: _fit_spend(histories))
+        return cls(**purchases, **spend)
 
     def score(self, histories: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
         """Each buyer's chance of still being a customer, and their expected purchases and value within the horizon."""

@@ -15,27 +15,31 @@ from spokehouse.sources.dataset import Dataset
 
 def ltv_revenue_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """Each earlier buyer's predicted revenue in the half-year from ``cutoff``, beside the actual one."""
-    return outlook.revenue_prediction(Dataset(spark, data_dir).order_sales(), cutoff)
+    return outlook.revenue_prediction(_customer_sales(spark, data_dir), cutoff)
 
 
 def repeat_purchase_probability(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """Each earlier buyer's probability of ordering in the half-year from ``cutoff``, beside whether they did."""
-    return outlook.repeat_probability(Dataset(spark, data_dir).order_sales(), cutoff)
+    return outlook.repeat_probability(_customer_sales(spark, data_dir), cutoff)
 
 
 def ltv_probabilistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's expected remaining value over three years, from a model of purchase rate, drop-out and spend."""
-    histories = purchase_histories(Dataset(spark, data_dir).order_sales())
+    histories = purchase_histories(_customer_sales(spark, data_dir))
     return LifetimeModel.fit(histories).score(histories)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and money."""
-    return segment_customers(Dataset(spark, data_dir).order_sales())
+    return segment_customers(_customer_sales(spark, data_dir))
 
 
 def store_revenue_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2024, 12, 1), days: int = 31
 ) -> DataFrame:
     """Each store's forecast daily revenue for the month from ``start``, beside the actual one."""
-    return forecast_store_revenue(Dataset(spark, data_dir).order_sales(), start, days)
+    return forecast_store_revenue(Dataset(spark, data_dir).sales().per_order("store_id", "order_date"), start, days)
+
+
+def _customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).sales().per_order("customer_id", "order_date")

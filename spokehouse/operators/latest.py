@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted
 
+_RANK = "_rank"
+
 
 def precedence(columns: Sequence[str], keys: Sequence[str], version: Sequence[str]) -> list[str]:
     """The columns that decide between two rows of one key: the version first, then the rest in table order."""
@@ -21,11 +23,23 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     Ties go to the greatest remaining columns (null lowest, NaN highest), so the survivor depends neither on input
     order nor on task retries. Null keys group together; without any key, only exact copies are removed.
 
-    Every task reduces its own rows before the shuffle, so a key with any number of versions sends at most one row per
-    task.
+    Spark applies the rank limit within every task before the shuffle, so a key with any number of versions sends at
+    most one row per task.
     """
     deciding = precedence(rows.columns, keys, version)
     if not keys or not deciding:
         return rows.distinct()
-    latest = rows.groupBy(*map(quoted, keys)).agg(F.max(F.struct(*map(quoted, deciding))).alias("_latest"))
-    return latest.select(*(quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns))
+    latest_first = Window.partitionBy(*map(quoted, keys)).orderBy(*(F.desc(quoted(name)) for name in deciding))
+    return rows.withColumn(_RANK, F.row_number().over(latest_first)).where(F.col(_RANK) == 1).drop(_RANK)
+
+
+def columns_to_decide(
+    columns: Sequence[str], keys: Sequence[str], version: Sequence[str], wanted: Collection[str]
+) -> list[str]:
+    """The columns that :func:`latest_by_key` needs to get the ``wanted`` ones right.
+
+    Columns of lower precedence than all of those only choose among rows that agree in them, and need not be read.
+    """
+    deciding = precedence(columns, keys, version)
+    last = max((deciding.index(name) for name in wanted if name not in keys), default=-1)
+    return [*keys, *deciding[: last + 1]]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import lowercase_columns, quoted
@@ -60,7 +60,8 @@ class MergeRule:
         not_older = f"source.{quoted(self.version)} >= target.{quoted(self.version)}"
         if not self.tie_breakers:
             return not_older
-        source, target = (", ".join(f"{side}.{quoted(name)}" for name in self.ordering) for side in ("source", "target"))
+        names = [quoted(name) for name in self.ordering]
+        source, target = (", ".join(f"{side}.{name}" for name in names) for side in ("source", "target"))
         return f"{not_older} AND struct({source}) > struct({target})"
 
     def assigned(self, source: DataFrame, target: DataFrame) -> list[str]:
@@ -81,8 +82,8 @@ def plan_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataF
     """Tell what merging ``source``, which has one row per key, would do.
 
     Returns one row per source row: its ``outcome``, the matched target row as the struct ``before`` (null without a
-    match), and the row as it would be stored as the struct ``after``. Columns that the source does not supply keep
-    the target's value, and are null in inserted rows.
+    match), and the row that an insert or update would store as the struct ``after``. Columns that the source does not
+    supply keep the target's value, and are null in inserted rows.
     """
     assigned = rule.assigned(source, target)
     pairs = source.alias("source").join(
@@ -97,19 +98,27 @@ def plan_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataF
     )
     stored = F.struct(*(f"target.{quoted(name)}" for name in target.columns))
     offered = F.struct(*(f"{'source' if name in assigned else 'target'}.{quoted(name)}" for name in target.columns))
-    return pairs.withColumn("_outcome", outcome).select(
-        F.col("_outcome").alias("outcome"),
+    return pairs.select(
+        outcome.alias("outcome"),
         F.when(F.col("_matched"), stored).alias("before"),
-        F.when(F.col("_outcome").isin(INSERT, UPDATE), offered.cast(target.schema.toNullable()))
-        .otherwise(stored)
-        .alias("after"),
+        offered.cast(target.schema.toNullable()).alias("after"),
     )
 
 
-def effective(changes: DataFrame, identifying: Sequence[str]) -> DataFrame:
-    """The planned inserts and updates, with ``before`` cut down to the columns that identify the replaced row."""
-    before = F.struct(*(f"before.{quoted(name)}" for name in dict.fromkeys(identifying)))
-    return changes.where(F.col("outcome").isin(INSERT, UPDATE)).withColumn("before", before)
+def takes_effect() -> Column:
+    """Whether a planned change is an insert or an update."""
+    return F.col("outcome").isin(INSERT, UPDATE)
+
+
+def effective_changes(target: DataFrame, source: DataFrame, rule: MergeRule, keep: Sequence[str] = ()) -> DataFrame:
+    """The inserts and updates among :func:`plan_changes`.
+
+    ``before`` holds only the key, the version and the columns to ``keep``, so that values which the source replaces
+    are never read from the target.
+    """
+    identifying = dict.fromkeys([*rule.keys, rule.version, *keep])
+    before = F.struct(*(f"before.{quoted(name)}" for name in identifying))
+    return plan_changes(target, source, rule).where(takes_effect()).withColumn("before", before)
 
 
 def superseded(changes: DataFrame) -> DataFrame:
@@ -119,5 +128,5 @@ def superseded(changes: DataFrame) -> DataFrame:
 
 def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The rows of ``target`` after an upsert of ``source``: matches updated, the rest inserted, nothing deleted."""
-    changes = effective(plan_changes(target, latest_changes(source, rule), rule), [*rule.keys, rule.version])
+    changes = effective_changes(target, latest_changes(source, rule), rule)
     return outside(target, superseded(changes)).unionByName(changes.select("after.*"))

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.entities import ENTITIES, PROCESSED_AT
+from spokehouse.entities import PROCESSED_AT
 from spokehouse.ingest.load import LoadOptions
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.operators.joins import union_all
@@ -31,13 +30,13 @@ _KPI_KEYS = {"kpi_daily_revenue": "order_date", "kpi_top_products": "product_id"
 
 def silver_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all nine raw tables into silver tables, and profile their columns."""
-    tables = build_silver(_lakehouse_over(Dataset(spark, data_dir)))
+    tables = build_silver(Dataset(spark, data_dir).lakehouse())
     return profile_tables({name: rows.drop(PROCESSED_AT) for name, rows in tables.items()}, "table_name")
 
 
 def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine gold tables from silver, and return each one's row count and control total."""
-    house = _lakehouse_over(Dataset(spark, data_dir))
+    house = Dataset(spark, data_dir).lakehouse()
     build_silver(house)
     return union_all(
         rows.agg(
@@ -82,12 +81,3 @@ def _runs(data: Dataset, runs_as_of: Iterable[str | None]) -> Iterator[dict[str,
     house, checkpoint_dir = Lakehouse.isolated(data.spark), Scratch(data.spark).path("checkpoints")
     for as_of in runs_as_of:
         yield run_layers(house, files.land(before=as_of).folder, checkpoint_dir, LoadOptions(arrivals=archive.files))
-
-
-def _lakehouse_over(data: Dataset) -> Lakehouse:
-    """New layers whose bronze tables are the data folder's raw tables, registered where they lie."""
-    house = Lakehouse.isolated(data.spark)
-    bronze = replace(house.bronze, layouts={}).create()
-    for name in ENTITIES:
-        replace(bronze.table(name), location=data.path(f"raw_{name}")).register(data.raw(name).schema)
-    return replace(house, bronze=bronze)

@@ -16,10 +16,10 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_RANK_ERROR = 0.0005
 
 
-def customer_value(lines: DataFrame) -> DataFrame:
+def customer_value(sales: DataFrame) -> DataFrame:
     """Each buyer's exact revenue, with an estimated number of orders and the average order value that follows."""
     orders = F.hll_sketch_estimate(F.hll_sketch_agg("order_id", SKETCH_BITS))
-    value = lines.groupBy("customer_id").agg(
+    value = sales.groupBy("customer_id").agg(
         F.sum("net_amount").alias("total_revenue"), F.greatest(orders, F.lit(1)).alias("purchase_estimate")
     )
     return value.withColumn("avg_order_value", F.col("total_revenue") / F.col("purchase_estimate"))

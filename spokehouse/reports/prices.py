@@ -28,7 +28,7 @@ def price_periods(raw_products: DataFrame) -> DataFrame:
 
 
 def price_audit(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Per product, how many sales lines were priced below or above the catalogue price at the start of their day.
+    """Per known product, how many lines were priced below or above the catalogue price at the start of their day.
 
     A product's versions are reduced to one per day, so its list of prices is bounded by the calendar, and lines that
     agree in day and price search that list only once.
@@ -42,7 +42,7 @@ def price_audit(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
     )
     sold = lines.groupBy("product_id", "order_date", "list_price").agg(F.count("*").alias("lines"))
     in_force = F.array_max(F.filter("prices", lambda price: price.valid_from <= F.col("order_date")))
-    priced = lookup(sold, catalogue, "product_id").withColumn("catalogue_price", in_force.list_price)
+    priced = lookup(sold, catalogue, "product_id", "inner").withColumn("catalogue_price", in_force.list_price)
 
     markup = F.nanvl(F.col("list_price") - F.col("catalogue_price"), F.lit(None))
     counted = {

@@ -10,38 +10,37 @@ from spokehouse.sources.dataset import Dataset
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its line totals, keeping orders without lines."""
-    data = Dataset(spark, data_dir)
-    return sales.totals_per_order(data.priced_lines(), data.current("orders"))
+    return Dataset(spark, data_dir).sales().summarise(sales.totals_per_order, "customer_id", "order_date")
 
 
 def store_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders per store and month, beside the same month a year earlier."""
     data = Dataset(spark, data_dir)
-    return sales.revenue_by_store_and_month(data.order_sales(), data.current("stores"))
+    return sales.revenue_by_store_and_month(data.sales().per_order("store_id", "order_date"), data.current("stores"))
 
 
 def category_brand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, gross and net revenue by category and brand, with subtotals and a grand total."""
     data = Dataset(spark, data_dir)
-    return sales.revenue_by_category_and_brand(
-        data.sales_lines(), data.current("products"), data.current("brands"), data.current("categories")
-    )
+    lines, products = data.sales().lines_of_any_product("order_id"), data.current("products", "category_id", "brand_id")
+    return sales.revenue_by_category_and_brand(lines, products, data.current("brands"), data.current("categories"))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each category in each year."""
     data = Dataset(spark, data_dir)
-    return sales.best_sellers_per_category(data.sales_lines(), data.current("products"), count=5)
+    products = data.current("products", "category_id", "product_name")
+    return sales.best_sellers_per_category(data.sales().lines_of_any_product("order_date"), products, count=5)
 
 
 def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by sales, with the share of revenue that the best sellers make up."""
-    return sales.revenue_shares(Dataset(spark, data_dir).sales_lines())
+    return sales.revenue_shares(Dataset(spark, data_dir).sales().per_product())
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue as a gapless series with a seven-day mean and a running total."""
-    return sales.revenue_trend(Dataset(spark, data_dir).order_sales())
+    return sales.revenue_trend(Dataset(spark, data_dir).sales().lines("order_date"))
 
 
 def shipping_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,34 +50,34 @@ def shipping_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share orders, and how much more often than by chance."""
-    return sales.product_affinities(Dataset(spark, data_dir).sales_lines())
+    return sales.product_affinities(Dataset(spark, data_dir).sales().line_keys())
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's scores from 1 to 5 on recency, frequency and money."""
-    return customers.rfm_scores(Dataset(spark, data_dir).order_sales())
+    return customers.rfm_scores(Dataset(spark, data_dir).sales().per_order("customer_id", "order_date"))
 
 
 def customer_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each monthly cohort of first-time buyers, who returns and how value per customer builds up."""
-    return customers.cohort_value(Dataset(spark, data_dir).order_sales())
+    return customers.cohort_value(Dataset(spark, data_dir).sales().per_order("customer_id", "order_date"))
 
 
 def customer_value_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, buyers and revenue compared across states, cities and email domains."""
     data = Dataset(spark, data_dir)
-    return customers.value_by_attribute(data.order_sales(), data.current("customers"))
+    return customers.value_by_attribute(data.sales().lines("customer_id"), data.current("customers"))
 
 
 def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customer ids that share an email or phone, which deduplication by id cannot find."""
-    return customers.duplicate_groups(Dataset(spark, data_dir).current("customers"))
+    return customers.duplicate_groups(Dataset(spark, data_dir).current("customers", "email", "phone"))
 
 
 def staff_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff who sold in each store, ranked by their revenue."""
     data = Dataset(spark, data_dir)
-    return staff.sales_ranking(data.order_sales(), data.current("staffs"))
+    return staff.sales_ranking(data.sales().per_order("store_id", "staff_id"), data.current("staffs"))
 
 
 def staff_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def staff_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_team_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rolled up the management hierarchy, so that every manager sees the whole team's revenue."""
     data = Dataset(spark, data_dir)
-    return staff.team_revenue(data.order_sales(), data.current("staffs"))
+    return staff.team_revenue(data.sales().lines("staff_id"), data.current("staffs"))
 
 
 def inventory_value_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def inventory_value_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock set against sales per store and product, to find shortages and stock that never sells."""
     data = Dataset(spark, data_dir)
-    return inventory.stock_cover(data.current("stocks"), data.sales_lines())
+    return inventory.stock_cover(data.current("stocks"), data.sales().lines("store_id", "order_date"))
 
 
 def inventory_month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +116,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the sales lines priced below or above the catalogue price of their order day."""
     data = Dataset(spark, data_dir)
-    return prices.price_audit(data.sales_lines(), data.raw("products"))
+    return prices.price_audit(data.sales().lines_of_any_product("order_date"), data.raw("products"))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,19 +142,19 @@ def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customer_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer value with an estimated order count, the cheaper option for a very large fact."""
-    return estimates.customer_value(Dataset(spark, data_dir).sales_lines())
+    return estimates.customer_value(Dataset(spark, data_dir).sales().per_order("customer_id"))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers by store and month, and at every coarser level."""
-    return estimates.distinct_buyers(Dataset(spark, data_dir).order_sales())
+    return estimates.distinct_buyers(Dataset(spark, data_dir).sales().per_order("customer_id", "store_id", "order_date"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per store."""
-    return estimates.order_value_quantiles(Dataset(spark, data_dir).order_sales())
+    return estimates.order_value_quantiles(Dataset(spark, data_dir).sales().per_order("store_id"))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that appear on at least one in 500 sales lines, with estimated counts."""
-    return estimates.frequent_products(Dataset(spark, data_dir).sales_lines(), min_share=0.002)
+    return estimates.frequent_products(Dataset(spark, data_dir).sales().line_keys(), min_share=0.002)

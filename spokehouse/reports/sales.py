@@ -1,7 +1,7 @@
 """Sales by order, store, product and day.
 
-Reports take ``lines`` (one row per sales line) if they look at products, and otherwise the far smaller ``sales`` (one
-row per order that has sales lines).
+Reports take either ``lines``, one row per sales line, or ``sales``, one row per order that has sales lines. Those that
+also take ``products`` leave out the lines of any other product.
 """
 
 from __future__ import annotations
@@ -84,10 +84,10 @@ def best_sellers_per_category(lines: DataFrame, products: DataFrame, count: int
     )
 
 
-def revenue_shares(lines: DataFrame) -> DataFrame:
-    """All products with positive sales, ranked, with their own and their cumulative share of those sales."""
+def revenue_shares(product_sales: DataFrame) -> DataFrame:
+    """All products with positive ``total_sales``, ranked, with their own and their cumulative share of those sales."""
     sales = F.col("total_sales")
-    totals = kpis.product_sales(lines).withColumn("total_sales", comparable_amount(sales)).where(sales > 0)
+    totals = product_sales.withColumn("total_sales", comparable_amount(sales)).where(sales > 0)
     ranking = running.ordered(totals, ["total_sales", "product_id"], descending=["total_sales"])
     overall = ranking.rows.agg(F.sum(sales)).scalar()
     return ranking.with_preceding(better=running.total(F.lit(1)), better_sales=running.total(sales)).rows.select(
@@ -99,13 +99,13 @@ def revenue_shares(lines: DataFrame) -> DataFrame:
     )
 
 
-def revenue_trend(sales: DataFrame) -> DataFrame:
+def revenue_trend(lines: DataFrame) -> DataFrame:
     """Revenue for every calendar day from the first sale to the last, with a seven-day mean and a running total.
 
     The windows have no groups, but see one row per day however many sales there are.
     """
     by_day = Window.orderBy("order_date")
-    sold = sales.where(F.isnotnull("order_date")).groupBy("order_date").agg(sum_or_zero("net_amount").alias("revenue"))
+    sold = lines.where(F.isnotnull("order_date")).groupBy("order_date").agg(sum_or_zero("net_amount").alias("revenue"))
     idle_days = F.zeroifnull(F.datediff(F.lead("order_date").over(by_day), "order_date") - 1)
     days = (
         sold.withColumn("idle_days", idle_days)

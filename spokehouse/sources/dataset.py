@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from spokehouse.cleaning.clean import current_rows
+from spokehouse.cleaning.clean import current_columns, current_rows
 from spokehouse.entities import ENTITIES, INGESTED_AT
-from spokehouse.marts import star
+from spokehouse.lakehouse import Lakehouse
+from spokehouse.marts.raw_sales import RawSales
 from spokehouse.sources.archive import LineArchive
 from spokehouse.storage.filesystem import join_path, literal_path
+from spokehouse.storage.partitioning import Partitioning
 
 # Declared, so that opening a table starts no job to read file footers.
 SCHEMAS = {
@@ -55,18 +58,22 @@ class Dataset:
         """Every row of an entity that was ever loaded."""
         return self.table(f"raw_{entity}")
 
-    def current(self, entity: str) -> DataFrame:
-        """The cleaned, latest row per business key of an entity."""
+    def current(self, entity: str, *columns: str) -> DataFrame:
+        """The cleaned, latest row per business key of an entity; with ``columns``, only its key and those."""
+        if columns:
+            return current_columns(self.raw(entity), ENTITIES[entity], columns)
         return current_rows(self.raw(entity), ENTITIES[entity])
 
-    def priced_lines(self) -> DataFrame:
-        """The current order lines of known products, with their amounts."""
-        return star.priced_lines(self.current("order_items"), self.raw("products"))
-
-    def sales_lines(self) -> DataFrame:
-        """The priced lines of known orders, with their order's columns."""
-        return star.sales_lines(self.current("order_items"), self.current("orders"), self.raw("products"))
-
-    def order_sales(self) -> DataFrame:
-        """The sales lines rolled up to one row per order."""
-        return star.order_sales(self.current("order_items"), self.current("orders"), self.raw("products"))
+    def sales(self) -> RawSales:
+        """The sales that the raw order lines, orders and products add up to."""
+        return RawSales(self.raw("order_items"), self.raw("orders"), self.raw("products"))
+
+    def lakehouse(
+        self, layouts: Mapping[str, Partitioning] | None = None, entities: Iterable[str] = tuple(ENTITIES)
+    ) -> Lakehouse:
+        """New, isolated layers whose bronze tables are the raw tables of some entities, registered where they lie."""
+        house = Lakehouse.isolated(self.spark, layouts)
+        bronze = replace(house.bronze, layouts={}).create()
+        for name in entities:
+            replace(bronze.table(name), location=self.path(f"raw_{name}")).register(self.raw(name).schema)
+        return replace(house, bronze=bronze)

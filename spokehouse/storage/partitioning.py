@@ -12,19 +12,23 @@ from spokehouse.functions.dates import month_of, read_date
 from spokehouse.functions.literals import is_among
 
 _FEW_FOLDERS = 8
+_WRITERS_PER_RANGE = 16
+_WRITER = "_writer"
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """Names the partition ``column`` and the data column it comes from.
 
-    With a ``derive`` function the partition column is an extra one, added on writing and hidden on reading.
+    With a ``derive`` function the partition column is an extra one, added on writing and hidden on reading. Each
+    partition's rows are dealt to ``writers`` tasks, which keeps a cluster busy when a write fills few partitions.
     """
 
     column: str
     source: str
     data_type: str
     derive: Callable[[Column], Column] | None = None
+    writers: int = 1
 
     def value(self) -> Column:
         """The partition that a row belongs to."""
@@ -43,7 +47,8 @@ class Partitioning:
         """
         if partitions is not None and len(partitions) <= _FEW_FOLDERS:
             return self.attach(rows)
-        return self.attach(rows).hint("rebalance", self.column)
+        writer = F.pmod(F.xxhash64(self.source), F.lit(self.writers))
+        return self.attach(rows).withColumn(_WRITER, writer).hint("rebalance", self.column, _WRITER).drop(_WRITER)
 
     def hide(self, rows: DataFrame) -> DataFrame:
         """Stored rows without a derived partition column."""
@@ -76,6 +81,7 @@ def by_key_range(key: str, bits: int = 20, folders: int = 1024) -> Partitioning:
         key,
         "int",
         lambda value: F.pmod(F.shiftright(F.zeroifnull(value.try_cast("bigint")), bits), F.lit(folders)),
+        writers=_WRITERS_PER_RANGE,
     )
 
 

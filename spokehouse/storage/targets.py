@@ -50,8 +50,11 @@ class Target(ABC):
         """Store the first rows. This fails if the target exists."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving the stored files alone. A missing target is created."""
+    def append(self, rows: DataFrame, partitions: Collection | None = None) -> None:
+        """Add rows, leaving the stored files alone. A missing target is created.
+
+        Naming the ``partitions`` that the rows fall into, where they are known, may spare the write a shuffle.
+        """
 
     @abstractmethod
     def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
@@ -142,11 +145,11 @@ class Table(Target):
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_literal(self.location)}")
         self.spark.catalog.recoverPartitions(self.name)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         if not self.exists():
-            self.create(rows)
+            self._save(self._writer(rows, partitions))
             return
-        self._arranged(rows).select(*map(quoted, self._scan().columns)).write.insertInto(self.name)
+        self._arranged(rows, partitions).select(*map(quoted, self._scan().columns)).write.insertInto(self.name)
         self.refresh()
 
     def refresh(self) -> None:
@@ -188,7 +191,7 @@ class Table(Target):
             return f"PARTITION ({quoted(self.partitioning.column)} = {sql_literal(value)})"
 
         if None in emptied and self.partitioning.data_type not in ("date", "string"):
-            raise ValueError(f"the change would empty a numeric null partition of {self.name}, which Spark cannot clear")
+            raise ValueError(f"Spark cannot clear the numeric null partition of {self.name}, as this change needs")
         if filled:
             details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
             self._swap_partitions(rows, filled, details["Location"])
@@ -246,8 +249,8 @@ class Folder(Target):
             null_partition = filesystem.join_path(self.path, f"{self.partitioning.column}=__HIVE_DEFAULT_PARTITION__")
             rows.drop(self.partitioning.column).limit(0).write.save(null_partition, self.format)
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).save(self.path, mode="append")
+    def append(self, rows: DataFrame, partitions: Collection | None = None) -> None:
+        self._writer(rows, partitions).save(self.path, mode="append")
 
     def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
         if emptied:

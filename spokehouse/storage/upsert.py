@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.names import quoted
+from spokehouse.functions.names import lowercase_columns, quoted
 from spokehouse.operators.joins import outside, union_all, within
-from spokehouse.operators.merge import MergeRule, effective, latest_changes, plan_changes, superseded
+from spokehouse.operators.merge import MergeRule, effective_changes, latest_changes, superseded
 from spokehouse.storage.scratch import Scratch
 from spokehouse.storage.targets import Folder, Target
 
+# Up to this many source rows, their keys are broadcast to pick the matches out of the target without shuffling it.
+MAX_BROADCAST_KEYS = 100_000
+
 
 def upsert(source: DataFrame, target: Target, rule: MergeRule) -> DataFrame:
     """Merge ``source`` into a table or folder, creating it if it is missing, and return the target as stored.
@@ -19,14 +22,14 @@ def upsert(source: DataFrame, target: Target, rule: MergeRule) -> DataFrame:
     the source is older, unmatched rows are inserted, and nothing is deleted. Repeating an upsert changes nothing,
     except that a row with a null in its key is inserted again, unless the rule lets null keys match.
 
-    The source's keys are read once ahead of its rows, so stage a source that may change between two reads.
+    The source's keys are read ahead of its rows, so stage a source that may change between two reads.
     """
-    if isinstance(target, Folder) and target.partitioning.source not in rule.keys:
+    if isinstance(target, Folder) and not _placed_by_key(target, rule.keys):
         raise ValueError("a folder must be partitioned by a key column; use a table if rows can change partition")
-    source = latest_changes(source, rule)
     if not target.exists():
-        target.create(source)
+        target.create(latest_changes(source, rule))
     elif target.transactional:
+        source = latest_changes(source, rule)
         rows = target.partitioning.attach(source) if target.partitioning else source
         rows.sparkSession.sql(merge_statement(source, target, rule), source=rows)
     else:
@@ -36,18 +39,14 @@ def upsert(source: DataFrame, target: Target, rule: MergeRule) -> DataFrame:
 
 
 def stage_changes(source: DataFrame, target: Target, rule: MergeRule, scratch: Scratch) -> DataFrame:
-    """The inserts and updates that ``source``, with one row per key, makes in ``target``.
+    """The inserts and updates that ``source`` makes in ``target``.
 
     They are staged, so they stay valid once the target has changed and can serve as a change log. Of a replaced row
     they keep what is needed to find it again: its key, its version and the column that decides its partition.
     """
+    candidates = _candidates(target, lowercase_columns(source).select(*map(quoted, rule.keys)))
     placed_by = [target.partitioning.source] if target.partitioning else []
-    if set(placed_by) & set(rule.keys):
-        candidates = target.read(*partitions_of(target, source))
-    else:
-        # A match may lie anywhere. Keys that measure below the broadcast threshold filter the target during its scan.
-        candidates = within(target.read(), source.select(*map(quoted, rule.keys)))
-    return scratch.stage(effective(plan_changes(candidates, source, rule), [*rule.keys, rule.version, *placed_by]))
+    return scratch.stage(effective_changes(candidates, latest_changes(source, rule), rule, placed_by))
 
 
 def apply_changes(changes: DataFrame, target: Target) -> None:
@@ -64,7 +63,7 @@ def replace_rows(target: Target, stale: DataFrame, fresh: DataFrame) -> None:
     losing, gaining = partitions_of(target, stale, fresh)
     if not losing:
         if gaining:
-            target.append(fresh)
+            target.append(fresh, gaining)
         return
     filled, emptied = gaining, set()
     if target.partitioning and (only_losing := losing - gaining):
@@ -76,8 +75,7 @@ def replace_rows(target: Target, stale: DataFrame, fresh: DataFrame) -> None:
 
 def read_matching(target: Target, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """The stored rows whose key is among the staged rows ``wanted``, read only from partitions that can hold them."""
-    prunable = target.partitioning and target.partitioning.source in keys
-    stored = target.read(*partitions_of(target, wanted)) if prunable else target.read()
+    stored = target.read(*partitions_of(target, wanted)) if _placed_by_key(target, keys) else target.read()
     return within(stored, wanted.select(*map(quoted, keys)))
 
 
@@ -104,3 +102,17 @@ def merge_statement(source: DataFrame, target: Target, rule: MergeRule) -> str:
         f"MERGE INTO {target.identifier} AS target USING {{source}} AS source ON {rule.matches} {when_matched}"
         f"WHEN NOT MATCHED THEN INSERT ({', '.join(values)}) VALUES ({', '.join(values.values())})"
     )
+
+
+def _placed_by_key(target: Target, keys: list[str]) -> bool:
+    """Whether a row's key tells its partition."""
+    return target.partitioning is not None and target.partitioning.source in keys
+
+
+def _candidates(target: Target, keys: DataFrame) -> DataFrame:
+    """The stored rows that may match one of the ``keys``, narrowed down as far as that takes no shuffle."""
+    prunable = _placed_by_key(target, keys.columns)
+    partition = target.partitioning.value() if prunable else F.lit(None)
+    key_counts = dict(keys.groupBy(partition.alias("partition")).count().collect())
+    stored = target.read(key_counts) if prunable else target.read()
+    return within(stored, F.broadcast(keys)) if sum(key_counts.values()) <= MAX_BROADCAST_KEYS else stored

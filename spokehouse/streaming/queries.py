@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.changes.feeds import versioned
+from spokehouse.concurrency import side_by_side
 from spokehouse.entities import CUSTOMERS, INGESTED_AT
 from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.marts import star
@@ -40,8 +41,11 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored orders current by merging the order feed into them batch by batch."""
     data, house, run = _setting(spark, data_dir)
     loaded = versioned(data.current("orders").where(F.isnotnull("order_id")))
-    house.silver.replace("orders", feeds.with_message_columns(loaded))
-    messages = Replay(data.table("order_feed"), "received_at")
+    messages, _ = side_by_side(
+        spark,
+        lambda: Replay(data.table("order_feed"), "received_at"),
+        lambda: house.silver.replace("orders", feeds.with_message_columns(loaded)),
+    )
     while messages.remaining:
         feeds.maintain_orders(messages.release(), house.silver.table("orders"), run).awaitTermination()
     return house.silver.read("orders").select(*loaded.columns)
@@ -70,8 +74,10 @@ def stream_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the sales fact from streams of orders and order lines that arrive independently and get corrected."""
     data, house, run = _setting(spark, data_dir)
-    products = _product_ids(data)
-    orders, lines = Replay(data.raw("orders"), INGESTED_AT), Replay(data.raw("order_items"), INGESTED_AT)
+    orders, lines = side_by_side(
+        spark, lambda: Replay(data.raw("orders"), INGESTED_AT), lambda: Replay(data.raw("order_items"), INGESTED_AT)
+    )
+    products = data.raw("products")
     while orders.remaining:
         tables.maintain_sales_fact(orders.release(), lines.release(), products, house, run).awaitTermination()
     return house.gold.read("fact_sales")
@@ -80,18 +86,20 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current as order lines and their corrections stream in."""
     data, house, run = _setting(spark, data_dir)
-    orders, products = stage(data.current("orders").select("order_id", "order_date")), _product_ids(data)
-    lines = Replay(data.raw("order_items"), INGESTED_AT)
+    lines, orders = side_by_side(
+        spark, lambda: Replay(data.raw("order_items"), INGESTED_AT), lambda: stage(data.current("orders", "order_date"))
+    )
     while lines.remaining:
-        tables.maintain_daily_revenue(lines.release(), orders, products, house, run).awaitTermination()
+        tables.maintain_daily_revenue(lines.release(), orders, data.raw("products"), house, run).awaitTermination()
     return house.gold.read("kpi_daily_revenue")
 
 
 def stream_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customer value current as orders stream in, including corrections that move one to another customer."""
     data, house, run = _setting(spark, data_dir)
-    amounts = stage(star.order_amounts(data.priced_lines()))
-    orders = Replay(data.raw("orders"), INGESTED_AT)
+    orders, amounts = side_by_side(
+        spark, lambda: Replay(data.raw("orders"), INGESTED_AT), lambda: stage(data.sales().per_order("order_id"))
+    )
     while orders.remaining:
         tables.maintain_customer_value(orders.release(), amounts, house, run).awaitTermination()
     return house.gold.read("customer_ltv")
@@ -100,7 +108,3 @@ def stream_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 def _setting(spark: SparkSession, data_dir: str) -> tuple[Dataset, Lakehouse, StreamRun]:
     run = StreamRun(Scratch(spark).path("checkpoint"))
     return Dataset(spark, data_dir), Lakehouse.isolated(spark, MERGE_LAYOUTS), run
-
-
-def _product_ids(data: Dataset) -> DataFrame:
-    return data.raw("products").select("product_id")

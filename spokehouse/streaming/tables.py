@@ -1,9 +1,9 @@
 """Streaming jobs that keep silver and gold tables current as raw rows arrive.
 
 A correction may come years after the row it corrects, so no watermark could bound these jobs' state. The gold jobs
-append every version they receive to a partitioned table instead, and recompute from it only the orders, days or
-customers that a batch concerns. Appending rewrites nothing, and versions that a repeated batch appends twice fall away
-with all other copies. Whatever the order and boundaries of the batches, the result equals a rebuild from all rows.
+append every version they receive to a table instead, and recompute from it only the order ranges, days or customers
+that a batch concerns. Appending rewrites nothing, and versions that a repeated batch appends twice fall away with all
+other copies. Whatever the order and boundaries of the batches, the result equals a rebuild from all rows.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.changes.refresh import order_days, refresh_days
-from spokehouse.cleaning.clean import clean_increment, current_rows
-from spokehouse.concurrency import run_concurrently
+from spokehouse.cleaning.clean import clean_increment, current_columns
+from spokehouse.concurrency import run_concurrently, side_by_side
 from spokehouse.entities import INGESTED_AT, ORDER_ITEMS, ORDERS, Entity
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.marts import kpis, star
-from spokehouse.operators.joins import lookup, outside, union_all, within
-from spokehouse.operators.latest import latest_by_key
+from spokehouse.marts.raw_sales import RawSales
+from spokehouse.operators.joins import lookup, union_all, within
+from spokehouse.operators.latest import columns_to_decide, latest_by_key
 from spokehouse.storage.partitioning import by_month
 from spokehouse.storage.scratch import Scratch
 from spokehouse.storage.upsert import partitions_of, replace_rows, upsert
@@ -30,6 +31,11 @@ from spokehouse.streaming.runner import StreamRun
 # A fact that is maintained line by line also needs the line number.
 MAINTAINED_FACT = (*star.FACT_SALES[:2], "order_item_id", *star.FACT_SALES[2:])
 
+# From this many orders per stored customer on, finding the customers that a batch concerns costs more than it saves.
+REBUILD_SHARE = 0.1
+
+_VALUE_COLUMNS = ("customer_id", "order_date")
+
 
 def maintain_silver(raw: DataFrame, entity: Entity, house: Lakehouse, run: StreamRun) -> StreamingQuery:
     """Clean each batch of an entity's raw rows and merge it into the entity's silver table."""
@@ -43,29 +49,31 @@ def maintain_sales_fact(
 ) -> StreamingQuery:
     """Keep ``fact_sales`` current from independent streams of raw orders and raw order lines; products are static.
 
-    Both streams run as one query, so the fact has a single writer and a single checkpoint. A line whose order has not
-    arrived waits among the versions, and enters the fact with the batch that brings the order.
+    The versions are partitioned like the fact, by ranges of orders, so each partition that a batch touches is rebuilt
+    from its own versions alone. A line whose order has not arrived waits among them, and enters the fact with the
+    batch that brings the order. Both streams run as one query, so the fact has a single writer and checkpoint.
     """
-    streams = {"orders": raw_orders, "order_items": raw_order_items}
+    streams = {"order_items": raw_order_items, "orders": raw_orders}
     fact = house.gold.create().table("fact_sales")
+    if fact.partitioning and fact.partitioning.source != "order_id":
+        raise ValueError(f"{fact.name} must be partitioned by order_id, which lines and orders have in common")
     versions = {name: house.silver.create().table(f"{name}_versions", fact.partitioning) for name in streams}
 
     def apply(batch: DataFrame) -> None:
-        changed = batch.select(F.coalesce("orders.order_id", "order_items.order_id").alias("order_id")).distinct()
-        jobs = {"partitions": partial(partitions_of, fact, changed)}
-        for name, table in versions.items():
-            jobs[name] = partial(table.append, batch.where(F.isnotnull(name)).select(f"{name}.*"))
-        (partitions,) = run_concurrently(fact.spark, jobs)["partitions"]
-
-        order_items, orders = (
-            current_rows(within(versions[entity.name].read(partitions), changed), entity)
-            for entity in (ORDER_ITEMS, ORDERS)
-        )
-        fresh = star.sales_lines(order_items, orders, products).select(*MAINTAINED_FACT)
+        order_ids = batch.select(F.coalesce(*(f"{name}.order_id" for name in streams)).alias("order_id"))
+        (touched,) = partitions_of(fact, order_ids)
+        appends = {
+            name: partial(table.append, batch.where(F.isnotnull(name)).select(f"{name}.*"), touched)
+            for name, table in versions.items()
+        }
+        run_concurrently(fact.spark, appends)
+
+        sales = RawSales(versions["order_items"].read(touched), versions["orders"].read(touched), products)
+        fresh = sales.lines().select(*MAINTAINED_FACT)
         if not fact.exists():
-            fact.create(fresh)
-        elif partitions:
-            fact.rewrite(outside(fact.read(partitions), changed).unionByName(fresh), partitions)
+            fact.append(fresh, touched)
+        elif touched:
+            fact.rewrite(fresh, touched)
 
     return run.each_batch(union_all(raw.select(F.struct("*").alias(name)) for name, raw in streams.items()), apply)
 
@@ -79,42 +87,53 @@ def maintain_daily_revenue(
     """
     versions = house.silver.create().table("dated_line_versions", by_month("order_date", "order_month"))
     revenue = house.gold.create().table("kpi_daily_revenue")
+    dates = orders.select("order_id", "order_date")
 
     def apply(batch: DataFrame) -> None:
-        arrived = lookup(batch, orders.select("order_id", "order_date"), "order_id", "inner")
-        jobs = {"append": partial(versions.append, arrived), "days": partial(order_days, arrived)}
-        days = run_concurrently(versions.spark, jobs)["days"]
+        arrived = lookup(star.of_known_products(batch, products), dates, "order_id", "inner")
+        concerned = dates.join(batch.select("order_id").distinct(), "order_id")
+        days, _ = side_by_side(versions.spark, lambda: order_days(concerned), lambda: versions.append(arrived))
 
         months = {day and day.replace(day=1) for day in days}
         # All versions of a line share their date. As part of the key, it is filtered on before they are compared.
         lines = latest_by_key(versions.read(months), [*ORDER_ITEMS.keys, "order_date"], [INGESTED_AT])
-        refresh_days(revenue, star.priced_lines(lines, products), days)
+        refresh_days(revenue, star.with_amounts(lines), days)
 
     return run.each_batch(raw_order_items, apply)
 
 
 def maintain_customer_value(
-    raw_orders: DataFrame, order_amounts: DataFrame, house: Lakehouse, run: StreamRun
+    raw_orders: DataFrame,
+    order_amounts: DataFrame,
+    house: Lakehouse,
+    run: StreamRun,
+    rebuild_share: float = REBUILD_SHARE,
 ) -> StreamingQuery:
     """Keep the measures of ``customer_ltv`` current from a stream of raw orders; their amounts are static.
 
     A correction can move an order to another customer, so a batch concerns everyone who is named in any version of
-    its orders. A customer who is left without orders disappears.
+    its orders. A customer who is left without orders disappears. After a batch of ``rebuild_share`` or more orders per
+    stored customer, such as a backlog, all customers are recomputed in one pass instead.
     """
-    versions = house.silver.create().table("valued_order_versions")
+    versions = house.silver.create().table("buyer_order_versions")
     value = house.gold.create().table("customer_ltv")
 
+    def value_of(order_versions: DataFrame) -> DataFrame:
+        orders = current_columns(order_versions, ORDERS, _VALUE_COLUMNS)
+        return kpis.customer_value(orders.join(order_amounts.select("order_id", "net_amount"), "order_id"))
+
     def all_versions_of(orders: DataFrame) -> DataFrame:
         return within(versions.read(), orders.select("order_id").distinct())
 
     def apply(batch: DataFrame) -> None:
-        versions.append(lookup(batch, order_amounts.select("order_id", "net_amount"), "order_id", "inner"))
-        if not value.exists():
-            value.create(kpis.customer_value(current_rows(versions.read(), ORDERS)))
+        versions.append(batch)
+        if not value.exists() or batch.count() >= rebuild_share * value.read().count():
+            value.replace(value_of(versions.read()))
             return
         with Scratch(value.spark) as scratch:
             concerned = scratch.stage(all_versions_of(batch).select("customer_id").distinct())
-            orders = current_rows(all_versions_of(within(versions.read(), concerned)), ORDERS)
-            replace_rows(value, concerned, scratch.stage(within(kpis.customer_value(orders), concerned)))
+            fresh = value_of(all_versions_of(within(versions.read(), concerned)))
+            replace_rows(value, concerned, scratch.stage(within(fresh, concerned)))
 
-    return run.each_batch(raw_orders, apply)
+    needed = columns_to_decide(raw_orders.columns, ORDERS.keys, [INGESTED_AT], _VALUE_COLUMNS)
+    return run.each_batch(raw_orders.select(*needed), apply)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import entities
 from spokehouse.cleaning import rules
-from spokehouse.cleaning.clean import clean, current_rows
+from spokehouse.cleaning.clean import clean, current_columns, current_rows
 from spokehouse.functions.names import ColumnCollision, lowercase_columns
 from spokehouse.operators.latest import latest_by_key
 from spokehouse.sources.dataset import Dataset
@@ -93,6 +93,14 @@ def test_input_order_and_copies_change_nothing(spark, edge_dir):
     assert_same_rows(current_rows(shuffled, entities.CUSTOMERS), current_rows(raw, entities.CUSTOMERS))
 
 
+@pytest.mark.parametrize("columns", [["order_id"], ["customer_id"], ["order_date", "order_status"], ["staff_id"]])
+def test_reading_fewer_columns_picks_the_same_values(spark, edge_dir, columns):
+    raw = Dataset(spark, edge_dir).raw("orders")
+    narrow = current_columns(raw, entities.ORDERS, columns)
+    assert set(narrow.columns) == {"order_id", *columns}
+    assert_same_rows(narrow, current_rows(raw, entities.ORDERS).select(*narrow.columns))
+
+
 def test_rows_are_stamped_with_the_given_time(frame):
     moment = datetime(2025, 1, 1, tzinfo=timezone.utc)
     stamped = clean(frame([(1,)], "brand_id int"), entities.BRANDS, processed_at=moment)

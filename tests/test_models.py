@@ -50,7 +50,7 @@ MODELS = {name: model for name, (model, _) in PREDICTORS.items()} | {"segments":
 
 @pytest.fixture(scope="module")
 def sales(spark, sample_dir):
-    return stage(Dataset(spark, sample_dir).order_sales())
+    return stage(Dataset(spark, sample_dir).sales().per_order())
 
 
 @pytest.mark.parametrize("data_dir", ["sample_dir", "large_dir"], indirect=True)
@@ -125,7 +125,7 @@ def test_later_sales_do_not_affect_predictions(sales, model, columns):
 @pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
 def test_predictions_stay_finite_on_odd_tiny_and_empty_sales(spark, frame, nan_dir, model):
     one_sale = frame([(1, 1, 1, CUTOFF - timedelta(days=1), 5.0)], SALES_SCHEMA)
-    for odd_sales in (Dataset(spark, nan_dir).order_sales(), one_sale):
+    for odd_sales in (Dataset(spark, nan_dir).sales().per_order(), one_sale):
         predictions = [row[-1] for row in model(odd_sales).collect()]
         assert predictions and all(0 <= prediction < math.inf for prediction in predictions)
     assert model(one_sale.limit(0)).collect() == []

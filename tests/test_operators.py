@@ -13,6 +13,7 @@ from spokehouse.operators.hierarchy import paths_from_roots, subtree_totals
 from spokehouse.operators.joins import outside, within
 from spokehouse.operators.pairs import repeated_pairs
 from spokehouse.operators.profile import profile_tables
+from spokehouse.operators.skew import hot_keys
 from tests.comparison import assert_same_rows
 from tests.edge_data import NAN
 
@@ -24,6 +25,12 @@ def test_within_and_outside_treat_null_as_a_value(frame):
     assert_same_rows(outside(rows, groups), [(2, "c")])
 
 
+def test_hot_keys_are_found_and_may_be_null(spark):
+    keys = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    assert set(hot_keys(keys, "key")) == {-1, None}
+    assert hot_keys(keys.where("key >= 0"), "key") == []
+
+
 def test_profile_counts_nan_and_zero_once_and_keeps_empty_tables(frame):
     rows = frame([(NAN, "a"), (NAN, "A"), (0.0, None), (-0.0, "a")], "x double, `y.z` string")
     assert_same_rows(

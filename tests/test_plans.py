@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.marts import kpis
+from spokehouse.marts.raw_sales import RawSales
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.latest import latest_by_key
 from spokehouse.reports import sales
@@ -43,20 +44,45 @@ def test_a_hot_key_is_split_although_the_join_lies_between_aggregates(spark, con
 def test_deduplication_reduces_before_its_only_shuffle(data):
     plan = final_plan(data.current("order_items"))
     assert plan.count("Exchange ") == 1
-    assert plan.index("Exchange ") < plan.index("partial_max")
+    assert re.search("Exchange .*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_sales_read_only_the_ids_of_products_and_force_no_broadcast(data, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = final_plan(data.sales_lines())
+    plan = final_plan(data.sales().lines())
     assert "ReadSchema: struct<product_id:bigint>" in plan
     assert "Broadcast" not in plan
 
 
+def test_cleaning_summing_and_joining_the_lines_share_one_shuffle(data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(data.sales().per_order()))
+    assert shuffles.count("order_id") == 2, "one for the lines and one for the orders"
+
+
+def test_columns_that_cannot_change_the_wanted_ones_are_not_read(data, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(data.sales().per_order("customer_id"))
+    assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,ingested_at:timestamp_ntz>" in plan
+
+
+def test_the_lines_of_a_hot_order_stay_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 7, id) AS order_id", "id AS order_item_id", "id % 100 AS product_id", "1 AS quantity",
+        "1D AS list_price", "0D AS discount", "timestamp_ntz'2025-01-01' AS ingested_at",
+    )
+    orders = spark.range(60_000).selectExpr("id AS order_id", "timestamp_ntz'2025-01-01' AS ingested_at")
+    sold = RawSales(lines, orders, spark.range(100).toDF("product_id")).lines()
+    per_task = [row["count"] for row in sold.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 7_000
+
+
 def test_rankings_keep_only_the_best_rows_of_each_task(data):
-    lines, products = data.sales_lines(), data.current("products")
-    assert "TakeOrderedAndProject" in final_plan(kpis.best_sellers(kpis.product_sales(lines), products))
-    assert re.search("WindowGroupLimit.*Partial", final_plan(sales.best_sellers_per_category(lines, products)))
+    products = data.current("products")
+    assert "TakeOrderedAndProject" in final_plan(kpis.best_sellers(data.sales().per_product(), products))
+    per_category = final_plan(sales.best_sellers_per_category(data.sales().lines(), products))
+    assert re.search(r"WindowGroupLimit \[category_id.*Partial", per_category)
 
 
 def test_matching_rows_are_looked_for_in_their_partitions_only(spark, house):

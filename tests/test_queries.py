@@ -40,6 +40,12 @@ def test_nan_carries_through_sums_and_ranks_highest(spark, name, nan_dir):
     assert_matches_sql(QUERIES[name](spark, nan_dir), sql_spec(name), nan_dir)
 
 
+@pytest.mark.parametrize("name", ["fact_sales", "order_totals", "products_bought_together", "store_monthly_revenue"])
+def test_splitting_off_hot_orders_changes_no_result(spark, edge_dir, monkeypatch, name):
+    monkeypatch.setattr("spokehouse.marts.raw_sales.hot_keys", lambda rows, key: [None, -7, *range(0, 60, 2)])
+    assert_matches_sql(QUERIES[name](spark, edge_dir), sql_spec(name), edge_dir)
+
+
 def test_product_sales_come_best_first(spark, sample_dir):
     totals = [row.total_sales for row in QUERIES["kpi_top_products"](spark, sample_dir).collect()]
     assert totals == sorted(totals, key=lambda total: (total is None, -(total or 0)))

@@ -64,6 +64,13 @@ def test_upsert_creates_then_merges_and_can_be_repeated(frame, target):
     assert_same_rows(stored_after(OFFERED[:-1]), MERGED)
 
 
+def test_a_source_too_large_to_broadcast_merges_alike(frame, new_table, monkeypatch):
+    monkeypatch.setattr("spokehouse.storage.upsert.MAX_BROADCAST_KEYS", 0)
+    table = new_table(by_key_range("id", bits=1))
+    table.create(frame(STORED, SCHEMA))
+    assert_same_rows(upsert(frame(OFFERED, SCHEMA), table, RULE), MERGED)
+
+
 def test_identity_and_target_only_columns_are_left_to_the_target(frame, new_table):
     table = new_table()
     table.create(frame([(1, 100, "kept", 1)], "id int, serial int, note string, version int"))

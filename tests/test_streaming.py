@@ -1,5 +1,6 @@
 """Streamed tables end up equal to a rebuild, whatever the order of batches and wherever a run fails."""
 
+import math
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -105,10 +106,10 @@ def test_daily_revenue_from_scattered_batches(data, house, run, send, survive_fa
 
 
 def test_customer_value_from_scattered_batches(data, house, run, send, survive_failures):
-    amounts = stage(star.order_amounts(data.priced_lines()))
+    amounts = stage(data.sales().per_order("order_id"))
     for batch in scattered(data.raw("orders")):
         stream = send(batch)
-        survive_failures(lambda: tables.maintain_customer_value(stream, amounts, house, run))
+        survive_failures(lambda: tables.maintain_customer_value(stream, amounts, house, run, rebuild_share=math.inf))
     assert_matches_sql(house.gold.read("customer_ltv"), sql_spec("customer_value"), data.folder)
 
 
