@@ -56,12 +56,17 @@ def clean_increment(raw: DataFrame, entity: Entity) -> tuple[DataFrame, MergeRul
     """
     raw = lowercase_columns(raw)
     keys = entity.keys_in(raw.columns)
-    kept = {name: f"raw_{name}" for name in entity.rewritten if name in raw.columns}
+    kept = {name: copy for name, copy in raw_copies(entity).items() if name in raw.columns}
     version, *tie_breakers = (kept.get(name, name) for name in precedence(raw.columns, keys, [INGESTED_AT]))
     rows = apply_rules(raw.withColumns({copy: F.col(name) for name, copy in kept.items()}), entity)
     return rows.withColumn(PROCESSED_AT, run_time()), MergeRule(keys, version, tie_breakers, null_keys_match=True)
 
 
+def raw_copies(entity: Entity) -> dict[str, str]:
+    """For each raw column that the entity's rules replace, the column in which a merged table keeps its value."""
+    return {name: f"raw_{name}" for name in entity.rewritten}
+
+
 def apply_rules(rows: DataFrame, entity: Entity) -> DataFrame:
     """Apply the entity's row-level rules, without deduplicating."""
     for rule in entity.rules:

@@ -1,4 +1,4 @@
-"""Build a lakehouse from CSV folders, or run a query on a data folder."""
+"""Build a lakehouse from CSV folders, merge changes into a table, or run a query on a data folder."""
 
 from __future__ import annotations
 
@@ -7,20 +7,28 @@ import inspect
 from collections.abc import Sequence
 
 from spokehouse.catalogue import QUERIES
+from spokehouse.entities import PROCESSED_AT
 from spokehouse.ingest.load import BronzeLoader, LoadOptions
-from spokehouse.lakehouse import Lakehouse
-from spokehouse.plans.layers import build_gold, build_silver, run_layers
+from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
+from spokehouse.operators.merge import MergeRule
+from spokehouse.plans.layers import build_gold, build_silver
+from spokehouse.plans.merging import merge_silver, update_gold
 from spokehouse.session import build_session
 from spokehouse.sources.landing import LandingArea
+from spokehouse.storage.upsert import upsert
+
+LAYERS = ("bronze", "silver", "gold")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given in ``argv``, by default that of the process."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if arguments.command == "build" and arguments.only in (None, "bronze"):
-        if not (arguments.landing and arguments.checkpoints):
+    if arguments.command == "build":
+        if arguments.only in (None, "bronze") and not (arguments.landing and arguments.checkpoints):
             parser.error("loading the bronze layer needs --landing and --checkpoints")
+        if arguments.only == "silver" and arguments.merge and not arguments.checkpoints:
+            parser.error("merging into the silver layer needs --checkpoints")
     arguments.run(arguments)
 
 
@@ -28,18 +36,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    build = commands.add_parser("build", help="load new files into bronze, then rebuild silver and gold")
+    build = commands.add_parser("build", help="load new files into bronze, then bring silver and gold up to date")
     build.add_argument("--landing", help="the folder that holds one folder of CSV files per entity")
     build.add_argument("--checkpoints", help="the folder in which the loads remember the files they have seen")
     build.add_argument("--location", help="the folder for the tables (default: the catalog's own)")
-    build.add_argument("--only", choices=("bronze", "silver", "gold"), help="build just this layer")
-    for layer in ("bronze", "silver", "gold"):
+    build.add_argument("--only", choices=LAYERS, help="build just this layer")
+    build.add_argument("--merge", action="store_true", help="merge new rows instead of rebuilding; use in all runs")
+    for layer in LAYERS:
         build.add_argument(f"--{layer}", default=layer, metavar="SCHEMA", help=f"the schema of the {layer} tables")
     build.add_argument("--format", default="parquet", help="the table format (default: parquet)")
     build.add_argument("--infer-schemas", action="store_true", help="infer the schemas of declared entities too")
     build.add_argument("--sample", type=float, help="infer schemas from this fraction of the records")
     build.set_defaults(run=_build)
 
+    merge = commands.add_parser("upsert", help="merge Parquet files into a table or folder, creating it if missing")
+    merge.add_argument("source", help="the file or folder that holds the changes")
+    merge.add_argument("target", help="a table name, or the path of a folder")
+    merge.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
+    merge.add_argument("--version", default=PROCESSED_AT, help="the column that tells which row is later")
+    merge.add_argument("--identity", nargs="+", default=(), help="columns never to take from the source")
+    merge.set_defaults(run=_upsert)
+
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds raw_orders.parquet and the other tables")
@@ -59,16 +76,22 @@ def _build(arguments: argparse.Namespace) -> None:
         gold=arguments.gold,
         location=arguments.location,
         format=arguments.format,
+        layouts=MERGE_LAYOUTS if arguments.merge else None,
     )
     options = LoadOptions(infer_declared=arguments.infer_schemas, inference_sample=arguments.sample)
-    if arguments.only is None:
-        tables = run_layers(house, arguments.landing, arguments.checkpoints, options)
-    elif arguments.only == "bronze":
-        loader = BronzeLoader(LandingArea(spark, arguments.landing), house.bronze, arguments.checkpoints)
-        tables = loader.load_all(options)
-    else:
-        tables = build_silver(house) if arguments.only == "silver" else build_gold(house)
-    print(f"{arguments.only or 'gold'} tables up to date: {', '.join(sorted(tables))}")
+    loader = BronzeLoader(LandingArea(spark, arguments.landing), house.bronze, arguments.checkpoints)
+    steps = {
+        "bronze": lambda: loader.load_all(options),
+        "silver": lambda: merge_silver(house, arguments.checkpoints) if arguments.merge else build_silver(house),
+        "gold": lambda: update_gold(house) if arguments.merge else build_gold(house),
+    }
+    for layer in [arguments.only] if arguments.only else LAYERS:
+        print(f"{layer} tables up to date: {', '.join(sorted(steps[layer]()))}")
+
+
+def _upsert(arguments: argparse.Namespace) -> None:
+    rule = MergeRule(arguments.key, arguments.version, identity=arguments.identity)
+    upsert(build_session().read.parquet(arguments.source), arguments.target, rule)
 
 
 def _query(arguments: argparse.Namespace) -> None:

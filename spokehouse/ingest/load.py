@@ -52,11 +52,21 @@ def table_name(entity: str) -> str:
 
 
 def read_bronze(bronze: Namespace, entity: str) -> DataFrame:
-    """An entity's raw table, with its columns in file order: storage moves a partition column to the end."""
-    rows = bronze.read(table_name(entity))
+    """An entity's raw table."""
+    return _in_file_order(bronze.read(table_name(entity)), entity)
+
+
+def stream_bronze(bronze: Namespace, entity: str) -> DataFrame:
+    """The rows that are appended to an entity's raw table, as a stream."""
+    return _in_file_order(bronze.table(table_name(entity)).stream(), entity)
+
+
+def _in_file_order(rows: DataFrame, entity: str) -> DataFrame:
+    """Storage moves a partition column to the end, but the order of the columns decides ties between versions."""
     declared = list(ENTITIES[entity].columns) if entity in ENTITIES else []
     rank = {name: position for position, name in enumerate(declared)}
-    return rows.select(*map(quoted, sorted(rows.columns, key=lambda name: rank.get(name.lower(), len(rank)))))
+    names = sorted(rows.columns, key=lambda name: rank.get(name.lower(), len(rank)))
+    return rows if names == rows.columns else rows.select(*map(quoted, names))
 
 
 @dataclass(frozen=True)

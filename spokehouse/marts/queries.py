@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from spokehouse.cleaning.clean import clean
 from spokehouse.concurrency import side_by_side
 from spokehouse.entities import CUSTOMERS, PROCESSED_AT
+from spokehouse.functions.dates import wall_time
 from spokehouse.lakehouse import Lakehouse
-from spokehouse.marts import kpis, star
+from spokehouse.marts import history, kpis, star
 from spokehouse.sources.dataset import Dataset
 
 
@@ -23,6 +24,12 @@ def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_table("dim_customers", star.customer_dimension(Dataset(spark, data_dir).current("customers")))
 
 
+def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every period during which a customer's attributes held, so that past sales meet past addresses."""
+    periods = history.customer_dimension_history(Dataset(spark, data_dir).raw("customers"))
+    return _gold_table("dim_customers_history", periods)
+
+
 def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the store dimension, with location and contact details."""
     return _gold_table("dim_stores", star.store_dimension(Dataset(spark, data_dir).current("stores")))
@@ -84,6 +91,11 @@ def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return house.gold.replace("customer_ltv", kpis.described_customer_value(sales, customers)).drop(PROCESSED_AT)
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str, closed_at: str = "2024-07-01") -> DataFrame:
+    """Per month before the books were closed, how far late rows and corrections have moved its revenue since."""
+    return history.restated_revenue(Dataset(spark, data_dir).sales(), wall_time(closed_at))
+
+
 def _product_dimension(data: Dataset) -> DataFrame:
     return star.product_dimension(data.current("products"), data.current("brands"), data.current("categories"))
 

@@ -11,20 +11,43 @@ from spokehouse.functions.names import quoted
 from spokehouse.operators.joins import union_all
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: ``column_name``, ``row_count``, ``null_count`` and the exact ``distinct_count``."""
-    statistics = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(quoted(name))).alias("null_count"),
-            F.count_distinct(quoted(name)).alias("distinct_count"),
-        )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(*statistics).alias("statistics")).select(F.inline("statistics"))
-
-
 def profile_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The column profiles of several tables, with each table's name in the column ``label``."""
-    return union_all(profile_columns(rows).select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    """One row per table and column: ``column_name``, ``row_count``, ``null_count`` and the exact ``distinct_count``.
+
+    The table's name is in the column ``label``. The cells of all tables are counted in one shuffle, each as the number
+    of its column and its value.
+    """
+    columns = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
+    slots = {kind: f"value_{slot}" for slot, kind in enumerate(sorted({kind for _, _, kind in columns}))}
+
+    def cells(table: str) -> DataFrame:
+        stacked = [
+            ", ".join([str(number), *(quoted(name) if kind == slot else f"CAST(null AS {slot})" for slot in slots)])
+            for number, (owner, name, kind) in enumerate(columns)
+            if owner == table
+        ]
+        names = ", ".join(["number", *slots.values()])
+        return tables[table].selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS ({names})")
+
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
+    values = union_all(map(cells, tables)).groupBy("number", *slots.values()).count()
+    counted = values.select("number", is_null.alias("is_null"), "count")
+    # A count of zero for every column, so that those of an empty table get their row too.
+    zeros = values.sparkSession.range(len(columns), numPartitions=1).select("id", F.lit(True), F.lit(0))
+    table_names, column_names, _ = map(list, zip(*columns))
+    return (
+        counted.union(zeros)
+        .groupBy("number")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+        )
+        .select(
+            F.lit(table_names)[F.col("number")].alias(label),
+            F.lit(column_names)[F.col("number")].alias("column_name"),
+            "row_count",
+            "null_count",
+            "distinct_count",
+        )
+    )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from spokehouse.cleaning.clean import clean
+from spokehouse.cleaning.clean import clean, raw_copies
 from spokehouse.entities import ENTITIES
 from spokehouse.ingest.load import BronzeLoader, LoadOptions, read_bronze
 from spokehouse.lakehouse import Lakehouse
@@ -14,6 +15,20 @@ from spokehouse.marts import kpis, star
 from spokehouse.sources.landing import LandingArea
 
 
+def run_layers(
+    house: Lakehouse, landing_dir: str, checkpoint_dir: str, options: LoadOptions = LoadOptions()
+) -> dict[str, DataFrame]:
+    """Load new files into bronze, then rebuild silver and gold, and return the gold tables by name.
+
+    A layer starts only after the one before it has finished without error. Run again with the same arguments, it
+    loads only the files that have landed since.
+    """
+    BronzeLoader(LandingArea(house.bronze.spark, landing_dir), house.bronze, checkpoint_dir).load_all(options)
+    run_at = datetime.now(timezone.utc)
+    build_silver(house, run_at)
+    return build_gold(house, run_at)
+
+
 def build_silver(house: Lakehouse, run_at: datetime | None = None) -> dict[str, DataFrame]:
     """Replace the silver table of every entity by its cleaned bronze rows, and return the tables by name."""
     run_at = run_at or datetime.now(timezone.utc)
@@ -29,38 +44,33 @@ def build_gold(house: Lakehouse, run_at: datetime | None = None) -> dict[str, Da
 
     The KPIs read the stored sales fact, so its joins run once.
     """
+    silver = read_silver(house)
+    sales = star.sales_fact(star.sales_lines(silver["order_items"], silver["orders"], silver["products"]))
+    star_schema = house.gold.replace_tables({"fact_sales": sales} | describing_tables(silver, run_at))
+    return star_schema | house.gold.replace_tables(kpi_tables(star_schema["fact_sales"], silver))
+
+
+def read_silver(house: Lakehouse) -> dict[str, DataFrame]:
+    """The silver tables by name, without the columns that only serve merges."""
     house.silver.create()
-    silver = {name: house.silver.read(name) for name in ENTITIES}
-    lines = star.sales_lines(silver["order_items"], silver["orders"], silver["products"])
-    star_schema = house.gold.replace_tables(
-        {
-            "fact_sales": star.sales_fact(lines),
-            "fact_inventory": star.inventory_fact(silver["stocks"], run_at),
-            "dim_products": star.product_dimension(silver["products"], silver["brands"], silver["categories"]),
-            "dim_customers": star.customer_dimension(silver["customers"]),
-            "dim_stores": star.store_dimension(silver["stores"]),
-            "dim_staffs": star.staff_dimension(silver["staffs"]),
-        },
-    )
-    fact = star_schema["fact_sales"]
-    return star_schema | house.gold.replace_tables(
-        {
-            "kpi_daily_revenue": kpis.daily_revenue(fact),
-            "kpi_top_products": kpis.product_sales(fact),
-            "customer_ltv": kpis.described_customer_value(fact, silver["customers"]),
-        },
-    )
+    return {name: house.silver.read(name).drop(*raw_copies(entity).values()) for name, entity in ENTITIES.items()}
 
 
-def run_layers(
-    house: Lakehouse, landing_dir: str, checkpoint_dir: str, options: LoadOptions = LoadOptions()
-) -> dict[str, DataFrame]:
-    """Load new files into bronze, then rebuild silver and gold, and return the gold tables by name.
+def describing_tables(silver: Mapping[str, DataFrame], run_at: datetime | None = None) -> dict[str, DataFrame]:
+    """The rows of the gold tables that do not depend on sales: the dimensions and the inventory snapshot."""
+    return {
+        "fact_inventory": star.inventory_fact(silver["stocks"], run_at),
+        "dim_products": star.product_dimension(silver["products"], silver["brands"], silver["categories"]),
+        "dim_customers": star.customer_dimension(silver["customers"]),
+        "dim_stores": star.store_dimension(silver["stores"]),
+        "dim_staffs": star.staff_dimension(silver["staffs"]),
+    }
 
-    A layer starts only after the one before it has finished without error. Run again with the same arguments, it
-    loads only the files that have landed since.
-    """
-    BronzeLoader(LandingArea(house.bronze.spark, landing_dir), house.bronze, checkpoint_dir).load_all(options)
-    run_at = datetime.now(timezone.utc)
-    build_silver(house, run_at)
-    return build_gold(house, run_at)
+
+def kpi_tables(fact: DataFrame, silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of the three KPI tables."""
+    return {
+        "kpi_daily_revenue": kpis.daily_revenue(fact),
+        "kpi_top_products": kpis.product_sales(fact),
+        "customer_ltv": kpis.described_customer_value(fact, silver["customers"]),
+    }

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.entities import PROCESSED_AT
 from spokehouse.ingest.load import LoadOptions
-from spokehouse.lakehouse import Lakehouse
+from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.operators.joins import union_all
 from spokehouse.operators.profile import profile_tables
 from spokehouse.plans.layers import build_gold, build_silver, run_layers
+from spokehouse.plans.merging import merge_layers
 from spokehouse.sources.dataset import Dataset
 from spokehouse.storage.scratch import Scratch, stage
 
@@ -27,6 +28,9 @@ _MEASURES = {
 }
 _KPI_KEYS = {"kpi_daily_revenue": "order_date", "kpi_top_products": "product_id", "customer_ltv": "customer_id"}
 
+# The times up to which successive runs see landed files; the last sees all of them.
+_RUNS_AS_OF = ("2023-07-01", "2024-07-01", None)
+
 
 def silver_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all nine raw tables into silver tables, and profile their columns."""
@@ -50,7 +54,7 @@ def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_kpis_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three layers on the landed CSV files, and return every row of the three KPI tables."""
-    (gold,) = _runs(Dataset(spark, data_dir), [None])
+    (gold,) = _runs(Dataset(spark, data_dir), run_layers, Lakehouse.isolated(spark), [None])
     return union_all(
         gold[name].select(
             F.lit(_MEASURES[name]).alias("kpi"),
@@ -62,22 +66,39 @@ def files_to_kpis_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_kpis_incremental_run(
-    spark: SparkSession, data_dir: str, runs_as_of: tuple[str | None, ...] = ("2023-07-01", "2024-07-01", None)
+    spark: SparkSession, data_dir: str, runs_as_of: tuple[str | None, ...] = _RUNS_AS_OF
 ) -> DataFrame:
     """Rerun the three layers as files land, and return the daily revenue after each run.
 
     Each run sees the files that landed before its entry in ``runs_as_of``, or all of them for ``None``.
     """
-    return union_all(
-        stage(gold["kpi_daily_revenue"].select(F.lit(run_no).alias("run_no"), "*"))
-        for run_no, gold in enumerate(_runs(Dataset(spark, data_dir), runs_as_of), start=1)
-    )
+    return _revenue_after_each(_runs(Dataset(spark, data_dir), run_layers, Lakehouse.isolated(spark), runs_as_of))
+
+
+def files_to_kpis_merging_run(
+    spark: SparkSession, data_dir: str, runs_as_of: tuple[str | None, ...] = _RUNS_AS_OF
+) -> DataFrame:
+    """Merge new files through the three layers as they land, and return the daily revenue after each run.
+
+    The result is that of :func:`files_to_kpis_incremental_run`, without rebuilding silver or the sales fact.
+    """
+    house = Lakehouse.isolated(spark, MERGE_LAYOUTS)
+    return _revenue_after_each(_runs(Dataset(spark, data_dir), merge_layers, house, runs_as_of))
 
 
-def _runs(data: Dataset, runs_as_of: Iterable[str | None]) -> Iterator[dict[str, DataFrame]]:
+def _runs(
+    data: Dataset, job: Callable[..., dict[str, DataFrame]], house: Lakehouse, runs_as_of: Iterable[str | None]
+) -> Iterator[dict[str, DataFrame]]:
     """The gold tables after each of several runs that share their folders, checkpoints and tables."""
     archive = data.archive()
-    files = archive.restore()
-    house, checkpoint_dir = Lakehouse.isolated(data.spark), Scratch(data.spark).path("checkpoints")
+    files, checkpoint_dir = archive.restore(), Scratch(data.spark).path("checkpoints")
     for as_of in runs_as_of:
-        yield run_layers(house, files.land(before=as_of).folder, checkpoint_dir, LoadOptions(arrivals=archive.files))
+        yield job(house, files.land(before=as_of).folder, checkpoint_dir, LoadOptions(arrivals=archive.files))
+
+
+def _revenue_after_each(runs: Iterator[dict[str, DataFrame]]) -> DataFrame:
+    """Each run's daily revenue, copied before the next run replaces it."""
+    return union_all(
+        stage(gold["kpi_daily_revenue"].select(F.lit(run_no).alias("run_no"), "*"))
+        for run_no, gold in enumerate(runs, start=1)
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.cleaning.clean import apply_rules
 from spokehouse.entities import INGESTED_AT, PRODUCTS
-from spokehouse.operators import running
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.latest import latest_by_key
+from spokehouse.operators.periods import validity_periods
 
 # Prices that differ by no more than half a cent count as equal.
 PRICE_TOLERANCE = 0.005
@@ -17,14 +17,7 @@ PRICE_TOLERANCE = 0.005
 
 def price_periods(raw_products: DataFrame) -> DataFrame:
     """The gapless periods during which each product kept one price; ``valid_to`` is exclusive, and null if open."""
-    loads = _price_per(raw_products, INGESTED_AT)
-    return (
-        running.ordered(loads, [INGESTED_AT], group_by=["product_id"])
-        .with_preceding(previous=running.greatest(F.struct(INGESTED_AT, "list_price")))
-        .where(~F.col("list_price").eqNullSafe(F.col("previous.list_price")))
-        .with_following(valid_to=running.least(INGESTED_AT))
-        .rows.select("product_id", F.col(INGESTED_AT).alias("valid_from"), "valid_to", "list_price")
-    )
+    return validity_periods(_price_per(raw_products, INGESTED_AT), "product_id", INGESTED_AT, ["list_price"])
 
 
 def price_audit(lines: DataFrame, raw_products: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spokehouse.cleaning.clean import latest_raw
+from spokehouse.cleaning.clean import current_columns, latest_raw
 from spokehouse.entities import ENTITIES, INGESTED_AT
 from spokehouse.functions.dates import read_date, seconds_between
 from spokehouse.functions.money import sum_or_zero
@@ -16,7 +16,7 @@ from spokehouse.functions.text import email_domain
 from spokehouse.operators import running
 from spokehouse.operators.joins import union_all
 
-# Gives the rows of an entity by its name, as ``Dataset.raw`` and ``Namespace.read`` do.
+# Gives the raw rows of an entity by its name, as ``Dataset.raw`` and ``Namespace.read`` do.
 Tables = Callable[[str], DataFrame]
 
 # For each entity, its referring columns and the entities they refer to.
@@ -84,8 +84,9 @@ def rule_hits(raw: Tables) -> DataFrame:
     }
 
     def counts(entity: str) -> DataFrame:
+        checked = F.count("*").alias("checked_count")
         results = (
-            F.struct(F.lit(rule).alias("rule_name"), F.count("*").alias("checked_count"), F.count_if(hit).alias("hit_count"))
+            F.struct(F.lit(rule).alias("rule_name"), checked, F.count_if(hit).alias("hit_count"))
             for rule, hit in checks[entity].items()
         )
         return latest_raw(raw(entity), ENTITIES[entity]).agg(F.array(*results).alias("rules")).select(F.inline("rules"))
@@ -93,18 +94,18 @@ def rule_hits(raw: Tables) -> DataFrame:
     return union_all(map(counts, checks))
 
 
-def dangling_keys(cleaned: Tables) -> DataFrame:
+def dangling_keys(raw: Tables) -> DataFrame:
     """Per foreign key, how many cleaned rows leave it null or point to nothing, and to how many distinct ids.
 
     Rows are counted per referring value before the values meet their entity, so a hot value is joined only once.
     """
-    referring = union_all(_foreign_keys(cleaned(name), name) for name in FOREIGN_KEYS)
+    referring = union_all(_foreign_keys(raw(name), name) for name in FOREIGN_KEYS)
     values = referring.groupBy("relation", "parent", "id").agg(F.count("*").alias("rows"))
     parents = sorted({parent for columns in FOREIGN_KEYS.values() for parent in columns.values()})
     known = union_all(
-        cleaned(name).select(F.lit(name), *ENTITIES[name].keys, F.lit(True)).toDF("parent", "id", "known")
+        raw(name).select(F.lit(name), *ENTITIES[name].keys, F.lit(True)).toDF("parent", "id", "known")
         for name in parents
-    )
+    ).distinct()
     relations = [f"{name}.{column}" for name, columns in FOREIGN_KEYS.items() for column in columns]
     rows, orphan = F.col("rows"), F.isnotnull("id") & F.isnull("known")
     return _grouped_by_all(values.join(known, ["id", "parent"], "left"), "relation", relations).agg(
@@ -115,15 +116,16 @@ def dangling_keys(cleaned: Tables) -> DataFrame:
     )
 
 
-def _foreign_keys(rows: DataFrame, entity: str) -> DataFrame:
+def _foreign_keys(raw: DataFrame, entity: str) -> DataFrame:
+    """One row per cleaned row of an entity and foreign key in it."""
     pointers = (
-        F.struct(F.lit(f"{entity}.{column}").alias("relation"), F.lit(parent).alias("parent"), F.col(column).alias("id"))
-        for column, parent in FOREIGN_KEYS[entity].items()
+        F.struct(F.lit(f"{entity}.{name}").alias("relation"), F.lit(parent).alias("parent"), F.col(name).alias("id"))
+        for name, parent in FOREIGN_KEYS[entity].items()
     )
-    return rows.select(F.inline(F.array(*pointers)))
+    return current_columns(raw, ENTITIES[entity], list(FOREIGN_KEYS[entity])).select(F.inline(F.array(*pointers)))
 
 
-def _grouped_by_all(rows: DataFrame, column: str, labels: list[str]):
+def _grouped_by_all(rows: DataFrame, column: str, labels: list[str]) -> GroupedData:
     """Group by a column, adding an otherwise null row per label so that an empty table still gets its line."""
     placeholders = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(labels)).alias(column))
     return union_all([rows, placeholders]).groupBy(column)

@@ -131,7 +131,7 @@ def cleaning_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and dangling foreign keys between the cleaned entities."""
-    return quality.dangling_keys(Dataset(spark, data_dir).current)
+    return quality.dangling_keys(Dataset(spark, data_dir).raw)
 
 
 def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:

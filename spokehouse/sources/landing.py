@@ -126,6 +126,7 @@ class LandingArea:
 
     def _path_segment(self, level: int) -> Column:
         """The name of the folder or file, ``level`` steps below the entity folders, that a row was read from."""
-        segments = F.split(F.parse_url("_metadata.file_path", F.lit("PATH")), "/")
-        encoded = segments[filesystem.depth(self.spark, self.folder) + 1 + level]
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        position = filesystem.qualified(self.spark, self.folder).count("/") + 2 + level
+        encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", position), "/", -1)
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)

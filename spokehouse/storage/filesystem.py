@@ -22,7 +22,7 @@ def is_hidden(name: str) -> bool:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -53,7 +53,7 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"cannot move {source} to {destination}")
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many folders lead from the root of the file system down to ``path``, itself included."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, as Spark reports the files below it, and without a closing slash."""
     filesystem, hadoop_path = resolve(spark, path)
-    return filesystem.makeQualified(hadoop_path).depth()
+    return filesystem.makeQualified(hadoop_path).toString().rstrip("/")

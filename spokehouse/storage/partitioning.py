@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class Partitioning:
     column: str
     source: str
     data_type: str
-    derive: Callable[[Column], Column] | None = None
+    derive: Callable[[Column], Column] | None = field(default=None, compare=False)
     writers: int = 1
 
     def value(self) -> Column:

@@ -7,19 +7,20 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.literals import sql_literal
 from spokehouse.functions.names import quoted
 from spokehouse.storage import filesystem
-from spokehouse.storage.partitioning import Partitioning
+from spokehouse.storage.partitioning import Partitioning, by_key_hash
 from spokehouse.storage.scratch import Scratch
 
 # Table formats that bring their own transactions and MERGE. Their packages must be on the cluster's classpath.
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
 _PENDING_REWRITE = "spokehouse.pending_rewrite"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # How Spark reports a plain folder, and the folder of a streaming sink, that holds no data files.
 _NO_DATA_FILES = ("UNABLE_TO_INFER_SCHEMA", "_LEGACY_ERROR_TEMP_1134")
@@ -75,9 +76,16 @@ class Target(ABC):
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, optionally of some partitions only."""
         rows = self._scan()
-        if self.partitioning is None:
-            return rows
-        return self.partitioning.hide(rows if partitions is None else rows.where(self.partitioning.among(partitions)))
+        if self.partitioning and partitions is not None:
+            rows = rows.where(self.partitioning.among(partitions))
+        return self._visible(rows)
+
+    def per_partition(self, *aggregates: Column) -> DataFrame:
+        """Aggregates of the stored rows, by the partition column."""
+        return self._scan().groupBy(self.partitioning.column).agg(*aggregates)
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return self.partitioning.hide(stored) if self.partitioning else stored
 
     def _load(self, folder: str) -> DataFrame:
         """Read a folder, giving the partition column its declared type rather than one guessed from folder names."""
@@ -96,6 +104,12 @@ class Target(ABC):
         writer = self._arranged(rows, partitions).write.format(self.format)
         return writer.partitionBy(self.partitioning.column) if self.partitioning else writer
 
+    def _leave_schema(self, rows: DataFrame, folder: str) -> None:
+        """A partitioned write of no rows leaves no file, and so no schema for a later session to read back."""
+        if self.partitioning and not self.transactional and not filesystem.list_names(self.spark, folder):
+            null_partition = filesystem.join_path(folder, f"{self.partitioning.column}={_NULL_PARTITION}")
+            rows.drop(self.partitioning.column).limit(0).write.save(null_partition, self.format)
+
     def _swap_partitions(self, rows: DataFrame, partitions: Collection, folder: str) -> None:
         """Spark writes beside the old partitions and swaps them at commit, so a failed job changes nothing."""
         self._writer(rows, partitions).option("partitionOverwriteMode", "dynamic").save(folder, mode="overwrite")
@@ -119,7 +133,7 @@ class Table(Target):
         return self.spark.catalog.tableExists(self.name)
 
     def create(self, rows: DataFrame) -> None:
-        self._save(self._writer(rows))
+        self._save(rows, "errorifexists")
 
     def register(self, schema: StructType | None = None) -> None:
         """Enter the files at the table's location in the catalog, without copying them.
@@ -147,27 +161,31 @@ class Table(Target):
 
     def append(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         if not self.exists():
-            self._save(self._writer(rows, partitions))
+            self._save(rows, "errorifexists", partitions)
             return
         self._arranged(rows, partitions).select(*map(quoted, self._scan().columns)).write.insertInto(self.name)
         self.refresh()
 
+    def stream(self) -> DataFrame:
+        """The rows that are appended to the table, as a stream."""
+        return self._visible(self.spark.readStream.table(self.name))
+
     def refresh(self) -> None:
         """Forget the cached file listing. Streams write through sessions of their own, which this one cannot see."""
         self.spark.catalog.refreshTable(self.name)
 
     def check_schema(self, rows: DataFrame) -> None:
         """Raise :class:`SchemaChange` if the table exists with other columns or types than ``rows``."""
-        if self.exists() and (difference := set(self.read().dtypes) ^ set(rows.dtypes)):
+        if self.exists() and (difference := set(self._as_written().dtypes) ^ set(rows.dtypes)):
             columns = ", ".join(sorted({name for name, _ in difference}))
             raise SchemaChange(f"replacing {self.name} would change its schema in: {columns}")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create the table or replace all its rows, never its schema, and return it as stored."""
         self.check_schema(rows)
-        writer = self._writer(rows).mode("overwrite" if self.exists() else "errorifexists")
-        self._save(writer.option("partitionOverwriteMode", "static") if self.partitioning else writer)
-        return self.read()
+        self._save(rows, "overwrite" if self.exists() else "errorifexists")
+        self.refresh()
+        return self._as_written()
 
     def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
         if self.partitioning is None:
@@ -183,8 +201,19 @@ class Table(Target):
             self._finish_rewrite()
         return self.spark.table(self.name)
 
-    def _save(self, writer: DataFrameWriter) -> None:
-        (writer.option("path", self.location) if self.location else writer).saveAsTable(self.name)
+    def _as_written(self) -> DataFrame:
+        """The table without looking for an unfinished rewrite, which cannot matter to its schema or after a write."""
+        return self._visible(self.spark.table(self.name))
+
+    def _save(self, rows: DataFrame, mode: str, partitions: Collection | None = None) -> None:
+        writer = self._writer(rows, partitions)
+        if self.partitioning:
+            writer = writer.option("partitionOverwriteMode", "static")
+        if self.location:
+            writer.option("path", self.location).saveAsTable(self.name, mode=mode)
+            self._leave_schema(rows, self.location)
+        else:
+            writer.saveAsTable(self.name, mode=mode)
 
     def _rewrite_partitions(self, rows: DataFrame, filled: Collection, emptied: Collection) -> None:
         def clause(value: object) -> str:
@@ -244,10 +273,7 @@ class Folder(Target):
         if self.exists():
             raise FileExistsError(f"{self.path} is not empty")
         self.append(rows)
-        if not self.exists():
-            # A partitioned write of no rows leaves no file, and so no schema to read back.
-            null_partition = filesystem.join_path(self.path, f"{self.partitioning.column}=__HIVE_DEFAULT_PARTITION__")
-            rows.drop(self.partitioning.column).limit(0).write.save(null_partition, self.format)
+        self._leave_schema(rows, self.path)
 
     def append(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         self._writer(rows, partitions).save(self.path, mode="append")
@@ -259,3 +285,8 @@ class Folder(Target):
 
     def _scan(self) -> DataFrame:
         return self._load(self.path)
+
+
+def named_target(spark: SparkSession, name: str, key: str) -> Target:
+    """The folder at ``name`` if that has a slash in it, partitioned by a hash of ``key``; else the table so named."""
+    return Folder(spark, name, by_key_hash(key)) if "/" in name else Table(spark, name)

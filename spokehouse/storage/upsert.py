@@ -9,21 +9,24 @@ from spokehouse.functions.names import lowercase_columns, quoted
 from spokehouse.operators.joins import outside, union_all, within
 from spokehouse.operators.merge import MergeRule, effective_changes, latest_changes, superseded
 from spokehouse.storage.scratch import Scratch
-from spokehouse.storage.targets import Folder, Target
+from spokehouse.storage.targets import Folder, Target, named_target
 
 # Up to this many source rows, their keys are broadcast to pick the matches out of the target without shuffling it.
 MAX_BROADCAST_KEYS = 100_000
 
 
-def upsert(source: DataFrame, target: Target, rule: MergeRule) -> DataFrame:
+def upsert(source: DataFrame, target: Target | str, rule: MergeRule) -> DataFrame:
     """Merge ``source`` into a table or folder, creating it if it is missing, and return the target as stored.
 
     The source's column names are lower-cased, and only its latest row per key counts. Matched rows are updated unless
     the source is older, unmatched rows are inserted, and nothing is deleted. Repeating an upsert changes nothing,
     except that a row with a null in its key is inserted again, unless the rule lets null keys match.
 
-    The source's keys are read ahead of its rows, so stage a source that may change between two reads.
+    The target may be given as a table name or, with a slash in it, as a path. The source's keys are read ahead of its
+    rows, so stage a source that may change between two reads.
     """
+    if isinstance(target, str):
+        target = named_target(source.sparkSession, target, rule.keys[0])
     if isinstance(target, Folder) and not _placed_by_key(target, rule.keys):
         raise ValueError("a folder must be partitioned by a key column; use a table if rows can change partition")
     if not target.exists():

@@ -40,8 +40,12 @@ _VALUE_COLUMNS = ("customer_id", "order_date")
 def maintain_silver(raw: DataFrame, entity: Entity, house: Lakehouse, run: StreamRun) -> StreamingQuery:
     """Clean each batch of an entity's raw rows and merge it into the entity's silver table."""
     table = house.silver.create().table(entity.name)
-    rows, rule = clean_increment(raw, entity)
-    return run.each_batch(rows, lambda batch: upsert(batch, table, rule))
+
+    def apply(batch: DataFrame) -> None:
+        rows, rule = clean_increment(batch, entity)
+        upsert(rows, table, rule)
+
+    return run.each_batch(raw, apply)
 
 
 def maintain_sales_fact(
