@@ -41,7 +41,7 @@ def upsert_orders_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.replace("orders", feeds.versioned(data.current("orders").where(identified)))
     orders = silver.table("orders")
     source = feeds.latest_order_changes(data.table("order_feed").where(identified))
-    changes = stage_changes(source, orders, feeds.ORDER_RULE, Scratch(spark))
+    changes = stage_changes(source, orders, feeds.ORDER_RULE, Scratch(spark), with_repeats=True)
     apply_changes(changes, orders)
     return summaries.order_changes_by_month(orders.read(), changes)
 
@@ -64,9 +64,13 @@ def kpi_refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: fact.replace(star.sales_fact(data.sales().lines())),
         lambda: orders.replace(feeds.versioned(data.current("orders"))),
     )
-    before = stage(daily_revenue.replace(kpis.daily_revenue(sales)))
+    revenue = daily_revenue.replace(kpis.daily_revenue(sales))
 
     feed = data.table("order_feed")
-    upsert(feeds.latest_order_changes(feed), orders, feeds.ORDER_RULE)
+    before, _ = side_by_side(
+        spark,
+        lambda: stage(revenue),
+        lambda: upsert(feeds.latest_order_changes(feed), orders, feeds.ORDER_RULE),
+    )
     refresh_sales(feed, orders, house.bronze.table("order_items"), data.raw("products"), fact, daily_revenue)
     return summaries.revenue_before_and_after(before, daily_revenue.read())

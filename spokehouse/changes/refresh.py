@@ -14,9 +14,10 @@ from spokehouse.entities import ORDER_ITEMS
 from spokehouse.functions.literals import is_among
 from spokehouse.marts import kpis, star
 from spokehouse.operators.joins import outside
+from spokehouse.storage.footprint import read_matching
 from spokehouse.storage.scratch import Scratch
 from spokehouse.storage.targets import Table
-from spokehouse.storage.upsert import read_matching, replace_rows
+from spokehouse.storage.upsert import replace_rows
 
 
 def order_days(sales: DataFrame) -> set:

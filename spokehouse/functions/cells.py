@@ -43,7 +43,12 @@ def has_value(cell: Column) -> Column:
     return ~cell.isin("", NULL_MARKER)
 
 
+def cast_cell(cell: Column, data_type: str) -> Column:
+    """The value of a cell that is known to fit the given type; null if it has none."""
+    return F.when(has_value(cell), cell.try_cast(data_type))
+
+
 def typed_cell(cell: Column, data_type: str) -> Column:
     """A cell's value in a column of the given type; null if it has none or does not fit."""
     pattern = _CELL_PATTERNS.get(data_type)
-    return F.when(_matches(cell, pattern) if pattern else has_value(cell), cell.try_cast(data_type))
+    return F.when(_matches(cell, pattern), cell.try_cast(data_type)) if pattern else cast_cell(cell, data_type)

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.entities import ENTITIES, Entity
-from spokehouse.functions.cells import has_value, split_cells, typed_cell
+from spokehouse.functions.cells import cast_cell, has_value, split_cells, typed_cell
 from spokehouse.lakehouse import BRONZE_LAYOUTS, Namespace
-from spokehouse.operators.joins import union_all
 from spokehouse.sources.landing import CsvLines, is_opening_file
+from spokehouse.storage.scratch import Scratch
 
 QUARANTINE_TABLE = "quarantine"
 
@@ -55,36 +55,51 @@ def check_headers(lines: CsvLines) -> DataFrame:
     )
 
 
-def validate(records: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's records with their typed columns and, if they are damaged, the ``reason``."""
-    # Exploding a one-element array keeps later filters from splitting the line anew for each cell that they test.
-    split = records.where(F.col("entity") == entity.name).withColumn(
+def validate(records: DataFrame) -> DataFrame:
+    """The records of the declared entities with their ``cells`` and, if they are damaged, the ``reason``."""
+    # Exploding a one-element array keeps later steps from splitting the line anew for each cell that they test.
+    split = records.where(F.col("entity").isin(*ENTITIES)).withColumn(
         "cells", F.explode(F.array(split_cells(F.col("line_text"))))
     )
-    cells = {name: F.get("cells", position) for position, name in enumerate(entity.columns)}
-    typed = split.withColumns({name: typed_cell(cells[name], kind) for name, kind in entity.columns.items()})
-    misfits = (has_value(cells[name]) & F.isnull(name) for name, kind in entity.columns.items() if kind != "string")
+    types = _by_entity({name: list(entity.columns.values()) for name, entity in ENTITIES.items()})
     reason = (
-        F.when(F.size("cells") < len(cells), "too_few_cells")
-        .when(F.size("cells") > len(cells), "too_many_cells")
-        .when(reduce(or_, misfits, F.lit(False)), "bad_cell")
+        F.when(F.size("cells") < F.size(types), "too_few_cells")
+        .when(F.size("cells") > F.size(types), "too_many_cells")
+        .when(F.array_contains(F.zip_with("cells", types, _is_misfit), True), "bad_cell")
     )
-    return typed.withColumn("reason", reason).drop("cells")
+    return split.withColumn("reason", reason)
 
 
 def quarantine(lines: CsvLines, namespace: Namespace) -> DataFrame:
     """Split the records of the declared entities into sound and damaged ones, and return the damaged ones.
 
     Sound records go, typed, to ``accepted_<entity>``. Damaged ones go to ``quarantine`` with their unchanged text,
-    the reason and how often their file holds them. Every record ends up in exactly one of the tables.
+    the reason and how often their file holds them. Every record is read and judged once, and ends up in exactly one
+    of the tables.
     """
-    checked = {name: validate(lines.records, entity) for name, entity in ENTITIES.items()}
-    columns = ("entity", "file_name", "line_text", "reason")
-    damaged = union_all(rows.where(F.isnotnull("reason")).select(*columns) for rows in checked.values())
-    tables = {QUARANTINE_TABLE: damaged.groupBy(*columns).agg(F.count("*").alias("record_count"))}
-    for name, rows in checked.items():
-        tables[f"accepted_{name}"] = rows.where(F.isnull("reason")).select(*ENTITIES[name].columns)
-    return namespace.replace_tables(tables)[QUARANTINE_TABLE]
+    sound = F.isnull("reason")
+    verdicts = validate(lines.records).withColumns(
+        {"cells": F.when(sound, F.col("cells")), "line_text": F.when(~sound, F.col("line_text"))}
+    )
+    with Scratch(namespace.spark) as scratch:
+        verdicts = scratch.stage(verdicts, partition_by="entity")
+        damaged = verdicts.where(~sound).groupBy("entity", "file_name", "line_text", "reason")
+        tables = {QUARANTINE_TABLE: damaged.agg(F.count("*").alias("record_count"))}
+        for name, entity in ENTITIES.items():
+            tables[f"accepted_{name}"] = verdicts.where(sound & (F.col("entity") == name)).select(*_typed(entity))
+        return namespace.replace_tables(tables)[QUARANTINE_TABLE]
+
+
+def _is_misfit(cell: Column, declared: Column) -> Column:
+    """Whether a cell holds a value that a column of the ``declared`` type does not take."""
+    kinds = sorted({kind for entity in ENTITIES.values() for kind in entity.columns.values()} - {"string"})
+    return has_value(cell) & reduce(or_, ((declared == kind) & F.isnull(typed_cell(cell, kind)) for kind in kinds))
+
+
+def _typed(entity: Entity) -> list[Column]:
+    """The columns of a sound record."""
+    columns = enumerate(entity.columns.items())
+    return [cast_cell(F.get("cells", position), kind).alias(name) for position, (name, kind) in columns]
 
 
 def _by_entity(values: dict[str, object]) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -84,9 +84,8 @@ class BronzeLoader:
         fails, the others still finish before the error is raised.
         """
         self.bronze.create()
-        schemas = self._schemas(self.area.entities(), options)
-        loads = {entity: partial(self._load, entity, columns, options) for entity, columns in schemas.items()}
-        return run_concurrently(self.area.spark, loads)
+        loads = {entity: partial(self._load, entity, options) for entity in self.area.entities()}
+        return {entity: rows for entity, rows in run_concurrently(self.area.spark, loads).items() if rows is not None}
 
     def load(self, entity: str, options: LoadOptions = LoadOptions(), max_batches: int | None = None) -> DataFrame:
         """Load one entity's new files and return its raw table.
@@ -94,21 +93,23 @@ class BronzeLoader:
         With ``max_batches`` the load is stopped once that many are committed; the next one takes up the rest.
         """
         self.bronze.create()
-        schemas = self._schemas([entity], options)
-        if entity not in schemas:
+        rows = self._load(entity, options, max_batches)
+        if rows is None:
             raise ValueError(f"{entity} has neither a declared schema nor an opening file")
-        return self._load(entity, schemas[entity], options, max_batches)
-
-    def _schemas(self, entities: list[str], options: LoadOptions) -> dict[str, Iterable[tuple[str, str]]]:
-        declared = {} if options.infer_declared else {name: ENTITIES[name] for name in entities if name in ENTITIES}
-        unknown = [name for name in entities if name not in declared]
-        inferred = infer_schemas(self.area.opening_lines(unknown, options.inference_sample)) if unknown else {}
-        return {**{name: entity.columns.items() for name, entity in declared.items()}, **inferred}
-
-    def _load(
-        self, entity: str, columns: Iterable[tuple[str, str]], options: LoadOptions, max_batches: int | None = None
-    ) -> DataFrame:
-        query = self._start(entity, columns, options)
+        return rows
+
+    def _schema(self, entity: str, options: LoadOptions) -> Mapping[str, str]:
+        """The lower-case names and the types of an entity's columns; empty if there is nothing to tell them from."""
+        if entity in ENTITIES and not options.infer_declared:
+            return ENTITIES[entity].columns
+        columns = infer_schemas(self.area.opening_lines([entity], options.inference_sample)).get(entity, [])
+        return dict(zip(lowercase_names(name for name, _ in columns), (kind for _, kind in columns)))
+
+    def _load(self, entity: str, options: LoadOptions, max_batches: int | None = None) -> DataFrame | None:
+        schema = self._schema(entity, options)
+        if not schema:
+            return None
+        query = self._start(entity, schema, options)
         if max_batches is None:
             query.awaitTermination()
         else:
@@ -116,9 +117,7 @@ class BronzeLoader:
         self.bronze.table(table_name(entity)).refresh()
         return read_bronze(self.bronze, entity)
 
-    def _start(self, entity: str, columns: Iterable[tuple[str, str]], options: LoadOptions) -> StreamingQuery:
-        names, types = zip(*columns)
-        schema = dict(zip(lowercase_names(names), types))
+    def _start(self, entity: str, schema: Mapping[str, str], options: LoadOptions) -> StreamingQuery:
         records = self.area.stream(entity, schema, _SOURCE_FILE, options.max_files_per_batch)
         if options.run_no is not None:
             records = records.withColumns({"file_name": F.col(_SOURCE_FILE), "run_no": F.lit(options.run_no)})

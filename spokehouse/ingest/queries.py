@@ -84,7 +84,7 @@ def ingest_order_items_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _restore(spark: SparkSession, data_dir: str, entity: str) -> RestoredFiles:
-    return Dataset(spark, data_dir).archive(F.col("entity") == entity).restore()
+    return Dataset(spark, data_dir).archive(F.col("entity") == entity).restore(expected=[entity])
 
 
 def _loader(area: LandingArea) -> BronzeLoader:

@@ -6,12 +6,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.cleaning.clean import current_columns, current_rows
 from spokehouse.entities import ORDER_ITEMS, ORDERS
 from spokehouse.marts import kpis, star
 from spokehouse.operators.skew import by_parent, hot_keys
 
+# Takes order lines and order headers, and looks at one order at a time.
+OrderWork = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class RawSales:
@@ -31,18 +35,13 @@ class RawSales:
 
     def lines_of_any_product(self, *order_columns: str) -> DataFrame:
         """:meth:`lines` without the check of the product, for callers that join the products anyway."""
-        return self._by_order(self.order_items, _with_headers, order_columns)
+        return self._cleaned(self.order_items, _with_headers, order_columns)
 
     def line_keys(self) -> DataFrame:
         """Only the keys of :meth:`lines`. All versions of a line share them, so no other column is read."""
-        keys = self.order_items.select(*ORDER_ITEMS.keys)
-        return by_parent(
-            star.of_known_products(keys, self.products),
-            self.orders.select("order_id").distinct(),
-            "order_id",
-            hot_keys(keys, "order_id"),
-            lambda lines, orders: _with_headers(lines.distinct(), orders),
-        )
+        keys = star.of_known_products(self.order_items.select(*ORDER_ITEMS.keys), self.products)
+        order_ids = self.orders.select("order_id").distinct()
+        return self._by_order(keys, order_ids, lambda lines, orders: _with_headers(lines.distinct(), orders))
 
     def per_order(self, *order_columns: str) -> DataFrame:
         """One row per order that has sales lines, with their ``net_amount`` and ``line_count``."""
@@ -50,32 +49,34 @@ class RawSales:
 
     def per_product(self) -> DataFrame:
         """The ``total_sales`` of each product. Products are checked after summing, once each instead of per line."""
-        return star.of_known_products(kpis.product_sales(self.lines_of_any_product("order_id")), self.products)
+        totals = kpis.product_sales(self.lines_of_any_product("order_id"))
+        return totals.join(self.products.select("product_id").distinct(), "product_id", "left_semi")
 
-    def summarise(self, work: Callable[[DataFrame, DataFrame], DataFrame], *order_columns: str) -> DataFrame:
-        """Apply ``work``, which looks at one order at a time, to the priced lines and the order headers."""
-        return self._by_order(star.of_known_products(self.order_items, self.products), work, order_columns)
+    def summarise(self, work: OrderWork, *order_columns: str) -> DataFrame:
+        """Apply ``work`` to the current, priced lines of known products and to the order headers."""
+        return self._cleaned(star.of_known_products(self.order_items, self.products), work, order_columns)
 
     def rejected_lines(self) -> DataFrame:
         """The current lines that are no sales lines. Their keys tell the reason, so only the rejects are cleaned."""
         rejects = star.with_reject_reasons(self.order_items, self.orders, self.products)
         return star.reject_fact(current_rows(rejects, ORDER_ITEMS))
 
-    def _by_order(
-        self, order_items: DataFrame, work: Callable[[DataFrame, DataFrame], DataFrame], order_columns: tuple[str, ...]
-    ) -> DataFrame:
+    def _cleaned(self, order_items: DataFrame, work: OrderWork, order_columns: tuple[str, ...]) -> DataFrame:
         if order_columns:
             orders = current_columns(self.orders, ORDERS, order_columns)
         else:
             orders = current_rows(self.orders, ORDERS)
-        return by_parent(
+        return self._by_order(
             order_items,
             star.order_headers(orders),
-            "order_id",
-            hot_keys(self.order_items, "order_id"),
             lambda lines, headers: work(star.with_amounts(current_rows(lines, ORDER_ITEMS)), headers),
         )
 
+    def _by_order(self, lines: DataFrame, headers: DataFrame, work: OrderWork) -> DataFrame:
+        has_order = F.isnotnull("order_id")
+        hot_orders = hot_keys(self.order_items.where(has_order), "order_id")
+        return by_parent(lines.where(has_order), headers, "order_id", hot_orders, work)
+
 
 def _with_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:
     return rows.join(headers, "order_id")

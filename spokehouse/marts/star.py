@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import run_time
 from spokehouse.functions.money import gross_amount, net_amount
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, with_known_id
 
 # The published columns of each table, in order.
 DIM_PRODUCTS = (
@@ -57,7 +57,7 @@ def staff_dimension(staffs: DataFrame) -> DataFrame:
 
 def of_known_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     """The rows whose ``product_id`` is known. Only the ids are read, so raw products serve as well as cleaned ones."""
-    return lookup(rows, products.select("product_id").distinct(), "product_id", "left_semi")
+    return with_known_id(rows, products, "product_id")
 
 
 def with_amounts(order_items: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
     have the same. No pair of a node and its ancestor is ever listed, so every pass holds one row per node.
     """
     scratch = Scratch(nodes.sparkSession)
-    state = scratch.stage(nodes.withColumns({"size": F.lit(1).cast("bigint"), "total": F.col("amount"), "lowest": F.col("id")}))
+    alone = {"size": F.lit(1).cast("bigint"), "total": F.col("amount"), "lowest": F.col("id")}
+    state = scratch.stage(nodes.withColumns(alone))
     while True:
         state = scratch.stage(_jump(state))
         if _only_rings_are_reached(state):

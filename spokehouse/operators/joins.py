@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted
+from spokehouse.storage.scratch import stage
+
+# Ids are 64-bit integers, so this many take 32 MB.
+MAX_BROADCAST_IDS = 4_000_000
 
 
 def _restated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,7 +26,7 @@ def _restated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join many ``rows`` to a ``dimension`` with one row per key, in a shape that survives hot keys.
+    """Join many ``rows`` to a ``dimension`` with one or a few rows per key, in a shape that survives hot keys.
 
     There is no broadcast hint: Spark broadcasts the dimension while it measures below its threshold, and otherwise
     shuffles both sides and splits the hot keys. Null keys match nothing.
@@ -31,6 +35,20 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return _restated(rows.join(_restated(dimension, keys), keys, how), keys)
 
 
+def with_known_id(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
+    """The ``rows`` whose id occurs in ``parents``, where it may repeat. Both are read twice, the first time narrowly.
+
+    The rows stay where they are whenever one of two lists is short. Few parents are broadcast. With many, the ids that
+    point to nothing are staged instead: as a rule they are few, and Spark broadcasts them if they measure small.
+    """
+    ids = parents.select(id_column)
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(ids), id_column, "left_semi")
+    identified = rows.where(F.isnotnull(id_column))
+    unknown = stage(identified.select(id_column).distinct().join(ids.distinct(), id_column, "left_anti"))
+    return lookup(identified, unknown, id_column, "left_anti")
+
+
 def _filter_by(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
     same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"groups.{name}")) for name in map(quoted, groups.columns)]
     return rows.alias("rows").join(groups.alias("groups"), same, how)

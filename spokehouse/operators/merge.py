@@ -110,15 +110,19 @@ def takes_effect() -> Column:
     return F.col("outcome").isin(INSERT, UPDATE)
 
 
-def effective_changes(target: DataFrame, source: DataFrame, rule: MergeRule, keep: Sequence[str] = ()) -> DataFrame:
-    """The inserts and updates among :func:`plan_changes`.
+def effective_changes(
+    target: DataFrame, source: DataFrame, rule: MergeRule, keep: Sequence[str] = (), with_repeats: bool = False
+) -> DataFrame:
+    """The inserts and updates among :func:`plan_changes`, with ``before`` cut to key, version and the columns to keep.
 
-    ``before`` holds only the key, the version and the columns to ``keep``, so that values which the source replaces
-    are never read from the target.
+    An update to the very values that are stored is left out unless ``with_repeats``, so that rows which are sent again
+    cause no rewrite.
     """
+    changes = plan_changes(target, source, rule).where(takes_effect())
+    if not with_repeats:
+        changes = changes.where(~F.col("before").eqNullSafe(F.col("after")))
     identifying = dict.fromkeys([*rule.keys, rule.version, *keep])
-    before = F.struct(*(f"before.{quoted(name)}" for name in identifying))
-    return plan_changes(target, source, rule).where(takes_effect()).withColumn("before", before)
+    return changes.withColumn("before", F.struct(*(f"before.{quoted(name)}" for name in identifying)))
 
 
 def superseded(changes: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,44 +12,57 @@ from pyspark.sql import functions as F
 from spokehouse.functions.names import quoted
 from spokehouse.operators.joins import union_all
 
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+
+
+class _Profiled(NamedTuple):
+    kind: str
+    table: str
+    name: str
+
 
 def profile_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table and column: ``column_name``, ``row_count``, ``null_count`` and the exact ``distinct_count``.
 
-    The table's name is in the column ``label``. The cells of all tables are counted in one shuffle, each as the number
-    of its column and its value.
+    The table's name is in the column ``label``. Every column is read once, and all cells of one type share a shuffle,
+    each as the number of its column and its value.
     """
-    columns = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
-    slots = {kind: f"value_{slot}" for slot, kind in enumerate(sorted({kind for _, _, kind in columns}))}
-
-    def cells(table: str) -> DataFrame:
-        stacked = [
-            ", ".join([str(number), *(quoted(name) if kind == slot else f"CAST(null AS {slot})" for slot in slots)])
-            for number, (owner, name, kind) in enumerate(columns)
-            if owner == table
-        ]
-        names = ", ".join(["number", *slots.values()])
-        return tables[table].selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS ({names})")
-
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
-    values = union_all(map(cells, tables)).groupBy("number", *slots.values()).count()
-    counted = values.select("number", is_null.alias("is_null"), "count")
-    # A count of zero for every column, so that those of an empty table get their row too.
-    zeros = values.sparkSession.range(len(columns), numPartitions=1).select("id", F.lit(True), F.lit(0))
-    table_names, column_names, _ = map(list, zip(*columns))
-    return (
-        counted.union(zeros)
-        .groupBy("number")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
-            F.count_if(~F.col("is_null")).alias("distinct_count"),
-        )
-        .select(
-            F.lit(table_names)[F.col("number")].alias(label),
-            F.lit(column_names)[F.col("number")].alias("column_name"),
-            "row_count",
-            "null_count",
-            "distinct_count",
-        )
+    columns = sorted(
+        _Profiled("bigint" if kind in _INTEGER_TYPES else kind, table, name)
+        for table, rows in tables.items()
+        for name, kind in rows.dtypes
+    )
+
+    def cells(neighbours: list[_Profiled]) -> DataFrame:
+        first = neighbours[0]
+        values = ", ".join(f"CAST({quoted(column.name)} AS {first.kind})" for column in neighbours)
+        exploded = tables[first.table].selectExpr(f"posexplode(array({values})) AS (position, value)")
+        return exploded.selectExpr(f"position + {columns.index(first)} AS number", "value")
+
+    tallies = union_all(
+        _tally(union_all(cells(list(same)) for _, same in groupby(of_kind, lambda column: column.table)), kind)
+        for kind, of_kind in groupby(columns, lambda column: column.kind)
     )
+    # A tally of zero for every column, so that those of an empty table get their row too.
+    zeros = tallies.sparkSession.range(len(columns), numPartitions=1).selectExpr("id", "0", "0", "0")
+    counts = ("row_count", "null_count", "distinct_count")
+    totals = tallies.union(zeros).groupBy("number").agg(*(F.sum(name).alias(name) for name in counts))
+    return totals.select(
+        F.lit([column.table for column in columns])[F.col("number")].alias(label),
+        F.lit([column.name for column in columns])[F.col("number")].alias("column_name"),
+        *counts,
+    )
+
+
+def _tally(cells: DataFrame, kind: str) -> DataFrame:
+    """Counts that add up per column, because equal values meet in one row.
+
+    Sixty-four consecutive integers share a row, as the bits of a word, so dense ids shrink before they are shuffled.
+    """
+    word, bit = ("value >> 6", "1L << int(value & 63)") if kind == "bigint" else ("value", "nvl2(value, 1L, null)")
+    words = cells.selectExpr("number", f"{word} AS word", f"{bit} AS bit").groupBy("number", "word")
+    return words.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("bit")).alias("null_count"),
+        F.bit_count(F.bit_or("bit")).alias("distinct_count"),
+    ).drop("word")

@@ -41,12 +41,12 @@ def by_parent(
 ) -> DataFrame:
     """The result of ``work(children, parents)``, which must treat each value of ``key`` on its own.
 
-    Children of ordinary keys are shuffled by ``key`` once, and whatever ``work`` groups or joins by it reuses that.
-    Children of ``hot`` keys are left where they are. ``parents`` has one row per key, so theirs number at most
+    Children of ordinary keys are shuffled by ``key`` once, and whatever ``work`` groups, sorts or joins by it reuses
+    that. Children of ``hot`` keys are left where they are. ``parents`` has one row per key, so theirs number at most
     ``len(hot)`` and are broadcast to them.
     """
     if not hot:
-        return work(children.repartition(key), parents)
+        return work(children.repartition(key), parents.hint("merge"))
     is_hot = is_among(key, hot)
-    ordinary = work(children.where(~is_hot).repartition(key), parents.where(~is_hot))
+    ordinary = by_parent(children.where(~is_hot), parents.where(~is_hot), key, (), work)
     return ordinary.unionByName(work(children.where(is_hot), F.broadcast(parents.where(is_hot))))

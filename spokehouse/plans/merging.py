@@ -21,8 +21,8 @@ from spokehouse.operators.joins import union_all
 from spokehouse.plans.layers import describing_tables, kpi_tables, read_silver
 from spokehouse.sources.landing import LandingArea
 from spokehouse.storage.filesystem import join_path
+from spokehouse.storage.footprint import partitions_of
 from spokehouse.storage.scratch import Scratch
-from spokehouse.storage.upsert import partitions_of
 from spokehouse.streaming.runner import StreamRun
 from spokehouse.streaming.tables import maintain_silver
 
@@ -87,7 +87,8 @@ def _update_sales_fact(house: Lakehouse, products: DataFrame) -> DataFrame:
             outdated = {row[layout.column] for row in stamps.subtract(built_from.read()).collect()}
             known_ids = old_products.read().select("product_id")
             new_products = scratch.stage(products.select("product_id").subtract(known_ids))
-            outdated.update(*partitions_of(fact, star.of_known_products(order_items.read(), new_products)))
+            waiting_lines = order_items.read().join(new_products, "product_id", "left_semi")
+            outdated.update(*partitions_of(fact, waiting_lines))
             if outdated:
                 fact.rewrite(sales(outdated), outdated)
         else:

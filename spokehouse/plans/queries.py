@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.entities import PROCESSED_AT
+from spokehouse.entities import ENTITIES, PROCESSED_AT
 from spokehouse.ingest.load import LoadOptions
 from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.operators.joins import union_all
@@ -91,7 +91,7 @@ def _runs(
 ) -> Iterator[dict[str, DataFrame]]:
     """The gold tables after each of several runs that share their folders, checkpoints and tables."""
     archive = data.archive()
-    files, checkpoint_dir = archive.restore(), Scratch(data.spark).path("checkpoints")
+    files, checkpoint_dir = archive.restore(expected=ENTITIES), Scratch(data.spark).path("checkpoints")
     for as_of in runs_as_of:
         yield job(house, files.land(before=as_of).folder, checkpoint_dir, LoadOptions(arrivals=archive.files))
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.cleaning.clean import apply_rules
 from spokehouse.entities import INGESTED_AT, PRODUCTS
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.latest import latest_by_key
 from spokehouse.operators.periods import validity_periods
 
 # Prices that differ by no more than half a cent count as equal.
 PRICE_TOLERANCE = 0.005
 
+# The day number at which every product's periods start, and which stands in for a missing order date.
+_BEFORE_ALL_DAYS = -(2**31)
+
 
 def price_periods(raw_products: DataFrame) -> DataFrame:
     """The gapless periods during which each product kept one price; ``valid_to`` is exclusive, and null if open."""
@@ -23,19 +26,13 @@ def price_periods(raw_products: DataFrame) -> DataFrame:
 def price_audit(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Per known product, how many lines were priced below or above the catalogue price at the start of their day.
 
-    A product's versions are reduced to one per day, so its list of prices is bounded by the calendar, and lines that
-    agree in day and price search that list only once.
+    Lines are counted per product, day and price before they meet the catalogue, which has at most one period per
+    product and day, so the work for the busiest product is bounded by the calendar and its range of prices.
     """
-    loaded_on = F.col(INGESTED_AT).cast("date")
-    first_midnight = F.date_add(loaded_on, (F.col(INGESTED_AT) > loaded_on.cast("timestamp_ntz")).cast("int"))
-    catalogue = (
-        _price_per(raw_products.withColumn("valid_from", first_midnight), "valid_from")
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("valid_from", "list_price")).alias("prices"))
-    )
     sold = lines.groupBy("product_id", "order_date", "list_price").agg(F.count("*").alias("lines"))
-    in_force = F.array_max(F.filter("prices", lambda price: price.valid_from <= F.col("order_date")))
-    priced = lookup(sold, catalogue, "product_id", "inner").withColumn("catalogue_price", in_force.list_price)
+    day = F.coalesce(F.unix_date("order_date"), F.lit(_BEFORE_ALL_DAYS))
+    in_force = (F.col("first_day") <= day) & F.coalesce(day < F.col("next_day"), F.lit(True))
+    priced = lookup(sold, _daily_periods(raw_products), "product_id", "inner").where(in_force)
 
     markup = F.nanvl(F.col("list_price") - F.col("catalogue_price"), F.lit(None))
     counted = {
@@ -49,6 +46,20 @@ def price_audit(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
     )
 
 
+def _daily_periods(raw_products: DataFrame) -> DataFrame:
+    """Each product's ``catalogue_price`` from ``first_day`` until before ``next_day``, which is null for the last.
+
+    The periods cover all days: the first one, before the product was loaded, has no price.
+    """
+    loaded_on = F.col(INGESTED_AT).cast("date")
+    first_midnight = F.unix_date(loaded_on) + (F.col(INGESTED_AT) > loaded_on.cast("timestamp_ntz")).cast("int")
+    prices = _price_per(raw_products.withColumn("first_day", first_midnight), "first_day")
+    unpriced = raw_products.select("product_id").distinct().withColumn("first_day", F.lit(_BEFORE_ALL_DAYS))
+    periods = union_all([prices.withColumnRenamed("list_price", "catalogue_price"), unpriced])
+    history = Window.partitionBy("product_id").orderBy("first_day")
+    return periods.withColumn("next_day", F.lead("first_day").over(history))
+
+
 def _price_per(raw_products: DataFrame, moment: str) -> DataFrame:
     """The cleaned price of each product's latest version at each value of the column ``moment``."""
     versions = latest_by_key(raw_products.where(F.isnotnull("product_id")), ["product_id", moment], [INGESTED_AT])

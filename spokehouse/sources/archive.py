@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,10 @@ from spokehouse.sources.landing import CsvLines, LandingArea
 from spokehouse.storage import filesystem
 from spokehouse.storage.scratch import Scratch, stage
 
-LINES_PER_PART = 250_000
+# Parts are sized to give every task a few of them, within these bounds.
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 2_000_000
+_PARTS_PER_TASK = 4
 
 _FILE = ["entity", "file_name"]
 
@@ -22,54 +26,57 @@ class LineArchive:
     """Files given as rows of ``entity``, ``file_name``, ``line_no``, ``line_text`` and ``landed_at``.
 
     Attributes:
-        files: One row per file, with its ``entity``, ``file_name``, ``header`` and the time it ``landed_at``.
+        files: One row per file, with its ``entity``, ``file_name`` and the time it ``landed_at``.
     """
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
         self.files = stage(
-            self._rows.groupBy(*_FILE).agg(
-                F.min_by("line_text", "line_no").alias("header"),
+            rows.groupBy(*_FILE).agg(
                 F.min("line_no").alias("first_line"),
                 F.max("line_no").alias("last_line"),
                 F.count("*").alias("line_count"),
                 F.min("landed_at").alias("landed_at"),
             )
         )
+        lines = lookup(rows.drop("landed_at"), self.files, _FILE, "inner")
+        self._lines = lines.withColumn("is_header", F.col("line_no") == F.col("first_line"))
 
     def lines(self) -> CsvLines:
         """The files' lines, read straight from the table."""
-        records = self._after_header().where(F.col("line_text") != "").select(*_FILE, "line_text")
-        return CsvLines(self.files.select(*_FILE, F.col("header").alias("line_text")), records)
-
-    def restore(self, lines_per_part: int = LINES_PER_PART) -> RestoredFiles:
-        """Write the files out again, long ones as several parts so that no task has to write a whole export."""
+        headers, records = self._lines.where("is_header"), self._lines.where("NOT is_header AND line_text != ''")
+        return CsvLines(headers.select(*_FILE, "line_text"), records.select(*_FILE, "line_text"))
+
+    def restore(self, expected: Collection[str] = (), lines_per_part: int | None = None) -> RestoredFiles:
+        """Write the files out again. The ``expected`` entities get a folder even if they have no file.
+
+        The records of a long file are dealt evenly to several parts, each under a copy of the header, so that no task
+        has to write a whole export.
+        """
+        spark = self.files.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if lines_per_part is None:
+            fair_share = self._rows.count() // (tasks * _PARTS_PER_TASK)
+            lines_per_part = min(max(fair_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+
+        is_header, text = F.col("is_header"), F.col("line_text")
         parts = F.ceil(F.col("line_count") / lines_per_part)
-        part_width = F.floor((F.col("last_line") - F.col("first_line")) / parts) + 1
-        part = F.floor((F.col("line_no") - F.col("first_line")) / part_width)
-        body = self._after_header().select(*_FILE, part.alias("part"), "line_no", "line_text", F.lit(False).alias("top"))
-        headers = self.files.select(
-            *_FILE, F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)), "first_line", "header", F.lit(True)
-        )
+        own_part = F.array(F.pmod(F.xxhash64("line_no"), parts))
+        part = F.explode(F.when(is_header, F.sequence(F.lit(0), parts - 1)).otherwise(own_part))
         # Spark's CSV reader skips blank lines. A blank header, or a record of blanks, only survives in quotes.
-        text = F.col("line_text")
-        needs_quotes = text.rlike(r"\A[\x00-\x20]*\z") & (F.col("top") | (text != ""))
+        needs_quotes = text.rlike(r"\A[\x00-\x20]*\z") & (is_header | (text != ""))
         line = F.when(needs_quotes, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
 
-        scratch = Scratch(self._rows.sparkSession)
+        scratch = Scratch(spark)
         (
-            body.union(headers)
-            .repartition(*_FILE, "part")
+            self._lines.select(*_FILE, part.alias("part"), "line_no", line.alias("value"))
+            .repartition(tasks, *_FILE, "part")
             .sortWithinPartitions(*_FILE, "part", "line_no")
-            .select(*_FILE, "part", line.alias("value"))
+            .drop("line_no")
             .write.partitionBy(*_FILE, "part")
             .text(scratch.path("waiting"))
         )
-        return RestoredFiles(self.files, scratch)
-
-    def _after_header(self) -> DataFrame:
-        lines = lookup(self._rows.drop("landed_at"), self.files, _FILE, "inner")
-        return lines.where(F.col("line_no") > F.col("first_line"))
+        return RestoredFiles(self.files, scratch, expected)
 
 
 class RestoredFiles:
@@ -78,7 +85,7 @@ class RestoredFiles:
     Like any file stream, this lists files one by one; their contents stay on the cluster.
     """
 
-    def __init__(self, files: DataFrame, scratch: Scratch):
+    def __init__(self, files: DataFrame, scratch: Scratch, expected: Collection[str] = ()):
         self._spark = files.sparkSession
         self._files = files
         self.area = LandingArea(self._spark, scratch.path("landing"))
@@ -91,7 +98,7 @@ class RestoredFiles:
         if unusable:
             raise ValueError(f"a landing area cannot hold files or folders named {', '.join(unusable)}")
         filesystem.make_folder(self._spark, self.area.folder)
-        for entity in {entity for entity, _ in self.waiting}:
+        for entity in {*expected, *(entity for entity, _ in self.waiting)}:
             filesystem.make_folder(self._spark, filesystem.join_path(self.area.folder, entity))
 
     def land(self, before: str | None = None) -> LandingArea:

@@ -2,51 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.dates import as_instant
+from spokehouse.concurrency import side_by_side
+from spokehouse.functions.names import quoted
 from spokehouse.storage import filesystem
 from spokehouse.storage.scratch import Scratch
 
 DEFAULT_BATCHES = 3
 
+# Batches come out equal to within about one part in this many.
+_CUT_ACCURACY = 100
+
 
 class Replay:
     """Cuts rows into batches of similar size by their arrival time, and releases them to a stream one by one.
 
     Attributes:
         stream: The rows released so far, as a file stream.
-        remaining: The number of batches not yet released.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES):
         self._spark = rows.sparkSession
-        self._scratch = Scratch(self._spark)
-        self._released = 0
-        self.remaining = batches
-        numbered = rows.withColumn("_batch", _batch_number(rows, arrival, batches))
-        numbered.write.partitionBy("_batch").parquet(self._scratch.path("waiting"))
-        filesystem.make_folder(self._spark, self._scratch.path("released"))
-        self.stream = self._spark.readStream.schema(rows.schema).parquet(
-            self._scratch.path("released"), recursiveFileLookup=True
-        )
+        scratch = Scratch(self._spark)
+        self._inbox = scratch.path("released")
+        self._waiting = [scratch.path(f"batch-{number}") for number in range(batches)]
+        cut = zip(_cut_by_arrival(rows, arrival, batches), self._waiting)
+        side_by_side(self._spark, *(partial(batch.write.parquet, folder) for batch, folder in cut))
+        filesystem.make_folder(self._spark, self._inbox)
+        self.stream = self._spark.readStream.schema(rows.schema).parquet(self._inbox, recursiveFileLookup=True)
+
+    @property
+    def remaining(self) -> int:
+        """The number of batches not yet released."""
+        return len(self._waiting)
 
     def release(self) -> DataFrame:
         """Let the next batch arrive, and return the stream."""
-        waiting = self._scratch.path(f"waiting/_batch={self._released}")
-        if filesystem.exists(self._spark, waiting):
-            filesystem.move(self._spark, waiting, self._scratch.path(f"released/{self._released}"))
-        self._released += 1
-        self.remaining -= 1
+        folder = self._waiting.pop(0)
+        filesystem.move(self._spark, folder, filesystem.join_path(self._inbox, folder.rpartition("/")[2]))
         return self.stream
 
 
-def _batch_number(rows: DataFrame, arrival: str, batches: int) -> Column:
-    """Cut at quantiles of the arrival time, which needs no shuffle. Rows right on a cut go to either side by hash."""
-    time = F.unix_seconds(as_instant(F.col(arrival)))
-    quantiles = [cut / batches for cut in range(1, batches)]
-    cuts = rows.select(time.alias("time")).approxQuantile("time", quantiles, 0.01)
-    passed = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
-    tied = sum(((time == cut).cast("int") for cut in cuts), F.lit(0))
-    return F.coalesce(passed + F.pmod(F.xxhash64("*"), tied + 1), F.lit(0))
+def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
+    """Cut at quantiles of the arrival time, which needs no shuffle and lets each batch skip the files of the others.
+
+    Rows right on a cut go to either side by hash, and rows without an arrival time to the first batch.
+    """
+    time, kind = F.col(arrival), rows.schema[arrival].dataType
+    quantiles = F.percentile_approx(time, [number / batches for number in range(batches + 1)], _CUT_ACCURACY)
+    found = rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * (batches + 1)
+    bounds = [F.lit(bound).cast(kind) for bound in found]
+    passed = sum(((time > cut).cast("int") for cut in bounds[1:-1]), F.lit(0))
+    tied = sum(((time == cut).cast("int") for cut in bounds[1:-1]), F.lit(0))
+    batch = passed + F.when(tied > 0, F.pmod(F.xxhash64(*map(quoted, rows.columns)), tied + 1)).otherwise(0)
+    members = [time.between(*bounds[number : number + 2]) & (batch == number) for number in range(batches)]
+    return [rows.where(member) for member in (members[0] | time.isNull(), *members[1:])]

@@ -39,14 +39,14 @@ class Scratch:
         """A path inside the folder."""
         return filesystem.join_path(self._folder, name)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write rows out and read them back.
 
         This cuts their lineage in a way that outlives lost executors, computes them once for any number of readers,
-        and shows the planner their true size.
+        and shows the planner their true size. Readers that filter on ``partition_by`` touch only their own files.
         """
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

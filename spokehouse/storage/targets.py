@@ -73,6 +73,10 @@ class Target(ABC):
         """Whether the format can merge rows by itself."""
         return self.format in TRANSACTIONAL_FORMATS
 
+    def is_placed_by(self, keys: Collection[str]) -> bool:
+        """Whether the given columns of a row tell its partition."""
+        return self.partitioning is not None and self.partitioning.source in keys
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, optionally of some partitions only."""
         rows = self._scan()

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokehouse.functions.names import lowercase_columns, quoted
-from spokehouse.operators.joins import outside, union_all, within
+from spokehouse.operators.joins import outside
 from spokehouse.operators.merge import MergeRule, effective_changes, latest_changes, superseded
+from spokehouse.storage.footprint import Footprint, partitions_of
 from spokehouse.storage.scratch import Scratch
 from spokehouse.storage.targets import Folder, Target, named_target
 
-# Up to this many source rows, their keys are broadcast to pick the matches out of the target without shuffling it.
-MAX_BROADCAST_KEYS = 100_000
-
 
 def upsert(source: DataFrame, target: Target | str, rule: MergeRule) -> DataFrame:
     """Merge ``source`` into a table or folder, creating it if it is missing, and return the target as stored.
 
     The source's column names are lower-cased, and only its latest row per key counts. Matched rows are updated unless
-    the source is older, unmatched rows are inserted, and nothing is deleted. Repeating an upsert changes nothing,
+    the source is older, unmatched rows are inserted, and nothing is deleted. Repeating an upsert writes nothing,
     except that a row with a null in its key is inserted again, unless the rule lets null keys match.
 
     The target may be given as a table name or, with a slash in it, as a path. The source's keys are read ahead of its
@@ -27,7 +24,7 @@ def upsert(source: DataFrame, target: Target | str, rule: MergeRule) -> DataFram
     """
     if isinstance(target, str):
         target = named_target(source.sparkSession, target, rule.keys[0])
-    if isinstance(target, Folder) and not _placed_by_key(target, rule.keys):
+    if isinstance(target, Folder) and not target.is_placed_by(rule.keys):
         raise ValueError("a folder must be partitioned by a key column; use a table if rows can change partition")
     if not target.exists():
         target.create(latest_changes(source, rule))
@@ -41,15 +38,18 @@ def upsert(source: DataFrame, target: Target | str, rule: MergeRule) -> DataFram
     return target.read()
 
 
-def stage_changes(source: DataFrame, target: Target, rule: MergeRule, scratch: Scratch) -> DataFrame:
-    """The inserts and updates that ``source`` makes in ``target``.
+def stage_changes(
+    source: DataFrame, target: Target, rule: MergeRule, scratch: Scratch, with_repeats: bool = False
+) -> DataFrame:
+    """The inserts and updates that ``source`` makes in ``target``; ``with_repeats``, also those that alter no value.
 
     They are staged, so they stay valid once the target has changed and can serve as a change log. Of a replaced row
     they keep what is needed to find it again: its key, its version and the column that decides its partition.
     """
-    candidates = _candidates(target, lowercase_columns(source).select(*map(quoted, rule.keys)))
+    keys = lowercase_columns(source).select(*map(quoted, rule.keys))
+    candidates = Footprint.measure(keys, target).covered(target)
     placed_by = [target.partitioning.source] if target.partitioning else []
-    return scratch.stage(effective_changes(candidates, latest_changes(source, rule), rule, placed_by))
+    return scratch.stage(effective_changes(candidates, latest_changes(source, rule), rule, placed_by, with_repeats))
 
 
 def apply_changes(changes: DataFrame, target: Target) -> None:
@@ -76,23 +76,6 @@ def replace_rows(target: Target, stale: DataFrame, fresh: DataFrame) -> None:
     target.rewrite(outside(target.read(filled), stale).unionByName(fresh), filled, emptied)
 
 
-def read_matching(target: Target, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows whose key is among the staged rows ``wanted``, read only from partitions that can hold them."""
-    stored = target.read(*partitions_of(target, wanted)) if _placed_by_key(target, keys) else target.read()
-    return within(stored, wanted.select(*map(quoted, keys)))
-
-
-def partitions_of(target: Target, *frames: DataFrame) -> list[set]:
-    """The partitions that each frame's rows belong to. This collects at most one value per folder and frame."""
-    partition = target.partitioning.value() if target.partitioning else F.lit(0)
-    tagged = union_all(
-        frame.select(F.lit(position).alias("frame"), partition.alias("partition"))
-        for position, frame in enumerate(frames)
-    )
-    found = tagged.distinct().collect()
-    return [{row.partition for row in found if row.frame == position} for position in range(len(frames))]
-
-
 def merge_statement(source: DataFrame, target: Target, rule: MergeRule) -> str:
     """The upsert as a MERGE statement for transactional formats, with ``{source}`` standing for the source rows."""
     assigned = rule.assigned(source, target.read())
@@ -105,17 +88,3 @@ def merge_statement(source: DataFrame, target: Target, rule: MergeRule) -> str:
         f"MERGE INTO {target.identifier} AS target USING {{source}} AS source ON {rule.matches} {when_matched}"
         f"WHEN NOT MATCHED THEN INSERT ({', '.join(values)}) VALUES ({', '.join(values.values())})"
     )
-
-
-def _placed_by_key(target: Target, keys: list[str]) -> bool:
-    """Whether a row's key tells its partition."""
-    return target.partitioning is not None and target.partitioning.source in keys
-
-
-def _candidates(target: Target, keys: DataFrame) -> DataFrame:
-    """The stored rows that may match one of the ``keys``, narrowed down as far as that takes no shuffle."""
-    prunable = _placed_by_key(target, keys.columns)
-    partition = target.partitioning.value() if prunable else F.lit(None)
-    key_counts = dict(keys.groupBy(partition.alias("partition")).count().collect())
-    stored = target.read(key_counts) if prunable else target.read()
-    return within(stored, F.broadcast(keys)) if sum(key_counts.values()) <= MAX_BROADCAST_KEYS else stored

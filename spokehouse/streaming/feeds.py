@@ -25,6 +25,7 @@ MESSAGE_COLUMNS = {"message_id": "bigint", "created_at": "string", "received_at"
 _INVENTORY_RULE = MergeRule(STOCK_RULE.keys, "last_updated", tie_breakers=["received_at", "stock_id", "quantity"])
 _HOURLY_RULE = MergeRule(["hour_start", "order_status"], version="message_count", null_keys_match=True)
 _EVENT_TIME = "_event_time"
+_SALT = "_salt"
 
 
 def drop_redeliveries(
@@ -35,7 +36,7 @@ def drop_redeliveries(
     A message is remembered until the watermark passes its ``changed_at``, which bounds the state. Messages that
     arrive behind the watermark are dropped, and so are those without a change time.
     """
-    return run.append(_with_watermark(feed.drop("received_at"), watermark).distinct().drop(_EVENT_TIME), table)
+    return run.append(_distinct_messages(feed.drop("received_at"), watermark).drop(_EVENT_TIME), table)
 
 
 def count_hourly_activity(
@@ -45,7 +46,7 @@ def count_hourly_activity(
 
     A count only grows, so it serves as its own version when it is merged into the table.
     """
-    messages = _with_watermark(order_feed.select("message_id", "changed_at", "order_status"), watermark).distinct()
+    messages = _distinct_messages(order_feed.select("message_id", "changed_at", "order_status"), watermark)
     counts = messages.groupBy(
         F.window(_EVENT_TIME, "1 hour"), hour_of(F.col("changed_at")).alias("hour_start"), "order_status"
     ).agg(F.count("*").alias("message_count"))
@@ -77,6 +78,16 @@ def maintain_inventory(stock_feed: DataFrame, inventory: Target, run: StreamRun)
     return run.each_batch(counts, lambda batch: upsert(batch, inventory, _INVENTORY_RULE))
 
 
+def _distinct_messages(feed: DataFrame, delay: str) -> DataFrame:
+    """The timed rows of a feed, each once.
+
+    A stream is deduplicated without any reduction before the shuffle, so a sender stuck in a retry loop would flood
+    one task. Copies are therefore dropped per input partition first, and only the survivors meet.
+    """
+    salted = _with_watermark(feed, delay).withColumn(_SALT, F.spark_partition_id())
+    return salted.dropDuplicates().drop(_SALT).dropDuplicates()
+
+
 def _with_watermark(feed: DataFrame, delay: str) -> DataFrame:
     # A new stream's watermark starts at the epoch. Older times are lifted just past it, or they would start out late.
     event_time = F.greatest(as_instant(F.col("changed_at")), F.timestamp_seconds(F.lit(1)))

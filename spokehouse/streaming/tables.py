@@ -1,7 +1,7 @@
 """Streaming jobs that keep silver and gold tables current as raw rows arrive.
 
 A correction may come years after the row it corrects, so no watermark could bound these jobs' state. The gold jobs
-append every version they receive to a table instead, and recompute from it only the order ranges, days or customers
+append every version they receive to a table instead, and recompute from it only the orders, days or customers
 that a batch concerns. Appending rewrites nothing, and versions that a repeated batch appends twice fall away with all
 other copies. Whatever the order and boundaries of the batches, the result equals a rebuild from all rows.
 """
@@ -23,9 +23,10 @@ from spokehouse.marts import kpis, star
 from spokehouse.marts.raw_sales import RawSales
 from spokehouse.operators.joins import lookup, union_all, within
 from spokehouse.operators.latest import columns_to_decide, latest_by_key
-from spokehouse.storage.partitioning import by_month
+from spokehouse.storage.footprint import Footprint, read_matching
+from spokehouse.storage.partitioning import by_key_range, by_month
 from spokehouse.storage.scratch import Scratch
-from spokehouse.storage.upsert import partitions_of, replace_rows, upsert
+from spokehouse.storage.upsert import replace_rows, upsert
 from spokehouse.streaming.runner import StreamRun
 
 # A fact that is maintained line by line also needs the line number.
@@ -53,9 +54,10 @@ def maintain_sales_fact(
 ) -> StreamingQuery:
     """Keep ``fact_sales`` current from independent streams of raw orders and raw order lines; products are static.
 
-    The versions are partitioned like the fact, by ranges of orders, so each partition that a batch touches is rebuilt
-    from its own versions alone. A line whose order has not arrived waits among them, and enters the fact with the
-    batch that brings the order. Both streams run as one query, so the fact has a single writer and checkpoint.
+    The versions are partitioned like the fact, by ranges of orders. A small batch recomputes just its own orders; a
+    large one rebuilds the ranges it touches, which takes one shuffle where picking its orders out would take three.
+    A line whose order has not arrived waits among the versions, and enters the fact with the batch that brings the
+    order. Both streams run as one query, so the fact has a single writer and checkpoint.
     """
     streams = {"order_items": raw_order_items, "orders": raw_orders}
     fact = house.gold.create().table("fact_sales")
@@ -65,19 +67,15 @@ def maintain_sales_fact(
 
     def apply(batch: DataFrame) -> None:
         order_ids = batch.select(F.coalesce(*(f"{name}.order_id" for name in streams)).alias("order_id"))
-        (touched,) = partitions_of(fact, order_ids)
+        touched = Footprint.measure(order_ids, fact)
         appends = {
-            name: partial(table.append, batch.where(F.isnotnull(name)).select(f"{name}.*"), touched)
+            name: partial(table.append, batch.where(F.isnotnull(name)).select(f"{name}.*"), touched.partitions)
             for name, table in versions.items()
         }
         run_concurrently(fact.spark, appends)
 
-        sales = RawSales(versions["order_items"].read(touched), versions["orders"].read(touched), products)
-        fresh = sales.lines().select(*MAINTAINED_FACT)
-        if not fact.exists():
-            fact.append(fresh, touched)
-        elif touched:
-            fact.rewrite(fresh, touched)
+        sales = RawSales(touched.covered(versions["order_items"]), touched.covered(versions["orders"]), products)
+        touched.overwrite(fact, sales.lines().select(*MAINTAINED_FACT))
 
     return run.each_batch(union_all(raw.select(F.struct("*").alias(name)) for name, raw in streams.items()), apply)
 
@@ -119,25 +117,29 @@ def maintain_customer_value(
     its orders. A customer who is left without orders disappears. After a batch of ``rebuild_share`` or more orders per
     stored customer, such as a backlog, all customers are recomputed in one pass instead.
     """
-    versions = house.silver.create().table("buyer_order_versions")
+    versions = house.silver.create().table("buyer_order_versions", by_key_range("order_id"))
     value = house.gold.create().table("customer_ltv")
 
     def value_of(order_versions: DataFrame) -> DataFrame:
         orders = current_columns(order_versions, ORDERS, _VALUE_COLUMNS)
         return kpis.customer_value(orders.join(order_amounts.select("order_id", "net_amount"), "order_id"))
 
-    def all_versions_of(orders: DataFrame) -> DataFrame:
-        return within(versions.read(), orders.select("order_id").distinct())
+    def refresh_customers_of(batch: DataFrame, scratch: Scratch) -> None:
+        def all_versions_of(orders: DataFrame) -> DataFrame:
+            return read_matching(versions, scratch.stage(orders.select("order_id").distinct()), ["order_id"])
+
+        concerned = scratch.stage(all_versions_of(batch).select("customer_id").distinct())
+        fresh = value_of(all_versions_of(within(versions.read(), concerned)))
+        replace_rows(value, concerned, scratch.stage(within(fresh, concerned)))
 
     def apply(batch: DataFrame) -> None:
-        versions.append(batch)
-        if not value.exists() or batch.count() >= rebuild_share * value.read().count():
+        arrived = Footprint.measure(batch.select("order_id"), versions)
+        versions.append(batch, arrived.partitions)
+        if not value.exists() or arrived.count >= rebuild_share * value.read().count():
             value.replace(value_of(versions.read()))
-            return
-        with Scratch(value.spark) as scratch:
-            concerned = scratch.stage(all_versions_of(batch).select("customer_id").distinct())
-            fresh = value_of(all_versions_of(within(versions.read(), concerned)))
-            replace_rows(value, concerned, scratch.stage(within(fresh, concerned)))
+        else:
+            with Scratch(value.spark) as scratch:
+                refresh_customers_of(batch, scratch)
 
     needed = columns_to_decide(raw_orders.columns, ORDERS.keys, [INGESTED_AT], _VALUE_COLUMNS)
     return run.each_batch(raw_orders.select(*needed), apply)

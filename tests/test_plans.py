@@ -12,7 +12,7 @@ from spokehouse.operators.joins import lookup
 from spokehouse.operators.latest import latest_by_key
 from spokehouse.reports import sales
 from spokehouse.sources.dataset import Dataset
-from spokehouse.storage.upsert import read_matching
+from spokehouse.storage.footprint import read_matching
 
 
 @pytest.fixture

@@ -65,7 +65,7 @@ def test_upsert_creates_then_merges_and_can_be_repeated(frame, target):
 
 
 def test_a_source_too_large_to_broadcast_merges_alike(frame, new_table, monkeypatch):
-    monkeypatch.setattr("spokehouse.storage.upsert.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("spokehouse.storage.footprint.MAX_BROADCAST_KEYS", 0)
     table = new_table(by_key_range("id", bits=1))
     table.create(frame(STORED, SCHEMA))
     assert_same_rows(upsert(frame(OFFERED, SCHEMA), table, RULE), MERGED)
