@@ -7,6 +7,7 @@ from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.operators.merge import MergeRule
 from spokehouse.plans.layers import build_gold, build_silver, run_layers
 from spokehouse.plans.merging import merge_layers
+from spokehouse.plans.reconciliation import reconcile
 from spokehouse.session import build_session
 from spokehouse.sources.landing import LandingArea
 from spokehouse.storage.targets import Folder, Table
@@ -30,6 +31,7 @@ __all__ = [
     "build_silver",
     "clean",
     "merge_layers",
+    "reconcile",
     "run_layers",
     "upsert",
 ]

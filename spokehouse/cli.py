@@ -1,4 +1,4 @@
-"""Build a lakehouse from CSV folders, merge changes into a table, or run a query on a data folder."""
+"""Build and check a lakehouse of CSV folders, merge changes into a table, or run a query on a data folder."""
 
 from __future__ import annotations
 
@@ -8,17 +8,21 @@ from collections.abc import Sequence
 
 from spokehouse.catalogue import QUERIES
 from spokehouse.entities import PROCESSED_AT
+from spokehouse.ingest import audit
 from spokehouse.ingest.load import BronzeLoader, LoadOptions
 from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.operators.merge import MergeRule
 from spokehouse.plans.layers import build_gold, build_silver
 from spokehouse.plans.merging import merge_silver, update_gold
+from spokehouse.plans.reconciliation import reconcile
 from spokehouse.session import build_session
 from spokehouse.sources.landing import LandingArea
 from spokehouse.storage.upsert import upsert
 
 LAYERS = ("bronze", "silver", "gold")
 
+_LANDING_HELP = "the folder that holds one folder of CSV files per entity"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given in ``argv``, by default that of the process."""
@@ -37,18 +41,24 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     build = commands.add_parser("build", help="load new files into bronze, then bring silver and gold up to date")
-    build.add_argument("--landing", help="the folder that holds one folder of CSV files per entity")
+    build.add_argument("--landing", help=_LANDING_HELP)
     build.add_argument("--checkpoints", help="the folder in which the loads remember the files they have seen")
-    build.add_argument("--location", help="the folder for the tables (default: the catalog's own)")
     build.add_argument("--only", choices=LAYERS, help="build just this layer")
-    build.add_argument("--merge", action="store_true", help="merge new rows instead of rebuilding; use in all runs")
-    for layer in LAYERS:
-        build.add_argument(f"--{layer}", default=layer, metavar="SCHEMA", help=f"the schema of the {layer} tables")
-    build.add_argument("--format", default="parquet", help="the table format (default: parquet)")
+    build.add_argument("--file-times", action="store_true", help="date rows by their file instead of by the load")
     build.add_argument("--infer-schemas", action="store_true", help="infer the schemas of declared entities too")
     build.add_argument("--sample", type=float, help="infer schemas from this fraction of the records")
+    _add_lakehouse_options(build)
     build.set_defaults(run=_build)
 
+    check = commands.add_parser("check", help="fail unless every silver and gold table agrees with its sources")
+    _add_lakehouse_options(check)
+    check.set_defaults(run=_check)
+
+    files = commands.add_parser("audit", help="show the backlog, unexpected headers and files that were sent twice")
+    files.add_argument("landing", help=_LANDING_HELP)
+    files.add_argument("--rows", type=int, default=100, help="the number of rows to show of each report")
+    files.set_defaults(run=_audit)
+
     merge = commands.add_parser("upsert", help="merge Parquet files into a table or folder, creating it if missing")
     merge.add_argument("source", help="the file or folder that holds the changes")
     merge.add_argument("target", help="a table name, or the path of a folder")
@@ -67,10 +77,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _build(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    house = Lakehouse.open(
-        spark,
+def _add_lakehouse_options(command: argparse.ArgumentParser) -> None:
+    options = command.add_argument_group("lakehouse", "give the same values in every run")
+    options.add_argument("--location", help="the folder for the tables (default: the catalog's own)")
+    for layer in LAYERS:
+        options.add_argument(f"--{layer}", default=layer, metavar="SCHEMA", help=f"the schema of the {layer} tables")
+    options.add_argument("--format", default="parquet", help="the table format (default: parquet)")
+    options.add_argument("--merge", action="store_true", help="keep the tables current by merges instead of rebuilds")
+
+
+def _lakehouse(arguments: argparse.Namespace) -> Lakehouse:
+    return Lakehouse.open(
+        build_session(),
         bronze=arguments.bronze,
         silver=arguments.silver,
         gold=arguments.gold,
@@ -78,10 +96,22 @@ def _build(arguments: argparse.Namespace) -> None:
         format=arguments.format,
         layouts=MERGE_LAYOUTS if arguments.merge else None,
     )
-    options = LoadOptions(infer_declared=arguments.infer_schemas, inference_sample=arguments.sample)
-    loader = BronzeLoader(LandingArea(spark, arguments.landing), house.bronze, arguments.checkpoints)
+
+
+def _build(arguments: argparse.Namespace) -> None:
+    house = _lakehouse(arguments)
+
+    def load() -> dict:
+        area = LandingArea(house.bronze.spark, arguments.landing)
+        options = LoadOptions(
+            infer_declared=arguments.infer_schemas,
+            inference_sample=arguments.sample,
+            arrivals=area.arrivals() if arguments.file_times else None,
+        )
+        return BronzeLoader(area, house.bronze, arguments.checkpoints).load_all(options)
+
     steps = {
-        "bronze": lambda: loader.load_all(options),
+        "bronze": load,
         "silver": lambda: merge_silver(house, arguments.checkpoints) if arguments.merge else build_silver(house),
         "gold": lambda: update_gold(house) if arguments.merge else build_gold(house),
     }
@@ -89,6 +119,27 @@ def _build(arguments: argparse.Namespace) -> None:
         print(f"{layer} tables up to date: {', '.join(sorted(steps[layer]()))}")
 
 
+def _check(arguments: argparse.Namespace) -> None:
+    tables = sorted(reconcile(_lakehouse(arguments)).collect())
+    for layer, name, expected_rows, stored_rows, agrees in tables:
+        print(f"{layer}.{name}: {'agrees' if agrees else 'DIFFERS'} ({stored_rows} rows, {expected_rows} expected)")
+    if not all(table.agrees for table in tables):
+        raise SystemExit(1)
+
+
+def _audit(arguments: argparse.Namespace) -> None:
+    area = LandingArea(build_session(), arguments.landing)
+    lines = area.lines()
+    reports = {
+        "Backlog": audit.backlog(lines),
+        "Unexpected headers": audit.check_headers(lines).where("verdict NOT IN ('ok', 'case_only')"),
+        "Files sent twice": audit.resent_files(lines, area.arrivals()),
+    }
+    for title, report in reports.items():
+        print(title)
+        report.show(arguments.rows, truncate=False)
+
+
 def _upsert(arguments: argparse.Namespace) -> None:
     rule = MergeRule(arguments.key, arguments.version, identity=arguments.identity)
     upsert(build_session().read.parquet(arguments.source), arguments.target, rule)

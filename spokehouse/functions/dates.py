@@ -46,9 +46,9 @@ def as_instant(time: Column) -> Column:
     return F.timestamp_seconds(seconds_between(wall_time(_EPOCH), time))
 
 
-def utc_now() -> Column:
-    """The current time in UTC as a zoneless timestamp. Local time would run backwards when daylight saving ends."""
-    return wall_time(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(F.current_timestamp())
+def utc_wall_time(instant: Column) -> Column:
+    """An instant as a zoneless timestamp in UTC. Local time would run backwards when daylight saving ends."""
+    return wall_time(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
 def run_time(fixed: datetime | None = None) -> Column:

@@ -1,4 +1,4 @@
-"""Checks on landed files: what is waiting, whether the headers are as declared, and which records are damaged."""
+"""Checks on landed files: the backlog, unexpected headers, files sent twice, and damaged records."""
 
 from __future__ import annotations
 
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.entities import ENTITIES, Entity
 from spokehouse.functions.cells import cast_cell, has_value, split_cells, typed_cell
+from spokehouse.functions.checksums import checksum
 from spokehouse.lakehouse import BRONZE_LAYOUTS, Namespace
+from spokehouse.operators.joins import lookup
 from spokehouse.sources.landing import CsvLines, is_opening_file
-from spokehouse.storage.scratch import Scratch
+from spokehouse.storage.scratch import Scratch, stage
 
 QUARANTINE_TABLE = "quarantine"
 
@@ -55,6 +57,24 @@ def check_headers(lines: CsvLines) -> DataFrame:
     )
 
 
+def resent_files(lines: CsvLines, arrivals: DataFrame) -> DataFrame:
+    """The files that hold the same records as an earlier one of their entity, which is named as ``original_file``.
+
+    A load knows files by name only, so it takes these again, and their old rows then pass for the newest versions.
+    ``arrivals`` has each file's ``entity``, ``file_name`` and ``landed_at``. Only one checksum per file is shuffled.
+    """
+    content = ["entity", "record_count", "checksum"]
+    files = (
+        lines.records.groupBy("entity", "file_name")
+        .agg(F.count("*").alias("record_count"), checksum("line_text").alias("checksum"))
+        .join(arrivals.select("entity", "file_name", "landed_at"), ["entity", "file_name"])
+        .transform(stage)
+    )
+    originals = files.groupBy(*content).agg(F.min(F.struct("landed_at", "file_name")).file_name.alias("original_file"))
+    copies = lookup(files, originals, content, "inner").where(F.col("file_name") != F.col("original_file"))
+    return copies.select("entity", "file_name", "original_file", "record_count")
+
+
 def validate(records: DataFrame) -> DataFrame:
     """The records of the declared entities with their ``cells`` and, if they are damaged, the ``reason``."""
     # Exploding a one-element array keeps later steps from splitting the line anew for each cell that they test.

@@ -14,15 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.concurrency import run_concurrently
 from spokehouse.entities import ENTITIES, INGESTED_AT
-from spokehouse.functions.dates import utc_now
+from spokehouse.functions.dates import utc_wall_time
 from spokehouse.functions.names import lowercase_names, quoted
 from spokehouse.ingest.inference import infer_schemas
 from spokehouse.lakehouse import Namespace
+from spokehouse.operators.joins import lookup
 from spokehouse.sources.landing import LandingArea
 from spokehouse.storage.filesystem import join_path
 from spokehouse.streaming.runner import StreamRun, stop_after
 
 _SOURCE_FILE = "_source_file"
+_LANDED_AT = "_landed_at"
 
 
 @dataclass(frozen=True)
@@ -121,11 +123,12 @@ class BronzeLoader:
         records = self.area.stream(entity, schema, _SOURCE_FILE, options.max_files_per_batch)
         if options.run_no is not None:
             records = records.withColumns({"file_name": F.col(_SOURCE_FILE), "run_no": F.lit(options.run_no)})
-        if options.arrivals is None:
-            records = records.withColumn(INGESTED_AT, utc_now())
-        else:
+        stamp = utc_wall_time(F.current_timestamp())
+        if options.arrivals is not None:
             landed = options.arrivals.where(F.col("entity") == entity).select("file_name", "landed_at")
-            records = records.join(landed.toDF(_SOURCE_FILE, INGESTED_AT), _SOURCE_FILE, "left")
+            records = lookup(records, landed.toDF(_SOURCE_FILE, _LANDED_AT), _SOURCE_FILE)
+            stamp = F.coalesce(_LANDED_AT, stamp)
+        records = records.withColumn(INGESTED_AT, stamp).drop(_SOURCE_FILE, _LANDED_AT)
         name = table_name(entity)
         run = StreamRun(join_path(self.checkpoint_dir, name))
-        return run.append(records.drop(_SOURCE_FILE), self.bronze.table(name))
+        return run.append(records, self.bronze.table(name))

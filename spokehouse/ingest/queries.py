@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.entities import INGESTED_AT
+from spokehouse.entities import CUSTOMERS, INGESTED_AT
 from spokehouse.ingest import audit
+from spokehouse.ingest.alignment import records_by_header
 from spokehouse.ingest.inference import DEFAULT_SAMPLE, infer_columns
 from spokehouse.ingest.load import BronzeLoader, LoadOptions
 from spokehouse.lakehouse import Lakehouse
@@ -33,6 +34,18 @@ def ingest_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.check_headers(Dataset(spark, data_dir).archive().lines())
 
 
+def ingest_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that repeat an earlier file under a new name."""
+    archive = Dataset(spark, data_dir).archive()
+    return audit.resent_files(archive.lines(), archive.files)
+
+
+def ingest_customers_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the customer records as their headers name the cells, so that swapped columns end up in the right place."""
+    lines = Dataset(spark, data_dir).archive(F.col("entity") == CUSTOMERS.name).lines()
+    return Lakehouse.isolated(spark).bronze.replace("aligned_customers", records_by_header(lines, CUSTOMERS))
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound records typed and damaged ones aside, and return the damaged ones with their reason."""
     return audit.quarantine(Dataset(spark, data_dir).archive().lines(), Lakehouse.isolated(spark).bronze)

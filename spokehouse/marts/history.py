@@ -5,21 +5,79 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.cleaning.clean import apply_rules
-from spokehouse.entities import CUSTOMERS, INGESTED_AT
+from spokehouse.cleaning.clean import apply_rules, current_columns
+from spokehouse.entities import CUSTOMERS, INGESTED_AT, Entity
 from spokehouse.functions.dates import month_of
 from spokehouse.functions.money import comparable_amount, sum_or_zero
 from spokehouse.marts import star
 from spokehouse.marts.raw_sales import RawSales
+from spokehouse.operators.joins import lookup
 from spokehouse.operators.latest import latest_by_key
-from spokehouse.operators.periods import validity_periods
+from spokehouse.operators.periods import lookup_as_of, validity_periods
+
+# The codes in an order's status column.
+ORDER_STATUSES = {"pending": 1, "processing": 2, "rejected": 3, "completed": 4}
+
+
+def cleaned_versions(raw: DataFrame, entity: Entity, moment: str = INGESTED_AT) -> DataFrame:
+    """For an entity with a one-column key, each identified record's latest row per value of ``moment``, cleaned."""
+    (key,) = entity.keys
+    return apply_rules(latest_by_key(raw.where(F.isnotnull(key)), [key, moment], [INGESTED_AT]), entity)
+
+
+def daily_versions(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The :func:`cleaned_versions` that were current at some midnight, with the first such day as ``valid_from``."""
+    loaded_on = F.col(INGESTED_AT).cast("date")
+    first_midnight = F.date_add(loaded_on, (F.col(INGESTED_AT) > loaded_on.cast("timestamp_ntz")).cast("int"))
+    return cleaned_versions(raw.withColumn("valid_from", first_midnight), entity, "valid_from")
 
 
 def customer_dimension_history(raw_customers: DataFrame) -> DataFrame:
     """The customer dimension as a slowly changing one: a row for each period in which a customer's attributes held."""
     key, *attributes = star.DIM_CUSTOMERS
-    loads = latest_by_key(raw_customers.where(F.isnotnull(key)), [key, INGESTED_AT], version=())
-    return validity_periods(apply_rules(loads, CUSTOMERS), key, INGESTED_AT, attributes)
+    return validity_periods(cleaned_versions(raw_customers, CUSTOMERS), key, INGESTED_AT, attributes)
+
+
+def revenue_by_state(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Per state, the orders and revenue of those who lived there when they ordered, and of those who live there now.
+
+    The customer dimension keeps only the current address, so it moves a customer's whole past along with them.
+    ``sales`` has one row per order. Those whose buyer or state was unknown count under the null state.
+    """
+    days = sales.groupBy("customer_id", "order_date").agg(
+        F.count("*").alias("orders"), F.sum("net_amount").alias("revenue")
+    )
+    past_states = daily_versions(raw_customers, CUSTOMERS).select("customer_id", "valid_from", "state")
+    as_sold = lookup_as_of(days, "order_date", past_states.withColumnRenamed("state", "past_state"), "customer_id")
+    both = lookup(as_sold, current_columns(raw_customers, CUSTOMERS, ["state"]), "customer_id")
+    credited = both.select("orders", "revenue", F.posexplode(F.array("past_state", "state")).alias("view", "state"))
+    return credited.groupBy("state").agg(
+        *(
+            sum_or_zero(F.when(F.col("view") == position, F.col(measure))).alias(f"{measure}_{view}")
+            for position, view in enumerate(("as_sold", "today"))
+            for measure in ("orders", "revenue")
+        )
+    )
+
+
+def order_lifecycles(raw_orders: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """One row per order: when it was first and last heard of, and when it first had each status.
+
+    Loads and timed change messages both count as news of an order. Only extremes are kept, so copies change nothing.
+    """
+    news = raw_orders.select("order_id", "order_status", F.col(INGESTED_AT).alias("at")).union(
+        order_feed.select("order_id", "order_status", "changed_at")
+    )
+    reached = (
+        F.min(F.when(F.col("order_status") == code, F.col("at"))).alias(f"{status}_at")
+        for status, code in ORDER_STATUSES.items()
+    )
+    return (
+        news.dropna(subset=["order_id", "at"])
+        .groupBy("order_id")
+        .agg(F.min("at").alias("first_seen_at"), F.max("at").alias("last_seen_at"), *reached)
+        .withColumn("days_to_complete", F.datediff("completed_at", "first_seen_at"))
+    )
 
 
 def sales_as_of(sales: RawSales, moment: Column) -> RawSales:

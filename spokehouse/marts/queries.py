@@ -48,7 +48,13 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inventory snapshot: units on hand per store and product."""
     snapshot = star.inventory_fact(Dataset(spark, data_dir).current("stocks"))
-    return _gold_table("fact_inventory", snapshot).drop("last_updated")
+    return _gold_table("fact_inventory", snapshot).drop(star.SNAPSHOT_AT)
+
+
+def fact_order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store when each order first reached each status, which its current row no longer tells."""
+    data = Dataset(spark, data_dir)
+    return _gold_table("fact_order_lifecycle", history.order_lifecycles(data.raw("orders"), data.table("order_feed")))
 
 
 def fact_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +102,12 @@ def revenue_restatements(spark: SparkSession, data_dir: str, closed_at: str = "2
     return history.restated_revenue(Dataset(spark, data_dir).sales(), wall_time(closed_at))
 
 
+def revenue_by_state_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per state by where buyers lived when they ordered, beside that by where they live today."""
+    data = Dataset(spark, data_dir)
+    return history.revenue_by_state(data.sales().per_order("customer_id", "order_date"), data.raw("customers"))
+
+
 def _product_dimension(data: Dataset) -> DataFrame:
     return star.product_dimension(data.current("products"), data.current("brands"), data.current("categories"))
 

@@ -24,6 +24,8 @@ FACT_SALES = (
 )
 FACT_INVENTORY = ("store_id", "product_id", "quantity")
 
+SNAPSHOT_AT = "last_updated"
+
 ORDER_HEADER = (
     "order_id", "store_id", "customer_id", "staff_id", "order_date", "required_date", "shipped_date", "order_status"
 )
@@ -93,7 +95,7 @@ def sales_fact(lines: DataFrame) -> DataFrame:
 
 def inventory_fact(stocks: DataFrame, taken_at: datetime | None = None) -> DataFrame:
     """Units on hand per store and product, stamped with the time of the snapshot as ``last_updated``."""
-    return stocks.select(*FACT_INVENTORY, run_time(taken_at).alias("last_updated"))
+    return stocks.select(*FACT_INVENTORY, run_time(taken_at).alias(SNAPSHOT_AT))
 
 
 def with_reject_reasons(order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

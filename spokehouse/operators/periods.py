@@ -1,13 +1,17 @@
-"""Turn the versions of a record into the periods during which its values held."""
+"""Turn the versions of a record into the periods during which its values held, and look rows up in them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators import running
+from spokehouse.operators.joins import lookup, union_all
+
+# The day number at which every key's periods start, and which stands in for a missing day.
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def validity_periods(versions: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
@@ -24,3 +28,21 @@ def validity_periods(versions: DataFrame, key: str, time: str, tracked: Sequence
         .with_following(valid_to=running.least(time))
         .rows.select(key, F.col(time).alias("valid_from"), "valid_to", *tracked)
     )
+
+
+def lookup_as_of(rows: DataFrame, day: str, versions: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Give each row the values of the version of its ``key`` that was in force on its ``day``.
+
+    ``versions`` has one row per key and ``valid_from`` date, so the calendar bounds the periods that a row is compared
+    with. A row without a day, or from before its key's first version, gets nulls. Only rows whose key has no version
+    at all are lost in an inner join.
+    """
+
+    def number(date: str) -> Column:
+        return F.coalesce(F.unix_date(date), F.lit(_BEFORE_ALL_DAYS))
+
+    starts = union_all([versions, versions.select(key).distinct()]).withColumn("_first_day", number("valid_from"))
+    periods = starts.withColumn("_next_day", F.lead("_first_day").over(Window.partitionBy(key).orderBy("_first_day")))
+    out_of_force = (number(day) < F.col("_first_day")) | (number(day) >= F.col("_next_day"))
+    joined = lookup(rows, periods.drop("valid_from"), key, how)
+    return joined.where(~F.coalesce(out_of_force, F.lit(False))).drop("_first_day", "_next_day")

@@ -6,13 +6,14 @@ from collections.abc import Mapping
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted
 from spokehouse.operators.joins import union_all
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+_COUNTS = ("row_count", "null_count", "distinct_count")
 
 
 class _Profiled(NamedTuple):
@@ -32,6 +33,9 @@ def profile_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
         for table, rows in tables.items()
         for name, kind in rows.dtypes
     )
+    if not columns:
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        return SparkSession.active().createDataFrame([], f"{quoted(label)} string, column_name string, {counts}")
 
     def cells(neighbours: list[_Profiled]) -> DataFrame:
         first = neighbours[0]
@@ -45,12 +49,11 @@ def profile_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
     # A tally of zero for every column, so that those of an empty table get their row too.
     zeros = tallies.sparkSession.range(len(columns), numPartitions=1).selectExpr("id", "0", "0", "0")
-    counts = ("row_count", "null_count", "distinct_count")
-    totals = tallies.union(zeros).groupBy("number").agg(*(F.sum(name).alias(name) for name in counts))
+    totals = tallies.union(zeros).groupBy("number").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     return totals.select(
         F.lit([column.table for column in columns])[F.col("number")].alias(label),
         F.lit([column.name for column in columns])[F.col("number")].alias("column_name"),
-        *counts,
+        *_COUNTS,
     )
 
 

@@ -94,7 +94,7 @@ class OrderedRows:
 def ordered(
     rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (), descending: Collection[str] = ()
 ) -> OrderedRows:
-    """Sort rows into blocks. They are staged, because range boundaries are sampled and all readers must see the same."""
+    """Sort rows into blocks. They are staged, because the boundaries are sampled and all readers must agree."""
     ranged = rows.repartitionByRange(*group_by, *_sort_order(order_by, descending, backwards=False))
     return OrderedRows(stage(ranged.withColumn(_BLOCK, F.spark_partition_id())), group_by, order_by, descending)
 

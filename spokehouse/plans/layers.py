@@ -45,8 +45,7 @@ def build_gold(house: Lakehouse, run_at: datetime | None = None) -> dict[str, Da
     The KPIs read the stored sales fact, so its joins run once.
     """
     silver = read_silver(house)
-    sales = star.sales_fact(star.sales_lines(silver["order_items"], silver["orders"], silver["products"]))
-    star_schema = house.gold.replace_tables({"fact_sales": sales} | describing_tables(silver, run_at))
+    star_schema = house.gold.replace_tables(star_tables(silver, run_at))
     return star_schema | house.gold.replace_tables(kpi_tables(star_schema["fact_sales"], silver))
 
 
@@ -56,6 +55,12 @@ def read_silver(house: Lakehouse) -> dict[str, DataFrame]:
     return {name: house.silver.read(name).drop(*raw_copies(entity).values()) for name, entity in ENTITIES.items()}
 
 
+def star_tables(silver: Mapping[str, DataFrame], run_at: datetime | None = None) -> dict[str, DataFrame]:
+    """The rows of the two facts and four dimensions."""
+    sales = star.sales_fact(star.sales_lines(silver["order_items"], silver["orders"], silver["products"]))
+    return {"fact_sales": sales} | describing_tables(silver, run_at)
+
+
 def describing_tables(silver: Mapping[str, DataFrame], run_at: datetime | None = None) -> dict[str, DataFrame]:
     """The rows of the gold tables that do not depend on sales: the dimensions and the inventory snapshot."""
     return {

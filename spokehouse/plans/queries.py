@@ -14,6 +14,7 @@ from spokehouse.operators.joins import union_all
 from spokehouse.operators.profile import profile_tables
 from spokehouse.plans.layers import build_gold, build_silver, run_layers
 from spokehouse.plans.merging import merge_layers
+from spokehouse.plans.reconciliation import reconcile
 from spokehouse.sources.dataset import Dataset
 from spokehouse.storage.scratch import Scratch, stage
 
@@ -52,6 +53,14 @@ def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, then check by control totals that each stored table agrees with its sources."""
+    house = Dataset(spark, data_dir).lakehouse()
+    build_silver(house)
+    build_gold(house)
+    return reconcile(house)
+
+
 def files_to_kpis_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three layers on the landed CSV files, and return every row of the three KPI tables."""
     (gold,) = _runs(Dataset(spark, data_dir), run_layers, Lakehouse.isolated(spark), [None])

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.cleaning.clean import apply_rules
 from spokehouse.entities import INGESTED_AT, PRODUCTS
-from spokehouse.operators.joins import lookup, union_all
-from spokehouse.operators.latest import latest_by_key
-from spokehouse.operators.periods import validity_periods
+from spokehouse.marts.history import cleaned_versions, daily_versions
+from spokehouse.operators.periods import lookup_as_of, validity_periods
 
 # Prices that differ by no more than half a cent count as equal.
 PRICE_TOLERANCE = 0.005
 
-# The day number at which every product's periods start, and which stands in for a missing order date.
-_BEFORE_ALL_DAYS = -(2**31)
-
 
 def price_periods(raw_products: DataFrame) -> DataFrame:
     """The gapless periods during which each product kept one price; ``valid_to`` is exclusive, and null if open."""
-    return validity_periods(_price_per(raw_products, INGESTED_AT), "product_id", INGESTED_AT, ["list_price"])
+    return validity_periods(cleaned_versions(raw_products, PRODUCTS), "product_id", INGESTED_AT, ["list_price"])
 
 
 def price_audit(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
@@ -30,9 +25,10 @@ def price_audit(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
     product and day, so the work for the busiest product is bounded by the calendar and its range of prices.
     """
     sold = lines.groupBy("product_id", "order_date", "list_price").agg(F.count("*").alias("lines"))
-    day = F.coalesce(F.unix_date("order_date"), F.lit(_BEFORE_ALL_DAYS))
-    in_force = (F.col("first_day") <= day) & F.coalesce(day < F.col("next_day"), F.lit(True))
-    priced = lookup(sold, _daily_periods(raw_products), "product_id", "inner").where(in_force)
+    catalogue = daily_versions(raw_products, PRODUCTS).select(
+        "product_id", "valid_from", F.col("list_price").alias("catalogue_price")
+    )
+    priced = lookup_as_of(sold, "order_date", catalogue, "product_id", "inner")
 
     markup = F.nanvl(F.col("list_price") - F.col("catalogue_price"), F.lit(None))
     counted = {
@@ -44,23 +40,3 @@ def price_audit(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
     return priced.groupBy("product_id").agg(
         *(F.sum(F.when(condition, F.col("lines")).otherwise(0)).alias(name) for name, condition in counted.items())
     )
-
-
-def _daily_periods(raw_products: DataFrame) -> DataFrame:
-    """Each product's ``catalogue_price`` from ``first_day`` until before ``next_day``, which is null for the last.
-
-    The periods cover all days: the first one, before the product was loaded, has no price.
-    """
-    loaded_on = F.col(INGESTED_AT).cast("date")
-    first_midnight = F.unix_date(loaded_on) + (F.col(INGESTED_AT) > loaded_on.cast("timestamp_ntz")).cast("int")
-    prices = _price_per(raw_products.withColumn("first_day", first_midnight), "first_day")
-    unpriced = raw_products.select("product_id").distinct().withColumn("first_day", F.lit(_BEFORE_ALL_DAYS))
-    periods = union_all([prices.withColumnRenamed("list_price", "catalogue_price"), unpriced])
-    history = Window.partitionBy("product_id").orderBy("first_day")
-    return periods.withColumn("next_day", F.lead("first_day").over(history))
-
-
-def _price_per(raw_products: DataFrame, moment: str) -> DataFrame:
-    """The cleaned price of each product's latest version at each value of the column ``moment``."""
-    versions = latest_by_key(raw_products.where(F.isnotnull("product_id")), ["product_id", moment], [INGESTED_AT])
-    return apply_rules(versions, PRODUCTS).select("product_id", moment, "list_price")

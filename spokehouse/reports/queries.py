@@ -147,7 +147,8 @@ def approx_customer_purchase_counts(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers by store and month, and at every coarser level."""
-    return estimates.distinct_buyers(Dataset(spark, data_dir).sales().per_order("customer_id", "store_id", "order_date"))
+    orders = Dataset(spark, data_dir).sales().per_order("customer_id", "store_id", "order_date")
+    return estimates.distinct_buyers(orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.cells import typed_cell
+from spokehouse.functions.dates import utc_wall_time
 from spokehouse.operators.joins import union_all
 from spokehouse.storage import filesystem
 
@@ -81,6 +82,13 @@ class LandingArea:
         typed = [typed_cell(F.col(cell), kind).alias(name) for cell, (name, kind) in zip(cells, columns.items())]
         return records.select(*typed, *([self._file_name().alias(file_name_as)] if file_name_as else []))
 
+    def arrivals(self) -> DataFrame:
+        """Every file's ``entity``, ``file_name`` and, as ``landed_at``, its modification time. No file is opened."""
+        listing = self.spark.read.load(self._pattern(), "binaryFile", recursiveFileLookup=True)
+        files = listing.select(self._path_segment(0), self._file_name(), utc_wall_time(F.col("modificationTime")))
+        parts = files.toDF("entity", "file_name", "landed_at")
+        return parts.groupBy("entity", "file_name").agg(F.min("landed_at").alias("landed_at"))
+
     def lines(self) -> CsvLines:
         """The lines of all files."""
         return self._lines({entity: self._pattern(entity) for entity in self.entities()})

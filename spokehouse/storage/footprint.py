@@ -12,7 +12,7 @@ from spokehouse.operators.joins import outside, union_all, within
 from spokehouse.storage.targets import Target
 
 # Keys are broadcast while there are no more of them than this, and any text in them stays within this many bytes.
-MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_KEYS = 500_000
 MAX_BROADCAST_TEXT = 16 * 2**20
 
 

@@ -20,7 +20,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(expand(statement)))
 
 

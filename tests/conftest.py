@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.session import build_session
-from tests.edge_data import write_edge_data
+from tests.edge_data import write_edge_data, write_empty_data
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -83,6 +83,11 @@ def nan_dir(tmp_path_factory) -> str:
     return write_edge_data(tmp_path_factory.mktemp("nan"), seed=8, with_nan_sales=True)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_empty_data(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def data_dir(request) -> str:
     """The data folder whose fixture an indirect parameter names."""
@@ -92,3 +97,8 @@ def data_dir(request) -> str:
 @pytest.fixture
 def house(spark) -> Lakehouse:
     return Lakehouse.isolated(spark, MERGE_LAYOUTS)
+
+
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    return tmp_path / "landing area+1"

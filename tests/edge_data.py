@@ -89,13 +89,15 @@ _ROW_COUNTS = {
     "stock_feed": 260,
 }
 _EXTRA_ROWS = {
-    "raw_products": [(20, "priceless", 1, 1, 2024, NAN, _LOAD_TIMES[0]), (20, "priceless", 1, 1, 2024, 5.0, _LOAD_TIMES[0])],
+    "raw_products": [(20, "priceless", 1, 1, 2024, price, _LOAD_TIMES[0]) for price in (NAN, 5.0)],
     # A NaN price that a later version corrects: it must leave no trace in the streamed totals.
     "raw_order_items": [(1, 20, 1, 1, NAN, 0.0, _LOAD_TIMES[0]), (1, 20, 1, 1, 7.0, 0.0, _LOAD_TIMES[3])],
     "raw_stocks": [(1, 20, 2**31 - 1, _LOAD_TIMES[0]), (1, 20, -(2**31), _LOAD_TIMES[1])],
 }
 
-_DAMAGED_CELLS = ["12x", "1d", " 7", "+7", "007", "1e3", ".5", "NaN", "99999999999", "2024-1-5", "2023-02-30", '""', "#"]
+_DAMAGED_CELLS = [
+    "12x", "1d", " 7", "+7", "007", "1e3", ".5", "NaN", "99999999999", "2024-1-5", "2023-02-30", '""', "#",
+]
 _OTHER_FILES = {
     ("promotions", "promotions.csv"): [
         "ID,Big,Rate,Starts On,at.time,Flag,Empty,Mixed,Huge",
@@ -111,6 +113,8 @@ _OTHER_FILES = {
     ("brands", "swapped.csv"): ['"brand_name",brand_id', "x,1"],
     ("brands", "extra.csv"): ["brand_id,brand_name,note", '4,"a\\",b'],
     ("brands", "padded.csv"): ["brand_id, brand_name", '5,"' + 'long ""name"", ' * 2000 + '"'],
+    ("brands", "extra_again.csv"): ["BRAND_ID,BRAND_NAME,NOTE", "", '4,"a\\",b'],
+    ("customers", "moved.csv"): ["Email,Given Name,customer_id,phone,email", "a@shop.example,Al,78,555,b@shop.example"],
     ("customers", "blank header+é.csv"): ["", "77,Bo", " "],
 }
 
@@ -127,6 +131,13 @@ def write_edge_data(folder: Path, seed: int = 7, with_nan_sales: bool = False) -
     return str(folder)
 
 
+def write_empty_data(folder: Path) -> str:
+    """Write all tables of a data folder without any rows and return its path."""
+    for table in SCHEMAS:
+        write_table(folder, table, [])
+    return str(folder)
+
+
 def write_table(folder: Path, table: str, rows: list[tuple]) -> None:
     schema = _schema(table)
     pq.write_table(

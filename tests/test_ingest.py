@@ -1,35 +1,24 @@
 """Loading real CSV folders, and whole runs over them. The files are made up for the tests, damage included."""
 
 import os
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.cli import main
 from spokehouse.concurrency import JobsFailed
 from spokehouse.entities import ENTITIES, INGESTED_AT
 from spokehouse.ingest import audit, queries
+from spokehouse.ingest.alignment import records_by_header
 from spokehouse.ingest.inference import infer_schemas
 from spokehouse.ingest.load import BronzeLoader, LoadOptions
 from spokehouse.plans.layers import run_layers
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.landing import LandingArea
 from spokehouse.sql_specs import sql_spec
-from tests.comparison import assert_matches_sql, assert_same_rows, sql_frame
-
-FIRST_RECORDS = {
-    "orders": ["1,7,4,2024-05-01,2024-05-03,NULL,1,1"],
-    "order_items": ["1,1,3,2,10.0,0.5", "2,1,3,1,100.0,0"],
-    "products": ['3,"Frame 29"", steel",1,1,2024,10.0'],
-    "customers": ["7,Ann,Lee,ann@shop.example,NULL,Town,NY,00501"],
-}
-
-
-@pytest.fixture
-def landing(tmp_path) -> Path:
-    return tmp_path / "landing area+1"
+from tests.comparison import assert_same_rows, sql_frame
+from tests.landed_files import deliver, deliver_opening_files
 
 
 @pytest.fixture
@@ -37,18 +26,6 @@ def loader(spark, house, landing, tmp_path) -> BronzeLoader:
     return BronzeLoader(LandingArea(spark, str(landing)), house.bronze, str(tmp_path / "checkpoints"))
 
 
-def deliver(landing: Path, entity: str, file_name: str, *records: str, header: str | None = None) -> Path:
-    path = landing / entity / file_name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("\r\n".join([header or ",".join(ENTITIES[entity].columns), *records, ""]).encode())
-    return path
-
-
-def deliver_opening_files(landing: Path) -> None:
-    for entity in ENTITIES:
-        deliver(landing, entity, f"{entity}.csv", *FIRST_RECORDS.get(entity, []))
-
-
 def test_each_file_is_loaded_once(loader, landing):
     opening = deliver(landing, "brands", "brands.csv", "1,A", "1,A")
     first = loader.load("brands").collect()
@@ -73,6 +50,38 @@ def test_a_stopped_load_shows_whole_batches_only_and_resumes(loader, landing):
     assert_same_rows(loader.load("brands").drop(INGESTED_AT), [(n, name) for n in range(8) for name in "AB"])
 
 
+def test_a_backlog_can_be_dated_by_its_files(loader, landing):
+    for day, name in enumerate(("brands.csv", "more.csv")):
+        os.utime(deliver(landing, "brands", name, f"1,{name}"), (0, 1e9 + day * 86_400))
+    arrivals = loader.area.arrivals()
+    deliver(landing, "brands", "after the listing.csv", "2,late")
+    loaded = loader.load("brands", LoadOptions(arrivals=arrivals))
+    dated = [(1, "brands.csv", datetime(2001, 9, 9, 1, 46, 40)), (1, "more.csv", datetime(2001, 9, 10, 1, 46, 40))]
+    assert_same_rows(loaded.where("brand_id = 1"), dated)
+    assert loaded.where("brand_id = 2").first().ingested_at.year > 2001
+
+
+def test_cells_can_be_matched_by_their_header(loader, landing):
+    headers = {
+        "swapped": "Quantity,STORE_ID,product_id",
+        "renamed": "store_id,article,quantity",
+        "missing": "store_id,quantity",
+        "twice": "store_id,store_id,quantity",
+    }
+    for name, header in headers.items():
+        deliver(landing, "stocks", name, "1,2,3", header=header)
+    expected = [(2, 3, 1, "swapped"), (1, 2, 3, "renamed"), (1, None, 2, "missing"), (1, None, 3, "twice")]
+    assert_same_rows(records_by_header(loader.area.lines(), ENTITIES["stocks"]), expected)
+
+
+def test_only_a_file_with_all_the_same_records_counts_as_sent_again(loader, landing):
+    files = {"z": ["1,A", "2,B"], "shuffled": ["2,B", "", "1,A"], "doubled": ["1,A", "1,A"], "other": ["2,B", "2,B"]}
+    for second, (name, records) in enumerate(files.items()):
+        os.utime(deliver(landing, "brands", name, *records), (0, 1e9 + second))
+    deliver(landing, "categories", "z", *files["z"])
+    assert_same_rows(audit.resent_files(loader.area.lines(), loader.area.arrivals()), [("brands", "shuffled", "z", 2)])
+
+
 def test_raw_tables_are_partitioned(loader, landing, house):
     deliver_opening_files(landing)
     deliver(landing, "stocks", "more.csv", "4,3,10")
@@ -103,31 +112,6 @@ def test_a_failing_entity_fails_the_run_after_the_others_have_loaded(house, land
     assert not house.silver.table("orders").exists()
 
 
-def test_scheduled_runs_continue_each_other_without_a_metastore(spark, landing, tmp_path, monkeypatch):
-    monkeypatch.setattr("spokehouse.cli.build_session", lambda: spark)
-
-    def revenue_after_run(number: int, *extra: str):
-        schemas = [f"--{layer}={layer}_of_run_{number}" for layer in ("bronze", "silver", "gold")]
-        folders = [f"--landing={landing}", f"--checkpoints={tmp_path}/checkpoints", f"--location={tmp_path}/tables"]
-        main(["build", *folders, *schemas, *extra])
-        return spark.table(f"gold_of_run_{number}.kpi_daily_revenue")
-
-    deliver_opening_files(landing)
-    assert_same_rows(revenue_after_run(1), [(date(2024, 5, 1), 10.0)])
-    deliver(landing, "orders", "late.csv", "1,7,4,2024-05-02,,,1,1", "2,7,4,unreadable,,,1,1")
-    corrected = [(date(2024, 5, 2), 10.0), (None, 100.0)]
-    assert_same_rows(revenue_after_run(2), corrected)
-    assert_same_rows(revenue_after_run(3, "--only=gold"), corrected)
-
-
-def test_query_command_writes_the_result(spark, edge_dir, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("spokehouse.cli.build_session", lambda: spark)
-    main(["list"])
-    assert "dim_stores: Store the store dimension" in capsys.readouterr().out
-    main(["query", "dim_stores", edge_dir, f"--output={tmp_path}/result"])
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql_spec("dim_stores"), edge_dir)
-
-
 def test_files_restored_in_parts_hold_the_archived_lines(spark, sample_dir):
     archive = Dataset(spark, sample_dir).archive(F.col("entity").isin("products", "customers"))
     area = archive.restore(lines_per_part=20).land()

@@ -36,7 +36,9 @@ EARLIER_BUYERS = """
 PREDICTORS = {
     "revenue": (lambda sales: outlook.revenue_prediction(sales, CUTOFF), ["customer_id", "predicted_revenue"]),
     "repeat": (lambda sales: outlook.repeat_probability(sales, CUTOFF), ["customer_id", "probability"]),
-    "forecast": (lambda sales: forecast_store_revenue(sales, CUTOFF, 7), ["store_id", "order_date", "forecast_revenue"]),
+    "forecast": (
+        lambda sales: forecast_store_revenue(sales, CUTOFF, 7), ["store_id", "order_date", "forecast_revenue"]
+    ),
 }
 
 
@@ -45,7 +47,8 @@ def lifetime_values(sales):
     return LifetimeModel.fit(histories).score(histories)
 
 
-MODELS = {name: model for name, (model, _) in PREDICTORS.items()} | {"segments": segment_customers, "lifetime": lifetime_values}
+MODELS = {name: model for name, (model, _) in PREDICTORS.items()}
+MODELS |= {"segments": segment_customers, "lifetime": lifetime_values}
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 from itertools import combinations
 
 import pytest
@@ -12,6 +13,7 @@ from spokehouse.operators.components import connected_components
 from spokehouse.operators.hierarchy import paths_from_roots, subtree_totals
 from spokehouse.operators.joins import outside, within
 from spokehouse.operators.pairs import repeated_pairs
+from spokehouse.operators.periods import lookup_as_of
 from spokehouse.operators.profile import profile_tables
 from spokehouse.operators.skew import hot_keys
 from tests.comparison import assert_same_rows
@@ -39,6 +41,28 @@ def test_profile_counts_nan_and_zero_once_and_keeps_empty_tables(frame):
     )
 
 
+def test_profile_tells_all_integers_apart(frame):
+    values = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    rows = frame([(value,) for value in [*values, *values, None]], "x long")
+    assert_same_rows(profile_tables({"t": rows}, "table"), [("t", "x", 19, 1, 9)])
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_as_of_finds_the_version_in_force(frame, how):
+    chance = random.Random(6)
+    days = [date(2024, 1, day) for day in range(1, 12)]
+    versions = [(key, day, chance.choice([None, 1, 2, 3])) for key in (1, 2, 3) for day in chance.sample(days, key * 2)]
+    rows = [(key, day) for key in (None, 1, 2, 3, 4) for day in (None, *days)]
+
+    def in_force(key, day):
+        earlier = [(since, value) for owner, since, value in versions if owner == key and day and since <= day]
+        return max(earlier)[1] if earlier else None
+
+    history = frame(versions, "key int, valid_from date, value int")
+    found = lookup_as_of(frame(rows, "key int, day date"), "day", history, "key", how)
+    assert_same_rows(found, [(*row, in_force(*row)) for row in rows if how == "left" or row[0] in (1, 2, 3)])
+
+
 @pytest.mark.parametrize("descending", [(), ("position",)])
 def test_running_aggregates_cross_block_boundaries(frame, configure, descending):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -59,7 +83,8 @@ def test_running_aggregates_cross_block_boundaries(frame, configure, descending)
 
 def _hierarchies() -> dict[str, dict[int, int | None]]:
     chance = random.Random(2)
-    rings = {start + n: start + (n + 1) % size for start, size in ((0, 1), (10, 2), (20, 8), (40, 13)) for n in range(size)}
+    ring_sizes = {0: 1, 10: 2, 20: 8, 40: 13}
+    rings = {start + n: start + (n + 1) % size for start, size in ring_sizes.items() for n in range(size)}
     return {
         "deep chain": {n: n - 1 for n in range(70)},
         "rings with tails": {**rings, **{100 + n: 101 + n for n in range(9)}, 109: 23, 200: 0, 300: None},

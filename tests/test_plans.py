@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.marts import kpis
 from spokehouse.marts.raw_sales import RawSales
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, with_known_id
 from spokehouse.operators.latest import latest_by_key
 from spokehouse.reports import sales
 from spokehouse.sources.dataset import Dataset
@@ -47,11 +47,23 @@ def test_deduplication_reduces_before_its_only_shuffle(data):
     assert re.search("Exchange .*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_sales_read_only_the_ids_of_products_and_force_no_broadcast(data, configure):
+def test_sales_read_only_the_ids_of_products_and_force_no_broadcast_of_many(data, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = final_plan(data.sales().lines())
-    assert "ReadSchema: struct<product_id:bigint>" in plan
-    assert "Broadcast" not in plan
+    few_products = final_plan(data.sales().lines())
+    assert "ReadSchema: struct<product_id:bigint>" in few_products
+    assert few_products.count("BroadcastExchange") == 1
+
+    monkeypatch.setattr("spokehouse.operators.joins.MAX_BROADCAST_IDS", data.raw("products").count() - 1)
+    assert "Broadcast" not in final_plan(data.sales().lines())
+
+
+def test_lines_are_not_shuffled_by_product_however_many_products_there_are(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    monkeypatch.setattr("spokehouse.operators.joins.MAX_BROADCAST_IDS", 1000)
+    lines = spark.range(60_000).selectExpr("nullif(id, 7) AS product_id", "id AS quantity")
+    known = with_known_id(lines, spark.range(3, 90_000).toDF("product_id"), "product_id")
+    assert "Exchange hashpartitioning" not in final_plan(known)
+    assert known.count() == 60_000 - 4
 
 
 def test_cleaning_summing_and_joining_the_lines_share_one_shuffle(data, configure):

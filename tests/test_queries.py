@@ -27,6 +27,14 @@ RANKING_AMOUNTS = [
     "staff_sales_ranking",
     "top_ten_products",
 ]
+STORING_WITHOUT_INPUT = [
+    "bronze_layer_load",
+    "files_to_kpis_full_run",
+    "ingest_orders_partitioned",
+    "ingest_quarantine",
+    "stream_fact_sales",
+    "upsert_stocks_folder",
+]
 
 
 @pytest.mark.parametrize("data_dir", ["sample_dir", "edge_dir"], indirect=True)
@@ -35,6 +43,11 @@ def test_query_matches_its_sql(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_spec(name), data_dir)
 
 
+@pytest.mark.parametrize("name", STORING_WITHOUT_INPUT)
+def test_jobs_run_before_any_row_has_arrived(spark, name, empty_dir):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), sql_spec(name), empty_dir)
+
+
 @pytest.mark.parametrize("name", RANKING_AMOUNTS)
 def test_nan_carries_through_sums_and_ranks_highest(spark, name, nan_dir):
     assert_matches_sql(QUERIES[name](spark, nan_dir), sql_spec(name), nan_dir)
@@ -46,6 +59,14 @@ def test_splitting_off_hot_orders_changes_no_result(spark, edge_dir, monkeypatch
     assert_matches_sql(QUERIES[name](spark, edge_dir), sql_spec(name), edge_dir)
 
 
+@pytest.mark.parametrize("name", ["fact_sales", "stream_fact_sales", "kpi_refresh_after_upsert"])
+def test_the_ways_for_inputs_too_large_to_broadcast_change_no_result(spark, edge_dir, monkeypatch, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("spokehouse.operators.joins.MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr("spokehouse.storage.footprint.MAX_BROADCAST_KEYS", 0)
+    assert_matches_sql(QUERIES[name](spark, edge_dir), sql_spec(name), edge_dir)
+
+
 def test_product_sales_come_best_first(spark, sample_dir):
     totals = [row.total_sales for row in QUERIES["kpi_top_products"](spark, sample_dir).collect()]
     assert totals == sorted(totals, key=lambda total: (total is None, -(total or 0)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.operators.merge import MergeRule, merge
+from spokehouse.storage.footprint import Footprint
 from spokehouse.storage.partitioning import by_key_hash, by_key_range, by_month, by_value
 from spokehouse.storage.scratch import Scratch, scratch_root
 from spokehouse.storage.targets import Folder, SchemaChange, Table
@@ -128,6 +129,21 @@ def test_inserts_alone_rewrite_nothing(frame, new_table):
     assert before < data_files(table.location)
 
 
+def test_rows_that_are_sent_again_rewrite_nothing(frame, new_table):
+    table, rows = new_table(by_key_range("id")), frame(STORED[:-1], SCHEMA)
+    table.create(rows)
+    before = data_files(table.location)
+    upsert(rows, table, RULE)
+    assert data_files(table.location) == before
+
+
+def test_long_text_keys_are_not_broadcast(spark, new_table):
+    def footprint(length: int) -> Footprint:
+        return Footprint.measure(spark.range(100).select(F.repeat(F.lit("x"), length).alias("id")), new_table())
+
+    assert footprint(10).is_small and not footprint(200_000).is_small
+
+
 def test_a_failing_rewrite_leaves_the_target_as_it_was(frame, target):
     target.create(frame(STORED, SCHEMA))
     stale = frame(STORED[:1], SCHEMA)

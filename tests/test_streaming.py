@@ -127,6 +127,17 @@ def test_redeliveries_are_dropped_and_old_messages_forgotten(frame, house, run,
     assert sorted(row.message_id for row in table.read().collect()) == [1, 2, 3]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(frame, house, run, send):
+    for _ in range(4):
+        stream = send(messages(frame, *[(1, "10:00")] * 500))
+    table = house.silver.create().table("messages")
+    query = feeds.drop_redeliveries(stream, table, run)
+    query.awaitTermination()
+    dropped = [step.customMetrics["numDroppedDuplicateRows"] for step in query.recentProgress[0].stateOperators]
+    assert dropped == [3, 4 * 499]
+    assert table.read().count() == 1
+
+
 def test_an_open_hour_keeps_counting_after_a_restart(frame, house, run, send):
     table = house.gold.create().table("activity")
     for batch in ([(1, "10:55"), (1, "10:55")], [(1, "10:55"), (2, "10:59"), (3, "11:00")], []):
