@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from spokehouse.catalogue import QUERIES
@@ -33,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error("loading the bronze layer needs --landing and --checkpoints")
         if arguments.only == "silver" and arguments.merge and not arguments.checkpoints:
             parser.error("merging into the silver layer needs --checkpoints")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("spokehouse").setLevel(logging.INFO)
     arguments.run(arguments)
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +24,8 @@ from spokehouse.sources.landing import LandingArea
 from spokehouse.storage.filesystem import join_path
 from spokehouse.streaming.runner import StreamRun, stop_after
 
+_log = logging.getLogger(__name__)
+
 _SOURCE_FILE = "_source_file"
 _LANDED_AT = "_landed_at"
 
@@ -71,6 +74,11 @@ def _in_file_order(rows: DataFrame, entity: str) -> DataFrame:
     return rows if names == rows.columns else rows.select(*map(quoted, names))
 
 
+def _trace(options: LoadOptions) -> dict[str, Column]:
+    """The columns that tell where a row came from, if the load is to add them."""
+    return {} if options.run_no is None else {"file_name": F.col(_SOURCE_FILE), "run_no": F.lit(options.run_no)}
+
+
 @dataclass(frozen=True)
 class BronzeLoader:
     """Loads a landing area into a namespace, keeping one checkpoint per entity below ``checkpoint_dir``."""
@@ -101,34 +109,40 @@ class BronzeLoader:
         return rows
 
     def _schema(self, entity: str, options: LoadOptions) -> Mapping[str, str]:
-        """The lower-case names and the types of an entity's columns; empty if there is nothing to tell them from."""
+        """The lower-case names and the types of an entity's columns; empty if there is nothing to tell them from.
+
+        An inferred schema is taken from the table in later runs, unless partitioning has moved one of its columns.
+        """
         if entity in ENTITIES and not options.infer_declared:
             return ENTITIES[entity].columns
+        table = self.bronze.table(table_name(entity))
+        if table.exists() and (table.partitioning is None or table.partitioning.derive):
+            return dict(table.read().drop(INGESTED_AT, *_trace(options)).dtypes)
         columns = infer_schemas(self.area.opening_lines([entity], options.inference_sample)).get(entity, [])
         return dict(zip(lowercase_names(name for name, _ in columns), (kind for _, kind in columns)))
 
     def _load(self, entity: str, options: LoadOptions, max_batches: int | None = None) -> DataFrame | None:
         schema = self._schema(entity, options)
         if not schema:
+            _log.warning("cannot load %s, which has neither a declared schema nor an opening file", entity)
             return None
         query = self._start(entity, schema, options)
         if max_batches is None:
             query.awaitTermination()
         else:
             stop_after(query, max_batches)
+        _log.info("loaded the new files of %s", entity)
         self.bronze.table(table_name(entity)).refresh()
         return read_bronze(self.bronze, entity)
 
     def _start(self, entity: str, schema: Mapping[str, str], options: LoadOptions) -> StreamingQuery:
         records = self.area.stream(entity, schema, _SOURCE_FILE, options.max_files_per_batch)
-        if options.run_no is not None:
-            records = records.withColumns({"file_name": F.col(_SOURCE_FILE), "run_no": F.lit(options.run_no)})
         stamp = utc_wall_time(F.current_timestamp())
         if options.arrivals is not None:
             landed = options.arrivals.where(F.col("entity") == entity).select("file_name", "landed_at")
             records = lookup(records, landed.toDF(_SOURCE_FILE, _LANDED_AT), _SOURCE_FILE)
             stamp = F.coalesce(_LANDED_AT, stamp)
-        records = records.withColumn(INGESTED_AT, stamp).drop(_SOURCE_FILE, _LANDED_AT)
+        records = records.withColumns({**_trace(options), INGESTED_AT: stamp}).drop(_SOURCE_FILE, _LANDED_AT)
         name = table_name(entity)
         run = StreamRun(join_path(self.checkpoint_dir, name))
         return run.append(records, self.bronze.table(name))

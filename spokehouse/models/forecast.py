@@ -13,11 +13,13 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.money import finite, sum_or_zero
+from spokehouse.functions.money import sum_or_zero
+from spokehouse.models.outliers import with_ordinary_amounts
 from spokehouse.storage.scratch import stage
 
 YEAR = timedelta(days=365)
 SEASON_YEARS = 3
+MIN_SEASON_DAYS = 28
 
 
 def forecast_store_revenue(sales: DataFrame, start: date, days: int) -> DataFrame:
@@ -25,10 +27,11 @@ def forecast_store_revenue(sales: DataFrame, start: date, days: int) -> DataFram
 
     Only sales before ``start`` affect the forecast. A store's level is its mean daily revenue in the year before.
     """
+    orders = sales.select("store_id", "order_date", "net_amount").dropna(subset=["store_id", "order_date"])
     daily = stage(
-        sales.dropna(subset=["store_id", "order_date"])
+        with_ordinary_amounts(orders, start)
         .groupBy("store_id", "order_date")
-        .agg(F.sum("net_amount").alias("actual"), sum_or_zero(finite("net_amount")).alias("revenue"))
+        .agg(F.sum("net_amount").alias("actual"), sum_or_zero("ordinary_amount").alias("revenue"))
     )
     day = F.col("order_date")
     history = daily.where(day < start)
@@ -55,6 +58,7 @@ def _day_factors(revenue: Mapping[date, float], start: date, days: int) -> list[
     """For each day ahead, its expected revenue as a multiple of the past year's daily mean.
 
     The season is how the same days compared with the year before them in earlier years, so it includes steady growth.
+    A few days say little about a season, so a short horizon borrows the days around it.
     """
 
     def ratio(some_days: Iterable[date], before: date) -> float:
@@ -63,7 +67,9 @@ def _day_factors(revenue: Mapping[date, float], start: date, days: int) -> list[
 
     first_sale = min(revenue, default=start)
     earlier_starts = (start - years * YEAR for years in range(1, SEASON_YEARS + 1))
-    seasons = [ratio(_days(then, days), then) for then in earlier_starts if then - YEAR >= first_sale]
+    season_days = max(days, MIN_SEASON_DAYS)
+    lead = timedelta(days=(season_days - days) // 2)
+    seasons = [ratio(_days(then - lead, season_days), then) for then in earlier_starts if then - YEAR >= first_sale]
     past_year = _days(start - YEAR, YEAR.days)
     weekdays = [ratio((day for day in past_year if day.weekday() == weekday), start) for weekday in range(7)]
     return [fmean(seasons or [1.0]) * weekdays[day.weekday()] for day in _days(start, days)]

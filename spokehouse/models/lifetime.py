@@ -123,7 +123,8 @@ def _fit_purchases(histories: DataFrame) -> dict[str, float]:
 
 
 def _fit_spend(histories: DataFrame) -> dict[str, float]:
-    payers = histories.where(F.col("paid") > 0).select("paid", "mean_spend")
+    """Buyers with as many purchases and a mean spend within 1% of each other count as alike, which bounds each pass."""
+    alike = histories.where(F.col("paid") > 0).groupBy("paid", F.floor(100 * F.log("mean_spend")).alias("level"))
     # The mean spend level exists only for q above 1, so the excess over 1 is what is fitted.
     p, q, gamma = F.col("p"), F.col("q_excess") + 1, F.col("gamma")
     shape, spent = p * F.col("paid"), F.col("paid") * F.col("mean_spend")
@@ -134,8 +135,11 @@ def _fit_spend(histories: DataFrame) -> dict[str, float]:
         + shape * F.log(spent)
         - (shape + q) * F.log(gamma + spent)
     )
-    typical_spend = payers.agg(F.avg("mean_spend")).first()[0] or 1.0
-    fitted = maximize(payers, log_likelihood, {"p": 1.0, "q_excess": 2.0, "gamma": 2 * typical_spend})
+    with Scratch(histories.sparkSession) as scratch:
+        patterns = scratch.stage(alike.agg(F.count("*").alias("count"), F.avg("mean_spend").alias("mean_spend")))
+        typical_spend = patterns.agg(F.sum(F.col("count") * F.col("mean_spend")) / F.sum("count")).first()[0] or 1.0
+        start = {"p": 1.0, "q_excess": 2.0, "gamma": 2 * typical_spend}
+        fitted = maximize(patterns, F.col("count") * log_likelihood, start)
     return {"p": fitted["p"], "q": fitted["q_excess"] + 1, "gamma": fitted["gamma"]}
 
 

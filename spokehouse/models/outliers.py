@@ -1,0 +1,27 @@
+"""Keep single bulk orders from steering a model."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokehouse.functions.money import finite
+from spokehouse.storage.scratch import stage
+
+# The share of orders that count as ordinary.
+ORDINARY_SHARE = 0.999
+
+
+def with_ordinary_amounts(sales: DataFrame, before: date) -> DataFrame:
+    """Add to each order its ``ordinary_amount``: its finite ``net_amount``, cut down to that of a large ordinary order.
+
+    Only orders ``before`` the given day decide what is ordinary. Sizes are rounded to 1% steps, which bounds the
+    memory of the exact quantile; an approximate one would differ from run to run.
+    """
+    sales, amount = stage(sales), finite("net_amount")
+    log_size = F.rint(100 * F.log(F.abs(amount))) / 100
+    earlier = sales.where(F.col("order_date") < before)
+    ceiling = F.lit(earlier.agg(F.exp(F.percentile(log_size, ORDINARY_SHARE))).first()[0])
+    return sales.withColumn("ordinary_amount", F.signum(amount) * F.least(F.abs(amount), ceiling))

@@ -13,7 +13,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.money import finite, sum_or_zero
+from spokehouse.functions.money import sum_or_zero
+from spokehouse.models.outliers import with_ordinary_amounts
 from spokehouse.storage.scratch import stage
 
 # Two half-years cover every season once.
@@ -77,9 +78,10 @@ def _snapshots(sales: DataFrame, cutoff: date, horizon_months: int) -> tuple[Dat
     periods = F.array(*(F.struct(start.alias("as_of"), end.alias("until")) for start, end in zip(starts, starts[1:])))
     past, amount = F.col("order_date") < F.col("as_of"), F.col("net_amount")
     age = F.when(past, F.datediff("as_of", "order_date"))
+    orders = sales.select("customer_id", "order_date", amount).dropna(subset=["customer_id", "order_date"])
     snapshots = stage(
-        sales.dropna(subset=["customer_id", "order_date"])
-        .select("customer_id", "order_date", amount, F.inline(periods))
+        with_ordinary_amounts(orders, cutoff)
+        .select("*", F.inline(periods))
         .where(F.col("order_date") < F.col("until"))
         .groupBy("customer_id", "as_of")
         .agg(
@@ -88,7 +90,7 @@ def _snapshots(sales: DataFrame, cutoff: date, horizon_months: int) -> tuple[Dat
             F.max(age).alias("tenure_days"),
             *(F.sum(0.5 ** (age / days)).alias(name) for name, days in _HALF_LIVES.items()),
             sum_or_zero(F.when(past, amount)).alias("past_revenue"),
-            F.avg(F.when(past, finite(amount))).alias("mean_order_value"),
+            F.avg(F.when(past, F.col("ordinary_amount"))).alias("mean_order_value"),
             F.count_if(~past).alias("later_orders"),
             sum_or_zero(F.when(~past, amount)).alias("later_revenue"),
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
@@ -90,3 +91,12 @@ def by_key_hash(key: str, folders: int = 64) -> Partitioning:
     return Partitioning(
         f"{key}_hash_{folders}", key, "int", lambda value: F.pmod(F.xxhash64(value.cast("string")), F.lit(folders))
     )
+
+
+def recognise(column: str, data_type: str) -> Partitioning:
+    """The layout of stored rows, told from their partition column. Any column but a key's range or hash is a value."""
+    if ranged := re.fullmatch(r"(.+)_range_(\d+)_(\d+)", column):
+        return by_key_range(ranged[1], int(ranged[2]), int(ranged[3]))
+    if hashed := re.fullmatch(r"(.+)_hash_(\d+)", column):
+        return by_key_hash(hashed[1], int(hashed[2]))
+    return by_value(column, data_type)

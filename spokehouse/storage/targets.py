@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -13,9 +14,11 @@ from pyspark.sql.types import StructType
 from spokehouse.functions.literals import sql_literal
 from spokehouse.functions.names import quoted
 from spokehouse.storage import filesystem
-from spokehouse.storage.partitioning import Partitioning, by_key_hash
+from spokehouse.storage.partitioning import Partitioning, by_key_hash, recognise
 from spokehouse.storage.scratch import Scratch
 
+_log = logging.getLogger(__name__)
+
 # Table formats that bring their own transactions and MERGE. Their packages must be on the cluster's classpath.
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
@@ -46,6 +49,10 @@ class Target(ABC):
     def exists(self) -> bool:
         """Whether the target is there. A failure to find out is raised, never taken for absence."""
 
+    @abstractmethod
+    def partition_columns(self) -> list[str]:
+        """The columns that the existing target really is partitioned by."""
+
     @abstractmethod
     def create(self, rows: DataFrame) -> None:
         """Store the first rows. This fails if the target exists."""
@@ -117,6 +124,7 @@ class Target(ABC):
     def _swap_partitions(self, rows: DataFrame, partitions: Collection, folder: str) -> None:
         """Spark writes beside the old partitions and swaps them at commit, so a failed job changes nothing."""
         self._writer(rows, partitions).option("partitionOverwriteMode", "dynamic").save(folder, mode="overwrite")
+        _log.info("rewrote %d partitions of %s", len(partitions), self.identifier)
 
 
 @dataclass(frozen=True)
@@ -136,6 +144,9 @@ class Table(Target):
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def partition_columns(self) -> list[str]:
+        return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+
     def create(self, rows: DataFrame) -> None:
         self._save(rows, "errorifexists")
 
@@ -189,6 +200,7 @@ class Table(Target):
         self.check_schema(rows)
         self._save(rows, "overwrite" if self.exists() else "errorifexists")
         self.refresh()
+        _log.info("replaced %s", self.name)
         return self._as_written()
 
     def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
@@ -273,6 +285,13 @@ class Folder(Target):
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self.path) and bool(filesystem.list_names(self.spark, self.path))
 
+    def partition_columns(self) -> list[str]:
+        columns, folder = [], self.path
+        while names := filesystem.list_names(self.spark, folder, folders_only=True):
+            columns.append(names[0].partition("=")[0])
+            folder = filesystem.join_path(folder, names[0])
+        return columns
+
     def create(self, rows: DataFrame) -> None:
         if self.exists():
             raise FileExistsError(f"{self.path} is not empty")
@@ -291,6 +310,19 @@ class Folder(Target):
         return self._load(self.path)
 
 
-def named_target(spark: SparkSession, name: str, key: str) -> Target:
-    """The folder at ``name`` if that has a slash in it, partitioned by a hash of ``key``; else the table so named."""
-    return Folder(spark, name, by_key_hash(key)) if "/" in name else Table(spark, name)
+def named_target(name: str, source: DataFrame, key: str) -> Target:
+    """The folder at ``name`` if that has a slash in it, else the table so named, as a target for ``source``.
+
+    An existing target keeps its layout. A new folder is partitioned by a hash of ``key``, and a new table not at all.
+    """
+    spark = source.sparkSession
+    target = Folder(spark, name, by_key_hash(key)) if "/" in name else Table(spark, name)
+    if not target.exists():
+        return target
+    columns, types = target.partition_columns(), dict(source.dtypes)
+    if not columns and isinstance(target, Table):
+        return target
+    layout = recognise(columns[0], types.get(columns[0])) if len(columns) == 1 else None
+    if layout is None or layout.source not in types:
+        raise ValueError(f"to be updated, {name} must be partitioned by one column that the source can supply")
+    return replace(target, partitioning=layout)

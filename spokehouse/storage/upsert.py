@@ -23,7 +23,7 @@ def upsert(source: DataFrame, target: Target | str, rule: MergeRule) -> DataFram
     rows, so stage a source that may change between two reads.
     """
     if isinstance(target, str):
-        target = named_target(source.sparkSession, target, rule.keys[0])
+        target = named_target(target, lowercase_columns(source), rule.keys[0])
     if isinstance(target, Folder) and not target.is_placed_by(rule.keys):
         raise ValueError("a folder must be partitioned by a key column; use a table if rows can change partition")
     if not target.exists():

@@ -86,8 +86,11 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current as order lines and their corrections stream in."""
     data, house, run = _setting(spark, data_dir)
-    lines, orders = side_by_side(
-        spark, lambda: Replay(data.raw("order_items"), INGESTED_AT), lambda: stage(data.current("orders", "order_date"))
+    orders = house.silver.create().table("orders")
+    lines, _ = side_by_side(
+        spark,
+        lambda: Replay(data.raw("order_items"), INGESTED_AT),
+        lambda: orders.create(data.current("orders", "order_date")),
     )
     while lines.remaining:
         tables.maintain_daily_revenue(lines.release(), orders, data.raw("products"), house, run).awaitTermination()

@@ -26,6 +26,7 @@ from spokehouse.operators.latest import columns_to_decide, latest_by_key
 from spokehouse.storage.footprint import Footprint, read_matching
 from spokehouse.storage.partitioning import by_key_range, by_month
 from spokehouse.storage.scratch import Scratch
+from spokehouse.storage.targets import Target
 from spokehouse.storage.upsert import replace_rows, upsert
 from spokehouse.streaming.runner import StreamRun
 
@@ -81,19 +82,21 @@ def maintain_sales_fact(
 
 
 def maintain_daily_revenue(
-    raw_order_items: DataFrame, orders: DataFrame, products: DataFrame, house: Lakehouse, run: StreamRun
+    raw_order_items: DataFrame, orders: Target, products: DataFrame, house: Lakehouse, run: StreamRun
 ) -> StreamingQuery:
     """Keep ``kpi_daily_revenue`` current from a stream of raw order lines; cleaned orders and products are static.
 
-    Line versions are stored with their order's date and by month, so a day is recomputed from its own month alone.
+    A batch looks its dates up in the partitions of ``orders`` that hold its own orders. Line versions are stored with
+    that date and by month, so a day is recomputed from its own month alone.
     """
     versions = house.silver.create().table("dated_line_versions", by_month("order_date", "order_month"))
     revenue = house.gold.create().table("kpi_daily_revenue")
-    dates = orders.select("order_id", "order_date")
 
     def apply(batch: DataFrame) -> None:
+        order_ids = batch.select("order_id")
+        dates = Footprint.measure(order_ids, orders).covered(orders).select("order_id", "order_date")
         arrived = lookup(star.of_known_products(batch, products), dates, "order_id", "inner")
-        concerned = dates.join(batch.select("order_id").distinct(), "order_id")
+        concerned = dates.join(order_ids.distinct(), "order_id", "left_semi")
         days, _ = side_by_side(versions.spark, lambda: order_days(concerned), lambda: versions.append(arrived))
 
         months = {day and day.replace(day=1) for day in days}

@@ -125,6 +125,15 @@ def test_later_sales_do_not_affect_predictions(sales, model, columns):
     assert_same_rows(model(sales).select(*columns), model(sales.where(F.col("order_date") < CUTOFF)).select(*columns))
 
 
+@pytest.mark.parametrize("model, columns", PREDICTORS.values(), ids=PREDICTORS)
+def test_one_order_worth_a_third_of_all_revenue_hardly_moves_the_predictions(frame, sales, model, columns):
+    revenue = sales.agg(F.sum("net_amount")).first()[0]
+    bulk = frame([(-1, 1, 1, date(2023, 7, 3), revenue / 2)], SALES_SCHEMA)
+    plain = sales.select(*bulk.columns)
+    before, after = (model(rows).agg(F.sum(columns[-1])).first()[0] for rows in (plain, plain.union(bulk)))
+    assert after == pytest.approx(before, rel=0.1)
+
+
 @pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
 def test_predictions_stay_finite_on_odd_tiny_and_empty_sales(spark, frame, nan_dir, model):
     one_sale = frame([(1, 1, 1, CUTOFF - timedelta(days=1), 5.0)], SALES_SCHEMA)

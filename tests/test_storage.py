@@ -15,7 +15,7 @@ from spokehouse.operators.merge import MergeRule, merge
 from spokehouse.storage.footprint import Footprint
 from spokehouse.storage.partitioning import by_key_hash, by_key_range, by_month, by_value
 from spokehouse.storage.scratch import Scratch, scratch_root
-from spokehouse.storage.targets import Folder, SchemaChange, Table
+from spokehouse.storage.targets import Folder, SchemaChange, Table, named_target
 from spokehouse.storage.upsert import merge_statement, replace_rows, upsert
 from tests.comparison import assert_same_rows
 
@@ -65,6 +65,23 @@ def test_upsert_creates_then_merges_and_can_be_repeated(frame, target):
     assert_same_rows(stored_after(OFFERED[:-1]), MERGED)
 
 
+def test_a_target_given_by_name_keeps_its_layout(spark, frame, new_table, tmp_path):
+    table, folder = new_table(by_key_range("id", bits=1)), Folder(spark, str(tmp_path), by_key_hash("id", 3))
+    for target, name in ((table, table.name), (folder, folder.path)):
+        target.create(frame(STORED, SCHEMA))
+        assert named_target(name, frame([], SCHEMA), "id").partitioning == target.partitioning
+        assert_same_rows(upsert(frame(OFFERED, SCHEMA), name, RULE), MERGED)
+
+
+def test_a_target_whose_layout_its_name_does_not_tell_is_refused(frame, new_table, tmp_path):
+    rows, by_months, flat = frame(STORED, SCHEMA), new_table(by_month("value", "month")), str(tmp_path / "flat")
+    by_months.create(rows)
+    rows.write.parquet(flat)
+    for name in (by_months.name, flat):
+        with pytest.raises(ValueError, match="partitioned by one column"):
+            upsert(rows, name, RULE)
+
+
 def test_a_source_too_large_to_broadcast_merges_alike(frame, new_table, monkeypatch):
     monkeypatch.setattr("spokehouse.storage.footprint.MAX_BROADCAST_KEYS", 0)
     table = new_table(by_key_range("id", bits=1))

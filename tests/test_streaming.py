@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spokehouse.entities import ENTITIES
+from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.marts import star
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.replay import Replay
@@ -89,7 +90,9 @@ def test_silver_from_scattered_batches_and_a_repeat_writes_nothing(data, house,
     assert_same_rows(house.silver.read(entity).select(*data.current(entity).columns), data.current(entity))
 
 
-def test_sales_fact_when_lines_come_before_any_order(data, house, run, send, survive_failures):
+@pytest.mark.parametrize("layouts", [MERGE_LAYOUTS, None], ids=["partitioned", "unpartitioned"])
+def test_sales_fact_when_lines_come_before_any_order(data, run, send, survive_failures, layouts):
+    house = Lakehouse.isolated(data.spark, layouts)
     orders, lines = data.raw("orders"), data.raw("order_items")
     for order_batch, line_batch in zip([orders.limit(0), *scattered(orders)], [*scattered(lines), lines.limit(0)]):
         streams = send(order_batch, "orders"), send(line_batch, "lines")
@@ -98,7 +101,8 @@ def test_sales_fact_when_lines_come_before_any_order(data, house, run, send, sur
 
 
 def test_daily_revenue_from_scattered_batches(data, house, run, send, survive_failures):
-    orders, products = stage(data.current("orders")), data.raw("products")
+    orders, products = house.silver.create().table("orders"), data.raw("products")
+    orders.create(data.current("orders"))
     for batch in scattered(data.raw("order_items")):
         stream = send(batch)
         survive_failures(lambda: tables.maintain_daily_revenue(stream, orders, products, house, run))
