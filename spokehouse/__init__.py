@@ -3,7 +3,7 @@
 from spokehouse.cleaning.clean import clean
 from spokehouse.entities import ENTITIES, Entity
 from spokehouse.ingest.load import BronzeLoader, LoadOptions
-from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
+from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse, merge_layouts
 from spokehouse.operators.merge import MergeRule
 from spokehouse.plans.layers import build_gold, build_silver, run_layers
 from spokehouse.plans.merging import merge_layers
@@ -31,6 +31,7 @@ __all__ = [
     "build_silver",
     "clean",
     "merge_layers",
+    "merge_layouts",
     "reconcile",
     "run_layers",
     "upsert",

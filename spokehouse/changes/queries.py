@@ -20,7 +20,8 @@ from spokehouse.storage.upsert import apply_changes, stage_changes, upsert
 
 def upsert_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order feed into the stored orders, never letting an older version replace a newer one."""
-    data, silver = Dataset(spark, data_dir), Lakehouse.isolated(spark, MERGE_LAYOUTS).silver
+    data = Dataset(spark, data_dir)
+    silver = Lakehouse.isolated(spark, data.merge_layouts()).silver
     silver.replace("orders", feeds.versioned(data.current("orders")))
     return upsert(feeds.latest_order_changes(data.table("order_feed")), silver.table("orders"), feeds.ORDER_RULE)
 
@@ -56,7 +57,7 @@ def upsert_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the merged order feed through to the stored sales fact and daily revenue; show days before and after."""
     data = Dataset(spark, data_dir)
-    house = data.lakehouse(MERGE_LAYOUTS, entities=["order_items"])
+    house = data.lakehouse(data.merge_layouts(), entities=["order_items"])
     orders, fact = house.silver.create().table("orders"), house.gold.create().table("fact_sales")
     daily_revenue = house.gold.table("kpi_daily_revenue")
     sales, _ = side_by_side(

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from spokehouse.cleaning.rules import Rule, add_email_domain, combine_names, fill_defaults, read_order_date
-from spokehouse.storage.partitioning import Partitioning, by_key_range, by_month, by_value
+from spokehouse.storage.partitioning import Partitioning, by_key_range, by_month_of_text, by_value
 
 INGESTED_AT = "ingested_at"
 PROCESSED_AT = "process_timestamp"
@@ -75,7 +75,7 @@ ORDERS = Entity(
     keys=("order_id",),
     rules=(read_order_date,),
     rewritten=("order_date",),
-    layout=by_month("order_date", "order_month"),
+    layout=by_month_of_text("order_date", "order_month"),
 )
 
 PRODUCTS = Entity(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ _CELL_PATTERNS = {
     "boolean": r"(?i:true|false)",
 }
 
+# The commonest of those texts: the ones that can neither overflow nor name a day that some month lacks.
+_PLAIN_PATTERNS = {
+    "int": r"-?\d{1,9}",
+    "bigint": r"-?\d{1,18}",
+    "double": r"-?\d++(?:\.\d++)?",
+    "date": r"[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])",
+    "string": r'[^,"]*+',
+}
+
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 
 
@@ -38,6 +49,11 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(line, ","))
 
 
+def plainly_fits(line: Column, data_types: Iterable[str]) -> Column:
+    """A quick test, without splitting the line, that it has one fitting cell per type. Some sound lines fail it too."""
+    return _matches(line, ",".join(f"(?:{_PLAIN_PATTERNS.get(kind, '')}|{NULL_MARKER}|)" for kind in data_types))
+
+
 def has_value(cell: Column) -> Column:
     """Whether a cell is neither empty nor the null marker."""
     return ~cell.isin("", NULL_MARKER)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.entities import ENTITIES, Entity
-from spokehouse.functions.cells import cast_cell, has_value, split_cells, typed_cell
+from spokehouse.functions.cells import cast_cell, has_value, plainly_fits, split_cells, typed_cell
 from spokehouse.functions.checksums import checksum
 from spokehouse.lakehouse import BRONZE_LAYOUTS, Namespace
 from spokehouse.operators.joins import lookup
@@ -76,18 +76,21 @@ def resent_files(lines: CsvLines, arrivals: DataFrame) -> DataFrame:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """The records of the declared entities with their ``cells`` and, if they are damaged, the ``reason``."""
-    # Exploding a one-element array keeps later steps from splitting the line anew for each cell that they test.
-    split = records.where(F.col("entity").isin(*ENTITIES)).withColumn(
-        "cells", F.explode(F.array(split_cells(F.col("line_text"))))
-    )
-    types = _by_entity({name: list(entity.columns.values()) for name, entity in ENTITIES.items()})
+    """The records of the declared entities, the damaged ones with a ``reason``.
+
+    Most records are plainly sound. Only the others are split and judged cell by cell.
+    """
+    line, entity = F.col("line_text"), F.col("entity")
+    declared = {name: list(known.columns.values()) for name, known in ENTITIES.items()}
+    plain = reduce(or_, ((entity == name) & plainly_fits(line, kinds) for name, kinds in declared.items()))
+    cells, types = split_cells(line), _by_entity(declared)
     reason = (
-        F.when(F.size("cells") < F.size(types), "too_few_cells")
-        .when(F.size("cells") > F.size(types), "too_many_cells")
-        .when(F.array_contains(F.zip_with("cells", types, _is_misfit), True), "bad_cell")
+        F.when(plain, None)
+        .when(F.size(cells) < F.size(types), "too_few_cells")
+        .when(F.size(cells) > F.size(types), "too_many_cells")
+        .when(F.array_contains(F.zip_with(cells, types, _is_misfit), True), "bad_cell")
     )
-    return split.withColumn("reason", reason)
+    return records.where(entity.isin(*ENTITIES)).withColumn("reason", reason)
 
 
 def quarantine(lines: CsvLines, namespace: Namespace) -> DataFrame:
@@ -98,15 +101,13 @@ def quarantine(lines: CsvLines, namespace: Namespace) -> DataFrame:
     of the tables.
     """
     sound = F.isnull("reason")
-    verdicts = validate(lines.records).withColumns(
-        {"cells": F.when(sound, F.col("cells")), "line_text": F.when(~sound, F.col("line_text"))}
-    )
     with Scratch(namespace.spark) as scratch:
-        verdicts = scratch.stage(verdicts, partition_by="entity")
+        verdicts = scratch.stage(validate(lines.records), partition_by="entity")
+        accepted = verdicts.where(sound).withColumn("cells", split_cells(F.col("line_text")))
         damaged = verdicts.where(~sound).groupBy("entity", "file_name", "line_text", "reason")
         tables = {QUARANTINE_TABLE: damaged.agg(F.count("*").alias("record_count"))}
         for name, entity in ENTITIES.items():
-            tables[f"accepted_{name}"] = verdicts.where(sound & (F.col("entity") == name)).select(*_typed(entity))
+            tables[f"accepted_{name}"] = accepted.where(F.col("entity") == name).select(*_typed(entity))
         return namespace.replace_tables(tables)[QUARANTINE_TABLE]
 
 

@@ -13,24 +13,29 @@ from spokehouse.concurrency import run_concurrently
 from spokehouse.entities import ENTITIES
 from spokehouse.functions.literals import sql_literal
 from spokehouse.storage import filesystem
-from spokehouse.storage.partitioning import Partitioning, by_key_range
+from spokehouse.storage.partitioning import Partitioning, by_key_range, by_key_range_for
 from spokehouse.storage.scratch import Scratch
 from spokehouse.storage.targets import Table
 
 BRONZE_LAYOUTS = {name: entity.layout for name, entity in ENTITIES.items() if entity.layout}
 
-# Layouts for silver and gold tables that are kept current by merges. Changes cluster on recent ids, and the tables
-# keyed by order share one layout, so a batch of changes rewrites the same few folders in each.
-MERGE_LAYOUTS = {
-    "customers": by_key_range("customer_id"),
-    "customer_ltv": by_key_range("customer_id"),
-    "orders": by_key_range("order_id"),
-    "order_items": by_key_range("order_id"),
-    "fact_sales": by_key_range("order_id"),
-    "products": by_key_range("product_id"),
-    "stocks": by_key_range("product_id", bits=16),
-    "fact_inventory": by_key_range("product_id", bits=16),
-}
+
+def merge_layouts(orders: int | None = None) -> dict[str, Partitioning]:
+    """Layouts for silver and gold tables that merges keep current, for so many ``orders`` or else for a billion.
+
+    Changes cluster on recent ids, and the tables keyed by order share one layout, so a batch of changes rewrites the
+    same few folders in each.
+    """
+    by_order = by_key_range("order_id") if orders is None else by_key_range_for("order_id", orders)
+    return {
+        **dict.fromkeys(("orders", "order_items", "fact_sales"), by_order),
+        **dict.fromkeys(("customers", "customer_ltv"), by_key_range("customer_id")),
+        **dict.fromkeys(("stocks", "fact_inventory"), by_key_range("product_id", bits=16)),
+        "products": by_key_range("product_id"),
+    }
+
+
+MERGE_LAYOUTS = merge_layouts()
 
 
 @dataclass(frozen=True)
@@ -105,7 +110,7 @@ class Lakehouse:
             location: A folder to keep the layers in. By default the catalog chooses.
             format: The table format.
             layouts: The partitioning of silver and gold tables, by name. Tables that are rebuilt whole need none;
-                pass :data:`MERGE_LAYOUTS` if they are kept current by upserts.
+                pass :func:`merge_layouts` if they are kept current by upserts.
         """
 
         def namespace(layer: str, name: str, table_layouts: Mapping[str, Partitioning] | None) -> Namespace:

@@ -99,33 +99,34 @@ def dangling_keys(raw: Tables) -> DataFrame:
 
     Rows are counted per referring value before the values meet their entity, so a hot value is joined only once.
     """
-    referring = union_all(_foreign_keys(raw(name), name) for name in FOREIGN_KEYS)
-    values = referring.groupBy("relation", "parent", "id").agg(F.count("*").alias("rows"))
-    parents = sorted({parent for columns in FOREIGN_KEYS.values() for parent in columns.values()})
+    relations = [(name, column) for name, columns in FOREIGN_KEYS.items() for column in columns]
+    referred_to = [FOREIGN_KEYS[name][column] for name, column in relations]
+    parents = sorted(set(referred_to))
+
+    def pointers(entity: str) -> DataFrame:
+        """One row per cleaned row and foreign key. Relations travel as numbers, which keeps the rows narrow."""
+        columns = list(FOREIGN_KEYS[entity])
+        ids = current_columns(raw(entity), ENTITIES[entity], columns).select(F.posexplode(F.array(*columns)))
+        return ids.select(F.col("pos") + relations.index((entity, columns[0])), "col").toDF("number", "id")
+
+    values = union_all(map(pointers, FOREIGN_KEYS)).groupBy("number", "id").agg(F.count("*").alias("rows"))
+    values = values.withColumn("parent", F.get(F.lit([parents.index(name) for name in referred_to]), "number"))
     known = union_all(
-        raw(name).select(F.lit(name), *ENTITIES[name].keys, F.lit(True)).toDF("parent", "id", "known")
-        for name in parents
+        raw(name).select(F.lit(number), *ENTITIES[name].keys, F.lit(True)).toDF("parent", "id", "known")
+        for number, name in enumerate(parents)
     ).distinct()
-    relations = [f"{name}.{column}" for name, columns in FOREIGN_KEYS.items() for column in columns]
     rows, orphan = F.col("rows"), F.isnotnull("id") & F.isnull("known")
-    return _grouped_by_all(values.join(known, ["id", "parent"], "left"), "relation", relations).agg(
+    counts = _grouped_by_all(values.join(known, ["id", "parent"], "left"), "number", list(range(len(relations)))).agg(
+        F.get(F.lit([".".join(relation) for relation in relations]), "number").alias("relation"),
         sum_or_zero(rows).alias("row_count"),
         sum_or_zero(F.when(F.isnull("id"), rows)).alias("null_count"),
         sum_or_zero(F.when(orphan, rows)).alias("orphan_count"),
         F.count_if(orphan).alias("orphan_key_count"),
     )
+    return counts.drop("number")
 
 
-def _foreign_keys(raw: DataFrame, entity: str) -> DataFrame:
-    """One row per cleaned row of an entity and foreign key in it."""
-    pointers = (
-        F.struct(F.lit(f"{entity}.{name}").alias("relation"), F.lit(parent).alias("parent"), F.col(name).alias("id"))
-        for name, parent in FOREIGN_KEYS[entity].items()
-    )
-    return current_columns(raw, ENTITIES[entity], list(FOREIGN_KEYS[entity])).select(F.inline(F.array(*pointers)))
-
-
-def _grouped_by_all(rows: DataFrame, column: str, labels: list[str]) -> GroupedData:
+def _grouped_by_all(rows: DataFrame, column: str, labels: list) -> GroupedData:
     """Group by a column, adding an otherwise null row per label so that an empty table still gets its line."""
     placeholders = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(labels)).alias(column))
     return union_all([rows, placeholders]).groupBy(column)

@@ -48,13 +48,20 @@ def revenue_by_store_and_month(sales: DataFrame, stores: DataFrame) -> DataFrame
 def revenue_by_category_and_brand(
     lines: DataFrame, products: DataFrame, brands: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Orders, units and revenue per category and brand, with subtotals. ``grain`` tells those from null ids."""
-    grain = F.get(F.lit(["brand", "category", "total"]), F.grouping("category_id") + F.grouping("brand_id"))
+    """Orders, units and revenue per category and brand, with subtotals. ``grain`` tells those from null ids.
+
+    The levels are spelled out because, unlike ``rollup``, that keeps lines partitioned by order. Each order is then
+    counted once per level without another shuffle.
+    """
+    levels = """
+        stack(3, 'brand', category_id, brand_id, 'category', category_id, null, 'total', null, null)
+        AS (grain, category_id, brand_id)
+    """
     totals = (
         lookup(lines, products.select("product_id", "category_id", "brand_id"), "product_id", "inner")
-        .rollup("category_id", "brand_id")
+        .select("order_id", "quantity", "gross_amount", "net_amount", F.expr(levels))
+        .groupBy("grain", "category_id", "brand_id")
         .agg(
-            grain.alias("grain"),
             F.count_distinct("order_id").alias("order_count"),
             F.sum("quantity").alias("units"),
             F.sum("gross_amount").alias("gross_revenue"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from spokehouse.cleaning.clean import current_columns, current_rows
 from spokehouse.entities import ENTITIES, INGESTED_AT
-from spokehouse.lakehouse import Lakehouse
+from spokehouse.lakehouse import Lakehouse, merge_layouts
 from spokehouse.marts.raw_sales import RawSales
 from spokehouse.sources.archive import LineArchive
 from spokehouse.storage.filesystem import join_path, literal_path
@@ -68,6 +68,10 @@ class Dataset:
         """The sales that the raw order lines, orders and products add up to."""
         return RawSales(self.raw("order_items"), self.raw("orders"), self.raw("products"))
 
+    def merge_layouts(self) -> dict[str, Partitioning]:
+        """Layouts for merged tables that suit the number of orders in this folder."""
+        return merge_layouts(orders=self.raw("orders").count())
+
     def lakehouse(
         self, layouts: Mapping[str, Partitioning] | None = None, entities: Iterable[str] = tuple(ENTITIES)
     ) -> Lakehouse:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.cells import typed_cell
 from spokehouse.functions.dates import utc_wall_time
-from spokehouse.operators.joins import union_all
 from spokehouse.storage import filesystem
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
@@ -91,37 +90,35 @@ class LandingArea:
 
     def lines(self) -> CsvLines:
         """The lines of all files."""
-        return self._lines({entity: self._pattern(entity) for entity in self.entities()})
+        return self._lines([self._pattern(entity) for entity in self.entities()])
 
     def opening_lines(self, entities: list[str] | None = None, sample: float | None = None) -> CsvLines:
         """The lines of the entities' opening files, optionally with only a repeatable sample of the records."""
-        patterns = {
-            entity: self._pattern(entity, opening_file(entity))
+        patterns = [
+            self._pattern(entity, opening_file(entity))
             for entity in (self.entities() if entities is None else entities)
             if filesystem.exists(self.spark, filesystem.join_path(self.folder, entity, opening_file(entity)))
-        }
+        ]
         return self._lines(patterns, sample)
 
-    def _lines(self, patterns: Mapping[str, str], sample: float | None = None) -> CsvLines:
+    def _lines(self, patterns: list[str], sample: float | None = None) -> CsvLines:
         if not patterns:
             no_lines = self.spark.createDataFrame([], _LINE_SCHEMA)
             return CsvLines(no_lines, no_lines)
-        file_name = self._file_name().alias("file_name")
-        reader = self.spark.read.schema("line_text string").options(**_WHOLE_LINES)
-        scans = [
-            reader.csv(pattern).select(F.lit(entity).alias("entity"), file_name, "line_text")
-            for entity, pattern in patterns.items()
-        ]
-        records = union_all(scan if sample is None else scan.sample(sample, _SAMPLE_SEED) for scan in scans)
+        file = self._path_segment(0).alias("entity"), self._file_name().alias("file_name")
+        scan = self.spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(patterns)
+        records = scan.select(*file, "line_text")
+        if sample is not None:
+            records = records.sample(sample, _SAMPLE_SEED)
 
-        text = self.spark.read.text(list(patterns.values()), recursiveFileLookup=True)
+        text = self.spark.read.text(patterns, recursiveFileLookup=True)
         first_splits = text.where(F.col("_metadata.file_block_start") == 0).select(
             F.struct("_metadata.file_path").alias("_metadata"), "value", F.monotonically_increasing_id().alias("row")
         )
         headers = (
             first_splits.groupBy("_metadata")
             .agg(F.min_by("value", "row").alias("line_text"))
-            .groupBy(self._path_segment(0).alias("entity"), file_name)
+            .groupBy(*file)
             .agg(F.min("line_text").alias("line_text"))
         )
         return CsvLines(headers, records)

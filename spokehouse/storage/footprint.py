@@ -12,9 +12,13 @@ from spokehouse.operators.joins import outside, union_all, within
 from spokehouse.storage.targets import Target
 
 # Keys are broadcast while there are no more of them than this, and any text in them stays within this many bytes.
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_TEXT = 16 * 2**20
 
+# A broadcast of more keys than this only pays if it keeps several stored rows per key out of a shuffle.
+_TRIVIAL_KEYS = 50_000
+_MIN_ROWS_PER_KEY = 4
+
 
 @dataclass(frozen=True)
 class Footprint:
@@ -27,7 +31,7 @@ class Footprint:
         keys: Rows of the key columns, possibly repeated.
         count: The number of those rows.
         partitions: The partitions that they fall into; ``None`` if a key does not tell its partition.
-        is_small: Whether the keys may be broadcast.
+        is_small: Whether the keys are few enough to be broadcast.
     """
 
     keys: DataFrame
@@ -45,9 +49,11 @@ class Footprint:
             F.count("*").alias("keys"), F.sum(F.octet_length(text)).alias("text_bytes")
         )
         found = sizes.collect()
-        count = sum(row["keys"] for row in found)
+        count, partitions = sum(row["keys"] for row in found), {row.partition for row in found} if prunable else None
         is_small = count <= MAX_BROADCAST_KEYS and sum(row.text_bytes for row in found) <= MAX_BROADCAST_TEXT
-        return cls(keys, count, {row.partition for row in found} if prunable else None, is_small)
+        if is_small and count > _TRIVIAL_KEYS:
+            is_small = target.exists() and target.read(partitions).count() >= _MIN_ROWS_PER_KEY * count
+        return cls(keys, count, partitions, is_small)
 
     def covered(self, target: Target) -> DataFrame:
         """The stored rows in the footprint."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
@@ -13,7 +14,8 @@ from spokehouse.functions.dates import month_of, read_date
 from spokehouse.functions.literals import is_among
 
 _FEW_FOLDERS = 8
-_WRITERS_PER_RANGE = 16
+_IDS_PER_WRITER = 2**15
+_MAX_WRITERS_PER_RANGE = 16
 _WRITER = "_writer"
 
 
@@ -29,7 +31,7 @@ class Partitioning:
     source: str
     data_type: str
     derive: Callable[[Column], Column] | None = field(default=None, compare=False)
-    writers: int = 1
+    writers: int = field(default=1, compare=False)
 
     def value(self) -> Column:
         """The partition that a row belongs to."""
@@ -66,7 +68,12 @@ def by_value(column: str, data_type: str = "bigint") -> Partitioning:
 
 
 def by_month(source: str, column: str) -> Partitioning:
-    """One folder per calendar month of a date, timestamp or date text."""
+    """One folder per calendar month of a date or timestamp."""
+    return Partitioning(column, source, "date", month_of)
+
+
+def by_month_of_text(source: str, column: str) -> Partitioning:
+    """One folder per calendar month of a date that is still text, and one for all unreadable dates."""
     return Partitioning(column, source, "date", lambda value: month_of(read_date(value)))
 
 
@@ -82,10 +89,20 @@ def by_key_range(key: str, bits: int = 20, folders: int = 1024) -> Partitioning:
         key,
         "int",
         lambda value: F.pmod(F.shiftright(F.zeroifnull(value.try_cast("bigint")), bits), F.lit(folders)),
-        writers=_WRITERS_PER_RANGE,
+        writers=min(math.ceil(2**bits / _IDS_PER_WRITER), _MAX_WRITERS_PER_RANGE),
     )
 
 
+def by_key_range_for(key: str, ids: int) -> Partitioning:
+    """:func:`by_key_range` for a table that will hold about so many ``ids``.
+
+    Finer ranges make a merge rewrite less, and coarser ones make larger files, so their number and their width grow
+    alike, up to 1024 folders.
+    """
+    folder_bits = min(max(ids.bit_length() // 2 - 6, 0), 10)
+    return by_key_range(key, bits=ids.bit_length() - folder_bits, folders=2**folder_bits)
+
+
 def by_key_hash(key: str, folders: int = 64) -> Partitioning:
     """A fixed number of evenly filled folders, for keys that are not integers."""
     return Partitioning(

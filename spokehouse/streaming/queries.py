@@ -39,7 +39,7 @@ def stream_hourly_order_activity(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored orders current by merging the order feed into them batch by batch."""
-    data, house, run = _setting(spark, data_dir)
+    data, house, run = _setting(spark, data_dir, by_order=True)
     loaded = versioned(data.current("orders").where(F.isnotnull("order_id")))
     messages, _ = side_by_side(
         spark,
@@ -73,7 +73,7 @@ def stream_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the sales fact from streams of orders and order lines that arrive independently and get corrected."""
-    data, house, run = _setting(spark, data_dir)
+    data, house, run = _setting(spark, data_dir, by_order=True)
     orders, lines = side_by_side(
         spark, lambda: Replay(data.raw("orders"), INGESTED_AT), lambda: Replay(data.raw("order_items"), INGESTED_AT)
     )
@@ -85,7 +85,7 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current as order lines and their corrections stream in."""
-    data, house, run = _setting(spark, data_dir)
+    data, house, run = _setting(spark, data_dir, by_order=True)
     orders = house.silver.create().table("orders")
     lines, _ = side_by_side(
         spark,
@@ -99,7 +99,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customer value current as orders stream in, including corrections that move one to another customer."""
-    data, house, run = _setting(spark, data_dir)
+    data, house, run = _setting(spark, data_dir, by_order=True)
     orders, amounts = side_by_side(
         spark, lambda: Replay(data.raw("orders"), INGESTED_AT), lambda: stage(data.sales().per_order("order_id"))
     )
@@ -108,6 +108,8 @@ def stream_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return house.gold.read("customer_ltv")
 
 
-def _setting(spark: SparkSession, data_dir: str) -> tuple[Dataset, Lakehouse, StreamRun]:
-    run = StreamRun(Scratch(spark).path("checkpoint"))
-    return Dataset(spark, data_dir), Lakehouse.isolated(spark, MERGE_LAYOUTS), run
+def _setting(spark: SparkSession, data_dir: str, by_order: bool = False) -> tuple[Dataset, Lakehouse, StreamRun]:
+    """A job's input, tables and checkpoint. Tables keyed ``by_order`` are laid out for the folder's size."""
+    data = Dataset(spark, data_dir)
+    house = Lakehouse.isolated(spark, data.merge_layouts() if by_order else MERGE_LAYOUTS)
+    return data, house, StreamRun(Scratch(spark).path("checkpoint"))

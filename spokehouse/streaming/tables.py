@@ -24,7 +24,7 @@ from spokehouse.marts.raw_sales import RawSales
 from spokehouse.operators.joins import lookup, union_all, within
 from spokehouse.operators.latest import columns_to_decide, latest_by_key
 from spokehouse.storage.footprint import Footprint, read_matching
-from spokehouse.storage.partitioning import by_key_range, by_month
+from spokehouse.storage.partitioning import by_month
 from spokehouse.storage.scratch import Scratch
 from spokehouse.storage.targets import Target
 from spokehouse.storage.upsert import replace_rows, upsert
@@ -120,7 +120,7 @@ def maintain_customer_value(
     its orders. A customer who is left without orders disappears. After a batch of ``rebuild_share`` or more orders per
     stored customer, such as a backlog, all customers are recomputed in one pass instead.
     """
-    versions = house.silver.create().table("buyer_order_versions", by_key_range("order_id"))
+    versions = house.silver.create().table("buyer_order_versions", house.silver.layouts.get("orders"))
     value = house.gold.create().table("customer_ltv")
 
     def value_of(order_versions: DataFrame) -> DataFrame:

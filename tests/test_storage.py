@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.operators.merge import MergeRule, merge
 from spokehouse.storage.footprint import Footprint
-from spokehouse.storage.partitioning import by_key_hash, by_key_range, by_month, by_value
+from spokehouse.storage.partitioning import by_key_hash, by_key_range, by_month, by_month_of_text, by_value
 from spokehouse.storage.scratch import Scratch, scratch_root
 from spokehouse.storage.targets import Folder, SchemaChange, Table, named_target
 from spokehouse.storage.upsert import merge_statement, replace_rows, upsert
@@ -74,7 +74,8 @@ def test_a_target_given_by_name_keeps_its_layout(spark, frame, new_table, tmp_pa
 
 
 def test_a_target_whose_layout_its_name_does_not_tell_is_refused(frame, new_table, tmp_path):
-    rows, by_months, flat = frame(STORED, SCHEMA), new_table(by_month("value", "month")), str(tmp_path / "flat")
+    rows, flat = frame(STORED, SCHEMA), str(tmp_path / "flat")
+    by_months = new_table(by_month_of_text("value", "month"))
     by_months.create(rows)
     rows.write.parquet(flat)
     for name in (by_months.name, flat):
