@@ -6,7 +6,7 @@ import logging
 import re
 import zlib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -136,6 +136,14 @@ class BronzeLoader:
         return read_bronze(self.bronze, entity)
 
     def _start(self, entity: str, schema: Mapping[str, str], options: LoadOptions) -> StreamingQuery:
+        name = table_name(entity)
+        table = self.bronze.table(name)
+        # An inferred schema may lack the column that the table is laid out by, or give it another type.
+        if (layout := table.partitioning) and layout.source not in schema:
+            table = replace(table, partitioning=None)
+        elif layout and layout.column in schema:
+            schema = {**schema, layout.column: layout.data_type}
+
         records = self.area.stream(entity, schema, _SOURCE_FILE, options.max_files_per_batch)
         stamp = utc_wall_time(F.current_timestamp())
         if options.arrivals is not None:
@@ -143,6 +151,4 @@ class BronzeLoader:
             records = lookup(records, landed.toDF(_SOURCE_FILE, _LANDED_AT), _SOURCE_FILE)
             stamp = F.coalesce(_LANDED_AT, stamp)
         records = records.withColumns({**_trace(options), INGESTED_AT: stamp}).drop(_SOURCE_FILE, _LANDED_AT)
-        name = table_name(entity)
-        run = StreamRun(join_path(self.checkpoint_dir, name))
-        return run.append(records, self.bronze.table(name))
+        return StreamRun(join_path(self.checkpoint_dir, name)).append(records, table)

@@ -114,7 +114,7 @@ class Lakehouse:
         """
 
         def namespace(layer: str, name: str, table_layouts: Mapping[str, Partitioning] | None) -> Namespace:
-            folder = filesystem.join_path(location, layer) if location else None
+            folder = filesystem.join_path(filesystem.absolute(spark, location), layer) if location else None
             return Namespace(spark, name, folder, format, table_layouts or {})
 
         return cls(

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression dominates the planning of small micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run over all entities generates more classes than Spark keeps by default, so each batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

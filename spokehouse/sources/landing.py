@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spokehouse.functions.cells import typed_cell
 from spokehouse.functions.dates import utc_wall_time
+from spokehouse.functions.names import quoted
 from spokehouse.storage import filesystem
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
@@ -72,13 +74,13 @@ class LandingArea:
         Cells map to columns by position, whatever the header says. Extra cells are ignored; missing, empty, ``NULL``
         and ill-typed ones are null. With ``file_name_as``, a column of that name tells each record's file.
         """
-        cells = [f"cell_{position}" for position in range(len(columns))]
-        reader = self.spark.readStream.schema(", ".join(f"{cell} string" for cell in cells)).options(**_CSV_DIALECT)
+        cells = StructType([StructField(name, StringType()) for name in columns])
+        reader = self.spark.readStream.schema(cells).options(**_CSV_DIALECT)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # By default a file is skipped for good if it is dated a week before the newest one, as a copied file may be.
         records = reader.option("maxFileAge", "36500d").csv(self._pattern(entity))
-        typed = [typed_cell(F.col(cell), kind).alias(name) for cell, (name, kind) in zip(cells, columns.items())]
+        typed = [typed_cell(F.col(quoted(name)), kind).alias(name) for name, kind in columns.items()]
         return records.select(*typed, *([self._file_name().alias(file_name_as)] if file_name_as else []))
 
     def arrivals(self) -> DataFrame:

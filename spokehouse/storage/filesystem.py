@@ -39,6 +39,12 @@ def list_names(spark: SparkSession, folder: str, *, folders_only: bool = False)
     return sorted(name for entry in entries if not is_hidden(name := entry.getPath().getName()))
 
 
+def holds_only(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a folder exists and has one entry, of this name."""
+    filesystem, hadoop_path = resolve(spark, folder)
+    return exists(spark, join_path(folder, name)) and len(filesystem.listStatus(hadoop_path)) == 1
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, hadoop_path = resolve(spark, path)
@@ -57,3 +63,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, as Spark reports the files below it, and without a closing slash."""
     filesystem, hadoop_path = resolve(spark, path)
     return filesystem.makeQualified(hadoop_path).toString().rstrip("/")
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that means the same to all. The catalog would take a relative one to lie in its warehouse."""
+    return path if path.startswith("/") else qualified(spark, path)

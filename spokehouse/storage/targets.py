@@ -25,6 +25,9 @@ TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 _PENDING_REWRITE = "spokehouse.pending_rewrite"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# All that a write leaves if its cluster dies. Spark would refuse to create the table in that folder ever again.
+_UNCOMMITTED_OUTPUT = "_temporary"
+
 # How Spark reports a plain folder, and the folder of a streaming sink, that holds no data files.
 _NO_DATA_FILES = ("UNABLE_TO_INFER_SCHEMA", "_LEGACY_ERROR_TEMP_1134")
 
@@ -102,10 +105,10 @@ class Target(ABC):
         """Read a folder, giving the partition column its declared type rather than one guessed from folder names."""
         path = filesystem.literal_path(folder)
         rows = self.spark.read.load(path, self.format)
-        if self.partitioning is None or dict(rows.dtypes).get(self.partitioning.column) == self.partitioning.data_type:
+        layout = self.partitioning
+        if layout is None or dict(rows.dtypes).get(layout.column) in (None, layout.data_type):
             return rows
-        column = self.partitioning.column
-        declared = rows.withColumn(column, rows[column].cast(self.partitioning.data_type)).schema
+        declared = rows.withColumn(layout.column, rows[layout.column].cast(layout.data_type)).schema
         return self.spark.read.load(path, self.format, declared)
 
     def _arranged(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
@@ -165,12 +168,13 @@ class Table(Target):
                 return
             raise
         create = f"CREATE TABLE {self.name} ({schema.toDDL()}) USING {self.format}"
-        if self.partitioning is None:
+        if self.partitioning is None or self.partitioning.column not in schema.names:
             self.spark.sql(f"{create} LOCATION {sql_literal(self.location)}")
             return
         # Created right on a stream's output, a table would get its partition column's type guessed from folder names.
-        elsewhere = sql_literal(filesystem.join_path(self.location, "_empty"))
-        self.spark.sql(f"{create} PARTITIONED BY ({quoted(self.partitioning.column)}) LOCATION {elsewhere}")
+        empty = filesystem.join_path(self.location, "_empty")
+        filesystem.make_folder(self.spark, empty)
+        self.spark.sql(f"{create} PARTITIONED BY ({quoted(self.partitioning.column)}) LOCATION {sql_literal(empty)}")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_literal(self.location)}")
         self.spark.catalog.recoverPartitions(self.name)
 
@@ -226,6 +230,8 @@ class Table(Target):
         if self.partitioning:
             writer = writer.option("partitionOverwriteMode", "static")
         if self.location:
+            if filesystem.holds_only(self.spark, self.location, _UNCOMMITTED_OUTPUT):
+                mode = "overwrite"
             writer.option("path", self.location).saveAsTable(self.name, mode=mode)
             self._leave_schema(rows, self.location)
         else:

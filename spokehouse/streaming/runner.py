@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokehouse.storage import filesystem
 from spokehouse.storage.targets import Table
 
 _POLL_SECONDS = 0.01
@@ -35,6 +36,7 @@ class StreamRun:
         layout = table.partitioning
         writer = self._writer(layout.arrange(stream)).partitionBy(layout.column) if layout else self._writer(stream)
         if table.location:
+            filesystem.make_folder(table.spark, table.location)
             writer = writer.option("path", table.location)
         return writer.toTable(table.name, table.format, "append")
 

@@ -1,6 +1,7 @@
 """Loading real CSV folders, and whole runs over them. The files are made up for the tests, damage included."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from spokehouse.entities import ENTITIES, INGESTED_AT
 from spokehouse.ingest import audit, queries
 from spokehouse.ingest.alignment import records_by_header
 from spokehouse.ingest.inference import infer_schemas
-from spokehouse.ingest.load import BronzeLoader, LoadOptions
+from spokehouse.ingest.load import BronzeLoader, LoadOptions, read_bronze
 from spokehouse.plans.layers import run_layers
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.landing import LandingArea
@@ -102,6 +103,16 @@ def test_declared_schemas_can_be_inferred_instead(loader, landing):
     assert dict(orders.dtypes).items() >= {"order_id": "int", "order_date": "date", "shipped_date": "string"}.items()
 
 
+def test_tables_with_inferred_schemas_are_found_again_unchanged(loader, landing):
+    deliver(landing, "stocks", "stocks.csv", "4,3,10")
+    deliver(landing, "orders", "orders.csv", "1,2024-05-01 10:00:00", header="Order_ID,created_at")
+    loaded = loader.load_all(LoadOptions(infer_declared=True))
+    next_session = replace(loader.bronze, name=f"{loader.bronze.name}_again").create()
+    for entity, rows in loaded.items():
+        assert read_bronze(next_session, entity).dtypes == rows.dtypes
+        assert_same_rows(read_bronze(next_session, entity), rows)
+
+
 def test_a_failing_entity_fails_the_run_after_the_others_have_loaded(house, landing, tmp_path):
     deliver_opening_files(landing)
     deliver(landing, "clash", "clash.csv", "1,2", header="ID,id")

@@ -1,5 +1,6 @@
 """Replacing and upserting tables and folders."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -215,6 +216,12 @@ def test_a_new_table_never_overwrites_what_lies_at_its_location(spark, house, tm
     assert (tmp_path / "letter.txt").exists()
 
 
+def test_a_write_that_died_with_its_cluster_does_not_block_the_next(spark, house):
+    table = house.silver.create().table("rows")
+    spark.range(5, 9).write.parquet(f"{table.location}/_temporary/0/task_1")
+    assert_same_rows(table.replace(spark.range(2)), [(0,), (1,)])
+
+
 def test_tables_are_found_again_without_a_metastore(spark, frame, tmp_path):
     def silver(schema):
         return Lakehouse.open(spark, silver=schema, location=str(tmp_path), layouts={"rows": by_value("id")}).silver
@@ -225,6 +232,12 @@ def test_tables_are_found_again_without_a_metastore(spark, frame, tmp_path):
     assert_same_rows(found, stored)
 
 
+def test_a_relative_location_starts_at_the_working_folder(spark, tmp_path):
+    house = Lakehouse.open(spark, silver="relative_silver", location=os.path.relpath(tmp_path))
+    house.silver.replace("rows", spark.range(3))
+    assert data_files(str(tmp_path / "silver" / "rows"))
+
+
 def test_scratch_removes_only_its_own_folder(spark):
     kept = Scratch(spark).stage(spark.range(3))
     with Scratch(spark) as scratch:
