@@ -117,7 +117,10 @@ class BronzeLoader:
             return ENTITIES[entity].columns
         table = self.bronze.table(table_name(entity))
         if table.exists() and (table.partitioning is None or table.partitioning.derive):
-            return dict(table.read().drop(INGESTED_AT, *_trace(options)).dtypes)
+            stored = table.read().dtypes
+            while stored and stored[-1][0] in (INGESTED_AT, *_trace(options)):
+                stored.pop()
+            return dict(stored)
         columns = infer_schemas(self.area.opening_lines([entity], options.inference_sample)).get(entity, [])
         return dict(zip(lowercase_names(name for name, _ in columns), (kind for _, kind in columns)))
 

@@ -103,6 +103,14 @@ def test_declared_schemas_can_be_inferred_instead(loader, landing):
     assert dict(orders.dtypes).items() >= {"order_id": "int", "order_date": "date", "shipped_date": "string"}.items()
 
 
+def test_a_schema_is_inferred_in_the_first_load_only(loader, landing):
+    opening = deliver(landing, "events", "events.csv", "1,theirs,0.5", header="id,ingested_at,rate")
+    loader.load("events")
+    opening.write_text("")
+    deliver(landing, "events", "more.csv", "2,theirs,0.25", header="id,ingested_at,rate")
+    assert_same_rows(loader.load("events").drop(INGESTED_AT), [(1, 0.5), (2, 0.25)])
+
+
 def test_tables_with_inferred_schemas_are_found_again_unchanged(loader, landing):
     deliver(landing, "stocks", "stocks.csv", "4,3,10")
     deliver(landing, "orders", "orders.csv", "1,2024-05-01 10:00:00", header="Order_ID,created_at")
