@@ -7,6 +7,8 @@ large one, in which case they lie in the overlap of the two. No basket is cut sh
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,23 @@ MIN_SIZE_LIMIT = 256
 _PAIR = ["first", "second"]
 
 
-def repeated_pairs(contents: DataFrame, min_size_limit: int = MIN_SIZE_LIMIT) -> DataFrame:
-    """For distinct, staged rows of ``basket`` and ``item``: the pairs ``first`` < ``second`` and their ``baskets``."""
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    limit = _size_limit(sizes, min_size_limit)
+def size_histogram(contents: DataFrame) -> dict[int, int]:
+    """The number of baskets of each size. There are fewer sizes than the square root of twice the input."""
+    return dict(_sizes(contents).groupBy("size").count().collect())
+
+
+def repeated_pairs(
+    contents: DataFrame, min_size_limit: int = MIN_SIZE_LIMIT, histogram: Mapping[int, int] | None = None
+) -> DataFrame:
+    """For distinct, staged rows of ``basket`` and ``item``: the pairs ``first`` < ``second`` and their ``baskets``.
+
+    A caller that has the :func:`size_histogram` already can pass it in.
+    """
+    limit = _size_limit(histogram or size_histogram(contents), min_size_limit)
     if limit is None:
         return _count_pairs(contents).where(F.col("baskets") > 1)
 
-    large_baskets = sizes.where(F.col("size") > limit).select("basket")
+    large_baskets = _sizes(contents).where(F.col("size") > limit).select("basket")
     in_small = _count_pairs(lookup(contents, large_baskets, "basket", "left_anti"))
     holders = _members(lookup(contents, large_baskets, "basket", "left_semi"), "item", "basket")
 
@@ -41,15 +52,17 @@ def repeated_pairs(contents: DataFrame, min_size_limit: int = MIN_SIZE_LIMIT) ->
     return candidates.select(*_PAIR, (F.col("baskets") + in_large).alias("baskets")).where(F.col("baskets") > 1)
 
 
-def _size_limit(sizes: DataFrame, minimum: int) -> int | None:
+def _sizes(contents: DataFrame) -> DataFrame:
+    return contents.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _size_limit(histogram: Mapping[int, int], minimum: int) -> int | None:
     """The smallest limit n, from ``minimum`` up, that at most n baskets exceed; ``None`` if none exceeds it.
 
-    So neither the items of a small basket nor the large baskets of an item number more than n. The histogram that is
-    collected has fewer rows than the square root of twice the input.
+    So neither the items of a small basket nor the large baskets of an item number more than n.
     """
-    histogram = sizes.where(F.col("size") > minimum).groupBy("size").count().collect()
     large = 0
-    for size, baskets in sorted(histogram, reverse=True):
+    for size, baskets in sorted((entry for entry in histogram.items() if entry[0] > minimum), reverse=True):
         if large + baskets >= size:
             return max(size, large) if large else None
         large += baskets

@@ -14,7 +14,7 @@ from spokehouse.functions.money import comparable_amount, sum_or_zero
 from spokehouse.marts import kpis, star
 from spokehouse.operators import running
 from spokehouse.operators.joins import lookup
-from spokehouse.operators.pairs import repeated_pairs
+from spokehouse.operators.pairs import repeated_pairs, size_histogram
 from spokehouse.storage.scratch import stage
 
 
@@ -148,10 +148,10 @@ def shipping_by_store_and_month(orders: DataFrame) -> DataFrame:
 def product_affinities(lines: DataFrame) -> DataFrame:
     """The product pairs that share at least two orders, and their ``lift``: how much more often than by chance."""
     contents = stage(lines.select("order_id", "product_id").distinct().toDF("basket", "item"))
-    pairs = repeated_pairs(contents).toDF("product_a", "product_b", "pair_orders")
+    order_sizes = size_histogram(contents)
+    pairs = repeated_pairs(contents, histogram=order_sizes).toDF("product_a", "product_b", "pair_orders")
     popularity = contents.groupBy("item").count()
     for side in ("a", "b"):
         pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    all_orders = contents.agg(F.count_distinct("basket")).scalar()
-    lift = F.col("pair_orders") / F.col("orders_a") * all_orders / F.col("orders_b")
+    lift = F.col("pair_orders") / F.col("orders_a") * sum(order_sizes.values()) / F.col("orders_b")
     return pairs.select("product_a", "product_b", "pair_orders", lift.alias("lift"))
