@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup
-from spokehouse.storage.scratch import Scratch
+from spokehouse.storage.scratch import Passes
 
 
 def link_by_shared_value(values: DataFrame) -> DataFrame:
@@ -24,13 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That smallest node has no row of its own, just as nodes without any edge have none.
     """
-    scratch = Scratch(edges.sparkSession)
     downward = edges.where(F.col("node") != F.col("neighbour")).select(
         F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
     )
-    edges = scratch.stage(downward.distinct())
+    passes = Passes()
+    edges = passes.stage(downward.distinct())
     while not _are_stars(edges):
-        edges = scratch.stage(_small_star(_large_star(edges)))
+        edges = passes.stage(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("neighbour", "component")
 
 

@@ -35,6 +35,11 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return _restated(rows.join(_restated(dimension, keys), keys, how), keys)
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Count rows of a few integer columns, and mark them for broadcasting if they are within the limit."""
+    return F.broadcast(ids) if ids.count() * len(ids.columns) <= MAX_BROADCAST_IDS else ids
+
+
 def with_known_id(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
     """The ``rows`` whose id occurs in ``parents``, where it may repeat. Both are read twice, the first time narrowly.
 

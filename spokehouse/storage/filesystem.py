@@ -1,4 +1,4 @@
-"""Folder metadata on whichever file system Spark is configured for. File contents never pass through here."""
+"""Folders and small files on whichever file system Spark is configured for. Rows never pass through here."""
 
 from __future__ import annotations
 
@@ -51,6 +51,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet, and its folders."""
+    filesystem, hadoop_path = resolve(spark, path)
+    stream = filesystem.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder to a path that does not exist yet, in a folder that does."""
     filesystem, source_path = resolve(spark, source)

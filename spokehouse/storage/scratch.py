@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -49,15 +52,48 @@ class Scratch:
         rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def release(self) -> None:
+        """Remove the folder. Nothing that was staged in it can be read afterwards."""
+        hadoop_filesystem, own_folder = filesystem.resolve(self._spark, self._folder)
+        hadoop_filesystem.delete(own_folder, True)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None:
-            hadoop_filesystem, own_folder = filesystem.resolve(self._spark, self._folder)
-            hadoop_filesystem.delete(own_folder, True)
+            self.release()
+
+
+class Passes:
+    """Staging for a loop in which each pass reads only the one before it. Just the latest pass is kept."""
+
+    def __init__(self):
+        self._latest: Scratch | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage the next pass, and then release the previous one."""
+        previous, self._latest = self._latest, Scratch(rows.sparkSession)
+        staged = self._latest.stage(rows)
+        if previous:
+            previous.release()
+        return staged
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Stage rows that a lazily returned result depends on."""
     return Scratch(rows.sparkSession).stage(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when the query ends, not at some later garbage collection.
+
+    A job that stages each of its steps then needs the disk space of its largest shuffle instead of that of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
