@@ -13,7 +13,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokehouse.llm.abuse_grammar import GRAMMAR, TRIGGERS, WORD_CLASSES, Symbol
@@ -23,37 +23,36 @@ from spokehouse.llm.training import labelled_texts, logistic
 from spokehouse.llm.words import Words, extend, list_values, offsets_of, run_starts
 from spokehouse.storage.scratch import Scratch
 
-STEM_LETTERS = (4, 5, 6, 7)
-# A term is learned if at least this share of the documents that hold it are toxic,
-MIN_PRECISION = 0.9
-# and fewer than this many terms of its frequency would look as toxic by chance.
+STEM_LETTERS = (3, 4, 5, 6, 7)
+# A term is learned if fewer than this many terms of its frequency would look as toxic by chance.
 MAX_CHANCE_TERMS = 0.25
+# A learned word is an insult if at least this share of the documents that hold it are toxic, and otherwise rude.
+INSULT_PRECISION = 0.9
+# A stem is dropped if a single longer term is in this share of its toxic documents.
+MAX_EXPLAINED = 0.8
 # Documents that share more than one of their minimum hashes with an earlier one are taken for copies.
 SKETCH_HASHES = 8
 SKETCH_WORDS = 5
 
 _SCORES = "score double, points double, n_clauses long, worst_clause string"
+_TERM_COUNTS = "term string, is_stem boolean, documents long, toxic long, uses long, toxic_uses long"
 _NO_PART_OF_A_WORD = r"[^\pL\pM\pN' \t\r\f\v]"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned insults, and the curve from points to probability. Its defaults suit English without any training.
+    """Learned words, and the curve from points to probability. Its defaults suit English without any training.
 
-    A word that only begins with one of the ``stems`` counts as rude. A text without points gets ``base_rate``.
+    A word that goes on from one of the ``stems`` counts as rude. The ``curve`` weighs 1, the logarithm of a text's
+    points and that of its length in hundreds of tokens. A text without points gets ``base_rate``.
     """
 
     insults: tuple[str, ...] = ()
+    rude_words: tuple[str, ...] = ()
     stems: tuple[str, ...] = ()
-    intercept: float = 0.0
-    slope: float = 2.0
+    curve: tuple[float, ...] = (0.0, 2.0, 0.0)
     base_rate: float = 0.01
 
-    def probabilities(self, points: np.ndarray) -> np.ndarray:
-        """A logistic curve in the logarithm of the points."""
-        curve = logistic(self.intercept + self.slope * np.log(np.where(points > 0, points, 1)))
-        return np.where(points > 0, np.maximum(curve, self.base_rate), self.base_rate)
-
     def __call__(self, texts: pa.Array) -> dict:
         tokens = _tokens(texts)
         symbols = self._classify(tokens.vocabulary)[tokens.codes]
@@ -69,11 +68,13 @@ class ToxicityModel:
         quotes = [None] * len(texts)
         for row, (_, start, end) in worst.items():
             quotes[row] = " ".join(tokens.vocabulary.take(tokens.codes[start:end]).to_pylist())
-        return {"score": self.probabilities(points), "points": points, "n_clauses": matched, "worst_clause": quotes}
+        score = np.maximum((points > 0) * logistic(_curve_inputs(points, tokens.counts) @ self.curve), self.base_rate)
+        return {"score": score, "points": points, "n_clauses": matched, "worst_clause": quotes, "tokens": tokens.counts}
 
     @cached_property
     def _lexicon(self) -> tuple[pa.Array, np.ndarray]:
         classes = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
+        classes = dict.fromkeys(self.rude_words, Symbol.RUDE) | classes
         classes.update({word: Symbol.INSULT for word in self.insults if classes.get(word) in (None, Symbol.RUDE)})
         return pa.array(list(classes)), np.array([*classes.values(), Symbol.OTHER], np.int8)
 
@@ -81,7 +82,7 @@ class ToxicityModel:
         known, classes = self._lexicon
         symbols = classes[pc.index_in(words, known).fill_null(len(known)).to_numpy()]
         for letters in set(map(len, self.stems)):
-            has_stem = pc.is_in(pc.utf8_slice_codeunits(words, 0, letters), pa.array(self.stems))
+            has_stem = pc.is_in(_stems(words, letters), pa.array(self.stems))
             symbols[has_stem.to_numpy(zero_copy_only=False) & (symbols == Symbol.OTHER)] = Symbol.RUDE
         return symbols
 
@@ -113,14 +114,25 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.stage(labelled_texts(docs, labels, label_column, max_rows, id_column, text_column))
         sample = sample.join(F.broadcast(scratch.stage(_originals(sample))), "id")
-        counts = sample.mapInArrow(_count_terms, "term string, is_stem boolean, documents long, toxic long")
-        counts = counts.groupBy("term", "is_stem").agg(*(F.sum(name).alias(name) for name in ("documents", "toxic")))
+        counts = sample.mapInArrow(_count_terms, _TERM_COUNTS)
+        counts = counts.groupBy("term", "is_stem").agg(*(F.sum(name).alias(name) for name in counts.columns[2:]))
         terms = _telling_terms(scratch.stage(counts.where("documents > 1")), max_terms)
-        words, stems = (tuple(row.term for row in terms if row.is_stem == is_stem) for is_stem in (False, True))
-        model = ToxicityModel(words, stems)
-        scored = score_toxicity(sample, model).select("points", "label").toArrow()
-    scored = scored.sort_by([("points", "ascending"), ("label", "ascending")])
-    return _calibrated(model, scored["points"].to_numpy(), scored["label"].to_numpy())
+        model = ToxicityModel(
+            insults=tuple(row.term for row in terms if not row.is_stem and row.precision >= INSULT_PRECISION),
+            rude_words=tuple(row.term for row in terms if not row.is_stem and row.precision < INSULT_PRECISION),
+            stems=_productive_stems(terms),
+        )
+        scored = with_kernel_columns(sample, F.col("text"), model, "points double, tokens long").drop("text").toArrow()
+    return _calibrated(model, *(scored.sort_by("id")[name].to_numpy() for name in ("points", "tokens", "label")))
+
+
+def _curve_inputs(points: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(points)), np.log(np.where(points > 0, points, 1)), np.log((tokens + 1) / 100)])
+
+
+def _stems(words: pa.Array, letters: int) -> pa.Array:
+    """The first letters of each word that has more than that many, and the empty text for the others."""
+    return pc.if_else(pc.greater(pc.utf8_length(words), letters), pc.utf8_slice_codeunits(words, 0, letters), "")
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -146,48 +158,62 @@ def _sketch(texts: pa.Array) -> dict:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents, and in how many toxic ones, each word and each stem of a slice occurs."""
+    """In how many documents and how often each word and each stem of a slice occurs, in all and in toxic ones."""
     for batch in batches:
         for part in slices(batch["text"]):
             tokens, labels = _tokens(batch["text"][part]), batch["label"][part].to_numpy(zero_copy_only=False)
             for letters in (None, *STEM_LETTERS):
-                terms = pc.utf8_slice_codeunits(tokens.vocabulary, 0, letters) if letters else tokens.vocabulary
-                terms = terms.dictionary_encode()
-                pairs = np.sort(terms.indices.to_numpy().astype(np.int64)[tokens.codes] * len(labels) + tokens.rows)
-                term, row = np.divmod(pairs[run_starts(pairs)], len(labels))
+                terms = (_stems(tokens.vocabulary, letters) if letters else tokens.vocabulary).dictionary_encode()
+                used, size = terms.indices.to_numpy().astype(np.int64)[tokens.codes], len(terms.dictionary)
+                pairs = np.sort(used * len(labels) + tokens.rows)
+                held, row = np.divmod(pairs[run_starts(pairs)], len(labels))
                 counts = {
                     "term": terms.dictionary,
-                    "is_stem": np.full(len(terms.dictionary), letters is not None),
-                    "documents": np.bincount(term, minlength=len(terms.dictionary)),
-                    "toxic": np.bincount(term[labels[row]], minlength=len(terms.dictionary)),
+                    "is_stem": np.full(size, letters is not None),
+                    "documents": np.bincount(held, minlength=size),
+                    "toxic": np.bincount(held[labels[row]], minlength=size),
+                    "uses": np.bincount(used, minlength=size),
+                    "toxic_uses": np.bincount(used[labels[tokens.rows]], minlength=size),
                 }
-                yield pa.record_batch(counts).filter(pc.greater_equal(pc.utf8_length(terms.dictionary), letters or 1))
+                yield pa.record_batch(counts).filter(pc.not_equal(terms.dictionary, ""))
 
 
-def _telling_terms(counts: DataFrame, max_terms: int) -> list:
-    """The terms whose documents are too often toxic for chance, by Chernoff's bound on the binomial tail."""
+def _telling_terms(counts: DataFrame, max_terms: int) -> list[Row]:
+    """The terms whose documents are too often toxic for chance, by Chernoff's bound on the binomial tail.
+
+    In a large sample that alone would admit mere topics. So the toxic share of a term's uses must also be at least
+    halfway from chance to certainty.
+    """
     by_frequency = counts.groupBy("documents").agg(F.count("*").alias("peers"))
     chance = counts.agg(F.try_divide(F.sum("toxic"), F.sum("documents"))).first()[0]
-    if not chance or chance >= MIN_PRECISION:
+    if chance in (None, 0, 1):
         return []
     toxic, clean, precision = F.col("toxic"), F.expr("documents - toxic"), F.expr("toxic / documents")
-    evidence = toxic * F.log(precision / chance) + F.coalesce(clean * F.log((1 - precision) / (1 - chance)), F.lit(0.0))
+    evidence = toxic * F.log(precision / chance) + F.zeroifnull(clean * F.log((1 - precision) / (1 - chance)))
+    leaning = counts.where((precision > chance) & (F.expr("toxic_uses / uses") >= (1 + chance) / 2))
     # There are no more frequencies than documents in the sample.
-    precise = counts.where(precision >= MIN_PRECISION).join(F.broadcast(by_frequency), "documents")
-    telling = precise.where(evidence >= F.log(F.col("peers") / MAX_CHANCE_TERMS))
-    return telling.orderBy(evidence.desc(), "term", "is_stem").select("term", "is_stem").take(max_terms)
+    leaning = leaning.join(F.broadcast(by_frequency), "documents")
+    telling = leaning.where(evidence >= F.log(F.col("peers") / MAX_CHANCE_TERMS))
+    strongest_first = telling.orderBy(evidence.desc(), "term", "is_stem")
+    return strongest_first.select("term", "is_stem", "toxic", precision.alias("precision")).take(max_terms)
+
+
+def _productive_stems(terms: list[Row]) -> tuple[str, ...]:
+    """The stems that do more than stand for one learned word, or for one longer stem."""
+    rarest_first = sorted(terms, key=lambda row: row.toxic)
+    explained = {row.term[:size]: row.toxic for row in rarest_first for size in STEM_LETTERS if size < len(row.term)}
+    return tuple(row.term for row in terms if row.is_stem and explained.get(row.term, 0) < MAX_EXPLAINED * row.toxic)
 
 
-def _calibrated(model: ToxicityModel, points: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, points: np.ndarray, tokens: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """Fit the curve by maximum likelihood, drawn towards the model's own by a unit normal prior."""
-    matched = points > 0
-    inputs = np.column_stack([np.ones(matched.sum()), np.log(points[matched])])
-    prior = np.array([model.intercept, model.slope])
+    matched, prior = points > 0, np.array(model.curve)
+    inputs = _curve_inputs(points[matched], tokens[matched])
     # With the greatest curvature that the logistic loss can have, every step improves the fit.
-    step_size = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
-    weights, step = prior.copy(), np.ones(2)
+    step_size = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(len(prior)))
+    weights, step = prior.copy(), np.ones(len(prior))
     while np.abs(step).max() > 1e-6:
         step = step_size @ (inputs.T @ (toxic[matched] - logistic(inputs @ weights)) - (weights - prior))
         weights += step
     base_rate = (toxic[~matched].sum() + model.base_rate) / ((~matched).sum() + 1)
-    return replace(model, intercept=float(weights[0]), slope=float(weights[1]), base_rate=float(base_rate))
+    return replace(model, curve=tuple(weights.tolist()), base_rate=float(base_rate))
