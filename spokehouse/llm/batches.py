@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Mapping
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokehouse.storage import filesystem
-from spokehouse.storage.scratch import Scratch
+from spokehouse.storage.scratch import scratch_root
 
 # A kernel needs some tens of bytes for each byte of text, so this keeps a Python worker at about 100 MB.
 SLICE_BYTES = 2 << 20
@@ -71,7 +72,7 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_LIBRARY.rglob("*.py")):
             archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    path = Scratch(spark).path("spokehouse-code.zip")
+    path = filesystem.join_path(scratch_root(spark), f"spokehouse-code-{uuid.uuid4().hex}.zip")
     filesystem.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)
