@@ -105,9 +105,9 @@ class Words:
         if keep_short:
             padding = np.where(lengths > 0, np.maximum(size - lengths, 0), 0)
             words, lengths = np.insert(words, np.repeat(self.offsets[1:], padding), 0), lengths + padding
-        total = max(len(words) - size + 1, 0)
-        fingerprints = words[:total]
-        for step in range(1, size):
-            fingerprints = extend(fingerprints, words[step : step + total])
+        fingerprints, span = words, 1
+        while span < size:
+            shift = min(span, size - span)
+            fingerprints, span = extend(fingerprints[:-shift], fingerprints[shift:]), span + shift
         counts = np.maximum(lengths - size + 1, 0)
         return fingerprints[ranges(offsets_of(lengths)[:-1], counts)].view(np.int64), counts

@@ -71,8 +71,8 @@ def test_each_stage_takes_effect_and_spares_the_rest(spark, frame, sample_dir):
     rng = random.Random(1)
     first, second, third = (" ".join(prose(rng, 120)) for _ in range(3))
     # The insult is made up for the test.
-    texts = [first, f"{first} more", f"{second}\n{first}", f"{third}. You stupid idiot.", None, "", second[:400].rsplit(" ", 1)[0]]
-    rows = [(number, text, None, "web", text and len(text) or 0, "s", "r") for number, text in enumerate(texts)]
+    texts = [first, f"{first} more", f"{second}\n{first}", f"{third}. You stupid idiot.", None, "", second]
+    rows = [(number, text, None, "web", len(text or ""), "s", "r") for number, text in enumerate(texts)]
     rows += [rows[0], (None, "word " * 200_000, "en", None, None, "s", "r")]
     docs, left = frame(rows, f"{DOCUMENTS}, score string, row string"), {}
     for name, apply in corpus_pipeline.STAGES[:-1]:
