@@ -20,6 +20,9 @@ from spokehouse.llm.segmentation import encode
 from spokehouse.llm.toxicity import score_toxicity
 from spokehouse.storage.scratch import Scratch, stage
 
+# Only repeats of this many words are cut, so that a stock phrase or a licence line does not tear holes into a text.
+PASSAGE_WORDS = 50
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels rejects. Null and empty texts score like clean ones."""
@@ -38,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` follows the text. A document that loses nothing stays exactly as it is, even if it is null or empty.
     """
     other_columns = whole_row(docs).withField("text", F.lit("")).alias("row")
-    cut = remove_repeated_passages(docs.select("doc_id", "text", other_columns))
+    cut = remove_repeated_passages(docs.select("doc_id", "text", other_columns), PASSAGE_WORDS)
     changed = F.col("n_removed") > 0
     row = F.col("row").withField("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
