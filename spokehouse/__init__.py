@@ -10,6 +10,7 @@ from spokehouse.plans.merging import merge_layers
 from spokehouse.plans.reconciliation import reconcile
 from spokehouse.session import build_session
 from spokehouse.sources.landing import LandingArea
+from spokehouse.storage.scratch import workspace
 from spokehouse.storage.targets import Folder, Table
 from spokehouse.storage.upsert import upsert
 from spokehouse.streaming.runner import StreamRun
@@ -35,4 +36,5 @@ __all__ = [
     "reconcile",
     "run_layers",
     "upsert",
+    "workspace",
 ]

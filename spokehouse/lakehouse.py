@@ -14,9 +14,10 @@ from spokehouse.entities import ENTITIES
 from spokehouse.functions.literals import sql_literal
 from spokehouse.storage import filesystem
 from spokehouse.storage.partitioning import Partitioning, by_key_range, by_key_range_for
-from spokehouse.storage.scratch import Scratch
+from spokehouse.storage.scratch import Scratch, release_with_workspace
 from spokehouse.storage.targets import Table
 
+LAYERS = ("bronze", "silver", "gold")
 BRONZE_LAYOUTS = {name: entity.layout for name, entity in ENTITIES.items() if entity.layout}
 
 
@@ -29,9 +30,9 @@ def merge_layouts(orders: int | None = None) -> dict[str, Partitioning]:
     by_order = by_key_range("order_id") if orders is None else by_key_range_for("order_id", orders)
     return {
         **dict.fromkeys(("orders", "order_items", "fact_sales"), by_order),
-        **dict.fromkeys(("customers", "customer_ltv"), by_key_range("customer_id")),
+        **dict.fromkeys(("customers", "dim_customers", "customer_ltv"), by_key_range("customer_id")),
         **dict.fromkeys(("stocks", "fact_inventory"), by_key_range("product_id", bits=16)),
-        "products": by_key_range("product_id"),
+        **dict.fromkeys(("products", "dim_products", "kpi_top_products"), by_key_range("product_id")),
     }
 
 
@@ -127,11 +128,7 @@ class Lakehouse:
     def isolated(cls, spark: SparkSession, layouts: Mapping[str, Partitioning] | None = None) -> Lakehouse:
         """Empty layers with unique names in scratch space, for a run that must not touch anyone else's tables."""
         run = uuid.uuid4().hex[:12]
-        return cls.open(
-            spark,
-            bronze=f"bronze_{run}",
-            silver=f"silver_{run}",
-            gold=f"gold_{run}",
-            location=Scratch(spark).path("lakehouse"),
-            layouts=layouts,
-        )
+        schemas, location = {layer: f"{layer}_{run}" for layer in LAYERS}, Scratch(spark).path("lakehouse")
+        for name in schemas.values():
+            release_with_workspace(partial(spark.sql, f"DROP SCHEMA IF EXISTS {name} CASCADE"))
+        return cls.open(spark, **schemas, location=location, layouts=layouts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup, union_all
-from spokehouse.storage.scratch import Scratch
+from spokehouse.storage.scratch import Passes, Scratch
 
 
 def paths_from_roots(nodes: DataFrame) -> DataFrame:
@@ -41,11 +41,11 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
     A subtree is a node and everything that reaches it through parents, each counted once; the members of a ring all
     have the same. No pair of a node and its ancestor is ever listed, so every pass holds one row per node.
     """
-    scratch = Scratch(nodes.sparkSession)
+    passes = Passes()
     alone = {"size": F.lit(1).cast("bigint"), "total": F.col("amount"), "lowest": F.col("id")}
-    state = scratch.stage(nodes.withColumns(alone))
+    state = passes.stage(nodes.withColumns(alone))
     while True:
-        state = scratch.stage(_jump(state))
+        state = passes.stage(_jump(state))
         if _only_rings_are_reached(state):
             break
     rings = state.groupBy("ring").agg(F.count("*").alias("ring_size"), F.sum("amount").alias("ring_total"))

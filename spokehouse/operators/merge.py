@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import lowercase_columns, quoted
@@ -16,6 +16,7 @@ INSERT = "insert"
 UPDATE = "update"
 STALE = "stale"
 NO_VERSION = "no_version"
+SURPLUS = "surplus"
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class MergeRule:
         version: A source row replaces its match if this column is equal or later; null on either side keeps the match.
         tie_breakers: If given, equal versions are decided by these columns instead, and a row that ties in all of
             them is a repeat. The outcome then no longer depends on how rows are cut into batches.
-        identity: Columns that belong to the target: never updated, and never inserted from the source.
+        identity: Columns that belong to the target: a merge neither updates them nor inserts them from the source.
+            Only the load that creates a target stores the source as it is.
         null_keys_match: Whether null is a key value like any other. By default, as in SQL, it never matches.
     """
 
@@ -117,20 +119,35 @@ def effective_changes(
 
     An update to the very values that are stored is left out unless ``with_repeats``, so that rows which are sent again
     cause no rewrite.
+
+    If the columns to ``keep`` go beyond the key, a row can move between partitions, and a merge that was cut short may
+    have left it in both. The latest stored row of a key then decides, and the others are removed as ``SURPLUS``.
     """
-    changes = plan_changes(target, source, rule).where(takes_effect())
-    if not with_repeats:
-        changes = changes.where(~F.col("before").eqNullSafe(F.col("after")))
-    identifying = dict.fromkeys([*rule.keys, rule.version, *keep])
-    return changes.withColumn("before", F.struct(*(f"before.{quoted(name)}" for name in identifying)))
+    changes = plan_changes(target, source, rule)
+    wanted = takes_effect() if with_repeats else takes_effect() & ~F.col("before").eqNullSafe(F.col("after"))
+    outcome, after = F.col("outcome"), F.col("after")
+    if set(keep) - set(rule.keys):
+        copies = Window.partitionBy(*(f"after.{quoted(key)}" for key in rule.keys))
+        latest_first = copies.orderBy(*(F.desc(f"before.{quoted(name)}") for name in [*rule.ordering, *keep]))
+        changes = changes.withColumns({"copies": F.count("*").over(copies), "rank": F.row_number().over(latest_first)})
+        wanted |= F.col("copies") > 1
+        outcome = F.when(F.col("rank") > 1, SURPLUS).when(takes_effect(), outcome).otherwise(UPDATE)
+        after = F.when(takes_effect(), after).otherwise(F.col("before"))
+    before = F.struct(*(f"before.{quoted(name)}" for name in dict.fromkeys([*rule.keys, rule.version, *keep])))
+    return changes.where(wanted).select(outcome.alias("outcome"), before.alias("before"), after.alias("after"))
 
 
 def superseded(changes: DataFrame) -> DataFrame:
     """The target rows that the changes replace."""
-    return changes.where(F.col("outcome") == UPDATE).select("before.*")
+    return changes.where(F.col("outcome").isin(UPDATE, SURPLUS)).select("before.*")
+
+
+def replacements(changes: DataFrame) -> DataFrame:
+    """The rows that the changes store, one per key."""
+    return changes.where(takes_effect()).select("after.*")
 
 
 def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The rows of ``target`` after an upsert of ``source``: matches updated, the rest inserted, nothing deleted."""
     changes = effective_changes(target, latest_changes(source, rule), rule)
-    return outside(target, superseded(changes)).unionByName(changes.select("after.*"))
+    return outside(target, superseded(changes)).unionByName(replacements(changes))

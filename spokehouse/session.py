@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For each session and setting that is overridden just now: by how many blocks, and its value before the first.
+_overrides: dict[tuple[str, str], tuple[int, str]] = {}
+_overriding = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the default settings, overridden by ``settings``.
@@ -26,3 +32,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("spokehouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block. Threads may do so side by side; the last to leave restores it."""
+    key = (spark._jsparkSession.sessionUUID(), name)
+    with _overriding:
+        blocks, before = _overrides.get(key) or (0, spark.conf.get(name))
+        spark.conf.set(name, value)
+        _overrides[key] = (blocks + 1, before)
+    try:
+        yield
+    finally:
+        with _overriding:
+            blocks, before = _overrides.pop(key)
+            if blocks > 1:
+                _overrides[key] = (blocks - 1, before)
+            else:
+                spark.conf.set(name, before)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern fits some file or folder."""
+    filesystem, hadoop_path = resolve(spark, pattern)
+    return bool(filesystem.globStatus(hadoop_path))
+
+
 def list_names(spark: SparkSession, folder: str, *, folders_only: bool = False) -> list[str]:
     """The sorted names of the visible entries of a folder."""
     filesystem, hadoop_path = resolve(spark, folder)
@@ -39,6 +47,46 @@ def list_names(spark: SparkSession, folder: str, *, folders_only: bool = False)
     return sorted(name for entry in entries if not is_hidden(name := entry.getPath().getName()))
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of some visible entry of a folder; ``None`` if it is empty or missing."""
+    entry = _any_status(spark, folder)
+    return entry and entry.getPath().toString()
+
+
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of some visible file in a folder, or in its partitions."""
+    names, ends_in_file = _any_descent(spark, folder)
+    return names[-1] if ends_in_file else None
+
+
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns that the levels of folders below ``folder`` are named after."""
+    names, ends_in_file = _any_descent(spark, folder)
+    return [unquote(name.partition("=")[0]) for name in names[: len(names) - ends_in_file]]
+
+
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of a partition."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return naming.getPartitionPathString(column, value)
+
+
+def _any_status(spark: SparkSession, folder: str):
+    filesystem, hadoop_path = resolve(spark, folder)
+    entries = filesystem.listStatus(hadoop_path) if filesystem.exists(hadoop_path) else []
+    return next((entry for entry in entries if not is_hidden(entry.getPath().getName())), None)
+
+
+def _any_descent(spark: SparkSession, folder: str) -> tuple[list[str], bool]:
+    """The names along some way down from a folder, and whether the last of them is that of a file."""
+    names = []
+    while entry := _any_status(spark, join_path(folder, *names)):
+        names.append(entry.getPath().getName())
+        if not entry.isDirectory():
+            return names, True
+    return names, False
+
+
 def holds_only(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether a folder exists and has one entry, of this name."""
     filesystem, hadoop_path = resolve(spark, folder)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted
-from spokehouse.operators.joins import outside, union_all, within
+from spokehouse.operators.joins import outside, within
 from spokehouse.storage.targets import Target
 
 # Keys are broadcast while there are no more of them than this, and any text in them stays within this many bytes.
@@ -72,16 +72,5 @@ class Footprint:
 
 def read_matching(target: Target, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """The stored rows whose key is among the staged rows ``wanted``, read only from partitions that can hold them."""
-    stored = target.read(*partitions_of(target, wanted)) if target.is_placed_by(keys) else target.read()
+    stored = target.read(*target.partitions_of(wanted)) if target.is_placed_by(keys) else target.read()
     return within(stored, wanted.select(*map(quoted, keys)))
-
-
-def partitions_of(target: Target, *frames: DataFrame) -> list[set]:
-    """The partitions that each frame's rows belong to. This collects at most one value per folder and frame."""
-    partition = target.partitioning.value() if target.partitioning else F.lit(0)
-    tagged = union_all(
-        frame.select(F.lit(position).alias("frame"), partition.alias("partition"))
-        for position, frame in enumerate(frames)
-    )
-    found = tagged.distinct().collect()
-    return [{row.partition for row in found if row.frame == position} for position in range(len(frames))]

@@ -5,18 +5,21 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_of, read_date
 from spokehouse.functions.literals import is_among
+from spokehouse.functions.names import quoted
 
 _FEW_FOLDERS = 8
 _IDS_PER_WRITER = 2**15
 _MAX_WRITERS_PER_RANGE = 16
 _WRITER = "_writer"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,7 @@ class Partitioning:
 
     With a ``derive`` function the partition column is an extra one, added on writing and hidden on reading. Each
     partition's rows are dealt to ``writers`` tasks, which keeps a cluster busy when a write fills few partitions.
+    With an ``inner`` layout every folder is divided further, and a partition is a tuple with one value per level.
     """
 
     column: str
@@ -32,15 +36,40 @@ class Partitioning:
     data_type: str
     derive: Callable[[Column], Column] | None = field(default=None, compare=False)
     writers: int = field(default=1, compare=False)
+    inner: Partitioning | None = None
+
+    @property
+    def levels(self) -> list[Partitioning]:
+        """The layout of each level of folders by itself, from the outside in."""
+        return [replace(self, inner=None), *(self.inner.levels if self.inner else [])]
+
+    @property
+    def columns(self) -> list[str]:
+        """The partition columns of all levels."""
+        return [level.column for level in self.levels]
+
+    @property
+    def sources(self) -> list[str]:
+        """The data columns that decide a row's partition."""
+        return [level.source for level in self.levels]
 
     def value(self) -> Column:
-        """The partition that a row belongs to."""
-        source = F.col(self.source)
-        return self.derive(source).cast(self.data_type) if self.derive else source
+        """The partition that a row belongs to. Spark stores an empty text in the folder for null."""
+        if self.inner:
+            return F.struct(*(level.value().alias(level.column) for level in self.levels))
+        source = F.col(quoted(self.source))
+        value = (self.derive(source) if self.derive else source).cast(self.data_type)
+        return F.nullif(value, F.lit("")) if self.data_type == "string" else value
+
+    def spelled(self, partition: object) -> dict[str, str]:
+        """The text that stands for a partition at each level. ``None`` is the partition that is null at every level."""
+        values = partition if isinstance(partition, tuple) else [partition] * len(self.levels)
+        values = (str(value).lower() if isinstance(value, bool) else value for value in values)
+        return {name: _NULL_PARTITION if value is None else str(value) for name, value in zip(self.columns, values)}
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Rows with their partition column."""
-        return rows.withColumn(self.column, self.value())
+        """Rows with their partition columns."""
+        return rows.withColumns({level.column: level.value() for level in self.levels})
 
     def arrange(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Prepare rows for writing, given the ``partitions`` that they fall into if those are known.
@@ -51,15 +80,27 @@ class Partitioning:
         if partitions is not None and len(partitions) <= _FEW_FOLDERS:
             return self.attach(rows)
         writer = F.pmod(F.xxhash64(self.source), F.lit(self.writers))
-        return self.attach(rows).withColumn(_WRITER, writer).hint("rebalance", self.column, _WRITER).drop(_WRITER)
+        return self.attach(rows).withColumn(_WRITER, writer).hint("rebalance", *self.columns, _WRITER).drop(_WRITER)
 
     def hide(self, rows: DataFrame) -> DataFrame:
-        """Stored rows without a derived partition column."""
-        return rows.drop(self.column) if self.derive else rows
+        """Stored rows without derived partition columns."""
+        derived = [level.column for level in self.levels if level.derive]
+        return rows.drop(*derived) if derived else rows
 
     def among(self, values: Collection) -> Column:
         """A filter that prunes a scan to the given partitions, which may include the null one."""
-        return is_among(self.column, values)
+        if self.inner is None:
+            return is_among(self.column, values)
+        listed = (
+            F.struct(*(F.lit(part).cast(level.data_type).alias(level.column) for level, part in zip(self.levels, value)))
+            for value in values
+        )
+        return F.struct(*map(quoted, self.columns)).isin(*listed)
+
+
+def nested(*levels: Partitioning) -> Partitioning | None:
+    """Folders within folders, the first layout outermost; ``None`` without any."""
+    return reduce(lambda inner, outer: replace(outer, inner=inner), reversed(levels), None)
 
 
 def by_value(column: str, data_type: str = "bigint") -> Partitioning:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.session import session_setting
 from spokehouse.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_workspaces: list[ExitStack] = []
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -23,20 +26,44 @@ def scratch_root(spark: SparkSession) -> str:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="spokehouse-")
+
+
+@contextmanager
+def workspace() -> Iterator[None]:
+    """On leaving the block, release all scratch folders and isolated schemas that this process made within it.
+
+    Lazy results read from those, so write or collect them inside the block.
+    """
+    with ExitStack() as releases:
+        _workspaces.append(releases)
+        releases.callback(_workspaces.remove, releases)
+        yield
+
+
+def release_with_workspace(release: Callable[[], object]) -> None:
+    """Have the innermost :func:`workspace`, if there is one, call ``release`` when it ends."""
+    if _workspaces:
+        _workspaces[-1].callback(release)
 
 
 class Scratch:
-    """A new, uniquely named folder for intermediate results.
+    """A new, uniquely named folder for intermediate results: in the shared folder, or hidden ``within`` another.
 
     Used as a context manager, it removes that folder when the block succeeds, and keeps it when the block fails.
-    Used plainly, the folder stays, because a lazily returned DataFrame may still read from it.
+    Used plainly, the folder stays until its :func:`workspace` ends, because a lazy result may still read from it.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, within: str | None = None):
+        name = f"spokehouse-{uuid.uuid4().hex}"
         self._spark = spark
-        self._folder = filesystem.join_path(scratch_root(spark), f"spokehouse-{uuid.uuid4().hex}")
+        self._folder = filesystem.join_path(within or scratch_root(spark), f"_{name}" if within else name)
+        release_with_workspace(self.release)
 
     def path(self, name: str) -> str:
         """A path inside the folder."""
@@ -85,15 +112,9 @@ def stage(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).stage(rows)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark drops a query's shuffle files when the query ends, not at some later garbage collection.
 
     A job that stages each of its steps then needs the disk space of its largest shuffle instead of that of all.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

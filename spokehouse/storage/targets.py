@@ -5,29 +5,31 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import dropwhile
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.literals import sql_literal
 from spokehouse.functions.names import quoted
-from spokehouse.storage import filesystem
-from spokehouse.storage.partitioning import Partitioning, by_key_hash, recognise
-from spokehouse.storage.scratch import Scratch
+from spokehouse.operators.joins import union_all
+from spokehouse.storage import filesystem, swap
+from spokehouse.storage.partitioning import Partitioning
 
 _log = logging.getLogger(__name__)
 
 # Table formats that bring their own transactions and MERGE. Their packages must be on the cluster's classpath.
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
-_PENDING_REWRITE = "spokehouse.pending_rewrite"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # All that a write leaves if its cluster dies. Spark would refuse to create the table in that folder ever again.
 _UNCOMMITTED_OUTPUT = "_temporary"
 
+# Where a streaming sink lists its files. Readers trust that list, so nobody else may change the files.
+_SINK_LOG = "_spark_metadata"
+
 # How Spark reports a plain folder, and the folder of a streaming sink, that holds no data files.
 _NO_DATA_FILES = ("UNABLE_TO_INFER_SCHEMA", "_LEGACY_ERROR_TEMP_1134")
 
@@ -37,7 +39,7 @@ class SchemaChange(ValueError):
 
 
 class Target(ABC):
-    """What tables and folders have in common."""
+    """What tables and folders have in common. Reading never writes, and a write job that fails changes nothing."""
 
     spark: SparkSession
     partitioning: Partitioning | None
@@ -56,6 +58,10 @@ class Target(ABC):
     def partition_columns(self) -> list[str]:
         """The columns that the existing target really is partitioned by."""
 
+    @abstractmethod
+    def folder(self) -> str:
+        """Where the existing target's files are."""
+
     @abstractmethod
     def create(self, rows: DataFrame) -> None:
         """Store the first rows. This fails if the target exists."""
@@ -68,15 +74,19 @@ class Target(ABC):
         """
 
     @abstractmethod
-    def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
-        """Store ``rows``, which may be computed from the target itself, as its new content.
+    def swap_in(self, stored: DataFrame) -> None:
+        """Put rows in place of the partitions that they fall into, or of the whole of an unpartitioned target.
 
-        A partitioned target replaces the ``filled`` partitions, clears the ``emptied`` ones and leaves all others.
+        They must have the columns of :meth:`scan`, and are written by the tasks that they are in.
         """
 
     @abstractmethod
-    def _scan(self) -> DataFrame:
-        """The stored rows with their partition column."""
+    def scan(self) -> DataFrame:
+        """The stored rows with their partition columns."""
+
+    @abstractmethod
+    def _clear(self, partition: object) -> None:
+        """Leave no row in a partition that exists."""
 
     @property
     def transactional(self) -> bool:
@@ -85,49 +95,84 @@ class Target(ABC):
 
     def is_placed_by(self, keys: Collection[str]) -> bool:
         """Whether the given columns of a row tell its partition."""
-        return self.partitioning is not None and self.partitioning.source in keys
+        return self.partitioning is not None and set(self.partitioning.sources) <= set(keys)
+
+    def partitions_of(self, *frames: DataFrame) -> list[set]:
+        """The partitions that each frame's rows belong to. This collects at most one value per folder and frame."""
+        partition = self.partitioning.value() if self.partitioning else F.lit(0)
+        tagged = union_all(
+            frame.select(F.lit(position).alias("frame"), partition.alias("partition"))
+            for position, frame in enumerate(frames)
+        )
+        found = tagged.distinct().collect()
+        return [{row.partition for row in found if row.frame == position} for position in range(len(frames))]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, optionally of some partitions only."""
-        rows = self._scan()
+        rows = self.scan()
         if self.partitioning and partitions is not None:
             rows = rows.where(self.partitioning.among(partitions))
         return self._visible(rows)
 
-    def per_partition(self, *aggregates: Column) -> DataFrame:
-        """Aggregates of the stored rows, by the partition column."""
-        return self._scan().groupBy(self.partitioning.column).agg(*aggregates)
+    def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
+        """Store ``rows``, which may be computed from the target itself, as its new content.
+
+        A partitioned target replaces the ``filled`` partitions, then clears the ``emptied`` ones, and leaves all
+        others. In that order a failure in between may leave a row too many, but never one too few.
+        """
+        if filled or not self.partitioning:
+            self.swap_in(self._arranged(rows, filled))
+        for partition in emptied:
+            self._clear(partition)
+        _log.info("rewrote %s", self.identifier)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection | None) -> None:
+        """Make ``rows``, which are read twice, the content of some partitions or of all. A missing target is created."""
+        if not self.exists():
+            self.create(rows)
+        elif self.partitioning is None:
+            self.rewrite(rows)
+        elif partitions is None or partitions:
+            filled, occupied = self.partitions_of(rows, self.read(partitions))
+            self.rewrite(rows, filled, occupied - filled)
+
+    def rewritable_folder(self) -> str:
+        """:meth:`folder`, after making sure that it is not the output of a streaming sink."""
+        folder = self.folder()
+        if filesystem.exists(self.spark, filesystem.join_path(folder, _SINK_LOG)):
+            raise ValueError(f"{self.identifier} belongs to a streaming sink, which alone may change its files")
+        return folder
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return self.partitioning.hide(stored) if self.partitioning else stored
 
     def _load(self, folder: str) -> DataFrame:
-        """Read a folder, giving the partition column its declared type rather than one guessed from folder names."""
+        """Read a folder, giving the partition columns their declared types rather than ones guessed from folder names."""
         path = filesystem.literal_path(folder)
         rows = self.spark.read.load(path, self.format)
-        layout = self.partitioning
-        if layout is None or dict(rows.dtypes).get(layout.column) in (None, layout.data_type):
-            return rows
-        declared = rows.withColumn(layout.column, rows[layout.column].cast(layout.data_type)).schema
-        return self.spark.read.load(path, self.format, declared)
+        levels, guessed = self.partitioning.levels if self.partitioning else [], dict(rows.dtypes)
+        declared = {
+            level.column: rows[quoted(level.column)].cast(level.data_type)
+            for level in levels
+            if guessed.get(level.column, level.data_type) != level.data_type
+        }
+        return self.spark.read.load(path, self.format, rows.withColumns(declared).schema) if declared else rows
 
     def _arranged(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         return self.partitioning.arrange(rows, partitions) if self.partitioning else rows
 
-    def _writer(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrameWriter:
-        writer = self._arranged(rows, partitions).write.format(self.format)
-        return writer.partitionBy(self.partitioning.column) if self.partitioning else writer
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
+        writer = stored.write.format(self.format)
+        return writer.partitionBy(*self.partitioning.columns) if self.partitioning else writer
+
+    def _partition_folder(self, folder: str, partition: object) -> str:
+        levels = self.partitioning.spelled(partition).items()
+        return filesystem.join_path(folder, *(filesystem.partition_name(self.spark, *level) for level in levels))
 
     def _leave_schema(self, rows: DataFrame, folder: str) -> None:
         """A partitioned write of no rows leaves no file, and so no schema for a later session to read back."""
-        if self.partitioning and not self.transactional and not filesystem.list_names(self.spark, folder):
-            null_partition = filesystem.join_path(folder, f"{self.partitioning.column}={_NULL_PARTITION}")
-            rows.drop(self.partitioning.column).limit(0).write.save(null_partition, self.format)
-
-    def _swap_partitions(self, rows: DataFrame, partitions: Collection, folder: str) -> None:
-        """Spark writes beside the old partitions and swaps them at commit, so a failed job changes nothing."""
-        self._writer(rows, partitions).option("partitionOverwriteMode", "dynamic").save(folder, mode="overwrite")
-        _log.info("rewrote %d partitions of %s", len(partitions), self.identifier)
+        if self.partitioning and not self.transactional and not filesystem.any_entry(self.spark, folder):
+            rows.drop(*self.partitioning.columns).limit(0).write.save(self._partition_folder(folder, None), self.format)
 
 
 @dataclass(frozen=True)
@@ -150,8 +195,17 @@ class Table(Target):
     def partition_columns(self) -> list[str]:
         return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
 
+    def details(self, clause: str = "") -> dict[str, str]:
+        """What the catalog tells of the table, or of the partition that a clause names, below its list of columns."""
+        lines = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {clause}").collect()
+        details = list(dropwhile(lambda line: not line[0].startswith("# Detailed"), lines))
+        return {line[0]: line[1] for line in reversed(details)}
+
+    def folder(self) -> str:
+        return self.details()["Location"]
+
     def create(self, rows: DataFrame) -> None:
-        self._save(rows, "errorifexists")
+        self._save(rows)
 
     def register(self, schema: StructType | None = None) -> None:
         """Enter the files at the table's location in the catalog, without copying them.
@@ -174,15 +228,16 @@ class Table(Target):
         # Created right on a stream's output, a table would get its partition column's type guessed from folder names.
         empty = filesystem.join_path(self.location, "_empty")
         filesystem.make_folder(self.spark, empty)
-        self.spark.sql(f"{create} PARTITIONED BY ({quoted(self.partitioning.column)}) LOCATION {sql_literal(empty)}")
+        columns = ", ".join(map(quoted, self.partitioning.columns))
+        self.spark.sql(f"{create} PARTITIONED BY ({columns}) LOCATION {sql_literal(empty)}")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_literal(self.location)}")
         self.spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         if not self.exists():
-            self._save(rows, "errorifexists", partitions)
+            self._save(rows, partitions)
             return
-        self._arranged(rows, partitions).select(*map(quoted, self._scan().columns)).write.insertInto(self.name)
+        self._in_table_order(self._arranged(rows, partitions)).write.insertInto(self.name)
         self.refresh()
 
     def stream(self) -> DataFrame:
@@ -195,93 +250,64 @@ class Table(Target):
 
     def check_schema(self, rows: DataFrame) -> None:
         """Raise :class:`SchemaChange` if the table exists with other columns or types than ``rows``."""
-        if self.exists() and (difference := set(self._as_written().dtypes) ^ set(rows.dtypes)):
+        if self.exists() and (difference := set(self.read().dtypes) ^ set(rows.dtypes)):
             columns = ", ".join(sorted({name for name, _ in difference}))
             raise SchemaChange(f"replacing {self.name} would change its schema in: {columns}")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create the table or replace all its rows, never its schema, and return it as stored."""
         self.check_schema(rows)
-        self._save(rows, "overwrite" if self.exists() else "errorifexists")
-        self.refresh()
-        _log.info("replaced %s", self.name)
-        return self._as_written()
+        self.replace_partitions(rows, None)
+        return self.read()
 
     def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
-        if self.partitioning is None:
-            self._rewrite_whole(rows)
-        elif self.transactional:
-            self._arranged(rows).writeTo(self.name).overwrite(self.partitioning.among({*filled, *emptied}))
+        if self.transactional:
+            replaced = self.partitioning.among({*filled, *emptied}) if self.partitioning else F.lit(True)
+            self._arranged(rows).writeTo(self.name).overwrite(replaced)
+            self.refresh()
+        else:
+            super().rewrite(rows, filled, emptied)
+
+    def swap_in(self, stored: DataFrame) -> None:
+        folder, stored = self.rewritable_folder(), self._in_table_order(stored)
+        if self.partitioning:
+            swap.swap_partitions(stored, self.name)
+        elif filesystem.partition_columns(self.spark, folder):
+            raise ValueError(f"{self.name} is partitioned, but was opened without its layout")
         else:
-            self._rewrite_partitions(rows, filled, emptied)
+            swap.swap_folder(stored.to(self.scan().schema), folder, self.format, self.name.rpartition(".")[0])
         self.refresh()
 
-    def _scan(self) -> DataFrame:
-        if self.partitioning is None:
-            self._finish_rewrite()
+    def scan(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _as_written(self) -> DataFrame:
-        """The table without looking for an unfinished rewrite, which cannot matter to its schema or after a write."""
-        return self._visible(self.spark.table(self.name))
+    def _clear(self, partition: object) -> None:
+        levels = (f"{quoted(name)} = {sql_literal(text)}" for name, text in self.partitioning.spelled(partition).items())
+        self.rewritable_folder()
+        folder = self.details(f"PARTITION ({', '.join(levels)})")["Location"]
+        swap.write_no_rows(self.scan().drop(*self.partitioning.columns), folder, self.format)
+        self.refresh()
 
-    def _save(self, rows: DataFrame, mode: str, partitions: Collection | None = None) -> None:
-        writer = self._writer(rows, partitions)
-        if self.partitioning:
-            writer = writer.option("partitionOverwriteMode", "static")
+    def _in_table_order(self, stored: DataFrame) -> DataFrame:
+        return stored.select(*map(quoted, self.scan().columns))
+
+    def _save(self, rows: DataFrame, partitions: Collection | None = None) -> None:
+        writer = self._writer(self._arranged(rows, partitions))
         if self.location:
-            if filesystem.holds_only(self.spark, self.location, _UNCOMMITTED_OUTPUT):
-                mode = "overwrite"
-            writer.option("path", self.location).saveAsTable(self.name, mode=mode)
+            abandoned = filesystem.holds_only(self.spark, self.location, _UNCOMMITTED_OUTPUT)
+            writer.option("path", self.location).saveAsTable(self.name, mode="overwrite" if abandoned else "error")
             self._leave_schema(rows, self.location)
         else:
-            writer.saveAsTable(self.name, mode=mode)
-
-    def _rewrite_partitions(self, rows: DataFrame, filled: Collection, emptied: Collection) -> None:
-        def clause(value: object) -> str:
-            return f"PARTITION ({quoted(self.partitioning.column)} = {sql_literal(value)})"
-
-        if None in emptied and self.partitioning.data_type not in ("date", "string"):
-            raise ValueError(f"Spark cannot clear the numeric null partition of {self.name}, as this change needs")
-        if filled:
-            details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-            self._swap_partitions(rows, filled, details["Location"])
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(clause, filled))}")
-        no_rows = ", ".join("null" for name in rows.columns if name != self.partitioning.column)
-        for value in emptied:
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {clause(value)} SELECT {no_rows} WHERE false")
-
-    def _rewrite_whole(self, rows: DataFrame) -> None:
-        """Spark cannot overwrite an unpartitioned table while reading it, so the new rows are staged first.
-
-        The table points to the staged copy until the overwrite is complete. If that is cut short, the next read
-        finishes it, rather than taking a half-written table for the truth.
-        """
-        with Scratch(self.spark) as scratch:
-            copy = scratch.path("rows")
-            rows.write.parquet(copy)
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_PENDING_REWRITE}' = {sql_literal(copy)})")
-            self._finish_rewrite()
-
-    def _finish_rewrite(self) -> None:
-        copy = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_PENDING_REWRITE)
-        if copy:
-            staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(copy)
-            staged.write.insertInto(self.name, overwrite=True)
-            self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
+            writer.saveAsTable(self.name)
 
 
 @dataclass(frozen=True)
 class Folder(Target):
-    """A folder of partitions that no catalog knows.
-
-    The folder as a whole is never overwritten or removed; only partitions whose rows were read and carried over are
-    swapped. That is why it has to be partitioned, by a column that stays the same for a row's lifetime.
-    """
+    """A folder of data files, or of partitions, that no catalog knows."""
 
     spark: SparkSession
     path: str
-    partitioning: Partitioning
+    partitioning: Partitioning | None = None
     format: str = "parquet"
 
     @property
@@ -289,14 +315,13 @@ class Folder(Target):
         return f"{self.format}.{quoted(self.path)}"
 
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, self.path) and bool(filesystem.list_names(self.spark, self.path))
+        return filesystem.any_entry(self.spark, self.path) is not None
 
     def partition_columns(self) -> list[str]:
-        columns, folder = [], self.path
-        while names := filesystem.list_names(self.spark, folder, folders_only=True):
-            columns.append(names[0].partition("=")[0])
-            folder = filesystem.join_path(folder, names[0])
-        return columns
+        return filesystem.partition_columns(self.spark, self.path)
+
+    def folder(self) -> str:
+        return self.path
 
     def create(self, rows: DataFrame) -> None:
         if self.exists():
@@ -305,30 +330,20 @@ class Folder(Target):
         self._leave_schema(rows, self.path)
 
     def append(self, rows: DataFrame, partitions: Collection | None = None) -> None:
-        self._writer(rows, partitions).save(self.path, mode="append")
+        self._writer(self._arranged(rows, partitions)).save(self.path, mode="append")
 
-    def rewrite(self, rows: DataFrame, filled: Collection = (), emptied: Collection = ()) -> None:
-        if emptied:
-            raise ValueError(f"the change would empty a partition of {self.path}; that needs a catalog table")
-        self._swap_partitions(rows, filled, self.path)
+    def swap_in(self, stored: DataFrame) -> None:
+        folder = self.rewritable_folder()
+        if self.partition_columns() != (self.partitioning.columns if self.partitioning else []):
+            raise ValueError(f"{self.path} was opened with another layout than it has")
+        if self.partitioning:
+            self._writer(stored).option("partitionOverwriteMode", "dynamic").save(folder, mode="overwrite")
+        else:
+            swap.swap_folder(stored, folder, self.format)
 
-    def _scan(self) -> DataFrame:
+    def scan(self) -> DataFrame:
         return self._load(self.path)
 
-
-def named_target(name: str, source: DataFrame, key: str) -> Target:
-    """The folder at ``name`` if that has a slash in it, else the table so named, as a target for ``source``.
-
-    An existing target keeps its layout. A new folder is partitioned by a hash of ``key``, and a new table not at all.
-    """
-    spark = source.sparkSession
-    target = Folder(spark, name, by_key_hash(key)) if "/" in name else Table(spark, name)
-    if not target.exists():
-        return target
-    columns, types = target.partition_columns(), dict(source.dtypes)
-    if not columns and isinstance(target, Table):
-        return target
-    layout = recognise(columns[0], types.get(columns[0])) if len(columns) == 1 else None
-    if layout is None or layout.source not in types:
-        raise ValueError(f"to be updated, {name} must be partitioned by one column that the source can supply")
-    return replace(target, partitioning=layout)
+    def _clear(self, partition: object) -> None:
+        folder = self._partition_folder(self.rewritable_folder(), partition)
+        swap.write_no_rows(self.scan().drop(*self.partitioning.columns), folder, self.format)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from spokehouse.functions.names import lowercase_columns, quoted
 from spokehouse.operators.joins import outside
-from spokehouse.operators.merge import MergeRule, effective_changes, latest_changes, superseded
-from spokehouse.storage.footprint import Footprint, partitions_of
+from spokehouse.operators.merge import MergeRule, effective_changes, latest_changes, replacements, superseded
+from spokehouse.storage.discovery import named_target
+from spokehouse.storage.footprint import Footprint
 from spokehouse.storage.scratch import Scratch
-from spokehouse.storage.targets import Folder, Target, named_target
+from spokehouse.storage.targets import Target
 
 
 def upsert(source: DataFrame, target: Target | str, rule: MergeRule) -> DataFrame:
@@ -19,13 +20,12 @@ def upsert(source: DataFrame, target: Target | str, rule: MergeRule) -> DataFram
     the source is older, unmatched rows are inserted, and nothing is deleted. Repeating an upsert writes nothing,
     except that a row with a null in its key is inserted again, unless the rule lets null keys match.
 
-    The target may be given as a table name or, with a slash in it, as a path. The source's keys are read ahead of its
-    rows, so stage a source that may change between two reads.
+    The target may be given as a table name or, with a slash in it, as a path; it then keeps the format and the
+    partitioning that it has. If an upsert fails, running it again gives the rows of an uninterrupted one. The source's
+    keys are read ahead of its rows, so stage a source that may change between two reads.
     """
     if isinstance(target, str):
         target = named_target(target, lowercase_columns(source), rule.keys[0])
-    if isinstance(target, Folder) and not target.is_placed_by(rule.keys):
-        raise ValueError("a folder must be partitioned by a key column; use a table if rows can change partition")
     if not target.exists():
         target.create(latest_changes(source, rule))
     elif target.transactional:
@@ -48,22 +48,25 @@ def stage_changes(
     """
     keys = lowercase_columns(source).select(*map(quoted, rule.keys))
     candidates = Footprint.measure(keys, target).covered(target)
-    placed_by = [target.partitioning.source] if target.partitioning else []
+    placed_by = target.partitioning.sources if target.partitioning else []
     return scratch.stage(effective_changes(candidates, latest_changes(source, rule), rule, placed_by, with_repeats))
 
 
 def apply_changes(changes: DataFrame, target: Target) -> None:
     """Write the result of :func:`stage_changes` to the target."""
-    replace_rows(target, superseded(changes), changes.select("after.*"))
+    replace_rows(target, superseded(changes), replacements(changes))
 
 
 def replace_rows(target: Target, stale: DataFrame, fresh: DataFrame) -> None:
     """Remove the stored rows that equal a row of ``stale`` in all of its columns, and add ``fresh``.
 
     Only partitions that lose or gain a row are rewritten, so ``stale`` must include the column that the target is
-    partitioned by. Both frames are read more than once: stage them if they are costly.
+    partitioned by. Both frames are read more than once: stage them if they are costly. A missing target is created.
     """
-    losing, gaining = partitions_of(target, stale, fresh)
+    if not target.exists():
+        target.create(fresh)
+        return
+    losing, gaining = target.partitions_of(stale, fresh)
     if not losing:
         if gaining:
             target.append(fresh, gaining)
@@ -71,7 +74,7 @@ def replace_rows(target: Target, stale: DataFrame, fresh: DataFrame) -> None:
     filled, emptied = gaining, set()
     if target.partitioning and (only_losing := losing - gaining):
         stored = target.read(only_losing)
-        occupied, surviving = partitions_of(target, stored, outside(stored, stale))
+        occupied, surviving = target.partitions_of(stored, outside(stored, stale))
         filled, emptied = gaining | surviving, occupied - surviving
     target.rewrite(outside(target.read(filled), stale).unionByName(fresh), filled, emptied)
 
@@ -79,8 +82,8 @@ def replace_rows(target: Target, stale: DataFrame, fresh: DataFrame) -> None:
 def merge_statement(source: DataFrame, target: Target, rule: MergeRule) -> str:
     """The upsert as a MERGE statement for transactional formats, with ``{source}`` standing for the source rows."""
     assigned = rule.assigned(source, target.read())
-    if target.partitioning and target.partitioning.derive:
-        assigned.append(target.partitioning.column)
+    if target.partitioning:
+        assigned += target.partitioning.columns
     values = {quoted(name): f"source.{quoted(name)}" for name in assigned}
     updates = ", ".join(f"{name} = {value}" for name, value in values.items() if name not in map(quoted, rule.keys))
     when_matched = f"WHEN MATCHED AND {rule.supersedes} THEN UPDATE SET {updates} " if updates else ""

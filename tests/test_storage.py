@@ -8,15 +8,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.operators.merge import MergeRule, merge
+from spokehouse.storage.discovery import UnsupportedTarget, named_target
 from spokehouse.storage.footprint import Footprint
 from spokehouse.storage.partitioning import by_key_hash, by_key_range, by_month, by_month_of_text, by_value
-from spokehouse.storage.scratch import Scratch, scratch_root
-from spokehouse.storage.targets import Folder, SchemaChange, Table, named_target
+from spokehouse.storage.scratch import Passes, Scratch, scratch_root, stage, workspace
+from spokehouse.storage.targets import Folder, SchemaChange, Table
 from spokehouse.storage.upsert import merge_statement, replace_rows, upsert
 from tests.comparison import assert_same_rows
 
@@ -74,14 +74,66 @@ def test_a_target_given_by_name_keeps_its_layout(spark, frame, new_table, tmp_pa
         assert_same_rows(upsert(frame(OFFERED, SCHEMA), name, RULE), MERGED)
 
 
-def test_a_target_whose_layout_its_name_does_not_tell_is_refused(frame, new_table, tmp_path):
-    rows, flat = frame(STORED, SCHEMA), str(tmp_path / "flat")
-    by_months = new_table(by_month_of_text("value", "month"))
+@pytest.mark.parametrize(
+    ("kind", "format", "columns"),
+    [
+        ("table", "orc", ["version"]),
+        ("table", "parquet", ["value", "version"]),
+        ("table", "orc", []),
+        ("folder", "parquet", []),
+        ("folder", "orc", ["version", "value"]),
+    ],
+)
+def test_targets_of_other_writers_keep_their_format_and_layout(spark, frame, new_table, tmp_path, kind, format, columns):
+    stored, offered = [*STORED, (8, "a/b=c:", 0), (9, None, 0)], [*OFFERED, (8, "moved", 1), (9, "moved", 1)]
+    name, folder = new_table().name, tmp_path / "rows"
+    frame(stored, SCHEMA).write.saveAsTable(name, format, partitionBy=columns, path=str(folder))
+    upsert(frame(offered, SCHEMA), name if kind == "table" else str(folder), RULE)
+    rows = spark.table(name) if kind == "table" else spark.read.load(str(folder), format)
+    assert_same_rows(rows.select("id", "value", "version"), [*MERGED, *offered[-2:]])
+    files = [path.relative_to(folder) for path in folder.rglob("part-*")]
+    assert {(path.suffix, len(path.parts) - 1) for path in files} == {(f".{format}", len(columns))}
+    assert [path.name for path in tmp_path.iterdir()] == ["rows"]
+
+
+def test_targets_that_a_merge_would_damage_are_refused_unchanged(frame, new_table, tmp_path):
+    rows, by_months, text_files = frame(STORED, SCHEMA), new_table(by_month_of_text("value", "month")), f"{tmp_path}/csv"
     by_months.create(rows)
-    rows.write.parquet(flat)
-    for name in (by_months.name, flat):
-        with pytest.raises(ValueError, match="partitioned by one column"):
-            upsert(rows, name, RULE)
+    rows.write.saveAsTable(f"{by_months.name}_as_text", "csv", path=text_files)
+    rows.write.bucketBy(2, "id").saveAsTable(f"{by_months.name}_in_buckets", path=f"{tmp_path}/buckets")
+    before = set(tmp_path.rglob("*"))
+    for name in (by_months.name, f"{by_months.name}_as_text", text_files, f"{by_months.name}_in_buckets"):
+        with pytest.raises(UnsupportedTarget):
+            upsert(frame(OFFERED, SCHEMA), name, RULE)
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_named_table_of_a_transactional_format_gets_a_merge_statement(frame, new_table, monkeypatch):
+    table = new_table()
+    table.create(frame(STORED, SCHEMA))
+    monkeypatch.setattr(Table, "details", lambda _: {"Provider": "delta"})
+    with pytest.raises(Exception, match="does not support MERGE"):
+        upsert(frame(OFFERED, SCHEMA), table.name, RULE)
+
+
+@pytest.mark.parametrize(("step", "retried_version"), [("swap_in", 2), ("_clear", 2), ("swap_in", 3)])
+def test_an_upsert_that_failed_after_any_step_converges(frame, new_table, monkeypatch, step, retried_version):
+    def then_fail(table, argument, original=getattr(Table, step)):
+        original(table, argument)
+        raise OSError("cluster lost")
+
+    def moves(version):
+        return frame([(key, 9, version) for key in (1, 2, 3, 5)], "id int, shop long, version int")
+
+    table = new_table(by_value("shop"))
+    stored = [(1, 1, 1, "a"), (2, None, 1, "b"), (3, 3, 1, "c"), (4, 3, 1, "d")]
+    table.create(frame(stored, "id int, shop long, version int, note string"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, step, then_fail)
+        upsert(moves(2), table, RULE)
+    merged = upsert(moves(retried_version), table, RULE).select("id", "shop", "version", "note")
+    moved = [(key, 9, retried_version, note) for key, note in {1: "a", 2: "b", 3: "c", 5: None}.items()]
+    assert_same_rows(merged, [*moved, stored[3]])
 
 
 def test_a_source_too_large_to_broadcast_merges_alike(frame, new_table, monkeypatch):
@@ -99,7 +151,7 @@ def test_identity_and_target_only_columns_are_left_to_the_target(frame, new_tabl
     assert_same_rows(merged, [(1, 100, "kept", 2), (2, None, None, 2)])
 
 
-def test_invalid_merges_are_refused(spark, frame, new_table, tmp_path):
+def test_invalid_merges_are_refused(frame, new_table):
     rows, table = frame(STORED, SCHEMA), new_table()
     table.create(rows)
     with pytest.raises(ValueError, match="identity"):
@@ -108,8 +160,6 @@ def test_invalid_merges_are_refused(spark, frame, new_table, tmp_path):
         MergeRule("id")
     with pytest.raises(ValueError, match="no column surplus"):
         upsert(rows.withColumn("surplus", F.lit(1)), table, RULE)
-    with pytest.raises(ValueError, match="key column"):
-        upsert(rows, Folder(spark, str(tmp_path), by_value("value", "string")), RULE)
 
 
 def test_a_folder_with_other_content_is_not_taken_for_missing(spark, frame, tmp_path):
@@ -171,18 +221,17 @@ def test_a_failing_rewrite_leaves_the_target_as_it_was(frame, target):
     assert_same_rows(target.read().select("id", "value", "version"), STORED)
 
 
-def test_an_interrupted_overwrite_is_finished_by_the_next_read(spark, frame, new_table, monkeypatch):
-    table = new_table()
-    table.create(frame(STORED, SCHEMA))
-
-    def clear_and_fail(writer, name, overwrite):
-        spark.sql(f"INSERT OVERWRITE {name} SELECT null, null, null WHERE false")
-        raise OSError("cluster lost")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(DataFrameWriter, "insertInto", clear_and_fail)
-        upsert(frame(OFFERED, SCHEMA), table, RULE)
-    assert_same_rows(table.read(), MERGED)
+@pytest.mark.parametrize("layouts", [{}, {"rows": by_key_range("id", bits=1)}], ids=["unpartitioned", "partitioned"])
+def test_a_replacement_that_fails_mid_write_leaves_the_old_rows_also_for_a_new_session(spark, frame, layouts):
+    silver = Lakehouse.isolated(spark, layouts).silver
+    silver.replace("rows", frame(STORED, SCHEMA))
+    rows = spark.range(20, numPartitions=10).selectExpr("id", "'new' AS value", "1 AS version")
+    with pytest.raises(Exception, match="lost"):
+        silver.replace("rows", rows.withColumn("value", F.expr("if(id < 19, value, raise_error('lost'))")))
+    assert_same_rows(silver.read("rows"), STORED)
+    assert_same_rows(replace(silver, name=f"{silver.name}_again").create().read("rows"), STORED)
+    assert_same_rows(silver.replace("rows", rows), rows)
+    assert_same_rows(silver.replace("rows", rows.limit(0)), [])
 
 
 def test_the_merge_statement_resolves_up_to_the_format(spark, frame, new_table):
@@ -247,6 +296,20 @@ def test_scratch_removes_only_its_own_folder(spark):
     assert kept.count() == 3
 
 
+def test_a_workspace_releases_its_folders_and_schemas_and_a_loop_its_passes(spark):
+    root = Path(scratch_root(spark))
+    kept = stage(spark.range(3))
+    before = set(root.iterdir())
+    with workspace():
+        passes, rows = Passes(), kept
+        for _ in range(3):
+            rows = passes.stage(rows)
+        assert len(set(root.iterdir()) - before) == 1
+        gold = Lakehouse.isolated(spark).gold
+        gold.replace("rows", rows)
+    assert set(root.iterdir()) == before and not spark.catalog.databaseExists(gold.name)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
