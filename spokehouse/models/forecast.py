@@ -1,79 +1,101 @@
 """Forecast daily revenue per store as level times season times weekday.
 
-A single store's days are too noisy to show a season, so only the level is its own. Season and weekday pattern are
-learned from all stores together.
+A single store's days are too noisy to show a season, so only its share of the level is its own. Level, season and
+weekday pattern are learned from all stores together. Every amount counts as it is: means of days are taken under the
+Huber loss and order values on a logarithmic scale, so one bulk order moves little while regular ones count in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date, timedelta
-from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.money import sum_or_zero
-from spokehouse.models.outliers import with_ordinary_amounts
+from spokehouse.functions.money import finite, sum_or_zero
 from spokehouse.storage.scratch import stage
 
 YEAR = timedelta(days=365)
-SEASON_YEARS = 3
 MIN_SEASON_DAYS = 28
+# The loss turns from quadratic to linear at this many median deviations, about three standard deviations.
+HUBER_BEND = 4.5
 
 
 def forecast_store_revenue(sales: DataFrame, start: date, days: int) -> DataFrame:
     """For each store that sold before ``start`` and each of the ``days`` from then on: forecast and actual revenue.
 
-    Only sales before ``start`` affect the forecast. A store's level is its mean daily revenue in the year before.
+    Only sales before ``start`` affect the forecast. A store's share follows from its orders in the year before.
     """
-    orders = sales.select("store_id", "order_date", "net_amount").dropna(subset=["store_id", "order_date"])
+    day, log_amount = F.col("order_date"), F.log(finite("net_amount"))
     daily = stage(
-        with_ordinary_amounts(orders, start)
+        sales.dropna(subset=["store_id", "order_date"])
         .groupBy("store_id", "order_date")
-        .agg(F.sum("net_amount").alias("actual"), sum_or_zero("ordinary_amount").alias("revenue"))
+        .agg(
+            F.sum("net_amount").alias("actual"),
+            sum_or_zero(finite("net_amount")).alias("revenue"),
+            F.count(log_amount).alias("paid_orders"),
+            F.sum(log_amount).alias("log_amounts"),
+        )
     )
-    day = F.col("order_date")
     history = daily.where(day < start)
-    # One row per day of a few years, however many stores and sales there are.
-    all_stores = history.where(day >= start - (SEASON_YEARS + 1) * YEAR).groupBy(day).agg(F.sum("revenue")).collect()
-    factors = _day_factors(dict(all_stores), start, days)
+    # One row per calendar day, however many stores and sales there are.
+    all_stores = dict(history.groupBy(day).agg(F.sum("revenue")).collect())
 
-    level = sum_or_zero(F.when(day >= start - YEAR, F.col("revenue"))) / YEAR.days
+    orders, logs = (F.sum(F.when(day >= start - YEAR, F.col(name))) for name in ("paid_orders", "log_amounts"))
+    stores = history.groupBy("store_id").agg((orders * F.exp(F.try_divide(logs, orders))).alias("size"))
+    share = F.zeroifnull(F.col("size") / stores.agg(F.sum("size")).scalar())
     forecasts = (
-        history.groupBy("store_id")
-        .agg(level.alias("level"))
-        .select("*", F.posexplode(F.lit(factors)).alias("offset", "factor"))
+        stores.withColumn("share", share)
+        .select("*", F.posexplode(F.lit(_expected_totals(all_stores, start, days))).alias("offset", "total"))
         .withColumn("order_date", F.date_add(F.lit(start), "offset"))
     )
     return forecasts.join(daily.where(day >= start), ["store_id", "order_date"], "left").select(
         "store_id",
         "order_date",
         F.zeroifnull("actual").alias("actual_revenue"),
-        F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast_revenue"),
+        (F.col("share") * F.col("total")).alias("forecast_revenue"),
     )
 
 
-def _day_factors(revenue: Mapping[date, float], start: date, days: int) -> list[float]:
-    """For each day ahead, its expected revenue as a multiple of the past year's daily mean.
+def huber_mean(values: Iterable[float]) -> float:
+    """The centre with the least Huber loss. It is the plain mean unless some values lie far from all others."""
+    points = np.fromiter(values, float)
+    centre = np.median(points)
+    deviations = np.abs(points - centre)
+    bend = HUBER_BEND * np.median(deviations[deviations > 0]) if deviations.any() else 0.0
+    low, high = points.min(), points.max()
+    while low < (centre := (low + high) / 2) < high:
+        low, high = (centre, high) if np.clip(points - centre, -bend, bend).sum() > 0 else (low, centre)
+    return float(centre)
 
-    The season is how the same days compared with the year before them in earlier years, so it includes steady growth.
-    A few days say little about a season, so a short horizon borrows the days around it.
+
+def _expected_totals(revenue: Mapping[date, float], start: date, days: int) -> list[float]:
+    """The expected revenue of all stores on each day ahead.
+
+    The season is how the same days compared with the year before them, in every earlier year that the history covers,
+    so it includes steady growth. A few days say little about a season, so a short horizon borrows the days around it.
     """
 
-    def ratio(some_days: Iterable[date], before: date) -> float:
-        usual = fmean(revenue.get(day, 0.0) for day in _days(before - YEAR, YEAR.days))
-        return max(fmean(revenue.get(day, 0.0) for day in some_days), 0.0) / usual if usual > 0 else 1.0
+    def usual(some_days: Iterable[date]) -> float:
+        return max(huber_mean(revenue.get(day, 0.0) for day in some_days), 0.0)
 
-    first_sale = min(revenue, default=start)
-    earlier_starts = (start - years * YEAR for years in range(1, SEASON_YEARS + 1))
     season_days = max(days, MIN_SEASON_DAYS)
     lead = timedelta(days=(season_days - days) // 2)
-    seasons = [ratio(_days(then - lead, season_days), then) for then in earlier_starts if then - YEAR >= first_sale]
-    past_year = _days(start - YEAR, YEAR.days)
-    weekdays = [ratio((day for day in past_year if day.weekday() == weekday), start) for weekday in range(7)]
-    return [fmean(seasons or [1.0]) * weekdays[day.weekday()] for day in _days(start, days)]
+    earlier_starts = (start - years * YEAR for years in range(1, (start - min(revenue, default=start)) // YEAR))
+    # Years from before the business opened, which a few mistyped dates bring in, say nothing about a usual day.
+    months = {(day.year, day.month) for day in revenue}
+    trading = [then for then in earlier_starts if all((day.year, day.month) in months for day in _year_before(then))]
+    before = sum(usual(_year_before(then)) for then in trading)
+    season = sum(usual(_days(then - lead, season_days)) for then in trading) / before if before else 1.0
+    weekdays = [usual(day for day in _year_before(start) if day.weekday() == weekday) for weekday in range(7)]
+    return [season * weekdays[day.weekday()] for day in _days(start, days)]
+
+
+def _days(start: date, count: int) -> Iterator[date]:
+    return (start + timedelta(days=offset) for offset in range(count))
 
 
-def _days(start: date, count: int) -> list[date]:
-    return [start + timedelta(days=offset) for offset in range(count)]
+def _year_before(end: date) -> Iterator[date]:
+    return _days(end - YEAR, YEAR.days)

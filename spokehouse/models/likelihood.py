@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from itertools import combinations_with_replacement
 
@@ -10,9 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_log = logging.getLogger(__name__)
-
-MAX_PASSES = 60
+# Fits take a few dozen passes. One that takes this many fails, rather than return what it has.
+MAX_PASSES = 1000
 
 # The search runs on the logarithms of the parameters, so these are relative sizes.
 _DIFFERENCE = 1e-3
@@ -21,6 +19,13 @@ _MAX_STEP = 1.5
 _PRIOR_WIDTH = 3.0
 
 
+class NotConverged(RuntimeError):
+    """A model's parameters did not settle."""
+
+    def __init__(self, model: str):
+        super().__init__(f"the fit of {model} has not converged after {MAX_PASSES} passes")
+
+
 def maximize(rows: DataFrame, log_likelihood: Column, start: Mapping[str, float]) -> dict[str, float]:
     """The parameters that maximise the sum of ``log_likelihood``, which names them as if they were columns.
 
@@ -44,11 +49,8 @@ def maximize(rows: DataFrame, log_likelihood: Column, start: Mapping[str, float]
         else:
             step = step / 2
         if np.abs(step).max() < _TOLERANCE:
-            best = best + step
-            break
-    else:
-        _log.warning("the fit of %s has not converged after %d passes", ", ".join(names), MAX_PASSES)
-    return dict(zip(names, np.exp(best).tolist()))
+            return dict(zip(names, np.exp(best + step).tolist()))
+    raise NotConverged(", ".join(names))
 
 
 def _sums(rows: DataFrame, log_likelihood: Column, names: list[str], points: np.ndarray) -> np.ndarray:

@@ -1,48 +1,63 @@
 """Predict from each customer's past orders whether, and for how much, they will buy in the months after a cut-off.
 
-The models learn from earlier cut-offs, whose following months lie wholly before the real one. What happened after the
-real cut-off is returned beside the predictions so that they can be judged, and never reaches a model.
+The models learn from earlier cut-offs, one horizon apart and as far back as the history goes, whose following months lie
+wholly before the real one. What happened after the real cut-off is returned beside the predictions so that they can be
+judged, and never reaches a model.
 """
 
 from __future__ import annotations
 
-from datetime import date
+import warnings
+from dataclasses import dataclass
+from datetime import date, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.money import sum_or_zero
-from spokehouse.models.outliers import with_ordinary_amounts
-from spokehouse.storage.scratch import stage
+from spokehouse.functions.money import finite, sum_or_zero
+from spokehouse.models.likelihood import MAX_PASSES, NotConverged
+from spokehouse.storage.scratch import Scratch, stage
 
-# Two half-years cover every season once.
 HORIZON_MONTHS = 6
-TRAINING_CUTOFFS = 2
 
 # Past orders are counted several times, with their weight fading at different speeds: half-lives in days.
 _HALF_LIVES = {"fresh_orders": 30, "recent_orders": 120, "lasting_orders": 480}
 
-# A customer's own mean order value outweighs that of all customers once it rests on this many orders.
+# A customer's own order values outweigh those of all customers once there are this many of them.
 _ORDERS_TO_TRUST = 5
 
 
+class NothingToLearn(UserWarning):
+    """The history holds no examples that differ in their outcome, so every customer gets the same rate."""
+
+
+@dataclass(frozen=True)
+class _Snapshots:
+    """Every buyer's past and following orders, as seen from the training cut-offs and from the real one.
+
+    The real horizon is ``stretch`` times as long as that of the training examples.
+    """
+
+    training: DataFrame
+    current: DataFrame
+    stretch: float
+
+
 def repeat_probability(sales: DataFrame, cutoff: date, horizon_months: int = HORIZON_MONTHS) -> DataFrame:
     """The probability that each earlier buyer orders again, by logistic regression on recency, frequency and money."""
-    training, current = _snapshots(sales, cutoff, horizon_months)
-    features = [
-        *map(F.log1p, ("recency_days", "tenure_days", "past_orders", *_HALF_LIVES)),
-        F.log1p(F.greatest("mean_order_value", F.lit(0.0))),
-    ]
+    snapshots = _snapshots(sales, cutoff, horizon_months)
+    features = [*map(F.log1p, ("recency_days", "tenure_days", "past_orders", *_HALF_LIVES)), F.zeroifnull("log_value")]
     bought_again = F.col("later_orders") > 0
-    log_odds = _fit_linear(training, features, bought_again, "binomial", without_history=F.log1p("recent_orders") - 1)
-    return current.select(
+    log_odds = _fit_linear(snapshots.training, features, bought_again, LogisticRegression)
+    return snapshots.current.select(
         "customer_id",
         "past_orders",
         "recency_days",
         bought_again.alias("bought_again"),
-        (1 / (1 + F.exp(-log_odds))).alias("probability"),
+        (1 - (1 + F.exp(log_odds)) ** -snapshots.stretch).alias("probability"),
     )
 
 
@@ -50,69 +65,90 @@ def revenue_prediction(sales: DataFrame, cutoff: date, horizon_months: int = HOR
     """Each earlier buyer's predicted revenue: a learned number of orders, times their usual order value.
 
     The number of orders is linear in the faded counts of past orders, so it holds for a walk-in account with a
-    thousand times anyone else's orders. Busy customers vary more, and weigh correspondingly less in the fit.
+    thousand times anyone else's orders. Busy customers vary more, and weigh correspondingly less in the fit. Order
+    values are averaged on a logarithmic scale, where one bulk order moves a customer little and many move them fully.
+    How far a mean lies above that average, for a given variance of the logarithms, is learned from all customers.
     """
-    training, current = _snapshots(sales, cutoff, horizon_months)
-    orders = _fit_linear(
-        training,
-        [F.col(name) for name in _HALF_LIVES],
-        F.col("later_orders"),
-        "gaussian",
-        weight=(1 + F.col("recent_orders")) ** -2,
-        without_history=F.col("recent_orders"),
-    )
-    usual = F.zeroifnull(current.agg(F.avg("mean_order_value")).scalar())
+    snapshots = _snapshots(sales, cutoff, horizon_months)
+    faded_counts, weight = [F.col(name) for name in _HALF_LIVES], (1 + F.col("recent_orders")) ** -2
+    orders = _fit_linear(snapshots.training, faded_counts, F.col("later_orders"), LinearRegression, weight)
+    lift = F.try_divide(F.sum(F.log("mean_value") - F.col("log_value")), F.sum("log_scatter"))
+    population = snapshots.current.agg(F.avg("log_value"), F.zeroifnull(F.avg("log_variance")), F.zeroifnull(lift))
+    usual_value, usual_variance, lift = map(F.lit, population.first())
     trust = F.col("past_orders") / (F.col("past_orders") + _ORDERS_TO_TRUST)
-    order_value = usual + trust * F.zeroifnull(F.col("mean_order_value") - usual)
-    return current.select(
+
+    def shrunk(own: str, usual: Column) -> Column:
+        return usual + trust * F.zeroifnull(F.col(own) - usual)
+
+    order_value = F.zeroifnull(F.exp(shrunk("log_value", usual_value) + lift * shrunk("log_variance", usual_variance)))
+    return snapshots.current.select(
         "customer_id",
         "past_revenue",
         F.col("later_revenue").alias("actual_revenue"),
-        (F.greatest(orders, F.lit(0.0)) * F.greatest(order_value, F.lit(0.0))).alias("predicted_revenue"),
+        (snapshots.stretch * F.greatest(orders, F.lit(0.0)) * order_value).alias("predicted_revenue"),
     )
 
 
-def _snapshots(sales: DataFrame, cutoff: date, horizon_months: int) -> tuple[DataFrame, DataFrame]:
-    """Every buyer's past and following months as seen from the training cut-offs, and as seen from ``cutoff``."""
-    starts = [F.add_months(F.lit(cutoff), horizon_months * step) for step in range(-TRAINING_CUTOFFS, 2)]
-    periods = F.array(*(F.struct(start.alias("as_of"), end.alias("until")) for start, end in zip(starts, starts[1:])))
-    past, amount = F.col("order_date") < F.col("as_of"), F.col("net_amount")
-    age = F.when(past, F.datediff("as_of", "order_date"))
-    orders = sales.select("customer_id", "order_date", amount).dropna(subset=["customer_id", "order_date"])
-    snapshots = stage(
-        with_ordinary_amounts(orders, cutoff)
-        .select("*", F.inline(periods))
-        .where(F.col("order_date") < F.col("until"))
-        .groupBy("customer_id", "as_of")
-        .agg(
-            F.count(age).alias("past_orders"),
-            F.min(age).alias("recency_days"),
-            F.max(age).alias("tenure_days"),
-            *(F.sum(0.5 ** (age / days)).alias(name) for name, days in _HALF_LIVES.items()),
-            sum_or_zero(F.when(past, amount)).alias("past_revenue"),
-            F.avg(F.when(past, F.col("ordinary_amount"))).alias("mean_order_value"),
-            F.count_if(~past).alias("later_orders"),
-            sum_or_zero(F.when(~past, amount)).alias("later_revenue"),
+def _snapshots(sales: DataFrame, cutoff: date, horizon_months: int) -> _Snapshots:
+    """A history that is shorter than the horizon has no earlier cut-off, so it is cut in the middle instead."""
+    day, amount = F.col("order_date"), F.col("net_amount")
+    past = day < F.col("as_of")
+    age, log_amount = F.when(past, F.datediff("as_of", day)), F.when(past, F.log(finite(amount)))
+
+    def cutoff_at(step: Column | int) -> Column:
+        return F.add_months(F.lit(cutoff), horizon_months * step)
+
+    with Scratch(sales.sparkSession) as scratch:
+        orders = scratch.stage(sales.select("customer_id", day, amount).dropna(subset=["customer_id", "order_date"]))
+        first_day, previous, end = orders.agg(F.least(F.min(day), F.lit(cutoff)), cutoff_at(-1), cutoff_at(1)).first()
+        half = timedelta(days=(cutoff - first_day).days // 2)
+        if first_day < previous or not half:
+            steps_back = F.floor(F.months_between(day, F.lit(cutoff)) / horizon_months).cast("int")
+            steps, stretch = F.sequence(F.least(steps_back, F.lit(0)), F.lit(0)), 1.0
+            periods = F.transform(steps, lambda step: F.struct(cutoff_at(step), cutoff_at(step + 1)))
+        else:
+            periods = F.array(*(F.struct(*map(F.lit, period)) for period in ((cutoff - half, cutoff), (cutoff, end))))
+            stretch = (end - cutoff) / half
+        snapshots = stage(
+            orders.select("*", F.inline(periods).alias("as_of", "until"))
+            .where(day < F.col("until"))
+            .groupBy("customer_id", "as_of")
+            .agg(
+                F.count(age).alias("past_orders"),
+                F.min(age).alias("recency_days"),
+                F.max(age).alias("tenure_days"),
+                *(F.sum(0.5 ** (age / days)).alias(name) for name, days in _HALF_LIVES.items()),
+                sum_or_zero(F.when(past, amount)).alias("past_revenue"),
+                F.avg(log_amount).alias("log_value"),
+                F.avg(F.exp(log_amount)).alias("mean_value"),
+                F.var_samp(log_amount).alias("log_variance"),
+                F.var_pop(log_amount).alias("log_scatter"),
+                F.count_if(~past).alias("later_orders"),
+                sum_or_zero(F.when(~past, amount)).alias("later_revenue"),
+            )
+            .where(F.col("past_orders") > 0)
         )
-        .where(F.col("past_orders") > 0)
-    )
-    return snapshots.where(F.col("as_of") < cutoff), snapshots.where(F.col("as_of") == cutoff)
+    return _Snapshots(snapshots.where(F.col("as_of") < cutoff), snapshots.where(F.col("as_of") == cutoff), stretch)
 
 
 def _fit_linear(
     training: DataFrame,
     features: list[Column],
     label: Column,
-    family: str,
-    *,
+    regression: type[LinearRegression | LogisticRegression],
     weight: Column | float = 1.0,
-    without_history: Column,
 ) -> Column:
-    """The linear predictor of a generalised linear model, or a rule of thumb if there is nothing to learn from."""
+    """The linear predictor of a regression; with a warning, only its intercept if the label never varies."""
     names = [f"feature_{position}" for position in range(len(features))]
     examples = training.select(*features, label.cast("double"), F.lit(weight)).toDF(*names, "label", "weight")
-    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
-        return without_history
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-3)
-    model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
+    count, total, varies = examples.agg(F.count("*"), sum_or_zero("label"), F.min("label") < F.max("label")).first()
+    if not varies:
+        warnings.warn(f"all {count} training examples have the same outcome", NothingToLearn, stacklevel=3)
+        if regression is LogisticRegression:
+            return F.log(F.lit((total + 1) / (count - total + 1)))
+        return F.lit(total / max(count, 1))
+    examples = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+    model = regression(weightCol="weight", regParam=1e-4, tol=1e-5, maxIter=MAX_PASSES).fit(examples)
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise NotConverged(regression.__name__)
     return sum((feature * slope for feature, slope in zip(features, model.coefficients.tolist())), model.intercept)

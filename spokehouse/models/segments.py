@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.money import comparable_amount, finite
 from spokehouse.marts import kpis
-from spokehouse.storage.scratch import Scratch, stage
+from spokehouse.models.likelihood import MAX_PASSES, NotConverged
+from spokehouse.storage.scratch import stage
 
 DEFAULT_SEGMENTS = 5
 
-# The grid that buyers are counted in has this many cells per standard deviation.
-_GRID_RESOLUTION = 20
-
 
 def segment_customers(sales: DataFrame, segments: int = DEFAULT_SEGMENTS, seed: int = 1) -> DataFrame:
     """Put every identified buyer with a dated order and positive revenue into a segment, numbered by rising revenue.
 
-    The three measures are heavily skewed, so distances are taken between their standardised logarithms. Buyers are
-    counted in a fine grid first, and k-means iterates over its weighted cells, whose number hardly grows with theirs.
+    The three measures are heavily skewed, so distances are taken between their standardised logarithms.
     """
     value = stage(kpis.customer_value(sales))
     last_sale = F.lit(value.agg(F.max("last_purchase_date")).first()[0])
@@ -39,16 +36,13 @@ def segment_customers(sales: DataFrame, segments: int = DEFAULT_SEGMENTS, seed:
     if not axes:
         return buyers.withColumn("segment", F.lit(0))
 
-    points, as_vector = buyers.withColumns(axes), VectorAssembler(inputCols=list(axes), outputCol="features").transform
-    cells = points.groupBy(*(F.floor(F.col(axis) * _GRID_RESOLUTION).alias(f"{axis}_cell") for axis in axes)).agg(
-        F.count("*").alias("buyers"), *(F.avg(axis).alias(axis) for axis in axes)
-    )
-    with Scratch(sales.sparkSession) as scratch:
-        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="buyers")
-        model = k_means.fit(as_vector(scratch.stage(cells)))
+    points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(buyers.withColumns(axes))
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_PASSES, tol=0.01).fit(points)
+    if model.summary.numIter >= MAX_PASSES:
+        raise NotConverged("the segments")
     by_revenue = sorted(range(len(centres := model.clusterCenters())), key=lambda cluster: centres[cluster][-1])
     segment = F.array_position(F.lit(by_revenue), F.col("prediction")) - 1
-    return model.transform(as_vector(points)).select(*buyers.columns, segment.cast("int").alias("segment"))
+    return model.transform(points).select(*buyers.columns, segment.cast("int").alias("segment"))
 
 
 def _standardised(rows: DataFrame, values: dict[str, Column]) -> dict[str, Column]:

@@ -134,6 +134,39 @@ def test_one_order_worth_a_third_of_all_revenue_hardly_moves_the_predictions(fra
     assert after == pytest.approx(before, rel=0.1)
 
 
+def test_a_regular_bulk_buyer_is_predicted_at_full_size(frame, sales):
+    days = (CUTOFF - timedelta(days=7 * week) for week in range(1, 130))
+    dealer = frame([(-number, -1, 1, day, 1e6) for number, day in enumerate(days, start=1)], SALES_SCHEMA)
+    predictions = outlook.revenue_prediction(sales.select(*dealer.columns).union(dealer), CUTOFF)
+    assert 13e6 < predictions.where("customer_id = -1").first().predicted_revenue < 52e6
+
+
+def test_the_oldest_years_count_towards_the_season(frame):
+    def forecast(peak_in_2015: float) -> float:
+        days = (date(2013, 1, 1) + timedelta(days=number) for number in range(4199))
+        rows = [(0, 1, 1, day, peak_in_2015 if day.year == 2015 and day.month in (6, 7) else 1.0) for day in days]
+        return forecast_store_revenue(frame(rows, SALES_SCHEMA), CUTOFF, 1).first().forecast_revenue
+
+    assert forecast(3.0) > 1.05 * forecast(1.0) == pytest.approx(1.05)
+
+
+def test_a_short_history_is_learned_from_and_none_is_reported(frame):
+    regulars = [(0, buyer, 1, CUTOFF - timedelta(days=age), 5.0) for buyer in range(20) for age in range(1, 60, 9)]
+    passers_by = [(0, buyer, 1, CUTOFF - timedelta(days=buyer), 5.0) for buyer in range(20, 56)]
+    scored = outlook.repeat_probability(frame(regulars + passers_by, SALES_SCHEMA), CUTOFF).collect()
+    assert all((row.probability > 0.5) == (row.customer_id < 20) for row in scored)
+    with pytest.warns(outlook.NothingToLearn):
+        outlook.repeat_probability(frame(passers_by, SALES_SCHEMA), CUTOFF)
+
+
+@pytest.mark.parametrize(("module", "model"), [("likelihood", "lifetime"), ("segments",) * 2, ("outlook", "repeat")])
+def test_a_fit_that_does_not_converge_fails(sales, monkeypatch, module, model):
+    monkeypatch.setattr(f"spokehouse.models.{module}.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="has not converged"):
+        MODELS[model](sales)
+
+
+@pytest.mark.filterwarnings("ignore::spokehouse.models.outlook.NothingToLearn")
 @pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
 def test_predictions_stay_finite_on_odd_tiny_and_empty_sales(spark, frame, nan_dir, model):
     one_sale = frame([(1, 1, 1, CUTOFF - timedelta(days=1), 5.0)], SALES_SCHEMA)
