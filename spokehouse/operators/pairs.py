@@ -1,8 +1,10 @@
 """Exact counts of the item pairs that occur in at least two baskets.
 
-Listing the pairs of a basket is quadratic in its size, so only baskets up to a size limit are expanded. A larger one
-matters only for pairs that another basket holds as well: either a small one, which has listed them already, or another
-large one, in which case they lie in the overlap of the two. No basket is cut short or left out.
+Listing the pairs of a basket is quadratic in its size. A large basket is therefore cut into blocks of items, and every
+two blocks are listed by a task of their own. It also leaves out the items of which it is the largest holder, their
+*owner*. Of all baskets that hold a pair, only the largest can own one of its items, so any repeated pair is still
+listed by the others, and one lookup tells whether an owner has to be added. No basket is cut short or left out, and
+the work is never more than that of listing everything.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup
+from spokehouse.storage.scratch import stage
 
-MIN_SIZE_LIMIT = 256
+BLOCK_ITEMS = 256
 
 _PAIR = ["first", "second"]
 
@@ -25,59 +28,60 @@ def size_histogram(contents: DataFrame) -> dict[int, int]:
 
 
 def repeated_pairs(
-    contents: DataFrame, min_size_limit: int = MIN_SIZE_LIMIT, histogram: Mapping[int, int] | None = None
+    contents: DataFrame, block_items: int = BLOCK_ITEMS, histogram: Mapping[int, int] | None = None
 ) -> DataFrame:
     """For distinct, staged rows of ``basket`` and ``item``: the pairs ``first`` < ``second`` and their ``baskets``.
 
     A caller that has the :func:`size_histogram` already can pass it in.
     """
-    limit = _size_limit(histogram or size_histogram(contents), min_size_limit)
-    if limit is None:
-        return _count_pairs(contents).where(F.col("baskets") > 1)
-
-    large_baskets = _sizes(contents).where(F.col("size") > limit).select("basket")
-    in_small = _count_pairs(lookup(contents, large_baskets, "basket", "left_anti"))
-    holders = _members(lookup(contents, large_baskets, "basket", "left_semi"), "item", "basket")
-
-    overlaps = _expand(holders).select(F.struct(*_PAIR).alias("overlap"), "item")
-    in_overlaps = overlaps.toDF("overlap", "first").join(overlaps.toDF("overlap", "second"), "overlap")
-    candidates = (
-        in_small.union(in_overlaps.where(F.col("first") < F.col("second")).select(*_PAIR, F.lit(0)))
-        .groupBy(*_PAIR)
-        .agg(F.sum("baskets").alias("baskets"))
-    )
+    if max(histogram or size_histogram(contents), default=0) <= block_items:
+        return _counted(_pairs_by_basket(contents)).where(F.col("baskets") > 1)
+
+    large_baskets = _sizes(contents).where(F.col("size") > block_items)
+    in_large = stage(lookup(contents, large_baskets, "basket", "inner"))
+    in_small = lookup(contents, in_large.select("basket").distinct(), "basket", "left_anti")
+    owners = in_large.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("owner"))
+    not_owned = lookup(in_large, owners, "item", "inner").where(F.col("basket") != F.col("owner.basket"))
+    pairs = _counted(_pairs_by_basket(in_small).union(_pairs_by_blocks(not_owned, block_items)))
+
     for item in _PAIR:
-        candidates = lookup(candidates, holders.toDF(item, f"holding_{item}"), item)
-    in_large = F.zeroifnull(F.array_size(F.array_intersect("holding_first", "holding_second")))
-    return candidates.select(*_PAIR, (F.col("baskets") + in_large).alias("baskets")).where(F.col("baskets") > 1)
+        pairs = lookup(pairs, owners.toDF(item, f"{item}_owner"), item)
+    # The larger of the two owners cannot hold the other item, or it would own that too.
+    in_first_owner = F.struct(F.col("first_owner.basket"), F.col("second").alias("item"))
+    in_second_owner = F.struct(F.col("second_owner.basket"), F.col("first").alias("item"))
+    first_is_smaller = F.col("first_owner") <= F.col("second_owner")
+    question = F.when(first_is_smaller, in_first_owner).when(~first_is_smaller, in_second_owner)
+    answers = in_large.select(F.struct("basket", "item").alias("question"), F.lit(1).alias("owners"))
+    pairs = lookup(pairs.select(*_PAIR, "baskets", question.alias("question")), answers, "question")
+    baskets = F.col("baskets") + F.zeroifnull("owners")
+    return pairs.select(*_PAIR, baskets.alias("baskets")).where(F.col("baskets") > 1)
 
 
 def _sizes(contents: DataFrame) -> DataFrame:
     return contents.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _size_limit(histogram: Mapping[int, int], minimum: int) -> int | None:
-    """The smallest limit n, from ``minimum`` up, that at most n baskets exceed; ``None`` if none exceeds it.
-
-    So neither the items of a small basket nor the large baskets of an item number more than n.
-    """
-    large = 0
-    for size, baskets in sorted((entry for entry in histogram.items() if entry[0] > minimum), reverse=True):
-        if large + baskets >= size:
-            return max(size, large) if large else None
-        large += baskets
-    return max(minimum, large) if large else None
-
-
-def _members(rows: DataFrame, group: str, member: str) -> DataFrame:
-    return rows.groupBy(group).agg(F.sort_array(F.collect_list(member)).alias("members"))
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
 
 
-def _expand(groups: DataFrame) -> DataFrame:
-    firsts = groups.select("*", F.posexplode("members").alias("position", "first"))
-    later = F.slice("members", F.col("position") + 2, F.size("members"))
-    return firsts.withColumn("second", F.explode(later)).drop("members", "position")
+def _pairs_by_basket(contents: DataFrame) -> DataFrame:
+    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    firsts = baskets.select("items", F.posexplode("items").alias("position", "first"))
+    return firsts.select("first", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("second"))
 
 
-def _count_pairs(contents: DataFrame) -> DataFrame:
-    return _expand(_members(contents, "basket", "item")).groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+def _pairs_by_blocks(contents: DataFrame, block_items: int) -> DataFrame:
+    """The tiles are small but make many rows, so their number of tasks is fixed, lest Spark merge them into few."""
+    count = F.ceil(F.col("size") / block_items)
+    blocks = contents.groupBy("basket", count.alias("count"), F.pmod(F.xxhash64("item"), count).alias("block"))
+    blocks = blocks.agg(F.collect_list("item").alias("items"))
+    sides = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    sides = sides.select("basket", "items", F.sort_array(F.array("block", "other")).alias("tile"))
+    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = sides.repartition(tasks, "basket", "tile").groupBy("basket", "tile")
+    tiles = tiles.agg(F.collect_list("items").alias("sides")).where(F.size("sides") == F.size(F.array_distinct("tile")))
+    lefts = tiles.select("sides", F.explode(F.element_at("sides", 1)).alias("left"))
+    both = lefts.select("left", F.size("sides").alias("blocks"), F.explode(F.element_at("sides", -1)).alias("right"))
+    both = both.where((F.col("blocks") == 2) | (F.col("left") < F.col("right")))
+    return both.select(F.least("left", "right").alias("first"), F.greatest("left", "right").alias("second"))

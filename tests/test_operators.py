@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.operators import running
+from spokehouse.operators import pairs, running
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.hierarchy import paths_from_roots, subtree_totals
 from spokehouse.operators.joins import outside, within
@@ -127,17 +127,31 @@ def test_connected_components_of_a_long_path_a_hub_and_a_random_graph(frame):
     assert_same_rows(connected_components(frame(edges, "node long, neighbour long")), expected)
 
 
-@pytest.mark.parametrize("min_size_limit", [1, 4, 1000])
-def test_repeated_pairs_are_exact_wherever_the_size_limit_lies(frame, min_size_limit):
+@pytest.mark.parametrize("block_items", [1, 4, 1000])
+def test_repeated_pairs_are_exact_with_any_size_of_block(frame, block_items):
     chance = random.Random(4)
     baskets = [sorted(chance.sample(range(60), size)) for size in [50, 40, 40, 12, *[1, 2, 3, 5] * 20]]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     contents = frame([(n, item) for n, items in enumerate(baskets) for item in items], "basket long, item long")
     expected = [(*pair, count) for pair, count in counts.items() if count > 1]
-    assert_same_rows(repeated_pairs(contents, min_size_limit), expected)
+    assert_same_rows(repeated_pairs(contents, block_items), expected)
 
 
 def test_a_huge_basket_is_never_expanded(spark, frame):
     huge = spark.range(300_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     contents = huge.union(frame([(1, 5), (1, 6), (1, -1)], "basket long, item long"))
     assert_same_rows(repeated_pairs(contents), [(5, 6, 2)])
+
+
+def test_equal_large_baskets_list_no_more_pairs_than_they_hold(spark, monkeypatch):
+    listed, count = [], pairs._counted
+    monkeypatch.setattr(pairs, "_counted", lambda rows: listed.append(rows) or count(rows))
+    repeated = repeated_pairs(spark.range(60 * 257).selectExpr("id % 60 AS basket", "id div 60 AS item"))
+    assert repeated.groupBy("baskets").count().collect() == [(60, 257 * 256 // 2)]
+    assert listed[0].count() == 59 * 257 * 256 // 2
+
+
+def test_the_overlap_of_two_huge_baskets_is_spread_over_tasks(spark):
+    overlap = spark.range(3000).selectExpr("id div 3000 AS basket", "id AS item", "3000 AS size")
+    per_task = dict(pairs._pairs_by_blocks(overlap, 256).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < sum(per_task) / 4
