@@ -57,6 +57,11 @@ def check_headers(lines: CsvLines) -> DataFrame:
     )
 
 
+def unexpected_headers(lines: CsvLines) -> DataFrame:
+    """The rows of :func:`check_headers` for the files whose cells may end up in the wrong columns."""
+    return check_headers(lines).where(~F.col("verdict").isin("ok", "case_only"))
+
+
 def resent_files(lines: CsvLines, arrivals: DataFrame) -> DataFrame:
     """The files that hold the same records as an earlier one of their entity, which is named as ``original_file``.
 

@@ -19,13 +19,22 @@ from spokehouse.functions.dates import utc_wall_time
 from spokehouse.functions.names import lowercase_names, quoted
 from spokehouse.ingest.inference import infer_schemas
 from spokehouse.lakehouse import Namespace
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, within
 from spokehouse.sources.landing import LandingArea
 from spokehouse.storage.filesystem import join_path
-from spokehouse.streaming.runner import StreamRun, stop_after
+from spokehouse.storage.scratch import Scratch
+from spokehouse.storage.targets import Table
+from spokehouse.storage.upsert import replace_rows
+from spokehouse.streaming.runner import StreamRun, run_one_batch
 
 _log = logging.getLogger(__name__)
 
+# The columns that tell where a bronze row came from, in the tables that have them.
+TRACE_COLUMNS = ("file_name", "run_no")
+
+# A file's column that is named like one of the load's is stored with this prefix.
+_OWN = "own_"
+_RESERVED = re.compile(f"({_OWN})*({'|'.join([INGESTED_AT, *TRACE_COLUMNS])})")
 _SOURCE_FILE = "_source_file"
 _LANDED_AT = "_landed_at"
 
@@ -41,6 +50,9 @@ class LoadOptions:
         arrivals: Rows of ``entity``, ``file_name`` and ``landed_at``. If given, a row's ``ingested_at`` is the time
             its file landed, not the time of the load, so that the versions within a backlog keep their order.
         run_no: If given, rows also carry their ``file_name`` and this ``run_no``, to trace where they came from.
+        rewritable: Keep plain tables whose rows carry their ``file_name``, so that they can be compacted and rows can
+            be withdrawn or erased. By default the tables belong to Spark's streaming sink, which commits atomically
+            on any file system but lets nobody else change them. Give the same value in every run.
     """
 
     infer_declared: bool = False
@@ -48,6 +60,7 @@ class LoadOptions:
     max_files_per_batch: int | None = None
     arrivals: DataFrame | None = None
     run_no: int | None = None
+    rewritable: bool = False
 
 
 def table_name(entity: str) -> str:
@@ -56,6 +69,33 @@ def table_name(entity: str) -> str:
     return safe if safe == entity else f"{safe}_{zlib.crc32(entity.encode()):08x}"
 
 
+def name_in_files(column: str) -> str:
+    """What the files call a column of their own. It is stored as ``own_<name>`` if the load needs the name itself."""
+    return column.removeprefix(_OWN) if _RESERVED.fullmatch(column) else column
+
+
+def load_landing_area(
+    bronze: Namespace, landing_dir: str, checkpoint_dir: str, options: LoadOptions = LoadOptions()
+) -> dict[str, DataFrame]:
+    """Load all new files. Unless the options say when they landed, they are dated by their modification times."""
+    area = LandingArea(bronze.spark, landing_dir)
+    dated = replace(options, arrivals=area.arrivals()) if options.arrivals is None else options
+    return BronzeLoader(area, bronze, checkpoint_dir).load_all(dated)
+
+
+def remove_files(table: Table, files: DataFrame) -> None:
+    """Take the records of every ``file_name`` in ``files`` out of a rewritable table. Only their partitions change."""
+    placed_by = table.partitioning.sources if table.partitioning else []
+    with Scratch(table.spark) as scratch:
+        loaded = within(table.read(), scratch.stage(files.select("file_name").distinct()))
+        replace_rows(table, scratch.stage(loaded.select("file_name", *placed_by).distinct()), loaded.limit(0))
+
+
+def read_records(bronze: Namespace, entity: str) -> DataFrame:
+    """An entity's raw table without the columns that tell where its rows came from."""
+    return read_bronze(bronze, entity).drop(*TRACE_COLUMNS)
+
+
 def read_bronze(bronze: Namespace, entity: str) -> DataFrame:
     """An entity's raw table."""
     return _in_file_order(bronze.read(table_name(entity)), entity)
@@ -76,7 +116,25 @@ def _in_file_order(rows: DataFrame, entity: str) -> DataFrame:
 
 def _trace(options: LoadOptions) -> dict[str, Column]:
     """The columns that tell where a row came from, if the load is to add them."""
-    return {} if options.run_no is None else {"file_name": F.col(_SOURCE_FILE), "run_no": F.lit(options.run_no)}
+    if options.run_no is None and not options.rewritable:
+        return {}
+    return dict(zip(TRACE_COLUMNS, [F.col(_SOURCE_FILE), F.lit(options.run_no).cast("int")]))
+
+
+def _append_to_plain_table(records: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+    """Append each batch. One that is repeated may have been stored before, so its files are taken out first."""
+    if not table.exists():
+        table.create(table.spark.range(0).select().to(records.schema.toNullable()))
+    is_repeat = run.was_interrupted(table.spark)
+
+    def store(batch: DataFrame) -> None:
+        nonlocal is_repeat
+        if is_repeat:
+            remove_files(table, batch)
+        is_repeat = False
+        table.append(batch)
+
+    return run.each_batch(records, store)
 
 
 @dataclass(frozen=True)
@@ -100,7 +158,7 @@ class BronzeLoader:
     def load(self, entity: str, options: LoadOptions = LoadOptions(), max_batches: int | None = None) -> DataFrame:
         """Load one entity's new files and return its raw table.
 
-        With ``max_batches`` the load is stopped once that many are committed; the next one takes up the rest.
+        With ``max_batches`` the load stops after exactly that many; the next one takes up the rest.
         """
         self.bronze.create()
         rows = self._load(entity, options, max_batches)
@@ -117,30 +175,28 @@ class BronzeLoader:
             return ENTITIES[entity].columns
         table = self.bronze.table(table_name(entity))
         if table.exists() and (table.partitioning is None or table.partitioning.derive):
-            stored = table.read().dtypes
-            while stored and stored[-1][0] in (INGESTED_AT, *_trace(options)):
-                stored.pop()
-            return dict(stored)
+            return dict(table.read().drop(INGESTED_AT, *TRACE_COLUMNS).dtypes)
         columns = infer_schemas(self.area.opening_lines([entity], options.inference_sample)).get(entity, [])
-        return dict(zip(lowercase_names(name for name, _ in columns), (kind for _, kind in columns)))
+        names = (_OWN + name if _RESERVED.fullmatch(name) else name for name in lowercase_names(n for n, _ in columns))
+        return dict(zip(names, (kind for _, kind in columns)))
 
     def _load(self, entity: str, options: LoadOptions, max_batches: int | None = None) -> DataFrame | None:
         schema = self._schema(entity, options)
         if not schema:
             _log.warning("cannot load %s, which has neither a declared schema nor an opening file", entity)
             return None
-        query = self._start(entity, schema, options)
+        start = partial(self._start, entity, schema, options)
+        checkpoint_dir = join_path(self.checkpoint_dir, table_name(entity))
         if max_batches is None:
-            query.awaitTermination()
-        else:
-            stop_after(query, max_batches)
+            start(StreamRun(checkpoint_dir)).awaitTermination()
+        for _ in range(max_batches or 0):
+            run_one_batch(start, checkpoint_dir)
         _log.info("loaded the new files of %s", entity)
         self.bronze.table(table_name(entity)).refresh()
         return read_bronze(self.bronze, entity)
 
-    def _start(self, entity: str, schema: Mapping[str, str], options: LoadOptions) -> StreamingQuery:
-        name = table_name(entity)
-        table = self.bronze.table(name)
+    def _start(self, entity: str, schema: Mapping[str, str], options: LoadOptions, run: StreamRun) -> StreamingQuery:
+        table = self.bronze.table(table_name(entity))
         # An inferred schema may lack the column that the table is laid out by, or give it another type.
         if (layout := table.partitioning) and layout.source not in schema:
             table = replace(table, partitioning=None)
@@ -154,4 +210,4 @@ class BronzeLoader:
             records = lookup(records, landed.toDF(_SOURCE_FILE, _LANDED_AT), _SOURCE_FILE)
             stamp = F.coalesce(_LANDED_AT, stamp)
         records = records.withColumns({**_trace(options), INGESTED_AT: stamp}).drop(_SOURCE_FILE, _LANDED_AT)
-        return StreamRun(join_path(self.checkpoint_dir, name)).append(records, table)
+        return _append_to_plain_table(records, table, run) if options.rewritable else run.append(records, table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from spokehouse.entities import CUSTOMERS, INGESTED_AT
 from spokehouse.ingest import audit
 from spokehouse.ingest.alignment import records_by_header
 from spokehouse.ingest.inference import DEFAULT_SAMPLE, infer_columns
-from spokehouse.ingest.load import BronzeLoader, LoadOptions
+from spokehouse.ingest.load import BronzeLoader, LoadOptions, name_in_files
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.operators.profile import profile_tables
 from spokehouse.sources.archive import RestoredFiles
@@ -21,7 +23,9 @@ from spokehouse.storage.scratch import Scratch
 def bronze_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every entity folder into its own raw table, and profile the columns of the tables."""
     tables = _loader(Dataset(spark, data_dir).archive().restore().land()).load_all()
-    return profile_tables({entity: rows.drop(INGESTED_AT) for entity, rows in tables.items()}, "entity")
+    records = {entity: rows.drop(INGESTED_AT) for entity, rows in tables.items()}
+    as_in_files = {entity: rows.toDF(*map(name_in_files, rows.columns)) for entity, rows in records.items()}
+    return profile_tables(as_in_files, "entity")
 
 
 def ingest_entity_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,7 @@ def ingest_customers_new_files(
 
     Each run sees the files that landed before its entry in ``runs_as_of``, or all of them for ``None``.
     """
-    files = _restore(spark, data_dir, "customers")
+    files = _restore(spark, data_dir, "customers", runs_as_of)
     loader = _loader(files.area)
     for run_no, as_of in enumerate(runs_as_of, start=1):
         files.land(before=as_of)
@@ -90,14 +94,14 @@ def ingest_customers_new_files(
 def ingest_order_items_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load of the order line files after its first batch, resume it, and return each record with its file."""
     files = _restore(spark, data_dir, "order_items")
-    files_per_batch = len(files.waiting) // 3 + 1
+    files_per_batch = files.count // 3 + 1
     loader = _loader(files.land())
     loader.load("order_items", LoadOptions(max_files_per_batch=files_per_batch, run_no=1), max_batches=1)
     return loader.load("order_items", LoadOptions(run_no=2)).drop("run_no", INGESTED_AT)
 
 
-def _restore(spark: SparkSession, data_dir: str, entity: str) -> RestoredFiles:
-    return Dataset(spark, data_dir).archive(F.col("entity") == entity).restore(expected=[entity])
+def _restore(spark: SparkSession, data_dir: str, entity: str, times: Iterable[str | None] = ()) -> RestoredFiles:
+    return Dataset(spark, data_dir).archive(F.col("entity") == entity).restore([entity], times)
 
 
 def _loader(area: LandingArea) -> BronzeLoader:

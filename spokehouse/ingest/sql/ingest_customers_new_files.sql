@@ -1,13 +1,2 @@
-SELECT
-    cell['customer_id']::BIGINT AS customer_id,
-    cell['first_name'] AS first_name,
-    cell['last_name'] AS last_name,
-    cell['email'] AS email,
-    cell['phone'] AS phone,
-    cell['city'] AS city,
-    cell['state'] AS state,
-    cell['zip_code'] AS zip_code,
-    file_name,
-    CASE WHEN landed_at < TIMESTAMP '2024-01-01' THEN 1 ELSE 3 END AS run_no
-FROM ${landed_records}
-WHERE entity = 'customers'
+SELECT * EXCLUDE (ingested_at), CASE WHEN ingested_at < TIMESTAMP '2024-01-01' THEN 1 ELSE 3 END AS run_no
+FROM ${landed_customers}

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from spokehouse.cleaning.clean import clean, raw_copies
 from spokehouse.entities import ENTITIES
-from spokehouse.ingest.load import BronzeLoader, LoadOptions, read_bronze
+from spokehouse.ingest.load import LoadOptions, load_landing_area, read_records
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.marts import kpis, star
-from spokehouse.sources.landing import LandingArea
+
+KPI_KEYS = {"kpi_daily_revenue": "order_date", "kpi_top_products": "product_id", "customer_ltv": "customer_id"}
 
 
 def run_layers(
@@ -21,9 +22,9 @@ def run_layers(
     """Load new files into bronze, then rebuild silver and gold, and return the gold tables by name.
 
     A layer starts only after the one before it has finished without error. Run again with the same arguments, it
-    loads only the files that have landed since.
+    loads only the files that have landed since. Rows are dated by their file, so in a backlog the later file wins.
     """
-    BronzeLoader(LandingArea(house.bronze.spark, landing_dir), house.bronze, checkpoint_dir).load_all(options)
+    load_landing_area(house.bronze, landing_dir, checkpoint_dir, options)
     run_at = datetime.now(timezone.utc)
     build_silver(house, run_at)
     return build_gold(house, run_at)
@@ -34,7 +35,7 @@ def build_silver(house: Lakehouse, run_at: datetime | None = None) -> dict[str,
     run_at = run_at or datetime.now(timezone.utc)
     house.bronze.create()
     cleaned = {
-        name: clean(read_bronze(house.bronze, name), entity, processed_at=run_at) for name, entity in ENTITIES.items()
+        name: clean(read_records(house.bronze, name), entity, processed_at=run_at) for name, entity in ENTITIES.items()
     }
     return house.silver.replace_tables(cleaned)
 

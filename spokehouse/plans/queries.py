@@ -12,23 +12,13 @@ from spokehouse.ingest.load import LoadOptions
 from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.operators.joins import union_all
 from spokehouse.operators.profile import profile_tables
-from spokehouse.plans.layers import build_gold, build_silver, run_layers
+from spokehouse.plans.layers import KPI_KEYS, build_gold, build_silver, run_layers
 from spokehouse.plans.merging import merge_layers
 from spokehouse.plans.reconciliation import reconcile
+from spokehouse.plans.totals import GOLD_MEASURES, gold_totals
 from spokehouse.sources.dataset import Dataset
 from spokehouse.storage.scratch import Scratch, stage
 
-# The column of each gold table whose total is worth reconciling.
-_MEASURES = {
-    "dim_products": "list_price",
-    "fact_inventory": "quantity",
-    "fact_sales": "net_amount",
-    "kpi_daily_revenue": "daily_revenue",
-    "kpi_top_products": "total_sales",
-    "customer_ltv": "ltv",
-}
-_KPI_KEYS = {"kpi_daily_revenue": "order_date", "kpi_top_products": "product_id", "customer_ltv": "customer_id"}
-
 # The times up to which successive runs see landed files; the last sees all of them.
 _RUNS_AS_OF = ("2023-07-01", "2024-07-01", None)
 
@@ -43,18 +33,12 @@ def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine gold tables from silver, and return each one's row count and control total."""
     house = Dataset(spark, data_dir).lakehouse()
     build_silver(house)
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (F.sum(_MEASURES[name]) if name in _MEASURES else F.lit(None)).cast("double").alias("measure_total"),
-        )
-        for name, rows in build_gold(house).items()
-    )
+    build_gold(house)
+    return gold_totals(house.gold)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and gold, then check by control totals that each stored table agrees with its sources."""
+    """Build silver and gold, then check that each stored table agrees with its sources."""
     house = Dataset(spark, data_dir).lakehouse()
     build_silver(house)
     build_gold(house)
@@ -66,11 +50,11 @@ def files_to_kpis_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     (gold,) = _runs(Dataset(spark, data_dir), run_layers, Lakehouse.isolated(spark), [None])
     return union_all(
         gold[name].select(
-            F.lit(_MEASURES[name]).alias("kpi"),
+            F.lit(GOLD_MEASURES[name]).alias("kpi"),
             F.col(key).cast("string").alias("kpi_key"),
-            F.col(_MEASURES[name]).alias("amount"),
+            F.col(GOLD_MEASURES[name]).alias("amount"),
         )
-        for name, key in _KPI_KEYS.items()
+        for name, key in KPI_KEYS.items()
     )
 
 
@@ -89,7 +73,7 @@ def files_to_kpis_merging_run(
 ) -> DataFrame:
     """Merge new files through the three layers as they land, and return the daily revenue after each run.
 
-    The result is that of :func:`files_to_kpis_incremental_run`, without rebuilding silver or the sales fact.
+    The result is that of :func:`files_to_kpis_incremental_run`, without rebuilding any large table.
     """
     house = Lakehouse.isolated(spark, MERGE_LAYOUTS)
     return _revenue_after_each(_runs(Dataset(spark, data_dir), merge_layers, house, runs_as_of))
@@ -100,7 +84,7 @@ def _runs(
 ) -> Iterator[dict[str, DataFrame]]:
     """The gold tables after each of several runs that share their folders, checkpoints and tables."""
     archive = data.archive()
-    files, checkpoint_dir = archive.restore(expected=ENTITIES), Scratch(data.spark).path("checkpoints")
+    files, checkpoint_dir = archive.restore(ENTITIES, runs_as_of), Scratch(data.spark).path("checkpoints")
     for as_of in runs_as_of:
         yield job(house, files.land(before=as_of).folder, checkpoint_dir, LoadOptions(arrivals=archive.files))
 

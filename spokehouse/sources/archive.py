@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,6 @@ class LineArchive:
     """
 
     def __init__(self, rows: DataFrame):
-        self._rows = rows
         self.files = stage(
             rows.groupBy(*_FILE).agg(
                 F.min("line_no").alias("first_line"),
@@ -47,18 +46,23 @@ class LineArchive:
         headers, records = self._lines.where("is_header"), self._lines.where("NOT is_header AND line_text != ''")
         return CsvLines(headers.select(*_FILE, "line_text"), records.select(*_FILE, "line_text"))
 
-    def restore(self, expected: Collection[str] = (), lines_per_part: int | None = None) -> RestoredFiles:
-        """Write the files out again. The ``expected`` entities get a folder even if they have no file.
+    def restore(
+        self, expected: Collection[str] = (), times: Iterable[str | None] = (), lines_per_part: int | None = None
+    ) -> RestoredFiles:
+        """Write the files out again, ready to be landed all at once or as of any of the ``times``.
 
-        The records of a long file are dealt evenly to several parts, each under a copy of the header, so that no task
-        has to write a whole export.
+        The ``expected`` entities get a folder even if they have no file. The records of a long file are dealt evenly to
+        several parts, each under a copy of the header, so that no task has to write a whole export.
         """
-        spark = self.files.sparkSession
+        spark, times = self.files.sparkSession, sorted(set(filter(None, times)))
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        file_count, line_count = self.files.agg(F.count("*"), F.zeroifnull(F.sum("line_count"))).first()
         if lines_per_part is None:
-            fair_share = self._rows.count() // (tasks * _PARTS_PER_TASK)
+            fair_share = line_count // (tasks * _PARTS_PER_TASK)
             lines_per_part = min(max(fair_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
 
+        limits = F.array(*map(wall_time, times)).cast("array<timestamp_ntz>")
+        delivery = F.size(F.filter(limits, lambda limit: limit <= F.col("landed_at")))
         is_header, text = F.col("is_header"), F.col("line_text")
         parts = F.ceil(F.col("line_count") / lines_per_part)
         own_part = F.array(F.pmod(F.xxhash64("line_no"), parts))
@@ -67,47 +71,50 @@ class LineArchive:
         needs_quotes = text.rlike(r"\A[\x00-\x20]*\z") & (is_header | (text != ""))
         line = F.when(needs_quotes, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
 
-        scratch = Scratch(spark)
+        scratch, folders = Scratch(spark), ["entity", "delivery", "file_name", "part"]
         (
-            self._lines.select(*_FILE, part.alias("part"), "line_no", line.alias("value"))
+            self._lines.select(*_FILE, delivery.alias("delivery"), part.alias("part"), "line_no", line.alias("value"))
             .repartition(tasks, *_FILE, "part")
-            .sortWithinPartitions(*_FILE, "part", "line_no")
+            .sortWithinPartitions(*folders, "line_no")
             .drop("line_no")
-            .write.partitionBy(*_FILE, "part")
+            .write.partitionBy(*folders)
             .text(scratch.path("waiting"))
         )
-        return RestoredFiles(self.files, scratch, expected)
+        return RestoredFiles(spark, scratch, expected, times, file_count)
 
 
 class RestoredFiles:
-    """Restored files that wait to be moved into a new landing area, all at once or as of a point in time.
+    """Restored files that wait to be moved into a new landing area.
 
-    Like any file stream, this lists files one by one; their contents stay on the cluster.
+    An entity's files that landed between two of the times are one delivery, and move as one folder. No file is ever
+    listed or moved by itself.
     """
 
-    def __init__(self, files: DataFrame, scratch: Scratch, expected: Collection[str] = ()):
-        self._spark = files.sparkSession
-        self._files = files
-        self.area = LandingArea(self._spark, scratch.path("landing"))
-        self.waiting = {
-            (entity, file_name): path
-            for entity, folder in self._partitions(scratch.path("waiting")).items()
-            for file_name, path in self._partitions(folder).items()
-        }
-        unusable = [name for file in self.waiting for name in file if "/" in name or filesystem.is_hidden(name)]
+    def __init__(self, spark: SparkSession, scratch: Scratch, expected: Collection[str], times: list[str], count: int):
+        self._spark = spark
+        self._times = times
+        self.count = count
+        self.area = LandingArea(spark, scratch.path("landing"))
+        entities = self._partitions(scratch.path("waiting"))
+        unusable = [name for name in entities if "/" in name or filesystem.is_hidden(name)]
         if unusable:
-            raise ValueError(f"a landing area cannot hold files or folders named {', '.join(unusable)}")
-        filesystem.make_folder(self._spark, self.area.folder)
-        for entity in {*expected, *(entity for entity, _ in self.waiting)}:
-            filesystem.make_folder(self._spark, filesystem.join_path(self.area.folder, entity))
+            raise ValueError(f"a landing area cannot hold folders named {', '.join(unusable)}")
+        self._waiting = {
+            (entity, int(delivery)): path
+            for entity, folder in entities.items()
+            for delivery, path in self._partitions(folder).items()
+        }
+        filesystem.make_folder(spark, self.area.folder)
+        for entity in {*expected, *entities}:
+            filesystem.make_folder(spark, filesystem.join_path(self.area.folder, entity))
 
     def land(self, before: str | None = None) -> LandingArea:
-        """Move in the files that landed before the given time, or all that are left, and return the landing area."""
-        due = set(self.waiting)
-        if before:
-            due &= set(map(tuple, self._files.where(F.col("landed_at") < wall_time(before)).select(*_FILE).collect()))
-        for file in sorted(due):
-            filesystem.move(self._spark, self.waiting.pop(file), filesystem.join_path(self.area.folder, *file))
+        """Move in the files that landed before one of the times, or all that are left, and return the landing area."""
+        last = self._times.index(before) if before else len(self._times)
+        for entity, delivery in sorted(self._waiting):
+            if delivery <= last:
+                destination = filesystem.join_path(self.area.folder, entity, f"delivery-{delivery}")
+                filesystem.move(self._spark, self._waiting.pop((entity, delivery)), destination)
         return self.area
 
     def _partitions(self, folder: str) -> dict[str, str]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from spokehouse.cleaning.clean import current_columns, current_rows
 from spokehouse.entities import ENTITIES, INGESTED_AT
+from spokehouse.functions.dates import wall_time
 from spokehouse.lakehouse import Lakehouse, merge_layouts
 from spokehouse.marts.raw_sales import RawSales
 from spokehouse.sources.archive import LineArchive
@@ -35,6 +36,11 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    loaded_before: str | None = None
+
+    def as_of(self, time: str | None) -> Dataset:
+        """The folder with only the raw rows that were loaded before a time; with all of them for ``None``."""
+        return replace(self, loaded_before=time)
 
     def path(self, table: str) -> str:
         """The file, or folder of files, that holds a table."""
@@ -56,7 +62,8 @@ class Dataset:
 
     def raw(self, entity: str) -> DataFrame:
         """Every row of an entity that was ever loaded."""
-        return self.table(f"raw_{entity}")
+        rows = self.table(f"raw_{entity}")
+        return rows.where(rows[INGESTED_AT] < wall_time(self.loaded_before)) if self.loaded_before else rows
 
     def current(self, entity: str, *columns: str) -> DataFrame:
         """The cleaned, latest row per business key of an entity; with ``columns``, only its key and those."""

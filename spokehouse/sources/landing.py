@@ -21,7 +21,7 @@ _WHOLE_LINES = {"header": "true", "quote": "", "sep": "\r", "recursiveFileLookup
 
 _EXTENSION = ".csv"
 _LINE_SCHEMA = "entity string, file_name string, line_text string"
-_SAMPLE_SEED = 1
+_SAMPLE_STEPS = 1_000_000
 
 
 def opening_file(entity: str) -> str:
@@ -52,7 +52,8 @@ class LandingArea:
     """Files at ``<folder>/<entity>/<file name>``.
 
     A large export may also be a folder of that name with part files in it, each starting with the header, the way
-    Spark and other parallel writers deliver one.
+    Spark and other parallel writers deliver one. A writer that delivers many files at once may put them in a folder
+    of their own, partitioned by name: ``<folder>/<entity>/<any name>/file_name=<file name>``.
     """
 
     spark: SparkSession
@@ -95,13 +96,16 @@ class LandingArea:
         return self._lines([self._pattern(entity) for entity in self.entities()])
 
     def opening_lines(self, entities: list[str] | None = None, sample: float | None = None) -> CsvLines:
-        """The lines of the entities' opening files, optionally with only a repeatable sample of the records."""
-        patterns = [
-            self._pattern(entity, opening_file(entity))
-            for entity in (self.entities() if entities is None else entities)
-            if filesystem.exists(self.spark, filesystem.join_path(self.folder, entity, opening_file(entity)))
-        ]
-        return self._lines(patterns, sample)
+        """The lines of the entities' opening files, optionally with only a sample of the records.
+
+        The sample is drawn by a hash of each record's text, so it does not depend on how the files are split.
+        """
+        patterns = []
+        for entity in self.entities() if entities is None else entities:
+            partition = filesystem.partition_name(self.spark, "file_name", opening_file(entity))
+            patterns.append(self._pattern(entity, opening_file(entity)))
+            patterns.append(filesystem.join_path(self._pattern(entity), "*", filesystem.literal_path(partition)))
+        return self._lines([pattern for pattern in patterns if filesystem.matches_any(self.spark, pattern)], sample)
 
     def _lines(self, patterns: list[str], sample: float | None = None) -> CsvLines:
         if not patterns:
@@ -111,7 +115,7 @@ class LandingArea:
         scan = self.spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(patterns)
         records = scan.select(*file, "line_text")
         if sample is not None:
-            records = records.sample(sample, _SAMPLE_SEED)
+            records = records.where(F.pmod(F.xxhash64("line_text"), F.lit(_SAMPLE_STEPS)) < sample * _SAMPLE_STEPS)
 
         text = self.spark.read.text(patterns, recursiveFileLookup=True)
         first_splits = text.where(F.col("_metadata.file_block_start") == 0).select(
@@ -129,11 +133,15 @@ class LandingArea:
         return filesystem.literal_path(filesystem.join_path(self.folder, *names))
 
     def _file_name(self) -> Column:
-        return self._path_segment(1)
+        deeper = self._path_segment(2)
+        in_partition = _unescaped(F.substring_index(deeper, "=", -1))
+        return F.when(deeper.startswith("file_name="), in_partition).otherwise(self._path_segment(1))
 
     def _path_segment(self, level: int) -> Column:
         """The name of the folder or file, ``level`` steps below the entity folders, that a row was read from."""
         position = filesystem.qualified(self.spark, self.folder).count("/") + 2 + level
-        encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", position), "/", -1)
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+        return _unescaped(F.substring_index(F.substring_index("_metadata.file_path", "/", position), "/", -1))
+
+
+def _unescaped(name: Column) -> Column:
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokehouse.storage import filesystem
 from spokehouse.storage.targets import Table
 
 _POLL_SECONDS = 0.01
+# A query runs its first batch at once, and the next only after its interval.
+_NEVER_AGAIN = "365000 days"
 
 
 @dataclass(frozen=True)
@@ -40,15 +42,22 @@ class StreamRun:
             writer = writer.option("path", table.location)
         return writer.toTable(table.name, table.format, "append")
 
+    def was_interrupted(self, spark: SparkSession) -> bool:
+        """Whether the last run began a batch without completing it, so that the next one repeats that batch first."""
+        offsets, commits = (filesystem.join_path(self.checkpoint_dir, log) for log in ("offsets", "commits"))
+        begun = filesystem.list_names(spark, offsets) if filesystem.exists(spark, offsets) else []
+        return bool(begun) and not filesystem.exists(spark, filesystem.join_path(commits, max(begun, key=int)))
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint_dir)
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
 
-def stop_after(query: StreamingQuery, batches: int) -> None:
-    """Wait until a query has committed some batches or has ended, then stop it, abandoning the batch under way."""
+def run_one_batch(start: Callable[[StreamRun], StreamingQuery], checkpoint_dir: str) -> None:
+    """Start a job, let it commit exactly one batch if any data waits, and stop it."""
+    query = start(StreamRun(checkpoint_dir, _NEVER_AGAIN))
     try:
-        while not query.awaitTermination(_POLL_SECONDS) and len(query.recentProgress) < batches:
+        while not query.awaitTermination(_POLL_SECONDS) and not query.status["message"].startswith("Waiting"):
             continue
     finally:
         query.stop()

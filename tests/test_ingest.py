@@ -47,7 +47,7 @@ def test_a_stopped_load_shows_whole_batches_only_and_resumes(loader, landing):
         deliver(landing, "brands", f"{number}.csv", f"{number},A", f"{number},B")
     stopped = loader.load("brands", LoadOptions(max_files_per_batch=1), max_batches=2)
     per_file = [row["count"] for row in stopped.groupBy("brand_id").count().collect()]
-    assert 2 <= len(per_file) < 8 and set(per_file) == {2}
+    assert len(per_file) == 2 and set(per_file) == {2}
     assert_same_rows(loader.load("brands").drop(INGESTED_AT), [(n, name) for n in range(8) for name in "AB"])
 
 
@@ -108,7 +108,8 @@ def test_a_schema_is_inferred_in_the_first_load_only(loader, landing):
     loader.load("events")
     opening.write_text("")
     deliver(landing, "events", "more.csv", "2,theirs,0.25", header="id,ingested_at,rate")
-    assert_same_rows(loader.load("events").drop(INGESTED_AT), [(1, 0.5), (2, 0.25)])
+    assert_same_rows(loader.load("events").drop(INGESTED_AT), [(1, "theirs", 0.5), (2, "theirs", 0.25)])
+    assert loader.load("events", max_batches=1).columns == ["id", "own_ingested_at", "rate", INGESTED_AT]
 
 
 def test_tables_with_inferred_schemas_are_found_again_unchanged(loader, landing):
@@ -134,7 +135,7 @@ def test_a_failing_entity_fails_the_run_after_the_others_have_loaded(house, land
 def test_files_restored_in_parts_hold_the_archived_lines(spark, sample_dir):
     archive = Dataset(spark, sample_dir).archive(F.col("entity").isin("products", "customers"))
     area = archive.restore(lines_per_part=20).land()
-    assert len(list(Path(area.folder, "customers", "customers.csv").rglob("part-*"))) > 2
+    assert len(list(Path(area.folder, "customers").glob("*/file_name=customers.csv/*/part-*"))) > 2
     assert_same_rows(area.lines().headers, archive.lines().headers)
     assert_same_rows(area.lines().records, archive.lines().records)
 
@@ -147,6 +148,22 @@ def test_header_is_found_in_a_file_that_is_read_in_splits(spark, landing, config
     assert lines.records.count() == 200
 
 
+def test_the_sample_does_not_depend_on_how_a_file_is_split(spark, landing, configure):
+    deliver(landing, "events", "events.csv", *map(str, range(1000)), header="No")
+    area = LandingArea(spark, str(landing))
+    whole = area.opening_lines(sample=0.3).records.collect()
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    assert 250 < len(whole) < 350
+    assert_same_rows(area.opening_lines(sample=0.3).records, whole)
+
+
+def test_in_a_backlog_the_later_file_wins(house, landing, tmp_path):
+    deliver_opening_files(landing)
+    for second, name in enumerate(("Zenith", "Apex")):
+        os.utime(deliver(landing, "brands", f"{name}.csv", f"1,{name}"), (0, 1e9 + second))
+    assert run_layers(house, str(landing), str(tmp_path / "checkpoints"))["dim_products"].first().brand_name == "Apex"
+
+
 def test_accepted_and_quarantined_records_add_up(spark, house, edge_dir):
     lines = Dataset(spark, edge_dir).archive().lines()
     damaged = audit.quarantine(lines, house.bronze).agg(F.sum("record_count")).first()[0]
