@@ -40,15 +40,23 @@ def customer_value(sales: DataFrame) -> DataFrame:
     Sales are reduced to orders first, which spreads even the busiest customer over all tasks and makes the order
     count exact without a distinct aggregate. Simple lifetime value is order value times frequency.
     """
-    orders = sales.groupBy("order_id", "customer_id").agg(
-        F.sum("net_amount").alias("order_value"), F.max("order_date").alias("order_date")
-    )
-    revenue, purchases = F.sum("order_value"), F.count("order_id")
+    return customer_totals(_per_order(sales, "customer_id"))
+
+
+def partial_totals(sales: DataFrame, *keys: str) -> DataFrame:
+    """The ``net_amount``, number of ``orders`` and ``last_date`` per group. They add up if no order is in two groups."""
+    totals = F.sum("net_amount"), F.sum("orders"), F.max("last_date")
+    return _per_order(sales, *keys).groupBy(*keys).agg(*totals).toDF(*keys, "net_amount", "orders", "last_date")
+
+
+def customer_totals(partials: DataFrame) -> DataFrame:
+    """:func:`customer_value` from :func:`partial_totals`."""
+    revenue, purchases = F.sum("net_amount"), F.sum("orders")
     average = F.try_divide(revenue, purchases)
-    return orders.groupBy("customer_id").agg(
+    return partials.groupBy("customer_id").agg(
         revenue.alias("total_revenue"),
         purchases.alias("purchase_count"),
-        F.max("order_date").alias("last_purchase_date"),
+        F.max("last_date").alias("last_purchase_date"),
         average.alias("avg_order_value"),
         (average * purchases).alias("ltv"),
     )
@@ -59,5 +67,11 @@ def described_customer_value(sales: DataFrame, customers: DataFrame) -> DataFram
     return customer_value(sales).join(customers, "customer_id", "left")
 
 
+def _per_order(sales: DataFrame, *keys: str) -> DataFrame:
+    orders = sales.groupBy("order_id", *keys)
+    orders = orders.agg(F.sum("net_amount").alias("net_amount"), F.max("order_date").alias("last_date"))
+    return orders.withColumn("orders", F.isnotnull("order_id").cast("int"))
+
+
 def _revenue_by(sales: DataFrame, key: str, name: str) -> DataFrame:
     return sales.groupBy(key).agg(F.sum("net_amount").alias(name))

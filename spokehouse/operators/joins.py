@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -46,12 +46,21 @@ def with_known_id(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFr
     The rows stay where they are whenever one of two lists is short. Few parents are broadcast. With many, the ids that
     point to nothing are staged instead: as a rule they are few, and Spark broadcasts them if they measure small.
     """
+    return known_id_filter(parents, id_column)(rows)
+
+
+def known_id_filter(parents: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+    """:func:`with_known_id` for many batches of rows, with the parents counted once."""
     ids = parents.select(id_column)
     if ids.count() <= MAX_BROADCAST_IDS:
-        return rows.join(F.broadcast(ids), id_column, "left_semi")
-    identified = rows.where(F.isnotnull(id_column))
-    unknown = stage(identified.select(id_column).distinct().join(ids.distinct(), id_column, "left_anti"))
-    return lookup(identified, unknown, id_column, "left_anti")
+        return lambda rows: rows.join(F.broadcast(ids), id_column, "left_semi")
+
+    def without_unknown(rows: DataFrame) -> DataFrame:
+        identified = rows.where(F.isnotnull(id_column))
+        unknown = stage(identified.select(id_column).distinct().join(ids.distinct(), id_column, "left_anti"))
+        return lookup(identified, unknown, id_column, "left_anti")
+
+    return without_unknown
 
 
 def _filter_by(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:

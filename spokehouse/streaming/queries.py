@@ -16,7 +16,7 @@ from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
 from spokehouse.marts import star
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.replay import Replay
-from spokehouse.storage.scratch import Scratch, stage
+from spokehouse.storage.scratch import Scratch
 from spokehouse.streaming import feeds, tables
 from spokehouse.streaming.runner import StreamRun
 
@@ -99,9 +99,12 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customer value current as orders stream in, including corrections that move one to another customer."""
-    data, house, run = _setting(spark, data_dir)
-    orders, amounts = side_by_side(
-        spark, lambda: Replay(data.raw("orders"), INGESTED_AT), lambda: stage(data.sales().per_order("order_id"))
+    data, house, run = _setting(spark, data_dir, by_order=True)
+    amounts = house.silver.create().table("order_amounts", house.silver.layouts["orders"])
+    orders, _ = side_by_side(
+        spark,
+        lambda: Replay(data.raw("orders"), INGESTED_AT),
+        lambda: amounts.create(data.sales().per_order("order_id")),
     )
     while orders.remaining:
         tables.maintain_customer_value(orders.release(), amounts, house, run).awaitTermination()

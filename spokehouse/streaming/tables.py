@@ -1,13 +1,14 @@
 """Streaming jobs that keep silver and gold tables current as raw rows arrive.
 
 A correction may come years after the row it corrects, so no watermark could bound these jobs' state. The gold jobs
-append every version they receive to a table instead, and recompute from it only the orders, days or customers
-that a batch concerns. Appending rewrites nothing, and versions that a repeated batch appends twice fall away with all
-other copies. Whatever the order and boundaries of the batches, the result equals a rebuild from all rows.
+merge what they receive into tables of current rows instead, and recompute from those only the orders, days or customers
+that a batch concerns. A repeated batch therefore stores nothing new. Whatever the order and boundaries of the batches,
+the result equals a rebuild from all rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,36 +16,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.changes.refresh import order_days, refresh_days
-from spokehouse.cleaning.clean import clean_increment, current_columns
+from spokehouse.changes.rollups import Rollup
+from spokehouse.cleaning.clean import apply_rules, clean_increment
 from spokehouse.concurrency import run_concurrently, side_by_side
-from spokehouse.entities import INGESTED_AT, ORDER_ITEMS, ORDERS, Entity
+from spokehouse.entities import ENTITIES, INGESTED_AT, ORDER_ITEMS, ORDERS, Entity
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.marts import kpis, star
-from spokehouse.marts.raw_sales import RawSales
-from spokehouse.operators.joins import lookup, union_all, within
-from spokehouse.operators.latest import columns_to_decide, latest_by_key
-from spokehouse.storage.footprint import Footprint, read_matching
+from spokehouse.operators.joins import known_id_filter, lookup, outside, union_all
+from spokehouse.operators.latest import columns_to_decide, latest_by_key, precedence
+from spokehouse.operators.merge import MergeRule, effective_changes, latest_changes, replacements, superseded
+from spokehouse.storage.footprint import Footprint
 from spokehouse.storage.partitioning import by_key_range, by_month
 from spokehouse.storage.scratch import Scratch
 from spokehouse.storage.targets import Target
-from spokehouse.storage.upsert import replace_rows, upsert
+from spokehouse.storage.upsert import apply_changes, upsert
 from spokehouse.streaming.runner import StreamRun
 
 # A fact that is maintained line by line also needs the line number.
 MAINTAINED_FACT = (*star.FACT_SALES[:2], "order_item_id", *star.FACT_SALES[2:])
 
-# From this many orders per stored customer on, finding the customers that a batch concerns costs more than it saves.
-REBUILD_SHARE = 0.1
 
-_VALUE_COLUMNS = ("customer_id", "order_date")
-
-
-def maintain_silver(raw: DataFrame, entity: Entity, house: Lakehouse, run: StreamRun) -> StreamingQuery:
-    """Clean each batch of an entity's raw rows and merge it into the entity's silver table."""
+def maintain_silver(
+    raw: DataFrame,
+    entity: Entity,
+    house: Lakehouse,
+    run: StreamRun,
+    before_merge: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Clean each batch of an entity's raw rows, show it to ``before_merge``, and merge it into the silver table."""
     table = house.silver.create().table(entity.name)
 
     def apply(batch: DataFrame) -> None:
         rows, rule = clean_increment(batch, entity)
+        if before_merge:
+            before_merge(rows)
         upsert(rows, table, rule)
 
     return run.each_batch(raw, apply)
@@ -55,28 +60,30 @@ def maintain_sales_fact(
 ) -> StreamingQuery:
     """Keep ``fact_sales`` current from independent streams of raw orders and raw order lines; products are static.
 
-    The versions are partitioned like the fact, by ranges of orders. A small batch recomputes just its own orders; a
-    large one rebuilds the ranges it touches, which takes one shuffle where picking its orders out would take three.
-    A line whose order has not arrived waits among the versions, and enters the fact with the batch that brings the
-    order. Both streams run as one query, so the fact has a single writer and checkpoint.
+    The current orders and lines are partitioned like the fact, by ranges of orders, and a batch reads and rewrites only
+    its own. A line whose order has not arrived waits among the current lines, and enters the fact with the batch that
+    brings the order. Both streams run as one query, so the fact has a single writer and checkpoint.
     """
     streams = {"order_items": raw_order_items, "orders": raw_orders}
     fact = house.gold.create().table("fact_sales")
-    if fact.partitioning and fact.partitioning.source != "order_id":
+    if fact.partitioning and fact.partitioning.sources != ["order_id"]:
         raise ValueError(f"{fact.name} must be partitioned by order_id, which lines and orders have in common")
-    versions = {name: house.silver.create().table(f"{name}_versions", fact.partitioning) for name in streams}
+    current = {name: house.silver.create().table(f"current_{name}", fact.partitioning) for name in streams}
+    of_known_products = known_id_filter(products, "product_id")
+
+    def merge(name: str, batch: DataFrame, touched: Footprint) -> None:
+        table, rows = current[name], batch.where(F.isnotnull(name)).select(f"{name}.*")
+        rows = of_known_products(rows).select(*rows.columns) if name == "order_items" else rows
+        rows = rows.unionByName(touched.covered(table)) if table.exists() else rows
+        touched.overwrite(table, latest_by_key(rows, ENTITIES[name].keys, [INGESTED_AT]))
 
     def apply(batch: DataFrame) -> None:
         order_ids = batch.select(F.coalesce(*(f"{name}.order_id" for name in streams)).alias("order_id"))
         touched = Footprint.measure(order_ids, fact)
-        appends = {
-            name: partial(table.append, batch.where(F.isnotnull(name)).select(f"{name}.*"), touched.partitions)
-            for name, table in versions.items()
-        }
-        run_concurrently(fact.spark, appends)
-
-        sales = RawSales(touched.covered(versions["order_items"]), touched.covered(versions["orders"]), products)
-        touched.overwrite(fact, sales.lines().select(*MAINTAINED_FACT))
+        run_concurrently(fact.spark, {name: partial(merge, name, batch, touched) for name in streams})
+        headers = star.order_headers(apply_rules(touched.covered(current["orders"]), ORDERS))
+        sales = lookup(star.with_amounts(touched.covered(current["order_items"])), headers, "order_id", "inner")
+        touched.overwrite(fact, sales.select(*MAINTAINED_FACT))
 
     return run.each_batch(union_all(raw.select(F.struct("*").alias(name)) for name, raw in streams.items()), apply)
 
@@ -86,63 +93,56 @@ def maintain_daily_revenue(
 ) -> StreamingQuery:
     """Keep ``kpi_daily_revenue`` current from a stream of raw order lines; cleaned orders and products are static.
 
-    A batch looks its dates up in the partitions of ``orders`` that hold its own orders. Line versions are stored with
-    that date and by month, so a day is recomputed from its own month alone.
+    A batch looks its dates up in the partitions of ``orders`` that hold its own orders. The current lines are stored
+    with that date and by month, so a day is recomputed from its own month alone.
     """
-    versions = house.silver.create().table("dated_line_versions", by_month("order_date", "order_month"))
+    lines = house.silver.create().table("current_dated_lines", by_month("order_date", "order_month"))
     revenue = house.gold.create().table("kpi_daily_revenue")
+    of_known_products = known_id_filter(products, "product_id")
+    # All versions of a line share their date. As part of the key, it tells the month in which to look for the others.
+    rule = _latest_load_wins(raw_order_items.columns, [*ORDER_ITEMS.keys, "order_date"])
 
     def apply(batch: DataFrame) -> None:
-        order_ids = batch.select("order_id")
-        dates = Footprint.measure(order_ids, orders).covered(orders).select("order_id", "order_date")
-        arrived = lookup(star.of_known_products(batch, products), dates, "order_id", "inner")
-        concerned = dates.join(order_ids.distinct(), "order_id", "left_semi")
-        days, _ = side_by_side(versions.spark, lambda: order_days(concerned), lambda: versions.append(arrived))
-
+        dates = Footprint.measure(batch.select("order_id"), orders).covered(orders).select("order_id", "order_date")
+        with Scratch(lines.spark) as scratch:
+            arrived = scratch.stage(lookup(of_known_products(batch), dates, "order_id", "inner"))
+            days, _ = side_by_side(lines.spark, lambda: order_days(arrived), lambda: upsert(arrived, lines, rule))
         months = {day and day.replace(day=1) for day in days}
-        # All versions of a line share their date. As part of the key, it is filtered on before they are compared.
-        lines = latest_by_key(versions.read(months), [*ORDER_ITEMS.keys, "order_date"], [INGESTED_AT])
-        refresh_days(revenue, star.with_amounts(lines), days)
+        refresh_days(revenue, star.with_amounts(lines.read(months)), days)
 
     return run.each_batch(raw_order_items, apply)
 
 
 def maintain_customer_value(
-    raw_orders: DataFrame,
-    order_amounts: DataFrame,
-    house: Lakehouse,
-    run: StreamRun,
-    rebuild_share: float = REBUILD_SHARE,
+    raw_orders: DataFrame, order_amounts: Target, house: Lakehouse, run: StreamRun
 ) -> StreamingQuery:
-    """Keep the measures of ``customer_ltv`` current from a stream of raw orders; their amounts are static.
+    """Keep the measures of ``customer_ltv`` current from a stream of raw orders; their ``net_amount`` is static.
 
-    A correction can move an order to another customer, so a batch concerns everyone who is named in any version of
-    its orders. A customer who is left without orders disappears. After a batch of ``rebuild_share`` or more orders per
-    stored customer, such as a backlog, all customers are recomputed in one pass instead.
+    A correction can move an order to another customer, so a batch concerns both the one it had and the one it gets. A
+    customer who is left without orders disappears. The current orders are written last: a batch that fails half way
+    finds the same changes when it comes again.
     """
-    versions = house.silver.create().table("buyer_order_versions", by_key_range("order_id"))
-    value = house.gold.create().table("customer_ltv")
+    ranges = order_amounts.partitioning if order_amounts.is_placed_by(ORDERS.keys) else by_key_range("order_id")
+    orders = house.silver.create().table("current_buyer_orders", ranges)
+    value = Rollup(house.gold.create(), "customer_ltv", "customer_id", ranges, kpis.customer_totals)
+    needed = columns_to_decide(raw_orders.columns, ORDERS.keys, [INGESTED_AT], ("customer_id", "order_date"))
+    rule = _latest_load_wins(needed, ORDERS.keys)
 
-    def value_of(order_versions: DataFrame) -> DataFrame:
-        orders = current_columns(order_versions, ORDERS, _VALUE_COLUMNS)
-        return kpis.customer_value(orders.join(order_amounts.select("order_id", "net_amount"), "order_id"))
+    def apply(batch: DataFrame) -> None:
+        touched = Footprint.measure(batch.select("order_id"), order_amounts)
+        amounts = touched.covered(order_amounts).select("order_id", "net_amount")
+        arrived = latest_changes(batch, rule).join(amounts, "order_id")
+        stored = orders.read(touched.partitions) if orders.exists() else arrived.limit(0)
+        with Scratch(orders.spark) as scratch:
+            changes = scratch.stage(effective_changes(stored, arrived, rule, keep=["customer_id"]))
+            before, after = superseded(changes), replacements(changes)
+            sales = apply_rules(outside(stored, before).unionByName(after), ORDERS)
+            value.refresh(union_all([before, after]), sales)
+            apply_changes(changes, orders)
 
-    def refresh_customers_of(batch: DataFrame, scratch: Scratch) -> None:
-        def all_versions_of(orders: DataFrame) -> DataFrame:
-            return read_matching(versions, scratch.stage(orders.select("order_id").distinct()), ["order_id"])
+    return run.each_batch(raw_orders.select(*needed), apply)
 
-        concerned = scratch.stage(all_versions_of(batch).select("customer_id").distinct())
-        fresh = value_of(all_versions_of(within(versions.read(), concerned)))
-        replace_rows(value, concerned, scratch.stage(within(fresh, concerned)))
 
-    def apply(batch: DataFrame) -> None:
-        arrived = Footprint.measure(batch.select("order_id"), versions)
-        versions.append(batch, arrived.partitions)
-        if not value.exists() or arrived.count >= rebuild_share * value.read().count():
-            value.replace(value_of(versions.read()))
-        else:
-            with Scratch(value.spark) as scratch:
-                refresh_customers_of(batch, scratch)
-
-    needed = columns_to_decide(raw_orders.columns, ORDERS.keys, [INGESTED_AT], _VALUE_COLUMNS)
-    return run.each_batch(raw_orders.select(*needed), apply)
+def _latest_load_wins(columns: Sequence[str], keys: Sequence[str]) -> MergeRule:
+    version, *tie_breakers = precedence(columns, keys, [INGESTED_AT])
+    return MergeRule(keys, version, tie_breakers, null_keys_match=True)

@@ -1,10 +1,10 @@
 """Streamed tables end up equal to a rebuild, whatever the order of batches and wherever a run fails."""
 
-import math
 from datetime import datetime
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from spokehouse.marts import star
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.replay import Replay
 from spokehouse.sql_specs import sql_spec
-from spokehouse.storage.scratch import stage
-from spokehouse.storage.targets import Table
+from spokehouse.storage.partitioning import by_key_range
+from spokehouse.storage.targets import Table, Target
 from spokehouse.streaming import feeds, tables
 from spokehouse.streaming.runner import StreamRun
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -110,13 +110,44 @@ def test_daily_revenue_from_scattered_batches(data, house, run, send, survive_fa
 
 
 def test_customer_value_from_scattered_batches(data, house, run, send, survive_failures):
-    amounts = stage(data.sales().per_order("order_id"))
+    amounts = house.silver.create().table("order_amounts", by_key_range("order_id", bits=4, folders=4))
+    amounts.create(data.sales().per_order("order_id"))
     for batch in scattered(data.raw("orders")):
         stream = send(batch)
-        survive_failures(lambda: tables.maintain_customer_value(stream, amounts, house, run, rebuild_share=math.inf))
+        survive_failures(lambda: tables.maintain_customer_value(stream, amounts, house, run))
     assert_matches_sql(house.gold.read("customer_ltv"), sql_spec("customer_value"), data.folder)
 
 
+@pytest.mark.parametrize("job", ["sales", "revenue", "value"])
+def test_a_repeated_batch_adds_no_state_and_one_order_touches_only_its_ranges(data, run, send, monkeypatch, job):
+    ranges = by_key_range("order_id", bits=4, folders=4)
+    house = Lakehouse.isolated(data.spark, {"fact_sales": ranges})
+    static, products = house.bronze.create().table("sold_orders", ranges), data.raw("products")
+    static.create(data.sales().per_order("order_date"))
+    starts = {
+        "sales": lambda orders, lines: tables.maintain_sales_fact(orders, lines, products, house, run),
+        "revenue": lambda _, lines: tables.maintain_daily_revenue(lines, static, products, house, run),
+        "value": lambda orders, _: tables.maintain_customer_value(orders, static, house, run),
+    }
+
+    def state_after(change) -> dict[Path, int]:
+        starts[job](*(send(change(data.raw(name)), name) for name in ("orders", "order_items"))).awaitTermination()
+        return {path: pq.read_metadata(path).num_rows for path in Path(house.silver.location).rglob("*.parquet")}
+
+    def read_some(table, partitions=None, read=Target.read):
+        assert table.partitioning != ranges or len(partitions) <= 1, table.name
+        return read(table, partitions)
+
+    first, repeated = state_after(lambda rows: rows), state_after(lambda rows: rows)
+    assert sum(repeated.values()) == sum(first.values())
+    one_order = F.col("order_id") == static.read().agg(F.max("order_id")).first()[0]
+    monkeypatch.setattr(Target, "read", read_some)
+    later = F.expr("ingested_at + INTERVAL 9 YEARS")
+    corrected = state_after(lambda rows: rows.where(one_order).withColumn("ingested_at", later))
+    rewritten = {path.parent for path in corrected.keys() - repeated.keys()}
+    assert rewritten and len(rewritten) == len({folder.parent for folder in rewritten})
+
+
 def test_redeliveries_are_dropped_and_old_messages_forgotten(frame, house, run, send):
     table = house.silver.create().table("messages")
 
