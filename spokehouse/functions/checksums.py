@@ -7,5 +7,9 @@ from pyspark.sql import functions as F
 
 
 def checksum(*columns: Column | str) -> Column:
-    """An aggregate that is equal for equal rows in any order, and otherwise differs but for a 64-bit collision."""
-    return F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
+    """An aggregate that is equal for equal rows in any order, and otherwise differs but for a 64-bit collision.
+
+    Spark's hash skips nulls, so each column is followed by whether it is null.
+    """
+    parts = (part for column in columns for part in (column, F.isnull(column)))
+    return F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))

@@ -1,40 +1,58 @@
 """Run the three layers by merging what is new, for histories too large to rebuild on every run.
 
 The tables end up with the rows that a rebuild gives. The lakehouse should be opened with ``MERGE_LAYOUTS``, so that a
-merge rewrites only the ranges of ids that it touches.
+run reads and rewrites only the ranges of ids that its files touch. The silver merge notes those ranges before it
+changes them, and the gold update forgets them only when it is complete, so a run that fails is finished by the next.
 """
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.cleaning.clean import clean_increment
-from spokehouse.concurrency import run_concurrently
-from spokehouse.entities import ENTITIES, PROCESSED_AT, Entity
-from spokehouse.ingest.load import BronzeLoader, LoadOptions, read_bronze, stream_bronze
+from spokehouse.changes.rollups import Rollup
+from spokehouse.cleaning.clean import clean_increment, raw_copies
+from spokehouse.concurrency import run_concurrently, side_by_side
+from spokehouse.entities import CUSTOMERS, ENTITIES, Entity
+from spokehouse.ingest.load import TRACE_COLUMNS, LoadOptions, load_landing_area, read_records, stream_bronze
 from spokehouse.lakehouse import Lakehouse
-from spokehouse.marts import star
-from spokehouse.operators.joins import union_all
-from spokehouse.plans.layers import describing_tables, kpi_tables, read_silver
-from spokehouse.sources.landing import LandingArea
+from spokehouse.marts import kpis, star
+from spokehouse.operators.joins import lookup
 from spokehouse.storage.filesystem import join_path
-from spokehouse.storage.footprint import partitions_of
-from spokehouse.storage.scratch import Scratch
+from spokehouse.storage.footprint import read_matching
 from spokehouse.streaming.runner import StreamRun
 from spokehouse.streaming.tables import maintain_silver
 
-# The gold table that tells, per range of orders, which state of the silver tables the sales fact was built from.
-STAMPS_TABLE = "fact_sales_stamps"
+# In silver: each ``entity`` and ``partition`` that was merged into since the last gold update. Null stands for all.
+PENDING_PARTITIONS = "pending_partitions"
+# In gold: the ids of the order lines whose product is unknown so far.
+WAITING_LINES = "lines_awaiting_product"
+# In gold: the keys of sales that have left the fact, until they have also left the KPIs.
+REPLACED_SALES = "replaced_sales"
+
+# The gold tables that describe silver rows one by one: how each is built, and from which entities, its own first.
+_DESCRIPTIONS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    "fact_inventory": (star.inventory_fact, ("stocks",)),
+    "dim_products": (star.product_dimension, ("products", "brands", "categories")),
+    "dim_customers": (star.customer_dimension, ("customers",)),
+    "dim_stores": (star.store_dimension, ("stores",)),
+    "dim_staffs": (star.staff_dimension, ("staffs",)),
+}
+_SALES_TABLES = ("fact_sales", "kpi_daily_revenue", "kpi_top_products", "customer_ltv")
+_SALE_KEYS = ("order_id", "order_date", "product_id", "customer_id")
+
+Pending = Mapping[str, set | None]
 
 
 def merge_layers(
     house: Lakehouse, landing_dir: str, checkpoint_dir: str, options: LoadOptions = LoadOptions()
 ) -> dict[str, DataFrame]:
     """Load new files into bronze, merge their rows into silver, update gold, and return the gold tables by name."""
-    BronzeLoader(LandingArea(house.bronze.spark, landing_dir), house.bronze, checkpoint_dir).load_all(options)
+    load_landing_area(house.bronze, landing_dir, checkpoint_dir, options)
     merge_silver(house, checkpoint_dir)
     return update_gold(house)
 
@@ -42,56 +60,92 @@ def merge_layers(
 def merge_silver(house: Lakehouse, checkpoint_dir: str) -> dict[str, DataFrame]:
     """Clean the bronze rows that are new since the last run, merge them into silver, and return the tables by name."""
     house.bronze.create()
-    house.silver.create()
+    pending, one_writer = house.silver.create().table(PENDING_PARTITIONS), threading.Lock()
 
     def merge(entity: Entity) -> DataFrame:
+        table = house.silver.table(entity.name)
+        is_ranged = table.is_placed_by(entity.keys) and table.partitioning.data_type == "int"
+        partition = table.partitioning.value() if is_ranged else F.lit(None).cast("int")
+
+        def note(rows: DataFrame) -> None:
+            with one_writer:
+                pending.append(rows.select(F.lit(entity.name).alias("entity"), partition.alias("partition")).distinct())
+
         # The hyphen keeps these checkpoints apart from those of the bronze tables, whose names never have one.
         run = StreamRun(join_path(checkpoint_dir, f"silver-{entity.name}"))
-        maintain_silver(stream_bronze(house.bronze, entity.name), entity, house, run).awaitTermination()
-        table = house.silver.table(entity.name)
+        arriving = stream_bronze(house.bronze, entity.name).drop(*TRACE_COLUMNS)
+        maintain_silver(arriving, entity, house, run, before_merge=note).awaitTermination()
         if not table.exists():
-            table.create(clean_increment(read_bronze(house.bronze, entity.name), entity)[0])
+            table.create(clean_increment(read_records(house.bronze, entity.name), entity)[0])
         return table.read()
 
     return run_concurrently(house.silver.spark, {name: partial(merge, entity) for name, entity in ENTITIES.items()})
 
 
 def update_gold(house: Lakehouse) -> dict[str, DataFrame]:
-    """Rebuild the out-of-date partitions of the sales fact, replace the other gold tables, and return all by name.
-
-    The KPIs scan a few columns of the stored fact; no order line outside those partitions is joined or written.
-    """
-    silver = read_silver(house)
-    fact = _update_sales_fact(house, silver["products"])
-    return {"fact_sales": fact} | house.gold.replace_tables(describing_tables(silver) | kpi_tables(fact, silver))
-
-
-def _update_sales_fact(house: Lakehouse, products: DataFrame) -> DataFrame:
-    """A partition is out of date if its orders or lines were merged into, or if a line's product has become known.
-
-    Both are told from tables that are written after the fact, so a run that fails finds the same partitions again.
-    """
-    order_items, orders = house.silver.table("order_items"), house.silver.table("orders")
-    fact, built_from, old_products = map(house.gold.create().table, ("fact_sales", STAMPS_TABLE, "dim_products"))
+    """Carry the pending partitions of silver into the gold tables, and return those by name. Missing ones are built."""
+    house.gold.create()
+    notes = house.silver.create().table(PENDING_PARTITIONS)
+    # One row per folder of the silver tables, at most.
+    noted = notes.read().distinct().collect() if notes.exists() else []
+    touched = {name: {row.partition for row in noted if row.entity == name} for name in ENTITIES}
+    pending = {name: None if None in partitions else partitions for name, partitions in touched.items()}
+    updates = {name: partial(_update_description, house, name, pending) for name in _DESCRIPTIONS}
+    run_concurrently(house.gold.spark, {"sales": partial(_update_sales, house, pending), **updates})
+    if noted:
+        notes.replace(notes.read().limit(0))
+    return {name: house.gold.read(name) for name in (*_SALES_TABLES, *_DESCRIPTIONS)}
+
+
+def _update_description(house: Lakehouse, name: str, pending: Pending) -> None:
+    describe, (own, *others) = _DESCRIPTIONS[name]
+    table, source = house.gold.table(name), house.silver.table(own)
+    changed = [entity for entity in (own, *others) if pending[entity] != set()]
+    if changed or not table.exists():
+        in_step = changed == [own] and table.exists() and table.partitioning == source.partitioning
+        partitions = pending[own] if in_step else None
+        table.replace_partitions(describe(source.read(partitions), *map(house.silver.read, others)), partitions)
+
+
+def _update_sales(house: Lakehouse, pending: Pending) -> None:
+    """Rebuild the ranges of orders that were merged into, or that hold a line whose product has become known."""
+    order_items, orders, products = map(house.silver.table, ("order_items", "orders", "products"))
+    fact, replaced = house.gold.table("fact_sales"), house.gold.table(REPLACED_SALES)
     layout = fact.partitioning
-    if layout is None or layout.source != "order_id" or {order_items.partitioning, orders.partitioning} != {layout}:
+    if layout is None or layout.sources != ["order_id"] or {order_items.partitioning, orders.partitioning} != {layout}:
         raise ValueError("orders, order_items and fact_sales must share one partitioning by order_id")
-
-    def sales(partitions: set | None = None) -> DataFrame:
-        return star.sales_fact(star.sales_lines(order_items.read(partitions), orders.read(partitions), products))
-
-    with Scratch(fact.spark) as scratch:
-        latest = (table.per_partition(F.max(PROCESSED_AT).alias(PROCESSED_AT)) for table in (order_items, orders))
-        stamps = scratch.stage(union_all(latest))
-        if fact.exists() and built_from.exists() and old_products.exists():
-            outdated = {row[layout.column] for row in stamps.subtract(built_from.read()).collect()}
-            known_ids = old_products.read().select("product_id")
-            new_products = scratch.stage(products.select("product_id").subtract(known_ids))
-            waiting_lines = order_items.read().join(new_products, "product_id", "left_semi")
-            outdated.update(*partitions_of(fact, waiting_lines))
-            if outdated:
-                fact.rewrite(sales(outdated), outdated)
-        else:
-            fact.replace(sales())
-        built_from.replace(stamps)
-    return fact.read()
+    waiting, outdated = house.gold.table(WAITING_LINES, layout), None
+    is_built = waiting.exists() and all(house.gold.table(name).exists() for name in _SALES_TABLES)
+    if is_built and None not in (pending["orders"], pending["order_items"]):
+        released = lookup(waiting.read(), products.read(pending["products"]), "product_id", "left_semi")
+        outdated = pending["orders"].union(pending["order_items"], *fact.partitions_of(released))
+        if not outdated and pending["customers"] == set():
+            return
+
+    lines = order_items.read(outdated)
+    sales = star.sales_fact(star.sales_lines(lines, orders.read(outdated), products.read()))
+    replaced.append((fact.read(outdated) if fact.exists() else sales.limit(0)).select(*_SALE_KEYS))
+    fact.replace_partitions(sales, outdated)
+    sales = fact.read(outdated)
+    _update_kpis(house, replaced.read().unionByName(sales.select(*_SALE_KEYS)), sales, pending["customers"])
+    replaced.replace(replaced.read().limit(0))
+    unknown = lookup(lines.select("order_id", "product_id").dropna(), products.read(), "product_id", "left_anti")
+    waiting.replace_partitions(unknown, outdated)
+
+
+def _update_kpis(house: Lakehouse, changed: DataFrame, sales: DataFrame, customer_partitions: set | None) -> None:
+    customers, ranges = house.silver.table("customers"), house.gold.table("fact_sales").partitioning
+
+    def described_value(partials: DataFrame) -> DataFrame:
+        buyers = read_matching(customers, partials, ["customer_id"]).drop(*raw_copies(CUSTOMERS).values())
+        return kpis.customer_totals(partials).join(buyers, "customer_id", "left")
+
+    days = Rollup(house.gold, "kpi_daily_revenue", "order_date", ranges, kpis.daily_revenue)
+    products = Rollup(house.gold, "kpi_top_products", "product_id", ranges, kpis.product_sales)
+    value = Rollup(house.gold, "customer_ltv", "customer_id", ranges, described_value)
+    side_by_side(
+        house.gold.spark,
+        lambda: days.refresh(changed, sales),
+        lambda: products.refresh(changed, sales),
+        lambda: value.refresh(changed, sales, more_keys=customers.read(customer_partitions)),
+    )

@@ -5,58 +5,73 @@ A run that failed half way, a layer that was not rebuilt, and a table that someo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.entities import ENTITIES, INGESTED_AT, PROCESSED_AT
+from spokehouse.cleaning.clean import current_rows
+from spokehouse.entities import ENTITIES, PROCESSED_AT
 from spokehouse.functions.checksums import checksum
-from spokehouse.functions.money import finite, sum_or_zero
-from spokehouse.functions.names import lowercase_columns, quoted
-from spokehouse.ingest.load import read_bronze
+from spokehouse.functions.names import quoted
+from spokehouse.ingest.load import read_records
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.marts.star import SNAPSHOT_AT
 from spokehouse.operators.joins import union_all
-from spokehouse.plans.layers import kpi_tables, read_silver, star_tables
+from spokehouse.plans.layers import KPI_KEYS, kpi_tables, read_silver, star_tables
 
-# Sums of the same doubles differ by far less than this fraction, whatever the order they are added in.
-_SUMMATION_NOISE = 1e-10
+# Sums of the same amounts differ by far less than this fraction, or this many units, whatever their order.
+_RELATIVE_NOISE = 1e-9
+_ABSOLUTE_NOISE = 1e-5
 
 
 def reconcile(house: Lakehouse) -> DataFrame:
     """One row per silver and gold table: its ``expected_rows`` and ``stored_rows``, and whether its content ``agrees``.
 
-    A silver table must hold the latest load of every bronze key, and a gold table the rows that its sources give. Each
-    side is reduced to a few control totals where it lies, so the two are never joined.
+    A silver table must hold the current rows of its bronze table, and a gold table the rows that its sources give.
+    Every column but the time of the run is compared.
     """
-    silver, gold = read_silver(house), house.gold.create()
-    expected_gold = star_tables(silver) | kpi_tables(gold.read("fact_sales"), silver)
-    sides = [
-        *(_sides("silver", name, _latest_loads(house, name), stored) for name, stored in silver.items()),
-        *(_sides("gold", name, expected, gold.read(name)) for name, expected in expected_gold.items()),
-    ]
-    tables = union_all(sides).groupBy("layer", "table_name")
-    expected, stored = F.max("expected"), F.max("stored")
-    same_amounts = F.abs(expected.amounts - stored.amounts) <= _SUMMATION_NOISE * F.greatest(stored.amounts, F.lit(1))
-    return tables.agg(
-        expected.rows.alias("expected_rows"),
-        stored.rows.alias("stored_rows"),
-        ((expected.rows == stored.rows) & expected.checksum.eqNullSafe(stored.checksum) & same_amounts).alias("agrees"),
+    bronze, silver, gold = house.bronze.create(), read_silver(house), house.gold.create()
+    cleaned = {name: current_rows(read_records(bronze, name), entity) for name, entity in ENTITIES.items()}
+    derived = star_tables(silver) | kpi_tables(gold.read("fact_sales"), silver)
+    verdicts = {("silver", name): compare(rows, silver[name]) for name, rows in cleaned.items()}
+    verdicts |= {("gold", name): compare(rows, gold.read(name), KPI_KEYS.get(name)) for name, rows in derived.items()}
+    return union_all(
+        verdict.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
+        for (layer, name), verdict in verdicts.items()
     )
 
 
-def _latest_loads(house: Lakehouse, entity: str) -> DataFrame:
-    raw = lowercase_columns(read_bronze(house.bronze.create(), entity))
-    return raw.groupBy(*ENTITIES[entity].keys_in(raw.columns)).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
-
+def compare(expected: DataFrame, stored: DataFrame, summed_by: str | None = None) -> DataFrame:
+    """One row of ``expected_rows``, ``stored_rows`` and ``agrees``.
 
-def _sides(layer: str, table: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Two rows, one with the control totals as ``expected`` and one as ``stored``, over the columns of ``expected``."""
-    columns = expected.drop(PROCESSED_AT, SNAPSHOT_AT).dtypes
-    amounts = (F.zeroifnull(F.abs(finite(quoted(name)))) for name, kind in columns if kind == "double")
-    totals = F.struct(
+    Each side is reduced to a checksum of its exact values where it lies. In a table that is ``summed_by`` a key, the
+    doubles are sums, whose last bits vary from run to run. They are compared key by key, with a tolerance.
+    """
+    types = dict(expected.drop(PROCESSED_AT, SNAPSHOT_AT).dtypes)
+    keys = [summed_by] if summed_by else []
+    sums = [name for name, kind in types.items() if summed_by and kind == "double"]
+    digest = F.struct(
         F.count("*").alias("rows"),
-        checksum(*(quoted(name) for name, kind in columns if kind != "double")).alias("checksum"),
-        sum_or_zero(sum(amounts, F.lit(0.0))).alias("amounts"),
+        checksum(*(quoted(name) for name in types if name not in sums)).alias("checksum"),
+        *(F.sum(quoted(name)).alias(name) for name in sums),
     )
-    both = union_all([expected.agg(totals.alias("expected")), stored.agg(totals.alias("stored"))])
-    return both.withColumns({"layer": F.lit(layer), "table_name": F.lit(table)})
+    sides = {"expected": expected, "stored": stored}
+    both = union_all(rows.groupBy(*keys).agg(digest.alias(side)) for side, rows in sides.items())
+    wanted, found = F.col("expected"), F.col("stored")
+    tests = [wanted[name].eqNullSafe(found[name]) for name in ("rows", "checksum")]
+    tests += [_is_close(wanted[name], found[name]) for name in sums]
+    return (
+        both.groupBy(*keys)
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in sides))
+        .agg(
+            *(F.zeroifnull(F.sum(f"{side}.rows")).alias(f"{side}_rows") for side in sides),
+            (F.count_if(~reduce(and_, tests)) == 0).alias("agrees"),
+        )
+    )
+
+
+def _is_close(wanted: Column, found: Column) -> Column:
+    allowed = _ABSOLUTE_NOISE + _RELATIVE_NOISE * F.least(F.abs(wanted), F.abs(found))
+    return wanted.eqNullSafe(found) | (F.abs(wanted - found) <= allowed).eqNullSafe(True)

@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import JobsFailed
 from spokehouse.plans.layers import build_gold, build_silver
 from spokehouse.plans.merging import merge_layers
-from spokehouse.plans.reconciliation import reconcile
+from spokehouse.plans.reconciliation import compare, reconcile
 from spokehouse.sources.dataset import Dataset
-from spokehouse.storage.targets import Table
+from spokehouse.storage.targets import Table, Target
 from tests.comparison import assert_same_rows
 from tests.landed_files import deliver, deliver_opening_files
 
@@ -27,25 +28,34 @@ def test_a_merging_run_picks_up_waiting_lines_after_a_failure_and_leaves_other_o
     def run():
         return merge_layers(house, str(landing), str(tmp_path / "checkpoints"))["kpi_daily_revenue"]
 
-    def fact_files() -> set[Path]:
-        return set(Path(house.gold.location, "fact_sales").glob("*=0/*.parquet"))
+    def files_of_first_range() -> set[Path]:
+        layers = (Path(layer.location) for layer in (house.silver, house.gold))
+        return {path for layer in layers for path in layer.glob("*/order_id_range*=0/*.parquet")}
 
-    def fail(*_):
-        raise OSError("cluster lost")
+    def fail_on_revenue(table, *arguments, rewrite=Table.rewrite):
+        if table.name.endswith("kpi_daily_revenue"):
+            raise OSError("cluster lost")
+        rewrite(table, *arguments)
 
     deliver_opening_files(landing)
     deliver(landing, "orders", "more.csv", f"{SECOND_RANGE},7,4,2024-06-01,,,1,1")
     deliver(landing, "order_items", "more.csv", f"{SECOND_RANGE},1,4,1,20.0,0", f"{THIRD_RANGE},1,3,1,30.0,0")
     assert_same_rows(run(), [(date(2024, 5, 1), 10.0)])
-    first_range = fact_files()
+    first_range = files_of_first_range()
 
     deliver(landing, "products", "late.csv", "4,Bell,1,1,2024,20.0")
     deliver(landing, "orders", "late.csv", f"{THIRD_RANGE},7,4,2024-07-01,,,1,1")
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "rewrite", fail)
+    # While the files of the first range are unreadable, a run that touches them fails.
+    contents = {path: path.read_bytes() for path in first_range}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    with monkeypatch.context() as patch, pytest.raises(JobsFailed, match="cluster lost"):
+        patch.setattr(Table, "rewrite", fail_on_revenue)
         run()
     assert_same_rows(run(), [(date(2024, 5, 1), 10.0), (date(2024, 6, 1), 20.0), (date(2024, 7, 1), 30.0)])
-    assert first_range and fact_files() == first_range
+    assert len(first_range) >= 3 and files_of_first_range() == first_range
+    for path, content in contents.items():
+        path.write_bytes(content)
     assert differing_tables(house) == set()
 
 
@@ -61,3 +71,27 @@ def test_reconciliation_names_the_tables_that_were_changed_by_hand(spark, nan_di
     for name, edit in edits.items():
         house.gold.table(name).rewrite(edit(house.gold.read(name)))
     assert differing_tables(house) == set(edits)
+
+
+def test_reconciliation_sees_wrong_prices_that_gold_was_built_from(spark, edge_dir):
+    house = Dataset(spark, edge_dir).lakehouse()
+    lines = build_silver(house)["order_items"]
+    house.silver.replace("order_items", lines.withColumn("list_price", F.col("list_price") * 100))
+    build_gold(house)
+    assert differing_tables(house) == {"order_items"}
+
+
+@pytest.mark.parametrize("summed_by", [None, "key"])
+def test_comparison_ties_each_value_to_its_key_and_column(frame, summed_by):
+    def agrees(*stored) -> bool:
+        schema = "key int, first int, second int, amount double"
+        return compare(frame(right, schema), frame(stored, schema), summed_by).first().agrees
+
+    right = [(1, None, 5, 10.0), (None, 2, 2, 20.0)]
+    assert agrees(*reversed(right))
+    assert agrees((1, None, 5, 10.0 + 1e-12), right[1]) == bool(summed_by)
+    assert not agrees((1, None, 5, -10.0), right[1])
+    assert not agrees((1, None, 5, 20.0), (None, 2, 2, 10.0))
+    assert not agrees((1, 5, None, 10.0), right[1])
+    assert not agrees((1, None, 5, None), right[1])
+    assert not agrees((1, None, 5, float("nan")), right[1])
