@@ -9,9 +9,11 @@ from spokehouse.cleaning.clean import clean
 from spokehouse.concurrency import side_by_side
 from spokehouse.entities import CUSTOMERS, PROCESSED_AT
 from spokehouse.functions.dates import wall_time
-from spokehouse.lakehouse import Lakehouse
-from spokehouse.marts import history, kpis, star
+from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
+from spokehouse.marts import history, kpis, star, surrogates
+from spokehouse.operators.joins import union_all
 from spokehouse.sources.dataset import Dataset
+from spokehouse.storage.scratch import stage
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,9 @@ def fact_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_star_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact and its four dimensions as one wide table for dashboards."""
     data = Dataset(spark, data_dir)
-    dimensions = (_product_dimension(data), data.current("customers"), data.current("stores"), data.current("staffs"))
-    return _gold_table("sales_star_extract", star.flattened_sales(data.sales().lines_of_any_product(), *dimensions))
+    dimensions = data.current("customers"), data.current("stores"), data.current("staffs")
+    lines = data.sales().described_lines(lambda orders: star.described_orders(orders, *dimensions))
+    return _gold_table("sales_star_extract", star.flattened_sales(lines, _product_dimension(data)))
 
 
 def kpi_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +111,27 @@ def revenue_by_state_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.revenue_by_state(data.sales().per_order("customer_id", "order_date"), data.raw("customers"))
 
 
+def star_surrogate_keys(
+    spark: SparkSession, data_dir: str, runs_as_of: tuple[str | None, ...] = ("2024-07-01", None)
+) -> DataFrame:
+    """Load a star schema with generated keys in several runs, and return its members with their sales after each.
+
+    Each run sees the raw rows that were loaded before its entry in ``runs_as_of``, or all of them for ``None``.
+    """
+    layouts = {name: MERGE_LAYOUTS[name] for name in ("dim_customers", "dim_products")}
+    gold, members = Lakehouse.isolated(spark, layouts).gold, []
+    for run_no, data in enumerate(map(Dataset(spark, data_dir).as_of, runs_as_of), start=1):
+        dimensions = {
+            "dim_customers": star.customer_dimension(data.current("customers")),
+            "dim_products": _product_dimension(data),
+            "dim_staffs": star.staff_dimension(data.current("staffs")),
+            "dim_stores": star.store_dimension(data.current("stores")),
+        }
+        surrogates.load_keyed_star(gold, dimensions, star.sales_fact(data.sales().lines()))
+        members.append(stage(surrogates.sales_by_member(gold).select(F.lit(run_no).alias("run_no"), "*")))
+    return union_all(members)
+
+
 def _product_dimension(data: Dataset) -> DataFrame:
     return star.product_dimension(data.current("products"), data.current("brands"), data.current("categories"))
 

@@ -37,6 +37,11 @@ class RawSales:
         """:meth:`lines` without the check of the product, for callers that join the products anyway."""
         return self._cleaned(self.order_items, _with_headers, order_columns)
 
+    def described_lines(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """:meth:`lines_of_any_product`, with whatever ``describe`` adds to the order headers."""
+        headers = describe(star.order_headers(current_rows(self.orders, ORDERS)))
+        return self._with_current_lines(self.order_items, headers, _with_headers)
+
     def line_keys(self) -> DataFrame:
         """Only the keys of :meth:`lines`. All versions of a line share them, so no other column is read."""
         keys = star.of_known_products(self.order_items.select(*ORDER_ITEMS.keys), self.products)
@@ -66,11 +71,13 @@ class RawSales:
             orders = current_columns(self.orders, ORDERS, order_columns)
         else:
             orders = current_rows(self.orders, ORDERS)
-        return self._by_order(
-            order_items,
-            star.order_headers(orders),
-            lambda lines, headers: work(star.with_amounts(current_rows(lines, ORDER_ITEMS)), headers),
-        )
+        return self._with_current_lines(order_items, star.order_headers(orders), work)
+
+    def _with_current_lines(self, order_items: DataFrame, headers: DataFrame, work: OrderWork) -> DataFrame:
+        def on_current(lines: DataFrame, their_headers: DataFrame) -> DataFrame:
+            return work(star.with_amounts(current_rows(lines, ORDER_ITEMS)), their_headers)
+
+        return self._by_order(order_items, headers, on_current)
 
     def _by_order(self, lines: DataFrame, headers: DataFrame, work: OrderWork) -> DataFrame:
         has_order = F.isnotnull("order_id")

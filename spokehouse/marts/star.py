@@ -120,10 +120,8 @@ def reject_fact(rejects: DataFrame) -> DataFrame:
     return rejects.select("order_id", "product_id", "order_item_id", "reason", net_amount().alias("net_amount"))
 
 
-def flattened_sales(
-    lines: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame, staffs: DataFrame
-) -> DataFrame:
-    """The lines of known products with the descriptive columns of all four dimensions, for tools that cannot join."""
+def described_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame, staffs: DataFrame) -> DataFrame:
+    """Order headers with the names of their store, staff and customer. There are far fewer of them than lines."""
     attributes = {
         "store_id": stores.select("store_id", "store_name"),
         "staff_id": staffs.select("staff_id", F.col("full_name").alias("staff_name")),
@@ -135,7 +133,12 @@ def flattened_sales(
         ),
     }
     for key, dimension in attributes.items():
-        lines = lookup(lines, dimension, key)
+        orders = lookup(orders, dimension, key)
+    return orders
+
+
+def flattened_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines with :func:`described_orders` and the names of their known products, for tools that cannot join."""
     # Last, so that the long product names go through no further shuffle.
     names = products.select("product_id", "product_name", "brand_name", "category_name")
     return lookup(lines, names, "product_id", "inner").select(

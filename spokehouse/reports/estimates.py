@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_of
+from spokehouse.reports.sales import with_grand_total
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error below 1%, and stays small while it holds few values.
 SKETCH_BITS = 14
+# There is one sketch of orders for each customer, so those are smaller, with an error of about 1.6%.
+ORDER_SKETCH_BITS = 12
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_RANK_ERROR = 0.0005
 
 
-def customer_value(sales: DataFrame) -> DataFrame:
+def customer_value(lines: DataFrame) -> DataFrame:
     """Each buyer's exact revenue, with an estimated number of orders and the average order value that follows."""
-    orders = F.hll_sketch_estimate(F.hll_sketch_agg("order_id", SKETCH_BITS))
-    value = sales.groupBy("customer_id").agg(
+    orders = F.hll_sketch_estimate(F.hll_sketch_agg("order_id", ORDER_SKETCH_BITS))
+    value = lines.groupBy("customer_id").agg(
         F.sum("net_amount").alias("total_revenue"), F.greatest(orders, F.lit(1)).alias("purchase_estimate")
     )
     return value.withColumn("avg_order_value", F.col("total_revenue") / F.col("purchase_estimate"))
@@ -40,7 +43,7 @@ def distinct_buyers(sales: DataFrame) -> DataFrame:
         F.sum("lines").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_estimate"),
     )
-    return levels.select("grain", "store_id", "order_month", "line_count", "buyer_estimate")
+    return with_grand_total(levels, ["store_id", "order_month"], counts=["line_count", "buyer_estimate"])
 
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:

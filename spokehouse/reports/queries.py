@@ -142,7 +142,7 @@ def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customer_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer value with an estimated order count, the cheaper option for a very large fact."""
-    return estimates.customer_value(Dataset(spark, data_dir).sales().per_order("customer_id"))
+    return estimates.customer_value(Dataset(spark, data_dir).sales().lines("customer_id"))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from spokehouse.functions.dates import month_number, month_of
 from spokehouse.functions.money import comparable_amount, sum_or_zero
 from spokehouse.marts import kpis, star
 from spokehouse.operators import running
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.pairs import repeated_pairs, size_histogram
 from spokehouse.storage.scratch import stage
 
@@ -45,6 +45,13 @@ def revenue_by_store_and_month(sales: DataFrame, stores: DataFrame) -> DataFrame
     )
 
 
+def with_grand_total(levels: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    """Totals by ``grain`` and ``keys`` that have the grain ``total`` even without sales: counts 0, other measures null."""
+    nothing = levels.sparkSession.range(1).select(F.lit("total").alias("grain"), *(F.lit(0).alias(n) for n in counts))
+    measures = [name for name in levels.columns if name not in ("grain", *keys)]
+    return union_all([levels, nothing]).groupBy("grain", *keys).agg(*(F.max(name).alias(name) for name in measures))
+
+
 def revenue_by_category_and_brand(
     lines: DataFrame, products: DataFrame, brands: DataFrame, categories: DataFrame
 ) -> DataFrame:
@@ -69,6 +76,7 @@ def revenue_by_category_and_brand(
         )
     )
     labels = ("grain", "category_id", "brand_id", "category_name", "brand_name")
+    totals = with_grand_total(totals, ["category_id", "brand_id"], counts=["order_count"])
     named = star.with_product_group_names(totals, brands, categories)
     return named.select(*labels, "order_count", "units", "gross_revenue", "net_revenue")
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.marts import kpis
+from spokehouse.marts import queries as marts
 from spokehouse.marts.raw_sales import RawSales
 from spokehouse.operators.joins import lookup, with_known_id
 from spokehouse.operators.latest import latest_by_key
 from spokehouse.reports import sales
+from spokehouse.reports.queries import approx_customer_purchase_counts
 from spokehouse.sources.dataset import Dataset
 from spokehouse.storage.footprint import read_matching
 
@@ -102,3 +104,19 @@ def test_matching_rows_are_looked_for_in_their_partitions_only(spark, house):
     matching = read_matching(house.silver.table("orders"), spark.range(2**21, 2**21 + 1).toDF("order_id"), ["order_id"])
     assert re.search(r"PartitionFilters: \[.*order_id_range_20_1024#\d+ = 2", final_plan(matching))
     assert matching.count() == 1
+
+
+def test_the_extract_shuffles_its_lines_at_most_twice(data, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(marts, "_gold_table", lambda _, rows: rows)
+    steps = final_plan(marts.sales_star_extract(data.spark, data.folder)).splitlines()
+    scan = next(number for number, step in enumerate(steps) if re.search("FileScan.*order_item_id", step))
+    above, depth = [], len(steps[scan])
+    for step in reversed(steps[: scan + 1]):
+        if (indent := re.search(r"[\w*]", step).start()) < depth:
+            above, depth = [*above, step], indent
+    assert 1 <= sum("Exchange hashpartitioning" in step for step in above) <= 2
+
+
+def test_the_estimate_of_orders_sketches_the_lines_directly(data):
+    assert "Aggregate(keys=[order_id" not in final_plan(approx_customer_purchase_counts(data.spark, data.folder))

@@ -6,7 +6,7 @@ from spokehouse.catalogue import QUERIES
 from spokehouse.sql_specs import sql_spec
 from tests.comparison import assert_matches_sql
 
-# Estimates and learned models are tested against their error bounds instead.
+# Estimates and learned models are tested against their error bounds instead, and generated keys against their laws.
 INEXACT = {
     "approx_customer_purchase_counts",
     "approx_distinct_buyers",
@@ -17,6 +17,7 @@ INEXACT = {
     "ltv_probabilistic_model",
     "ltv_revenue_prediction",
     "repeat_purchase_probability",
+    "star_surrogate_keys",
     "store_revenue_forecast",
 }
 RANKING_AMOUNTS = [
@@ -27,8 +28,9 @@ RANKING_AMOUNTS = [
     "staff_sales_ranking",
     "top_ten_products",
 ]
-STORING_WITHOUT_INPUT = [
+RUNNING_WITHOUT_INPUT = [
     "bronze_layer_load",
+    "category_brand_rollup",
     "files_to_kpis_full_run",
     "ingest_orders_partitioned",
     "ingest_quarantine",
@@ -43,7 +45,7 @@ def test_query_matches_its_sql(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_spec(name), data_dir)
 
 
-@pytest.mark.parametrize("name", STORING_WITHOUT_INPUT)
+@pytest.mark.parametrize("name", RUNNING_WITHOUT_INPUT)
 def test_jobs_run_before_any_row_has_arrived(spark, name, empty_dir):
     assert_matches_sql(QUERIES[name](spark, empty_dir), sql_spec(name), empty_dir)
 
@@ -70,3 +72,7 @@ def test_the_ways_for_inputs_too_large_to_broadcast_change_no_result(spark, edge
 def test_product_sales_come_best_first(spark, sample_dir):
     totals = [row.total_sales for row in QUERIES["kpi_top_products"](spark, sample_dir).collect()]
     assert totals == sorted(totals, key=lambda total: (total is None, -(total or 0)))
+
+
+def test_the_estimate_of_buyers_has_its_total_without_any_sale(spark, empty_dir):
+    assert QUERIES["approx_distinct_buyers"](spark, empty_dir).collect() == [("total", None, None, 0, 0)]
