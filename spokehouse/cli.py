@@ -1,4 +1,4 @@
-"""Build and check a lakehouse of CSV folders, merge changes into a table, or run a query on a data folder."""
+"""Build, check and maintain a lakehouse of CSV folders, merge changes into a table, or query a data folder."""
 
 from __future__ import annotations
 
@@ -6,22 +6,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from spokehouse.catalogue import QUERIES
-from spokehouse.entities import PROCESSED_AT
+from spokehouse.entities import ENTITIES, PROCESSED_AT
+from spokehouse.functions.names import lowercase_columns
 from spokehouse.ingest import audit
 from spokehouse.ingest.load import BronzeLoader, LoadOptions
-from spokehouse.lakehouse import MERGE_LAYOUTS, Lakehouse
+from spokehouse.lakehouse import LAYERS, MERGE_LAYOUTS, Lakehouse
+from spokehouse.maintenance.compaction import DEFAULT_FILE_BYTES, compact
+from spokehouse.maintenance.erasure import erase_customers, inactive_customers
+from spokehouse.maintenance.withdrawal import withdraw_files
 from spokehouse.operators.merge import MergeRule
 from spokehouse.plans.layers import build_gold, build_silver
 from spokehouse.plans.merging import merge_silver, update_gold
 from spokehouse.plans.reconciliation import reconcile
 from spokehouse.session import build_session
 from spokehouse.sources.landing import LandingArea
+from spokehouse.storage.discovery import named_target
+from spokehouse.storage.scratch import workspace
 from spokehouse.storage.upsert import upsert
 
-LAYERS = ("bronze", "silver", "gold")
-
 _LANDING_HELP = "the folder that holds one folder of CSV files per entity"
 
 
@@ -36,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error("merging into the silver layer needs --checkpoints")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spokehouse").setLevel(logging.INFO)
-    arguments.run(arguments)
+    with workspace():
+        arguments.run(arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,7 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--landing", help=_LANDING_HELP)
     build.add_argument("--checkpoints", help="the folder in which the loads remember the files they have seen")
     build.add_argument("--only", choices=LAYERS, help="build just this layer")
-    build.add_argument("--file-times", action="store_true", help="date rows by their file instead of by the load")
+    build.add_argument(
+        "--file-times", action=argparse.BooleanOptionalAction, default=True, help="date rows by their file, not the load"
+    )
+    build.add_argument("--rewritable", action="store_true", help="keep bronze tables that can be maintained later")
     build.add_argument("--infer-schemas", action="store_true", help="infer the schemas of declared entities too")
     build.add_argument("--sample", type=float, help="infer schemas from this fraction of the records")
     _add_lakehouse_options(build)
@@ -68,8 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
     merge.add_argument("--version", default=PROCESSED_AT, help="the column that tells which row is later")
     merge.add_argument("--identity", nargs="+", default=(), help="columns never to take from the source")
+    merge.add_argument("--format", default="parquet", help="the format of a new target; an existing one keeps its own")
     merge.set_defaults(run=_upsert)
 
+    _add_maintenance_commands(commands)
+
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds raw_orders.parquet and the other tables")
@@ -80,6 +92,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_maintenance_commands(commands) -> None:
+    tidy = commands.add_parser("compact", help="rewrite the small files of the bronze tables into few")
+    tidy.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="the size that a file should have")
+    withdraw = commands.add_parser("withdraw", help="take loaded files out of bronze, and rebuild silver and gold")
+    withdraw.add_argument("files", nargs="+", metavar="ENTITY/FILE", help="paths below the landing folder")
+    erase = commands.add_parser("erase", help="erase the personal data of inactive customers from all layers")
+    erase.add_argument("since", type=date.fromisoformat, help="customers with a load or an order from this day on stay")
+    for command, run in ((tidy, _compact), (withdraw, _withdraw), (erase, _erase)):
+        _add_lakehouse_options(command)
+        command.set_defaults(run=run)
+
+
 def _add_lakehouse_options(command: argparse.ArgumentParser) -> None:
     options = command.add_argument_group("lakehouse", "give the same values in every run")
     options.add_argument("--location", help="the folder for the tables (default: the catalog's own)")
@@ -110,6 +134,7 @@ def _build(arguments: argparse.Namespace) -> None:
             infer_declared=arguments.infer_schemas,
             inference_sample=arguments.sample,
             arrivals=area.arrivals() if arguments.file_times else None,
+            rewritable=arguments.rewritable,
         )
         return BronzeLoader(area, house.bronze, arguments.checkpoints).load_all(options)
 
@@ -135,7 +160,7 @@ def _audit(arguments: argparse.Namespace) -> None:
     lines = area.lines()
     reports = {
         "Backlog": audit.backlog(lines),
-        "Unexpected headers": audit.check_headers(lines).where("verdict NOT IN ('ok', 'case_only')"),
+        "Unexpected headers": audit.unexpected_headers(lines),
         "Files sent twice": audit.resent_files(lines, area.arrivals()),
     }
     for title, report in reports.items():
@@ -145,7 +170,27 @@ def _audit(arguments: argparse.Namespace) -> None:
 
 def _upsert(arguments: argparse.Namespace) -> None:
     rule = MergeRule(arguments.key, arguments.version, identity=arguments.identity)
-    upsert(build_session().read.parquet(arguments.source), arguments.target, rule)
+    source = lowercase_columns(build_session().read.parquet(arguments.source))
+    upsert(source, named_target(arguments.target, source, rule.keys[0], arguments.format), rule)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    bronze = _lakehouse(arguments).bronze.create()
+    for table in filter(lambda table: table.exists(), map(bronze.table, ENTITIES)):
+        print(f"{table.name}: {compact(table, arguments.file_bytes)} partitions compacted")
+
+
+def _withdraw(arguments: argparse.Namespace) -> None:
+    if arguments.merge:
+        raise SystemExit("a merge never removes rows, so files can only be withdrawn from a lakehouse that is rebuilt")
+    house, files = _lakehouse(arguments), [path.partition("/")[::2] for path in arguments.files]
+    withdraw_files(house, house.bronze.spark.createDataFrame(files, "entity string, file_name string"))
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    house = _lakehouse(arguments)
+    raw, orders = house.bronze.create().read("customers"), house.silver.create().read("orders")
+    erase_customers(house, inactive_customers(raw, orders, arguments.since))
 
 
 def _query(arguments: argparse.Namespace) -> None:
