@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import io
-import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Mapping
@@ -13,14 +11,12 @@ from typing import Any, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokehouse.storage import filesystem
-from spokehouse.storage.scratch import scratch_root
-
 # A kernel needs some tens of bytes for each byte of text, so this keeps a Python worker at about 100 MB.
 SLICE_BYTES = 2 << 20
 ROW_BYTES = 64
@@ -64,15 +60,14 @@ def with_kernel_columns(rows: DataFrame, argument: Column, kernel: Kernel, schem
 
 
 def supply_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once, so that it need not be installed on them."""
+    """Have Spark serve this library's code to the executors, once, so that it need not be installed on them."""
     context = spark.sparkContext
     if context in _supplied_contexts or not _LIBRARY.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    path = Path(SparkFiles.getRootDirectory(), "spokehouse-code", "spokehouse-code.zip")
+    path.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(path, "w") as archive:
         for module in sorted(_LIBRARY.rglob("*.py")):
-            archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    path = filesystem.join_path(scratch_root(spark), f"spokehouse-code-{uuid.uuid4().hex}.zip")
-    filesystem.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+            archive.writestr(zipfile.ZipInfo(module.relative_to(_LIBRARY.parent).as_posix()), module.read_bytes())
+    context.addPyFile(str(path))
     _supplied_contexts.add(context)
