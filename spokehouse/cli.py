@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--checkpoints", help="the folder in which the loads remember the files they have seen")
     build.add_argument("--only", choices=LAYERS, help="build just this layer")
     build.add_argument(
-        "--file-times", action=argparse.BooleanOptionalAction, default=True, help="date rows by their file, not the load"
+        "--file-times", action=argparse.BooleanOptionalAction, default=True, help="date each row by its file"
     )
     build.add_argument("--rewritable", action="store_true", help="keep bronze tables that can be maintained later")
     build.add_argument("--infer-schemas", action="store_true", help="infer the schemas of declared entities too")

@@ -27,7 +27,8 @@ def compact(target: Target, file_bytes: int = DEFAULT_FILE_BYTES) -> int:
         partitions = {row["_partition"].value for row in scattered.collect()}
         if partitions:
             stored = target.scan().where(layout.among(partitions) if layout else F.lit(True))
-            rows = stored.select("*", partition, F.xxhash64("*").alias("_hash")).join(F.broadcast(scattered), "_partition")
+            rows = stored.select("*", partition, F.xxhash64("*").alias("_hash"))
+            rows = rows.join(F.broadcast(scattered), "_partition")
             tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), scattered.agg(F.sum("_files")).first()[0])
             dealt = rows.repartition(tasks, "_partition", F.pmod("_hash", "_files"))
             target.swap_in(dealt.drop("_partition", "_hash", "_files"))

@@ -47,7 +47,7 @@ def erase_customers(house: Lakehouse, customer_ids: DataFrame) -> None:
     """
     tables = {name: table for name, table in personal_tables(house).items() if table.exists()}
     for table in tables.values():
-        table.rewritable_folder()
+        table.check_rewritable()
     with Scratch(house.bronze.spark) as scratch:
         ids = scratch.stage(customer_ids.select("customer_id").dropna().distinct())
 

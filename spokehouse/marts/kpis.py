@@ -44,7 +44,7 @@ def customer_value(sales: DataFrame) -> DataFrame:
 
 
 def partial_totals(sales: DataFrame, *keys: str) -> DataFrame:
-    """The ``net_amount``, number of ``orders`` and ``last_date`` per group. They add up if no order is in two groups."""
+    """The ``net_amount``, number of ``orders`` and ``last_date`` per group. They add up over disjoint orders."""
     totals = F.sum("net_amount"), F.sum("orders"), F.max("last_date")
     return _per_order(sales, *keys).groupBy(*keys).agg(*totals).toDF(*keys, "net_amount", "orders", "last_date")
 

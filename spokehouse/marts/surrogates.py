@@ -56,7 +56,7 @@ def load_keyed_star(gold: Namespace, dimensions: Mapping[str, DataFrame], sales:
 
 
 def sales_by_member(gold: Namespace) -> DataFrame:
-    """Every stored member of every ``dimension``, with the ``line_count`` and ``revenue`` of the sales under its key."""
+    """Each stored member of each ``dimension``, with the ``line_count`` and ``revenue`` of the sales under its key."""
 
     def of_dimension(name: str, business_id: str) -> DataFrame:
         sales = gold.read("fact_sales").groupBy(F.col(fact_key(business_id)).alias(SURROGATE_KEY))

@@ -1,8 +1,8 @@
 """Predict from each customer's past orders whether, and for how much, they will buy in the months after a cut-off.
 
-The models learn from earlier cut-offs, one horizon apart and as far back as the history goes, whose following months lie
-wholly before the real one. What happened after the real cut-off is returned beside the predictions so that they can be
-judged, and never reaches a model.
+The models learn from earlier cut-offs, one horizon apart and as far back as the history goes, whose following months
+lie wholly before the real one. What happened after the real cut-off is returned beside the predictions so that they can
+be judged, and never reaches a model.
 """
 
 from __future__ import annotations

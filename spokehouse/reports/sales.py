@@ -46,7 +46,7 @@ def revenue_by_store_and_month(sales: DataFrame, stores: DataFrame) -> DataFrame
 
 
 def with_grand_total(levels: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
-    """Totals by ``grain`` and ``keys`` that have the grain ``total`` even without sales: counts 0, other measures null."""
+    """Totals by ``grain`` and ``keys`` that have the grain ``total`` even without sales: counts 0, sums null."""
     nothing = levels.sparkSession.range(1).select(F.lit("total").alias("grain"), *(F.lit(0).alias(n) for n in counts))
     measures = [name for name in levels.columns if name not in ("grain", *keys)]
     return union_all([levels, nothing]).groupBy("grain", *keys).agg(*(F.max(name).alias(name) for name in measures))

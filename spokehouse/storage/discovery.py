@@ -33,7 +33,7 @@ def named_target(name: str, source: DataFrame, key: str, new_format: str = "parq
         return replace(target, partitioning=None)
     if not exists:
         return target
-    target.rewritable_folder()
+    target.check_rewritable()
     # The catalog knows the types of partition columns. Those of a folder could only be guessed from its names.
     types = dict((target.scan() if isinstance(target, Table) else source).dtypes)
     layout = nested(*(recognise(column, types.get(column)) for column in target.partition_columns()))

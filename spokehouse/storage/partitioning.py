@@ -91,8 +91,9 @@ class Partitioning:
         """A filter that prunes a scan to the given partitions, which may include the null one."""
         if self.inner is None:
             return is_among(self.column, values)
+        levels = self.levels
         listed = (
-            F.struct(*(F.lit(part).cast(level.data_type).alias(level.column) for level, part in zip(self.levels, value)))
+            F.struct(*(F.lit(part).cast(level.data_type).alias(level.column) for level, part in zip(levels, value)))
             for value in values
         )
         return F.struct(*map(quoted, self.columns)).isin(*listed)

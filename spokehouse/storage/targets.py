@@ -73,17 +73,14 @@ class Target(ABC):
         Naming the ``partitions`` that the rows fall into, where they are known, may spare the write a shuffle.
         """
 
-    @abstractmethod
-    def swap_in(self, stored: DataFrame) -> None:
-        """Put rows in place of the partitions that they fall into, or of the whole of an unpartitioned target.
-
-        They must have the columns of :meth:`scan`, and are written by the tasks that they are in.
-        """
-
     @abstractmethod
     def scan(self) -> DataFrame:
         """The stored rows with their partition columns."""
 
+    @abstractmethod
+    def _swap(self, stored: DataFrame) -> None:
+        """Carry out :meth:`swap_in`."""
+
     @abstractmethod
     def _clear(self, partition: object) -> None:
         """Leave no row in a partition that exists."""
@@ -122,12 +119,14 @@ class Target(ABC):
         """
         if filled or not self.partitioning:
             self.swap_in(self._arranged(rows, filled))
+        else:
+            self.check_rewritable()
         for partition in emptied:
             self._clear(partition)
         _log.info("rewrote %s", self.identifier)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection | None) -> None:
-        """Make ``rows``, which are read twice, the content of some partitions or of all. A missing target is created."""
+        """Make ``rows``, which are read twice, the content of some partitions or all. A missing target is created."""
         if not self.exists():
             self.create(rows)
         elif self.partitioning is None:
@@ -136,18 +135,26 @@ class Target(ABC):
             filled, occupied = self.partitions_of(rows, self.read(partitions))
             self.rewrite(rows, filled, occupied - filled)
 
-    def rewritable_folder(self) -> str:
-        """:meth:`folder`, after making sure that it is not the output of a streaming sink."""
-        folder = self.folder()
-        if filesystem.exists(self.spark, filesystem.join_path(folder, _SINK_LOG)):
+    def swap_in(self, stored: DataFrame) -> None:
+        """Put rows in place of the partitions that they fall into, or of the whole of an unpartitioned target.
+
+        They must have the columns of :meth:`scan`, and are written by the tasks that they are in.
+        """
+        if self.transactional:
+            raise ValueError(f"only {self.format} itself may change the files of {self.identifier}")
+        self.check_rewritable()
+        self._swap(stored)
+
+    def check_rewritable(self) -> None:
+        """Refuse a target that is the output of a streaming sink."""
+        if filesystem.exists(self.spark, filesystem.join_path(self.folder(), _SINK_LOG)):
             raise ValueError(f"{self.identifier} belongs to a streaming sink, which alone may change its files")
-        return folder
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return self.partitioning.hide(stored) if self.partitioning else stored
 
     def _load(self, folder: str) -> DataFrame:
-        """Read a folder, giving the partition columns their declared types rather than ones guessed from folder names."""
+        """Read a folder, giving the partition columns their declared types, not ones guessed from folder names."""
         path = filesystem.literal_path(folder)
         rows = self.spark.read.load(path, self.format)
         levels, guessed = self.partitioning.levels if self.partitioning else [], dict(rows.dtypes)
@@ -268,11 +275,11 @@ class Table(Target):
         else:
             super().rewrite(rows, filled, emptied)
 
-    def swap_in(self, stored: DataFrame) -> None:
-        folder, stored = self.rewritable_folder(), self._in_table_order(stored)
+    def _swap(self, stored: DataFrame) -> None:
+        stored = self._in_table_order(stored)
         if self.partitioning:
             swap.swap_partitions(stored, self.name)
-        elif filesystem.partition_columns(self.spark, folder):
+        elif filesystem.partition_columns(self.spark, folder := self.folder()):
             raise ValueError(f"{self.name} is partitioned, but was opened without its layout")
         else:
             swap.swap_folder(stored.to(self.scan().schema), folder, self.format, self.name.rpartition(".")[0])
@@ -282,8 +289,8 @@ class Table(Target):
         return self.spark.table(self.name)
 
     def _clear(self, partition: object) -> None:
-        levels = (f"{quoted(name)} = {sql_literal(text)}" for name, text in self.partitioning.spelled(partition).items())
-        self.rewritable_folder()
+        spelled = self.partitioning.spelled(partition)
+        levels = (f"{quoted(name)} = {sql_literal(text)}" for name, text in spelled.items())
         folder = self.details(f"PARTITION ({', '.join(levels)})")["Location"]
         swap.write_no_rows(self.scan().drop(*self.partitioning.columns), folder, self.format)
         self.refresh()
@@ -332,18 +339,17 @@ class Folder(Target):
     def append(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         self._writer(self._arranged(rows, partitions)).save(self.path, mode="append")
 
-    def swap_in(self, stored: DataFrame) -> None:
-        folder = self.rewritable_folder()
+    def _swap(self, stored: DataFrame) -> None:
         if self.partition_columns() != (self.partitioning.columns if self.partitioning else []):
             raise ValueError(f"{self.path} was opened with another layout than it has")
         if self.partitioning:
-            self._writer(stored).option("partitionOverwriteMode", "dynamic").save(folder, mode="overwrite")
+            self._writer(stored).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
         else:
-            swap.swap_folder(stored, folder, self.format)
+            swap.swap_folder(stored, self.path, self.format)
 
     def scan(self) -> DataFrame:
         return self._load(self.path)
 
     def _clear(self, partition: object) -> None:
-        folder = self._partition_folder(self.rewritable_folder(), partition)
+        folder = self._partition_folder(self.path, partition)
         swap.write_no_rows(self.scan().drop(*self.partitioning.columns), folder, self.format)

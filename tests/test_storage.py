@@ -84,7 +84,7 @@ def test_a_target_given_by_name_keeps_its_layout(spark, frame, new_table, tmp_pa
         ("folder", "orc", ["version", "value"]),
     ],
 )
-def test_targets_of_other_writers_keep_their_format_and_layout(spark, frame, new_table, tmp_path, kind, format, columns):
+def test_targets_of_other_writers_keep_format_and_layout(spark, frame, new_table, tmp_path, kind, format, columns):
     stored, offered = [*STORED, (8, "a/b=c:", 0), (9, None, 0)], [*OFFERED, (8, "moved", 1), (9, "moved", 1)]
     name, folder = new_table().name, tmp_path / "rows"
     frame(stored, SCHEMA).write.saveAsTable(name, format, partitionBy=columns, path=str(folder))
@@ -97,7 +97,8 @@ def test_targets_of_other_writers_keep_their_format_and_layout(spark, frame, new
 
 
 def test_targets_that_a_merge_would_damage_are_refused_unchanged(frame, new_table, tmp_path):
-    rows, by_months, text_files = frame(STORED, SCHEMA), new_table(by_month_of_text("value", "month")), f"{tmp_path}/csv"
+    rows, text_files = frame(STORED, SCHEMA), f"{tmp_path}/csv"
+    by_months = new_table(by_month_of_text("value", "month"))
     by_months.create(rows)
     rows.write.saveAsTable(f"{by_months.name}_as_text", "csv", path=text_files)
     rows.write.bucketBy(2, "id").saveAsTable(f"{by_months.name}_in_buckets", path=f"{tmp_path}/buckets")
