@@ -127,9 +127,9 @@ def _negation(denied: bool, symbol: Symbol) -> Arc:
 
 def _reported_speech(voice: str, symbol: Symbol) -> Arc:
     """After a verb of saying, the clause is somebody else's, unless the speakers are quoting themselves."""
-    if voice == "reported":
-        return (voice, Symbol.OTHER, (REPORTED_SHARE - 1) * POINTS[symbol]) if symbol in POINTS else (voice, symbol, 0.0)
-    if symbol == Symbol.REPORT and voice != "speaker":
+    if voice == "reported" and symbol in POINTS:
+        return voice, Symbol.OTHER, (REPORTED_SHARE - 1) * POINTS[symbol]
+    if voice == "reported" or (symbol == Symbol.REPORT and voice != "speaker"):
         return "reported", symbol, 0.0
     return ("speaker" if symbol == Symbol.SPEAKER else "direct"), symbol, 0.0
 

@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions, for two classes.
 
-See Lou, Caruana, Gehrke and Hooker, "Accurate Intelligible Models with Pairwise Interactions" (2013). The log-odds are a
-sum of table entries: one table for each feature, indexed by its bin, and one for each of a few pairs of features.
+See Lou, Caruana, Gehrke and Hooker, "Accurate Intelligible Models with Pairwise Interactions" (2013). The log-odds are
+a sum of table entries: one table for each feature, indexed by its bin, and one for each of a few pairs of features.
 Boosting goes round the tables, and adds to each a small share of a shallow tree that sees only that table's features.
 """
 

@@ -56,7 +56,7 @@ class BoostedTrees:
     def fit(
         cls, rows: DataFrame, features: Sequence[str], trees: int = 20, depth: int = 3, learning_rate: float = 0.5
     ) -> BoostedTrees:
-        """Fit a boolean ``label`` from finite, non-null ``features``. Boosting ends early once no cut is worth making."""
+        """Fit a boolean ``label`` from finite, non-null ``features``. Boosting ends once no cut is worth making."""
         with Scratch(rows.sparkSession) as scratch:
             rows = scratch.stage(rows.select(F.col("label").cast("int"), *map(quoted, features)))
             shares = [number / BINS for number in range(1, BINS)]

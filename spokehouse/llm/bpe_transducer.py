@@ -83,7 +83,7 @@ class MergeRules:
         return self._followers[token]
 
     def _bridges_from(self, piece: str) -> np.ndarray:
-        """Each token that opens with something ``piece`` can merge with, that opening's lifetime, and the merge's rank."""
+        """Each token that opens with something ``piece`` merges with, that opening's lifetime, and the merge's rank."""
         if piece not in self._bridges:
             parts = [np.empty((0, 4))]
             for merged in self.tokens[slice(*self.spans[piece])]:
@@ -110,7 +110,7 @@ class MergeRules:
 
 
 class CountingTransducer:
-    """The transition table. An entry holds the next state and the number of tokens emitted, or 0 until it is compiled."""
+    """The transition table. An entry holds the next state and the count emitted, or 0 until it is compiled."""
 
     def __init__(self, model: PieceModel):
         self._model = model

@@ -15,7 +15,7 @@ def text_of(column: str | Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """What lies between the ASCII white space of a text. Splitting at one character is far cheaper than at a pattern."""
+    """What lies between the ASCII white space of a text. Splitting at one character is cheaper than at a pattern."""
     for blank in "\t\n\v\f\r":
         text = F.replace(text, F.lit(blank), F.lit(" "))
     return F.array_remove(F.split(text, " "), "")

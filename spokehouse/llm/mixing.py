@@ -42,15 +42,15 @@ def mix_sources(
 ) -> DataFrame:
     """The documents, repeated or left out so that each source is expected to have its share, in a random order.
 
-    ``weights`` gives the relative shares. A source that it does not name is left out, and the weight of a source without
-    documents goes to the others. Without ``weights``, a source's weight is its size to the power of ``exponent``, which
-    lifts small sources. Sizes are sums of ``size``, such as a count of tokens, and by default numbers of documents. The
-    expected size of the result is ``epochs`` times that of the input.
-
-    ``copy_number`` (from 0) and ``shuffle_key``, by which the rows are sorted, are added or replaced. The result depends
-    on ``seed`` but not on the partitioning. Null is a source like any other, and a null or negative size counts as 0;
-    a source of size 0 is left out. The draw is seeded by the id, or by the text if the id is null, so repeated rows
-    get equal counts. Texts pass through unchanged, however long. No rows give no rows.
+    ``weights`` gives the relative shares. A source that it does not name is left out, and the weight of a source
+    without documents goes to the others. Without ``weights``, a source's weight is its size to the power of
+    ``exponent``, which lifts small sources. Sizes are sums of ``size``, such as a count of tokens, and by default
+    numbers of documents. The expected size of the result is ``epochs`` times that of the input.
+
+    ``copy_number`` (from 0) and ``shuffle_key``, by which the rows are sorted, are added or replaced. The result
+    depends on ``seed`` but not on the partitioning. Null is a source like any other, and a null or negative size counts
+    as 0; a source of size 0 is left out. The draw is seeded by the id, or by the text if the id is null, so repeated
+    rows get equal counts. Texts pass through unchanged, however long. No rows give no rows.
     """
     if not all(0 <= number < math.inf for number in (epochs, *(weights or {}).values())):
         raise ValueError("weights and epochs must be finite and not negative")
@@ -63,7 +63,8 @@ def mix_sources(
         tables = F.broadcast(tables)
 
     identity = F.coalesce(id_of(id_column), F.xxhash64(quoted(text_column)))
-    drawn = lookup(docs.select(whole_row(docs), source, F.xxhash64(identity, F.lit(seed)).alias("draw")), tables, "source")
+    draw = F.xxhash64(identity, F.lit(seed)).alias("draw")
+    drawn = lookup(docs.select(whole_row(docs), source, draw), tables, "source")
     uniform = F.shiftrightunsigned("draw", 11) / 2.0**53
     copies = F.col("least") + F.size(F.filter("cumulative", lambda probability: probability <= uniform))
     copied = _copied(drawn.select("row", "draw", copies.alias("copies")).where("copies > 0"), most_copies or 0)

@@ -50,7 +50,7 @@ class PieceModel:
 
     @property
     def is_ranked(self) -> bool:
-        """Whether the scores are merge ranks, as in a byte-pair model, rather than a unigram model's log-probabilities."""
+        """Whether the scores are merge ranks, as in a byte-pair model, and not log-probabilities."""
         return all(score.is_integer() for score in self.scores)
 
     def log_probabilities(self) -> list[float]:

@@ -91,7 +91,7 @@ class Decoder:
 
 
 class PieceIndex:
-    """The pieces as a trie over bytes, with their lengths and costs. The id ``none`` is no piece and is never chosen."""
+    """The pieces as a trie over bytes, with their lengths and costs. The id ``none`` stands for no piece."""
 
     def __init__(self, model: PieceModel):
         self.none = len(model.scores)
@@ -121,7 +121,7 @@ class PieceIndex:
         self.piece_at = np.array([self.none, *(spelled.get(prefix, self.none) for prefix in nodes)], np.int32)
 
     def longest_pieces(self, content: np.ndarray) -> np.ndarray:
-        """The longest piece that ends with each byte. All bytes of a character without a piece get their byte pieces."""
+        """The longest piece that ends with each byte. A character without a piece gets those of its bytes."""
         longest = np.full(len(content), self.none, np.int32)
         starts = np.flatnonzero(content & 0xC0 != 0x80)
         positions, nodes = starts, np.ones(len(starts), np.int64)
@@ -161,9 +161,9 @@ class Lattice:
         self.detour_costs = np.minimum.reduceat(runner_up[path] - self._reach[path], path_offsets[:-1])
 
     def _forward(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Viterbi, over all words in step: each node's least cost, that by another last piece, and the best last piece."""
+        """Viterbi, for all words in step: each node's least cost, that by another last piece, and the best piece."""
         index, size = self._index, len(self._longest)
-        reach, runner_up, last_piece = np.zeros(size, np.int64), np.zeros(size, np.int64), np.full_like(self._longest, 0)
+        reach, runner_up, last_piece = np.zeros(size, np.int64), np.zeros(size, np.int64), np.zeros(size, np.int32)
         last_piece[self._borders] = index.none
         nodes, limits = self._borders[:-1] + 1, self._borders[1:]
         while len(nodes):
@@ -241,7 +241,7 @@ class Encoder:
     def _best_paths(
         self, lattice: Lattice, words: np.ndarray, ids: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[np.ndarray, int]]:
-        """The ids and costs of a text's best paths. Its ``i``-th word has the best ids ``ids[bounds[i]:bounds[i + 1]]``."""
+        """The ids and costs of a text's best paths. The best for word ``i`` is ``ids[bounds[i]:bounds[i + 1]]``."""
         contested = sorted(np.argsort(lattice.detour_costs[words], kind="stable")[: self.n_best - 1].tolist())
         least = int(lattice.best_costs[words].sum())
         cuts = [bounds[0], *(bounds[place + side] for place in contested for side in (0, 1)), bounds[-1]]

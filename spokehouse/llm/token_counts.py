@@ -25,7 +25,7 @@ CHUNK_CHARACTERS = 128
 
 
 def count_tokens(docs: DataFrame, model_path: str, *, text_column: str = "text") -> DataFrame:
-    """Add ``n_bytes`` (in UTF-8) and ``n_tokens``: the length of the text's encoding by a SentencePiece byte-pair model.
+    """Add ``n_bytes`` (in UTF-8) and ``n_tokens``: the text's length in the tokens of a SentencePiece byte-pair model.
 
     No begin or end token is counted, and the names of special tokens are ordinary text. Null and empty texts have no
     bytes and no tokens. Texts of any length are counted whole. Every row stays, repeated or not, with its other

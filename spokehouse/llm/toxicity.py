@@ -88,7 +88,7 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1), and its grounds: ``points``, ``n_clauses`` matched, and the tokens of the ``worst_clause``.
+    """Add ``score`` (0 to 1), and its grounds: ``points``, ``n_clauses`` matched, and the ``worst_clause``.
 
     A null or empty text matches nothing, so it gets the model's base rate and a null clause. Of equally bad clauses the
     last is quoted. Texts of any length are scored whole. Every row stays, repeated or not, with its other columns;

@@ -82,7 +82,7 @@ def fit_url_model(
 
     Null labels are skipped. Without any label the model gives every URL 0.5, which by default blocks none.
     """
-    known = labelled.select(text_of(url_column).alias("url"), F.col(quoted(label_column)).cast("boolean").alias("label"))
+    known = labelled.select(text_of(url_column), F.col(quoted(label_column)).cast("boolean")).toDF("url", "label")
     chosen = known.dropna().distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_rows)
     with Scratch(labelled.sparkSession) as scratch:
         sample = scratch.stage(_parsed(chosen))

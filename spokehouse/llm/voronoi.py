@@ -1,9 +1,9 @@
 """An exact similarity join in the metric space of sets under the Jaccard distance.
 
 Pivots divide a region into Voronoi cells. If two sets within ``radius`` of each other lie in different cells, then by
-the triangle inequality each is at most ``2 * radius`` further from the other's pivot than from its own. The sets in that
-window are copied into the neighbouring cell as guests, and every cell is then a region that is joined in the same way
-(Jacox and Samet, "Metric Space Similarity Joins", 2008). Spark does the splitting while a region is too large for a
+the triangle inequality each is at most ``2 * radius`` further from the other's pivot than from its own. The sets in
+that window are copied into the neighbouring cell as guests, and every cell is then a region that is joined in the same
+way (Jacox and Samet, "Metric Space Similarity Joins", 2008). Spark does the splitting while a region is too large for a
 task, and the task goes on from there.
 
 A pair is due in exactly one region. To that end members carry ``marks``, and two members that share a mark are compared
@@ -82,7 +82,7 @@ def _cells(members: DataFrame, window: float, level: int) -> DataFrame:
     measured = lookup(members, pivots, "region", "inner").select("region", "digest", "cell", distance)
     measured = measured.groupBy("region", "digest").agg(F.collect_list(F.struct("distance", "cell")).alias("pivots"))
     placed = measured.select("region", "digest", F.array_min("pivots").alias("home"), F.inline("pivots"))
-    placed = placed.where((F.col("cell") <= F.col("home.cell")) & (F.col("distance") <= F.col("home.distance") + window))
+    placed = placed.where("cell <= home.cell").where(F.col("distance") <= F.col("home.distance") + window)
     return placed.select("region", "digest", "cell", (F.col("cell") != F.col("home.cell")).alias("guest"))
 
 

@@ -42,7 +42,7 @@ def edited(rng: random.Random, original: list[str], edits: int) -> list[str]:
 
 
 def corpus_with_copies(seed: int, families: int = 12, size: int = 220) -> list[tuple[int, str | None]]:
-    """Originals, exact and edited copies, excerpts and odd texts, under scattered ids, some of them huge or negative."""
+    """Originals, exact and edited copies, excerpts and odd texts, under scattered ids, some huge or negative."""
     rng = random.Random(seed)
     originals = [prose(rng, rng.randint(30, 140)) for _ in range(families)]
     texts = [*ODD_TEXTS, *ODD_TEXTS]
@@ -50,8 +50,8 @@ def corpus_with_copies(seed: int, families: int = 12, size: int = 220) -> list[t
         original = originals[min(rng.randrange(families), rng.randrange(families), rng.randrange(families))]
         start = rng.randrange(len(original))
         excerpt = [*prose(rng, rng.randint(0, 20)), *original[start : start + rng.randint(10, 60)], *prose(rng, 3)]
-        chosen = rng.choice([excerpt, excerpt * 2, prose(rng, 50), *(edited(rng, original, n) for n in (0, 1, 2, 3, 6))])
-        texts.append("".join(word + rng.choice([" "] * 12 + ["\n", "  "]) for word in chosen))
+        kinds = [excerpt, excerpt * 2, prose(rng, 50), *(edited(rng, original, n) for n in (0, 1, 2, 3, 6))]
+        texts.append("".join(word + rng.choice([" "] * 12 + ["\n", "  "]) for word in rng.choice(kinds)))
     rng.shuffle(texts)
     return list(zip([-(2**63), 2**63 - 1, *rng.sample(range(-500, 100_000), size - 2)], texts))
 

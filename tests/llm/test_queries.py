@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from spokehouse.llm import queries
@@ -23,7 +24,7 @@ CLASSIFIERS = [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores
 
 
 def table(folder, name, *columns):
-    return [tuple(row.values()) for row in pq.read_table(Path(folder, f"{name}.parquet"), columns=[*columns]).to_pylist()]
+    return list(zip(*pq.read_table(Path(folder, f"{name}.parquet"), columns=[*columns]).to_pydict().values()))
 
 
 def is_held_out(doc_id, folds, remainder):
@@ -59,6 +60,19 @@ def test_substring_dedup(spark, sample_dir):
     assert_same_rows(queries.substring_dedup(spark, sample_dir), expected)
 
 
+def test_token_counts(spark, sample_dir, model_path):
+    ids, texts = zip(*table(sample_dir, "documents", "doc_id", "text"))
+    counts = map(len, sentencepiece.SentencePieceProcessor(model_file=model_path).encode([*texts]))
+    expected = [(doc_id, len(text.encode()), count, count > 4096) for doc_id, text, count in zip(ids, texts, counts)]
+    assert_same_rows(queries.token_counts(spark, sample_dir), expected)
+
+
+def test_the_last_alternative_decodes_to_the_text(spark, sample_dir, model_path):
+    last = queries.piece_segmentations(spark, sample_dir).selectExpr("doc_id", "alternatives[1].piece_ids AS piece_ids")
+    decoded = decode(last, model_path).select("doc_id", "decoded_text")
+    assert_same_rows(decoded, table(sample_dir, "documents", "doc_id", "text"))
+
+
 @pytest.mark.parametrize("query", [queries.source_mixture, queries.quality_rules, queries.url_verdicts])
 def test_no_python_runs_on_the_executors(spark, sample_dir, capsys, query):
     result = query(spark, sample_dir)

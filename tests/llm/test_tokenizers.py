@@ -49,7 +49,8 @@ def all_segmentations(text, model):
     if not text:
         return [[]]
     starts = [text[:end] for end in range(1, len(text) + 1) if text[:end] in model.ids]
-    options = [(piece, [model.ids[piece]]) for piece in starts] or [(text[0], [model.byte_ids[b] for b in text[0].encode()])]
+    as_bytes = [model.byte_ids[byte] for byte in text[0].encode()]
+    options = [(piece, [model.ids[piece]]) for piece in starts] or [(text[0], as_bytes)]
     return [ids + rest for piece, ids in options for rest in all_segmentations(text[len(piece) :], model)]
 
 
@@ -81,7 +82,8 @@ def test_prefix_scan_equals_walking_the_maps():
 
 def test_counts_of_odd_long_and_repeated_rows(frame, model_path, library):
     rows = odd_and_long_rows()
-    counted = count_tokens(frame(rows, f"{DOCS}, n_tokens string"), model_path).select("doc_id", "n_bytes", "n_tokens")
+    docs = frame(rows, f"{DOCS}, n_tokens string")
+    counted = count_tokens(docs, model_path).select("doc_id", "n_bytes", "n_tokens")
     texts = [(doc_id, text or "") for doc_id, text, _ in rows]
     assert_same_rows(counted, [(doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in texts])
 
