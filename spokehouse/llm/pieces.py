@@ -44,8 +44,8 @@ class PieceModel:
             raise ValueError(f"{path} normalises text, which is not supported")
         if not all(map(model.is_byte, byte_ids)):
             raise ValueError(f"{path} has no pieces for bytes")
-        if any(" " in piece.lstrip(" ") or not ids.keys() >= set(piece) for piece in ids):
-            raise ValueError(f"{path} has pieces that span words or hold characters which are no pieces")
+        if not ids.keys() >= set("".join(ids)):
+            raise ValueError(f"{path} has pieces with characters that are no pieces themselves")
         return cls(ids, byte_ids, tuple(map(model.get_score, numbers)))
 
     @property

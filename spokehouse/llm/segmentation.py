@@ -3,18 +3,18 @@
 A forward Viterbi pass gives the least cost of reaching each node of the piece lattice. A backward A* search uses that
 as its heuristic; as it is exact, complete paths leave the queue in order of cost (Soong and Huang, 1991; Nagata, 1994).
 
-No piece spans two words, so a text's lattice is a chain of word lattices, and each distinct word needs its forward pass
-only once. The N best paths leave the best one only in the N - 1 words where leaving it costs least, so the search walks
-through those alone, however long the text is.
+A text falls into *words* wherever two characters meet that no piece holds together, also in scripts without spaces. Its
+lattice is a chain of word lattices, and each distinct word needs its forward pass only once. The N best paths leave the
+best one only in the N - 1 words where that costs least, so the search walks through those alone, whatever the length.
 """
 
 from __future__ import annotations
 
-import heapq
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from spokehouse.functions.names import quoted
 from spokehouse.llm.batches import with_kernel_columns
 from spokehouse.llm.columns import text_of
 from spokehouse.llm.pieces import PieceModel
-from spokehouse.llm.words import binary_values, bytes_of, list_values, offsets_of, ranges, run_starts
+from spokehouse.llm.words import binary_values, bytes_of, list_values, offsets_of, ranges
 
 # Costs are negative log-probabilities in these steps. As integers they tie exactly, whatever the order of a sum.
 COST_UNIT = 1e-6
@@ -37,6 +37,7 @@ _NEVER = 1 << 60
 # No UTF-8 text holds this byte, so it can part the words of a lattice.
 _BORDER = 0xFF
 _SPACE = ord(" ")
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _ENCODING = (
     "piece_ids array<int>, log_probability double, round_trip boolean,"
     "alternatives array<struct<piece_ids: array<int>, log_probability: double>>"
@@ -120,6 +121,20 @@ class PieceIndex:
             self.children[nodes[prefix[:-1]], prefix[-1]] = node
         self.piece_at = np.array([self.none, *(spelled.get(prefix, self.none) for prefix in nodes)], np.int32)
 
+        self._holds_together = np.zeros((256, 256), bool)
+        self._holds_together[:, _CONTINUATION_BYTES] = True
+        self._holds_together[tuple(zip(*{pair for piece in spelled for pair in itertools.pairwise(piece)}))] = True
+
+    def words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, and the offsets of the texts in them. All but empty texts get a leading space."""
+        content, offsets = bytes_of(texts)
+        filled = np.diff(offsets) > 0
+        content, offsets = np.insert(content, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
+        opens = ~self._holds_together.take(np.roll(content, 1).astype(np.uint16) << 8 | content)
+        opens[offsets[:-1][filled]] = True
+        starts = np.append(np.flatnonzero(opens), len(content))
+        return binary_values(content, starts).dictionary_encode(), np.searchsorted(starts, offsets)
+
     def longest_pieces(self, content: np.ndarray) -> np.ndarray:
         """The longest piece that ends with each byte. A character without a piece gets those of its bytes."""
         longest = np.full(len(content), self.none, np.int32)
@@ -178,22 +193,23 @@ class Lattice:
             nodes, limits = nodes[going_on] + 1, limits[going_on]
         return reach, runner_up, last_piece
 
-    def search(self, words: list[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """Backward A*: all paths through a chain of words, cheapest first, as extra cost and the pieces of each word.
+    def search(self, words: list[int], wanted: int) -> Iterator[tuple[int, list[list[int]]]]:
+        """Backward A*: the cheapest paths through a chain of words, as their extra cost and the pieces of each word.
 
-        A hypothesis is ranked by its cost so far plus the forward cost of its node, less the best total. Among equals
-        the one nearest to the start goes first, so ties never make the search fan out.
+        A hypothesis is ranked by its cost so far plus the forward cost of its node, less the best total. That is what
+        its best completion really costs, so the queue needs no more entries than there are paths still ``wanted``.
         """
-        reach, edges, arrival = self._reach.item, self._index.edges, itertools.count()
+        reach, edges = self._reach.item, self._index.edges
         starts = [*(self._borders.item(word) for word in words), 0]
-        queue: list[tuple] = [(0, len(words), 0, next(arrival), None)]
+        queue: list[tuple] = [(0, len(words), 0, None)]
         while queue:
-            extra, place, node, _, tail = heapq.heappop(queue)
+            extra, place, node, tail = queue.pop(0)
             if node == starts[place] and place == 0:
                 pieces: list[list[int]] = [[] for _ in words]
                 while tail:
                     place, piece, tail = tail
                     pieces[place].append(piece)
+                wanted -= 1
                 yield extra, pieces
                 continue
             if node == starts[place]:
@@ -201,8 +217,8 @@ class Lattice:
                 node = self._borders.item(words[place] + 1) - 1
             behind = extra - reach(node)
             for piece, length, cost in edges[self._longest.item(node)]:
-                estimate = behind + cost + reach(node - length)
-                heapq.heappush(queue, (estimate, place, node - length, next(arrival), (place, piece, tail)))
+                queue.append((behind + cost + reach(node - length), place, node - length, (place, piece, tail)))
+            queue = sorted(queue, key=itemgetter(0, 1, 2))[:wanted]
 
 
 @dataclass(frozen=True)
@@ -221,7 +237,7 @@ class Encoder:
         return Decoder(self.model)
 
     def __call__(self, texts: pa.Array) -> dict:
-        words, offsets = _spaced_words(texts)
+        words, offsets = self._index.words(texts)
         lattice, codes = Lattice(self._index, words.dictionary), words.indices.to_numpy()
         best = lattice.best_paths.take(codes)
         ids, bounds = best.flatten().to_numpy(), best.offsets.to_numpy()
@@ -246,21 +262,10 @@ class Encoder:
         least = int(lattice.best_costs[words].sum())
         cuts = [bounds[0], *(bounds[place + side] for place in contested for side in (0, 1)), bounds[-1]]
         settled = [ids[start:end] for start, end in zip(cuts[::2], cuts[1::2])]
-        for extra, pieces in itertools.islice(lattice.search(words[contested].tolist()), self.n_best):
+        for extra, pieces in lattice.search(words[contested].tolist(), self.n_best):
             yield np.concatenate([*itertools.chain(*zip(settled, pieces)), settled[-1]], dtype=np.int32), least + extra
 
 
-def _spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, each with the spaces before it, and the texts' offsets. A text gets one leading space."""
-    content, offsets = bytes_of(texts)
-    filled = np.diff(offsets) > 0
-    content, offsets = np.insert(content, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
-    opens = run_starts(content) & (content == _SPACE)
-    opens[offsets[:-1][filled]] = True
-    starts = np.flatnonzero(opens)
-    return binary_values(content, np.append(starts, len(content))).dictionary_encode(), np.searchsorted(starts, offsets)
-
-
 def _as_structs(paths: list[tuple[np.ndarray, int]]) -> pa.StructArray:
     ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in paths)])
     sequences = list_values(ids, offsets_of([len(ids) for ids, _ in paths]))
