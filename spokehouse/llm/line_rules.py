@@ -63,7 +63,8 @@ def apply_quality_rules(
     identity = F.struct(id_of(id_column).alias("id"), F.xxhash64(host, text).alias("content")).alias("document")
     boilerplate = _boilerplate(docs.select(identity, F.xxhash64(host).alias("host"), text.alias("text")), rules)
 
-    rows = lookup(docs.select(identity, whole_row(docs)), boilerplate, "document")
+    # That table grows with the corpus, so it must not be broadcast, however well its files compress.
+    rows = lookup(docs.select(identity, whole_row(docs)), boilerplate.hint("merge"), "document")
     rows = rows.select("row", "removed", text_of(F.col("row")[text_column]).alias("text"))
     rows = rows.withColumns({"words": words_of(F.col("text")), "lines": F.split("text", "\n")})
     removed_lines = F.array_join(F.transform("removed", lambda number: F.get("lines", number)), "\n")
