@@ -69,7 +69,7 @@ class MergeRule:
     def assigned(self, source: DataFrame, target: DataFrame) -> list[str]:
         """The columns whose values come from the source."""
         names = [name for name in source.columns if name not in self.identity]
-        unknown = [name for name in names if name not in target.columns]
+        unknown = [name for name in names if name not in map(str.lower, target.columns)]
         if unknown:
             raise ValueError(f"the target has no column {', '.join(unknown)}")
         return names
@@ -99,7 +99,8 @@ def plan_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataF
         .otherwise(STALE)
     )
     stored = F.struct(*(f"target.{quoted(name)}" for name in target.columns))
-    offered = F.struct(*(f"{'source' if name in assigned else 'target'}.{quoted(name)}" for name in target.columns))
+    sides = {name: "source" if name.lower() in assigned else "target" for name in target.columns}
+    offered = F.struct(*(f"{side}.{quoted(name)}" for name, side in sides.items()))
     return pairs.select(
         outcome.alias("outcome"),
         F.when(F.col("_matched"), stored).alias("before"),

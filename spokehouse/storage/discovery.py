@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from spokehouse.functions.names import lowercase_columns
 from spokehouse.storage import filesystem
 from spokehouse.storage.partitioning import by_key_hash, nested, recognise
 from spokehouse.storage.targets import TRANSACTIONAL_FORMATS, Folder, Table, Target
@@ -35,8 +36,8 @@ def named_target(name: str, source: DataFrame, key: str, new_format: str = "parq
         return target
     target.check_rewritable()
     # The catalog knows the types of partition columns. Those of a folder could only be guessed from its names.
-    types = dict((target.scan() if isinstance(target, Table) else source).dtypes)
-    layout = nested(*(recognise(column, types.get(column)) for column in target.partition_columns()))
+    types = dict(lowercase_columns(target.scan() if isinstance(target, Table) else source).dtypes)
+    layout = nested(*(recognise(column, types.get(column.lower())) for column in target.partition_columns()))
     if layout and not set(layout.sources) <= set(source.columns):
         raise UnsupportedTarget(f"{name} is partitioned by a column that the source cannot supply")
     return replace(target, partitioning=layout)

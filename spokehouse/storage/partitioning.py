@@ -106,7 +106,7 @@ def nested(*levels: Partitioning) -> Partitioning | None:
 
 def by_value(column: str, data_type: str = "bigint") -> Partitioning:
     """One folder per value of a column that has few of them."""
-    return Partitioning(column, column, data_type)
+    return Partitioning(column, column.lower(), data_type)
 
 
 def by_month(source: str, column: str) -> Partitioning:

@@ -34,6 +34,8 @@ def swap_folder(rows: DataFrame, folder: str, format: str, schema_name: str = ""
     """
     spark = rows.sparkSession
     folder = filesystem.qualified(spark, folder)
+    if filesystem.matches_any(spark, filesystem.join_path(filesystem.literal_path(folder), "[^_.]*", "*")):
+        raise ValueError(f"{folder} holds further folders, whose content would be lost")
     table = f"{schema_name}.swap_{uuid.uuid4().hex}".lstrip(".")
     staging, old_file = Scratch(spark, within=folder.rpartition("/")[0]), filesystem.any_entry(spark, folder)
     spark.sql(

@@ -279,10 +279,8 @@ class Table(Target):
         stored = self._in_table_order(stored)
         if self.partitioning:
             swap.swap_partitions(stored, self.name)
-        elif filesystem.partition_columns(self.spark, folder := self.folder()):
-            raise ValueError(f"{self.name} is partitioned, but was opened without its layout")
         else:
-            swap.swap_folder(stored.to(self.scan().schema), folder, self.format, self.name.rpartition(".")[0])
+            swap.swap_folder(stored.to(self.scan().schema), self.folder(), self.format, self.name.rpartition(".")[0])
         self.refresh()
 
     def scan(self) -> DataFrame:

@@ -16,6 +16,7 @@ from spokehouse.storage.discovery import UnsupportedTarget, named_target
 from spokehouse.storage.footprint import Footprint
 from spokehouse.storage.partitioning import by_key_hash, by_key_range, by_month, by_month_of_text, by_value
 from spokehouse.storage.scratch import Passes, Scratch, scratch_root, stage, workspace
+from spokehouse.storage.swap import swap_folder
 from spokehouse.storage.targets import Folder, SchemaChange, Table
 from spokehouse.storage.upsert import merge_statement, replace_rows, upsert
 from tests.comparison import assert_same_rows
@@ -87,7 +88,7 @@ def test_a_target_given_by_name_keeps_its_layout(spark, frame, new_table, tmp_pa
 def test_targets_of_other_writers_keep_format_and_layout(spark, frame, new_table, tmp_path, kind, format, columns):
     stored, offered = [*STORED, (8, "a/b=c:", 0), (9, None, 0)], [*OFFERED, (8, "moved", 1), (9, "moved", 1)]
     name, folder = new_table().name, tmp_path / "rows"
-    frame(stored, SCHEMA).write.saveAsTable(name, format, partitionBy=columns, path=str(folder))
+    frame(stored, SCHEMA.title()).write.saveAsTable(name, format, partitionBy=columns, path=str(folder))
     upsert(frame(offered, SCHEMA), name if kind == "table" else str(folder), RULE)
     rows = spark.table(name) if kind == "table" else spark.read.load(str(folder), format)
     assert_same_rows(rows.select("id", "value", "version"), [*MERGED, *offered[-2:]])
@@ -109,6 +110,15 @@ def test_targets_that_a_merge_would_damage_are_refused_unchanged(frame, new_tabl
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_a_folder_with_folders_that_are_no_partitions_is_not_overwritten(spark, frame, tmp_path):
+    for folder in (tmp_path, tmp_path / "archive"):
+        frame(STORED, SCHEMA).write.parquet(str(folder), mode="append")
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError):
+        swap_folder(frame(OFFERED, SCHEMA), str(tmp_path), "parquet")
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_a_named_table_of_a_transactional_format_gets_a_merge_statement(frame, new_table, monkeypatch):
     table = new_table()
     table.create(frame(STORED, SCHEMA))
