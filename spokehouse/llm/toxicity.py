@@ -144,7 +144,9 @@ def _tokens(texts: pa.Array) -> Words:
 def _originals(sample: DataFrame) -> DataFrame:
     """The ids that are no copy of a lower one. Copies would make every rare word of one toxic text look telling."""
     sketches = with_kernel_columns(sample, F.col("text"), _sketch, "sketch array<long>")
-    firsts = sketches.select("id", F.explode("sketch").alias("hash")).groupBy("hash").agg(F.min("id").alias("id"))
+    # A plain explode would make Spark test for empty sketches first, by running the kernel a second time.
+    hashes = sketches.select("id", F.explode_outer("sketch").alias("hash"))
+    firsts = hashes.groupBy("hash").agg(F.min("id").alias("id"))
     return firsts.groupBy("id").count().where(F.col("count") >= SKETCH_HASHES - 1).select("id")
 
 
