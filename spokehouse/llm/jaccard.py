@@ -26,7 +26,7 @@ from spokehouse.functions.names import quoted
 from spokehouse.llm.batches import with_kernel_columns
 from spokehouse.llm.columns import id_of, text_of, whole_row
 from spokehouse.llm.links import with_components
-from spokehouse.llm.postings import Postings, match_postings
+from spokehouse.llm.postings import Matching, Postings
 from spokehouse.llm.voronoi import join_regions
 from spokehouse.llm.words import Words, list_values, offsets_of, run_starts
 from spokehouse.operators.joins import broadcast_if_few, lookup
@@ -116,7 +116,7 @@ def _least_overlap(similarity: Fraction) -> Column:
 def _ids_with_enough_shared(texts: DataFrame, rows: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
     emit = partial(_shingle_postings, shingle_words=shingle_words)
     total = rows.agg(F.sum("size")).first()[0] or 0
-    shared = match_postings(texts, emit, _count_shared, "id long, shared long", total)
+    shared = Matching(emit, _count_shared, _sum_shared, "id long, shared long").run(texts, total)
     both = shared.unionByName(rows.where(F.isnotnull("digest")).select("id", "size"), allowMissingColumns=True)
     totals = both.groupBy("id").agg(F.sum("shared").alias("shared"), F.min("size").alias("size"))
     return totals.where(F.col("shared") >= _least_overlap(similarity)).select("id")
@@ -127,12 +127,17 @@ def _shingle_postings(ids: np.ndarray, texts: pa.Array, shingle_words: int) -> P
     return Postings(shingles, np.repeat(ids, np.diff(offsets)), np.zeros_like(shingles))
 
 
-def _count_shared(postings: Postings) -> tuple[Postings, dict]:
+def _count_shared(postings: Postings) -> tuple[Postings, Postings]:
     """Count the shingles that are now seen to be shared. One posting of each goes on, noted as already counted."""
     rows, firsts = postings.recurring()
     holders, counts = np.unique(postings.holder[rows[postings.note[rows] == 0]], return_counts=True)
     postings.note[firsts] = 1
-    return Postings(*(np.delete(column, rows[rows != firsts]) for column in postings)), {"id": holders, "shared": counts}
+    return postings.without(rows[rows != firsts]), Postings(holders, np.zeros_like(holders), counts)
+
+
+def _sum_shared(findings: Postings) -> dict:
+    ids, rows = np.unique(findings.key, return_inverse=True)
+    return {"id": ids, "shared": np.bincount(rows, findings.note).astype(np.int64)}
 
 
 def _distinct_sets(texts: DataFrame, shingle_words: int) -> DataFrame:

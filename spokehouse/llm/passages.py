@@ -26,8 +26,8 @@ from pyspark.sql.types import StructType
 from spokehouse.functions.names import quoted
 from spokehouse.llm.batches import ROW_BYTES, arrow_schema, slices
 from spokehouse.llm.columns import id_of, text_of
-from spokehouse.llm.postings import Postings, match_postings
-from spokehouse.llm.words import Words, list_values, ranges, run_starts
+from spokehouse.llm.postings import Matching, Postings
+from spokehouse.llm.words import Words, ranges, run_starts
 from spokehouse.operators.joins import broadcast_if_few, lookup
 from spokehouse.storage.scratch import releasing_shuffles, stage
 
@@ -37,7 +37,8 @@ AUTOMATON_CHARACTERS = 1 << 20
 BYTES_PER_WORD = 6
 
 _OUTCOME = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
-_POSITION_BITS = 32
+# No text that Spark can hold has this many words.
+_MAX_WORDS = 2**31
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 Span = tuple[int, int]
@@ -94,12 +95,8 @@ def _shard(doc_id: Column, shards: int) -> Column:
 def _repeated_stretches(texts: DataFrame, window: int, expected: int) -> DataFrame:
     """Rows that say: document ``id`` repeats, in one piece, the windows of ``source`` from ``start`` up to ``end``."""
     emit = partial(_window_postings, window=window)
-    claims = match_postings(texts, emit, _trace_to_first_holder, "id long, source long, places array<long>", expected)
-    places = claims.groupBy("id", "source").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
-    places = places.withColumn("next", F.transform("places", lambda place: place + 1))
-    runs = F.arrays_zip(F.array_except("places", "next").alias("start"), F.array_except("next", "places").alias("end"))
-    stretches = places.select("id", "source", F.inline(runs))
-    return stretches.withColumns({end: F.pmod(end, F.lit(1 << _POSITION_BITS)) for end in ("start", "end")})
+    schema = "id long, source long, start long, end long"
+    return Matching(emit, _trace_to_first_holder, _join_into_stretches, schema).run(texts, expected)
 
 
 def _window_postings(ids: np.ndarray, texts: pa.Array, window: int) -> Postings:
@@ -107,25 +104,23 @@ def _window_postings(ids: np.ndarray, texts: pa.Array, window: int) -> Postings:
     return Postings(fingerprints, np.repeat(ids, counts), ranges(np.zeros_like(counts), counts))
 
 
-def _trace_to_first_holder(postings: Postings) -> tuple[Postings, dict]:
-    """Keep the windows of each first holder, and report all others as places in that holder.
-
-    A place is the position in the source, with the shift against the later document in its upper bits. Windows that
-    follow each other in both documents therefore have consecutive places.
-    """
+def _trace_to_first_holder(postings: Postings) -> tuple[Postings, Postings]:
+    """Keep the windows of each first holder. Tell every later one that holder, and the window's position in both."""
     rows, firsts = postings.recurring()
     is_later = postings.holder[rows] > postings.holder[firsts]
-    rows, firsts = rows[is_later], firsts[is_later]
-    order = np.lexsort((postings.holder[firsts], postings.holder[rows]))
-    later, first = postings.take(rows[order]), postings.take(firsts[order])
-    places = ((later.note - first.note) << _POSITION_BITS) + first.note
-    starts = np.flatnonzero(run_starts(later.holder, first.holder))
-    found = {
-        "id": later.holder[starts],
-        "source": first.holder[starts],
-        "places": list_values(places, np.append(starts, len(places))),
-    }
-    return Postings(*(np.delete(column, rows) for column in postings)), found
+    later, first = postings.take(rows[is_later]), postings.take(firsts[is_later])
+    positions = later.note * _MAX_WORDS + first.note
+    return postings.without(rows[is_later]), Postings(later.holder, first.holder, positions).take(later.holder.argsort())
+
+
+def _join_into_stretches(findings: Postings) -> dict:
+    """Windows that follow each other in both documents are one stretch."""
+    here, there = np.divmod(findings.note, _MAX_WORDS)
+    columns = findings.key, findings.holder, here - there, there
+    order = np.lexsort(columns[::-1])
+    ids, sources, shifts, there = (column[order] for column in columns)
+    opens = run_starts(ids, sources, shifts) | (there > np.roll(there, 1) + 1)
+    return {"id": ids[opens], "source": sources[opens], "start": there[opens], "end": there[np.roll(opens, -1)] + 1}
 
 
 def _phrases_by_shard(texts: DataFrame, repeats: DataFrame, window: int, shards: int) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Bring equal fingerprints from all over a corpus together, at a few bytes each.
+"""Bring equal fingerprints from all over a corpus together, and what that shows back to each document.
 
 A corpus has about as many fingerprints as words, and a Spark row for each would outweigh the text several times. So
-postings travel in packed rows, one for each sender and bucket. A ``settle`` function reduces them before every shuffle
-and after the last one, so a fingerprint that is in every document still leaves each sender only once.
+postings travel in packed rows, one for each sender and bucket, at a few bytes each. A ``settle`` function reduces them
+before every shuffle and after the last one, so a fingerprint that is in every document still leaves each sender once.
 
 With more buckets than ``FAN_OUT`` the packed rows would shrink to single postings. The postings then take several
-hops, each of which narrows their range of fingerprints by that factor, through groups that are all equally small.
+hops, each of which narrows their range of keys by that factor, through groups that are all equally small.
 """
 
 from __future__ import annotations
@@ -21,130 +21,147 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from spokehouse.llm.batches import arrow_schema, slices, supply_library
-from spokehouse.llm.words import binary_values, bytes_of, run_starts
+from spokehouse.llm.words import binary_values, bytes_of, extend, run_starts
 
 BUCKET_POSTINGS = 1_000_000
 FAN_OUT = 1024
 
+_PACKED = "lane long, bucket long, is_finding boolean, base long, layout string, records binary"
+
 
 class Postings(NamedTuple):
-    """Parallel 64-bit arrays: a fingerprint, the id of a document that has it, and a small, non-negative note."""
+    """Parallel 64-bit arrays: the key that they meet by, the id of a document, and a non-negative note."""
 
-    fingerprint: np.ndarray
+    key: np.ndarray
     holder: np.ndarray
     note: np.ndarray
 
+    @classmethod
+    def joined(cls, *parts: Postings) -> Postings:
+        """All postings of all parts."""
+        return cls(*map(np.concatenate, zip([np.empty(0, np.int64)] * len(cls._fields), *parts)))
+
     def take(self, rows: np.ndarray) -> Postings:
-        """The postings that an index or a mask selects."""
+        """The postings in some rows."""
         return Postings(*(column[rows] for column in self))
 
+    def without(self, rows: np.ndarray) -> Postings:
+        """The postings in all other rows."""
+        return Postings(*(np.delete(column, rows) for column in self))
+
     def recurring(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows whose fingerprint is not unique, and for each the row with its least holder and then least note."""
-        order = np.argsort(self.fingerprint)
-        opens = run_starts(self.fingerprint[order])
+        """The rows whose key is not unique, and for each the row of that key with the least holder and then note."""
+        order = np.argsort(self.key)
+        opens = run_starts(self.key[order])
         rows = order[~(opens & np.roll(opens, -1))]
         rows = rows[np.lexsort(self.take(rows)[::-1])]
-        opens = run_starts(self.fingerprint[rows])
+        opens = run_starts(self.key[rows])
         return rows, rows[opens][np.cumsum(opens) - 1]
 
 
-Emit = Callable[[np.ndarray, pa.Array], Postings]
-Settle = Callable[[Postings], tuple[Postings, Mapping[str, Any]]]
+@dataclass(frozen=True)
+class Matching:
+    """The three steps of one use of postings.
+
+    Attributes:
+        emit: Makes postings, keyed by fingerprint, of some ids and texts.
+        settle: Returns those of some postings that must still meet others, and its findings: postings whose key is the
+            id of the document that they are about.
+        conclude: Turns all findings about some documents into columns of ``schema``.
+    """
 
+    emit: Callable[[np.ndarray, pa.Array], Postings]
+    settle: Callable[[Postings], tuple[Postings, Postings]]
+    conclude: Callable[[Postings], Mapping[str, Any]]
+    schema: str
 
-def match_postings(docs: DataFrame, emit: Emit, settle: Settle, findings: str, expected: int) -> DataFrame:
-    """All that ``settle`` finds among the postings that ``emit`` makes from the columns ``id`` and ``text``.
+    def run(self, docs: DataFrame, expected: int) -> DataFrame:
+        """The conclusions for rows of ``id`` and ``text``. ``expected``, a rough count of postings, sizes the buckets."""
+        supply_library(docs.sparkSession)
+        hops, concluded = _hops(max(1, math.ceil(expected / BUCKET_POSTINGS))), arrow_schema(self.schema)
 
-    ``settle`` returns the postings that must still meet those of other senders, and columns of the schema
-    ``findings``. ``expected`` is roughly the number of postings; it decides the number of buckets and nothing else.
-    """
-    supply_library(docs.sparkSession)
-    schema = f"lane long, bucket long, base long, layout string, records binary, found struct<{findings}>"
-    buckets = max(1, math.ceil(expected / BUCKET_POSTINGS))
-    spreads = [min(FAN_OUT, buckets)]
-    while spreads[-1] < buckets:
-        spreads.append(min(spreads[-1] * FAN_OUT, buckets))
-    first, *later = (_Hop(settle, spread, math.ceil(buckets / spread), arrow_schema(schema)) for spread in spreads)
-    found_schema = arrow_schema(findings)
+        def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch["text"]):
+                    postings = self.emit(batch["id"][part].to_numpy(), batch["text"][part])
+                    lane = int(postings.key.sum() ^ postings.holder.sum())
+                    yield from hops[0].send(lane, *self.settle(postings)).to_batches()
 
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                postings = emit(batch["id"][part].to_numpy(), batch["text"][part])
-                yield from first.send(postings, lane=int(postings.fingerprint.sum() ^ postings.holder.sum()))
+        def onward(postings: Postings, findings: Postings) -> tuple[Postings, Postings]:
+            unsettled, found = self.settle(postings)
+            return unsettled, Postings.joined(findings, found)
 
-    def finish(group: pa.Table) -> pa.Table:
-        _, found = settle(_unpack(group))
-        return pa.concat_tables([pa.table(found, found_schema), _found_earlier(group).cast(found_schema)])
+        def turn_back(postings: Postings, findings: Postings) -> tuple[Postings, Postings]:
+            return onward(postings, findings)[1], Postings.joined()
 
-    packed = docs.select("id", "text").mapInArrow(start, schema)
-    for hop in later:
-        packed = packed.groupBy("lane", "bucket").applyInArrow(hop.relay(), schema)
-    return packed.groupBy("lane", "bucket").applyInArrow(finish, findings)
+        def finish(group: pa.Table) -> pa.Table:
+            return pa.table(self.conclude(_unpack(group)), concluded)
+
+        packed = docs.select("id", "text").mapInArrow(start, _PACKED)
+        for hop in hops[1:]:
+            packed = hop.after(packed, onward)
+        packed = hops[0].after(packed, turn_back)
+        for hop in hops[1:]:
+            packed = hop.after(packed, lambda *unchanged: unchanged)
+        return packed.groupBy("lane", "bucket").applyInArrow(finish, self.schema)
 
 
 @dataclass(frozen=True)
 class _Hop:
-    """One shuffle, into ``buckets`` ranges of fingerprints that are each served by ``lanes`` groups."""
+    """One shuffle, into ``buckets`` ranges of keys that are each served by ``lanes`` groups."""
 
-    settle: Settle
     buckets: int
     lanes: int
     schema: pa.Schema
 
-    def send(self, postings: Postings, lane: int) -> Iterator[pa.RecordBatch]:
-        postings, found = self.settle(postings)
-        yield self._carry(pa.table(found, pa.schema(self.schema.field("found").type)), lane)
-        if len(postings.holder):
-            yield self._rows(_pack(postings, self.buckets), lane)
+    def after(self, packed: DataFrame, step: Callable[[Postings, Postings], tuple[Postings, Postings]]) -> DataFrame:
+        """Gather the groups of the hop before, apply ``step`` to the postings and findings of each, and send them on."""
+
+        def relay(group: pa.Table) -> pa.Table:
+            arrived = (_unpack(group.filter(pc.equal(group["is_finding"], kind))) for kind in (False, True))
+            return self.send(group["lane"][0].as_py() + group["bucket"][0].as_py(), *step(*arrived))
 
-    def relay(self) -> Callable[[pa.Table], pa.Table]:
-        def forward(group: pa.Table) -> pa.Table:
-            lane = group["lane"][0].as_py()
-            return pa.Table.from_batches([*self.send(_unpack(group), lane), self._carry(_found_earlier(group), lane)])
+        return packed.groupBy("lane", "bucket").applyInArrow(relay, _PACKED)
 
-        return forward
+    def send(self, lane: int, postings: Postings, findings: Postings) -> pa.Table:
+        """Packed rows. Findings that are made early ride along until the others join them."""
+        tables = [self.schema.empty_table()]
+        for is_finding, cargo in ((False, postings), (True, findings)):
+            if len(cargo.key):
+                rows, common = _pack(cargo, self.buckets)
+                common |= {"lane": lane % self.lanes, "is_finding": is_finding}
+                rows |= {name: pa.repeat(value, len(rows["bucket"])) for name, value in common.items()}
+                tables.append(pa.table(rows, self.schema))
+        return pa.concat_tables(tables)
 
-    def _carry(self, found: pa.Table, lane: int) -> pa.RecordBatch:
-        """Findings ride along to the end, dealt out evenly from a bucket that their first value picks."""
-        origin = found.column(0)[0].as_py() % self.buckets if len(found) else 0
-        values = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
-        return self._rows({"bucket": (origin + np.arange(len(found))) % self.buckets, "found": values}, lane)
 
-    def _rows(self, columns: Mapping[str, Any], lane: int) -> pa.RecordBatch:
-        count = len(columns["bucket"])
-        absent = {field.name: pa.nulls(count, field.type) for field in self.schema}
-        return pa.RecordBatch.from_pydict({**absent, **columns, "lane": np.full(count, lane % self.lanes)}, self.schema)
+def _hops(buckets: int) -> list[_Hop]:
+    spreads = [min(FAN_OUT, buckets)]
+    while spreads[-1] < buckets:
+        spreads.append(min(spreads[-1] * FAN_OUT, buckets))
+    return [_Hop(spread, math.ceil(buckets / spread), arrow_schema(_PACKED)) for spread in spreads]
 
 
-def _pack(postings: Postings, buckets: int) -> dict[str, Any]:
-    """One row per bucket. Holders count from the least one, and take as few bytes as they need, as do the notes."""
+def _pack(postings: Postings, buckets: int) -> tuple[dict[str, Any], dict[str, Any]]:
+    """The records of each bucket, and how to read them. Holders and notes take as few bytes as their range needs."""
     base = postings.holder.min()
     holders = (postings.holder - base).view(np.uint64)
     layout = f"<i8,<u{np.min_scalar_type(holders.max()).itemsize},<u{np.min_scalar_type(postings.note.max()).itemsize}"
-    bucket = (postings.fingerprint.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    half = np.uint64(32)
+    bucket = (extend(postings.key.view(np.uint64), np.uint64(0)) >> half) * np.uint64(buckets) >> half
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    records = np.rec.fromarrays([postings.fingerprint[order], holders[order], postings.note[order]], dtype=layout)
+    records = np.rec.fromarrays([postings.key[order], holders[order], postings.note[order]], dtype=layout)
     starts = np.flatnonzero(run_starts(bucket[order]))
     content = binary_values(np.frombuffer(records, np.uint8), np.append(starts, len(order)) * records.itemsize)
-    return {
-        "bucket": bucket[order[starts]].astype(np.int64),
-        "base": np.full(len(starts), base),
-        "layout": [layout] * len(starts),
-        "records": content.cast(pa.binary()),
-    }
-
-
-def _unpack(group: pa.Table) -> Postings:
-    parts = [[np.empty(0, np.int64)] * 3]
-    for layout in pc.unique(group["layout"]).drop_null().to_pylist():
-        rows = group.select(["base", "records"]).filter(pc.equal(group["layout"], layout))
+    return {"bucket": bucket[order[starts]].astype(np.int64), "records": content}, {"base": int(base), "layout": layout}
+
+
+def _unpack(packed: pa.Table) -> Postings:
+    parts = []
+    for layout in pc.unique(packed["layout"]).to_pylist():
+        rows = packed.filter(pc.equal(packed["layout"], layout))
         content, offsets = bytes_of(rows["records"].combine_chunks())
         records = content.view(layout)
         bases = np.repeat(rows["base"].to_numpy(), np.diff(offsets) // records.itemsize)
-        parts.append([records["f0"], records["f1"].astype(np.int64) + bases, records["f2"].astype(np.int64)])
-    return Postings(*map(np.concatenate, zip(*parts)))
-
-
-def _found_earlier(group: pa.Table) -> pa.Table:
-    return pa.Table.from_struct_array(group["found"].combine_chunks().drop_null())
+        parts.append(Postings(records["f0"], records["f1"].astype(np.int64) + bases, records["f2"].astype(np.int64)))
+    return Postings.joined(*parts)
