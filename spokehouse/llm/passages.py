@@ -2,11 +2,11 @@
 
 1. Fingerprints of all windows of words meet in buckets. That tells which stretches of which documents recur later.
 2. The wording of those stretches is read from their documents, and cut into phrases wherever a repeat begins or ends.
-3. The documents are dealt into shards of equal size. Each shard gets the phrases that its documents were seen to repeat,
-   compiles them into automata, and streams every one of its documents through them.
+3. The documents are dealt into shards of equal size. Each shard gets the phrases that its documents were seen to
+   repeat, compiles them into automata, and streams every one of its documents through them.
 
-Only a literal match removes words, so a collision of fingerprints never does. A passage that is in every document is one
-phrase in each shard, and no document is scanned for the phrases of another shard, so the work is linear in the corpus.
+Only a literal match removes words, so a collision of fingerprints never does. A passage that is in every document is
+one phrase in each shard, and no document is scanned for another shard's phrases, so the work is linear in the corpus.
 """
 
 from __future__ import annotations
@@ -109,8 +109,8 @@ def _trace_to_first_holder(postings: Postings) -> tuple[Postings, Postings]:
     rows, firsts = postings.recurring()
     is_later = postings.holder[rows] > postings.holder[firsts]
     later, first = postings.take(rows[is_later]), postings.take(firsts[is_later])
-    positions = later.note * _MAX_WORDS + first.note
-    return postings.without(rows[is_later]), Postings(later.holder, first.holder, positions).take(later.holder.argsort())
+    findings = Postings(later.holder, first.holder, later.note * _MAX_WORDS + first.note)
+    return postings.without(rows[is_later]), findings.take(findings.key.argsort())
 
 
 def _join_into_stretches(findings: Postings) -> dict:

@@ -76,7 +76,7 @@ class Matching:
     schema: str
 
     def run(self, docs: DataFrame, expected: int) -> DataFrame:
-        """The conclusions for rows of ``id`` and ``text``. ``expected``, a rough count of postings, sizes the buckets."""
+        """The conclusions for rows of ``id`` and ``text``. The ``expected`` number of postings sizes the buckets."""
         supply_library(docs.sparkSession)
         hops, concluded = _hops(max(1, math.ceil(expected / BUCKET_POSTINGS))), arrow_schema(self.schema)
 
@@ -97,7 +97,8 @@ class Matching:
         def finish(group: pa.Table) -> pa.Table:
             return pa.table(self.conclude(_unpack(group)), concluded)
 
-        packed = docs.select("id", "text").mapInArrow(start, _PACKED)
+        # What a task sends depends on which rows share a slice. Sorted, they do so again if the task is repeated.
+        packed = docs.select("id", "text").sortWithinPartitions("id", "text").mapInArrow(start, _PACKED)
         for hop in hops[1:]:
             packed = hop.after(packed, onward)
         packed = hops[0].after(packed, turn_back)
@@ -115,7 +116,7 @@ class _Hop:
     schema: pa.Schema
 
     def after(self, packed: DataFrame, step: Callable[[Postings, Postings], tuple[Postings, Postings]]) -> DataFrame:
-        """Gather the groups of the hop before, apply ``step`` to the postings and findings of each, and send them on."""
+        """Gather the groups of the hop before, apply ``step`` to their postings and findings, and send them on."""
 
         def relay(group: pa.Table) -> pa.Table:
             arrived = (_unpack(group.filter(pc.equal(group["is_finding"], kind))) for kind in (False, True))
