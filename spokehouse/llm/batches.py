@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 import weakref
 import zipfile
 from collections.abc import Callable, Mapping
@@ -18,12 +20,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A kernel needs some tens of bytes for each byte of text, so this keeps a Python worker at about 100 MB.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 ROW_BYTES = 64
+# A batch on its way to Python exists in several copies, none of them on the heap that Spark accounts for.
+BATCH_BYTES = 2 * SLICE_BYTES
 
 Kernel = Callable[[pa.Array], Mapping[str, Any]]
 
 _LIBRARY = Path(__file__).parents[1]
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -35,8 +40,9 @@ def arrow_schema(schema: str) -> pa.Schema:
 def slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of texts or lists, of about ``SLICE_BYTES`` each. A longer value is never cut."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    filled = np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES) // SLICE_BYTES
-    starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
+    sizes = lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
+    numbers = (np.cumsum(sizes) - sizes) * round(sizes.sum() / SLICE_BYTES) // sizes.sum()
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(values)])
 
 
@@ -47,19 +53,34 @@ def with_kernel_columns(rows: DataFrame, argument: Column, kernel: Kernel, schem
     all tasks of a worker; it must hold no more than a model.
     """
     spark = rows.sparkSession
-    supply_library(spark)
+    prepare_session(spark)
     shared, fields = spark.sparkContext.broadcast(kernel), arrow_schema(schema)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             for part in slices(values):
                 yield pa.RecordBatch.from_pydict(shared.value(values[part]), fields).to_struct_array()
+        release_free_memory()
 
     computed = F.arrow_udf(compute, schema)(argument)
     return rows.withColumns({name: computed[name] for name in fields.names})
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session fit to run kernels. Unless it has a limit of its own for Arrow batches, it gets a small one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
+def release_free_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and each allocator would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Have Spark serve this library's code to the executors, once, so that it need not be installed on them."""
     context = spark.sparkContext
     if context in _supplied_contexts or not _LIBRARY.is_dir():

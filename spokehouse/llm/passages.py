@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.names import quoted
-from spokehouse.llm.batches import ROW_BYTES, arrow_schema, slices
+from spokehouse.llm.batches import ROW_BYTES, arrow_schema, release_free_memory, slices
 from spokehouse.llm.columns import id_of, text_of
 from spokehouse.llm.postings import Matching, Postings
 from spokehouse.llm.words import Words, ranges, run_starts
@@ -80,6 +80,7 @@ def remove_repeated_passages(
 
     def scan(shard: pa.Table, its_phrases: pa.Table) -> pa.Table:
         found = pa.Table.from_pylist(list(_scan_shard(shard, its_phrases, window)), outcome)
+        release_free_memory()
         return pa.table([*shard.columns, *found.columns], [*shard.column_names, *found.column_names])
 
     schema = StructType([*dealt.schema, *StructType.fromDDL(_OUTCOME)])

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from spokehouse.llm.batches import arrow_schema, slices, supply_library
+from spokehouse.llm.batches import arrow_schema, prepare_session, slices
 from spokehouse.llm.words import binary_values, bytes_of, extend, run_starts
 
 BUCKET_POSTINGS = 1_000_000
@@ -77,7 +77,7 @@ class Matching:
 
     def run(self, docs: DataFrame, expected: int) -> DataFrame:
         """The conclusions for rows of ``id`` and ``text``. The ``expected`` number of postings sizes the buckets."""
-        supply_library(docs.sparkSession)
+        prepare_session(docs.sparkSession)
         hops, concluded = _hops(max(1, math.ceil(expected / BUCKET_POSTINGS))), arrow_schema(self.schema)
 
         def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
