@@ -71,6 +71,7 @@ def apply_quality_rules(
     other_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     other_lines = F.array_join(F.transform(other_numbers, lambda number: F.get("lines", number)), "\n")
     untouched = F.isnull("removed")
+    n_removed_words = F.when(untouched, 0).otherwise(F.size(words_of(removed_lines)))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -78,7 +79,7 @@ def apply_quality_rules(
         "n_dup_lines": _given(F.filter("lines", lambda line: line.rlike(_NOT_BLANK)), _surplus),
         "n_repeat_words": _repeated_words(F.col("words"), rules.repeat_window),
         "n_removed_lines": F.when(untouched, 0).otherwise(F.size("removed")),
-        "n_kept_words": F.size("words") - F.when(untouched, 0).otherwise(F.size(words_of(removed_lines))),
+        "n_kept_words": F.size("words") - n_removed_words,
     }
     rows = rows.select(
         "row",

@@ -85,7 +85,7 @@ def test_counts_of_odd_long_and_repeated_rows(frame, model_path, library):
     docs = frame(rows, f"{DOCS}, n_tokens string")
     counted = count_tokens(docs, model_path).select("doc_id", "n_bytes", "n_tokens")
     texts = [(doc_id, text or "") for doc_id, text, _ in rows]
-    assert_same_rows(counted, [(doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in texts])
+    assert_same_rows(counted, [(key, len(text.encode()), len(library.encode(text))) for key, text in texts])
 
 
 @pytest.mark.parametrize("text", ["the other one", "a a a a", "hi  there ", "x", "🙂𝔘", "née ไ▁t", "", "aaaaaaaaa"])
