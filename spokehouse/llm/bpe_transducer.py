@@ -68,19 +68,24 @@ class MergeRules:
         self._followers: dict[str, int] = {}
 
     def followers(self, token: str) -> int:
-        """A bit for each token that stays apart from ``token`` when it comes after it.
+        """:meth:`may_follow` as the bits of one number."""
+        if token not in self._followers:
+            packed = np.packbits(self.may_follow(token), bitorder="little")
+            self._followers[token] = int.from_bytes(packed.tobytes(), "little")
+        return self._followers[token]
+
+    def may_follow(self, token: str) -> np.ndarray:
+        """Whether each token stays apart from ``token`` when it comes after it.
 
         They do not stay apart if two pieces at their touching ends exist at one time and merge before either is used
         up within its own token. Of merges with equal ranks the leftmost comes first.
         """
-        if token not in self._followers:
-            allowed = np.ones(len(self.tokens), bool)
-            for edge in self._edges(token, end=-1):
-                follower, born, dies, rank = self._bridges_from(edge.piece)
-                coexist = (edge.born <= dies) & (born < edge.dies)
-                allowed[follower[coexist & (rank < edge.dies) & (rank <= dies)].astype(int)] = False
-            self._followers[token] = int.from_bytes(np.packbits(allowed, bitorder="little").tobytes(), "little")
-        return self._followers[token]
+        allowed = np.ones(len(self.tokens), bool)
+        for edge in self._edges(token, end=-1):
+            follower, born, dies, rank = self._bridges_from(edge.piece)
+            coexist = (edge.born <= dies) & (born < edge.dies)
+            allowed[follower[coexist & (rank < edge.dies) & (rank <= dies)].astype(int)] = False
+        return allowed
 
     def _bridges_from(self, piece: str) -> np.ndarray:
         """Each token that opens with something ``piece`` merges with, that opening's lifetime, and the merge's rank."""
@@ -109,6 +114,41 @@ class MergeRules:
         return edges
 
 
+class NeighbourTable:
+    """:class:`MergeRules` for arrays of ids. A piece's row of bits, one for each id, is filled on first use.
+
+    The id after the model's last stands for the start of a text.
+    """
+
+    def __init__(self, model: PieceModel):
+        self._rules = MergeRules(model)
+        self._tokens = {model.ids[token]: token for token in self._rules.tokens}
+        self._token_ids = np.array(list(self._tokens))
+        self._occurs = np.ones(len(model.scores) + 1, bool)
+        self._occurs[[number for piece, number in model.ids.items() if len(piece) > 1]] = False
+        self._occurs[self._token_ids] = True
+        # Row 0 serves all pieces that merge with nothing, and -1 marks a row that is still to be filled.
+        self._rows = np.zeros(len(self._occurs), np.int64)
+        self._rows[self._token_ids] = -1
+        self._bits = np.zeros((len(self._tokens) + 1, math.ceil(len(self._occurs) / 8)), np.uint8)
+        self._bits[0], self._filled = np.packbits(self._occurs, bitorder="little"), 1
+
+    def allows(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether merging makes just these two pieces of their joined text."""
+        rows = self._rows.take(before)
+        if rows.min() < 0:
+            for piece in np.unique(before[rows < 0]).tolist():
+                self._fill(piece)
+            rows = self._rows.take(before)
+        return self._bits.take(rows * self._bits.shape[1] + (after >> 3)) >> (after & 7) & 1 == 1
+
+    def _fill(self, piece: int) -> None:
+        allowed = self._occurs.copy()
+        allowed[self._token_ids] = self._rules.may_follow(self._tokens[piece])
+        self._bits[self._filled], self._rows[piece] = np.packbits(allowed, bitorder="little"), self._filled
+        self._filled += 1
+
+
 class CountingTransducer:
     """The transition table. An entry holds the next state and the count emitted, or 0 until it is compiled."""
 

@@ -103,7 +103,7 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The likeliest encodings of each document, and whether the best decodes to its text."""
+    """The tokenizer's own encoding of each document, whether that decodes to its text, and the next best ones."""
     encoded = encode(read_table(spark, sf_dir, "documents"), tokenizer_path(PIECE_MODEL), N_BEST)
     n_tokens = F.size("piece_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "round_trip", "piece_ids", "log_probability", "alternatives")

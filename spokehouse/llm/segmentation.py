@@ -1,4 +1,4 @@
-"""Encode texts as their N likeliest sequences of SentencePiece ids, and decode such sequences.
+"""Encode texts as their N best sequences of SentencePiece ids, and decode such sequences.
 
 A forward Viterbi pass gives the least cost of reaching each node of the piece lattice. A backward A* search uses that
 as its heuristic; as it is exact, complete paths leave the queue in order of cost (Soong and Huang, 1991; Nagata, 1994).
@@ -6,6 +6,10 @@ as its heuristic; as it is exact, complete paths leave the queue in order of cos
 A text falls into *words* wherever two characters meet that no piece holds together, also in scripts without spaces. Its
 lattice is a chain of word lattices, and each distinct word needs its forward pass only once. The N best paths leave the
 best one only in the N - 1 words where that costs least, so the search walks through those alone, whatever the length.
+
+A language model knows only the path that its tokenizer takes, and that of a byte-pair model is seldom the likeliest. Of
+the pieces that end at a node, exactly one may follow the merged text before it. Any other *departs* from the merges,
+which costs more than all pieces of a text together. So the best path is the tokenizer's own, and the next lie nearest.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.names import quoted
 from spokehouse.llm.batches import with_kernel_columns
+from spokehouse.llm.bpe_transducer import NeighbourTable
 from spokehouse.llm.columns import text_of
 from spokehouse.llm.pieces import PieceModel
 from spokehouse.llm.words import binary_values, bytes_of, list_values, offsets_of, ranges
@@ -33,6 +38,7 @@ COST_UNIT = 1e-6
 # A byte costs this much more than the rarest piece, in nats.
 BYTE_PENALTY = 10.0
 
+_DEPARTURE = 1 << 56
 _NEVER = 1 << 60
 # No UTF-8 text holds this byte, so it can part the words of a lattice.
 _BORDER = 0xFF
@@ -44,22 +50,27 @@ _ENCODING = (
 )
 
 
-def encode(docs: DataFrame, model_path: str, n_best: int = 1, *, text_column: str = "text") -> DataFrame:
-    """Add the ``n_best`` likeliest segmentations of each text.
+def encode(
+    docs: DataFrame, model_path: str, n_best: int = 1, *, follow_merges: bool = True, text_column: str = "text"
+) -> DataFrame:
+    """Add the ``n_best`` best segmentations of each text.
 
     - ``piece_ids`` and ``log_probability`` are those of the best.
     - ``alternatives`` has the same two for the next best, in order; fewer if the text allows no more.
     - ``round_trip`` tells that the best was decoded again and gave the text.
 
-    Characters without a piece become their bytes. So does a literal U+2581, which would otherwise decode as a space.
-    With a byte-pair model the ids are valid for it, but the likeliest path need not be the one that its merges take.
-    Equally likely paths come in an order that depends on the text alone. A null or empty text has one segmentation,
+    With a byte-pair model, paths rank by how seldom they depart from its merges and then by likelihood, so the best has
+    the ids that the SentencePiece library gives. Otherwise, or without ``follow_merges``, likelihood alone counts.
+
+    Characters without a piece become their bytes. So does a literal U+2581, which the library would turn into a space.
+    Equally good paths come in an order that depends on the text alone. A null or empty text has one segmentation,
     without ids. Texts of any length are encoded whole. Every row stays, repeated or not, with its other columns;
     columns with the new names are replaced.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    return with_kernel_columns(docs, text_of(text_column), Encoder(PieceModel.load(model_path), n_best), _ENCODING)
+    encoder = Encoder(PieceModel.load(model_path), n_best, follow_merges)
+    return with_kernel_columns(docs, text_of(text_column), encoder, _ENCODING)
 
 
 def decode(rows: DataFrame, model_path: str, *, ids_column: str = "piece_ids") -> DataFrame:
@@ -157,13 +168,13 @@ class PieceIndex:
 class Lattice:
     """The lattices of some words. A node is the position of the byte before it; each word starts at a border byte."""
 
-    def __init__(self, index: PieceIndex, words: pa.Array):
+    def __init__(self, index: PieceIndex, words: pa.Array, merges: NeighbourTable | None):
         content, offsets = bytes_of(words)
-        self._index = index
+        self._index, self._merges = index, merges
         self._borders = offsets + np.arange(len(offsets))
         self._longest = index.longest_pieces(np.insert(content, offsets, _BORDER))
         self._reach, runner_up, last_piece = self._forward()
-        ends = self._borders[1:] - 1
+        self._last_piece, ends = last_piece, self._borders[1:] - 1
         on_path, nodes = np.zeros(len(self._reach), bool), ends
         while len(nodes):
             on_path[nodes] = True
@@ -184,7 +195,10 @@ class Lattice:
         while len(nodes):
             longest = self._longest[nodes]
             pieces = index.endings[: max(index.ending_counts[longest].max(), 2)].take(longest, axis=1)
-            totals = reach.take(nodes - index.lengths.take(pieces)) + index.costs.take(pieces)
+            origins = nodes - index.lengths.take(pieces)
+            totals = reach.take(origins) + index.costs.take(pieces)
+            if self._merges:
+                totals += _DEPARTURE * ~self._merges.allows(last_piece.take(origins), pieces)
             best = totals.argmin(axis=0), np.arange(len(nodes))
             reach[nodes], last_piece[nodes] = np.minimum(totals[best], _NEVER), pieces[best]
             totals[best] = _NEVER
@@ -215,8 +229,10 @@ class Lattice:
             if node == starts[place]:
                 place -= 1
                 node = self._borders.item(words[place] + 1) - 1
-            behind = extra - reach(node)
+            behind, best_piece = extra - reach(node), self._last_piece.item(node)
             for piece, length, cost in edges[self._longest.item(node)]:
+                if self._merges and piece != best_piece:
+                    cost += _DEPARTURE
                 queue.append((behind + cost + reach(node - length), place, node - length, (place, piece, tail)))
             queue = sorted(queue, key=itemgetter(0, 1, 2))[:wanted]
 
@@ -227,18 +243,23 @@ class Encoder:
 
     model: PieceModel
     n_best: int
+    follow_merges: bool = True
 
     @cached_property
     def _index(self) -> PieceIndex:
         return PieceIndex(self.model)
 
+    @cached_property
+    def _merges(self) -> NeighbourTable | None:
+        return NeighbourTable(self.model) if self.follow_merges and self.model.is_ranked else None
+
     @cached_property
     def _decoder(self) -> Decoder:
         return Decoder(self.model)
 
     def __call__(self, texts: pa.Array) -> dict:
         words, offsets = self._index.words(texts)
-        lattice, codes = Lattice(self._index, words.dictionary), words.indices.to_numpy()
+        lattice, codes = Lattice(self._index, words.dictionary, self._merges), words.indices.to_numpy()
         best = lattice.best_paths.take(codes)
         ids, bounds = best.flatten().to_numpy(), best.offsets.to_numpy()
         ranked = [
@@ -257,13 +278,14 @@ class Encoder:
     def _best_paths(
         self, lattice: Lattice, words: np.ndarray, ids: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[np.ndarray, int]]:
-        """The ids and costs of a text's best paths. The best for word ``i`` is ``ids[bounds[i]:bounds[i + 1]]``."""
+        """A text's best paths and what their pieces cost. Word ``i`` is best as ``ids[bounds[i]:bounds[i + 1]]``."""
         contested = sorted(np.argsort(lattice.detour_costs[words], kind="stable")[: self.n_best - 1].tolist())
         least = int(lattice.best_costs[words].sum())
         cuts = [bounds[0], *(bounds[place + side] for place in contested for side in (0, 1)), bounds[-1]]
         settled = [ids[start:end] for start, end in zip(cuts[::2], cuts[1::2])]
         for extra, pieces in lattice.search(words[contested].tolist(), self.n_best):
-            yield np.concatenate([*itertools.chain(*zip(settled, pieces)), settled[-1]], dtype=np.int32), least + extra
+            path = np.concatenate([*itertools.chain(*zip(settled, pieces)), settled[-1]], dtype=np.int32)
+            yield path, (least + extra) % _DEPARTURE
 
 
 def _as_structs(paths: list[tuple[np.ndarray, int]]) -> pa.StructArray:

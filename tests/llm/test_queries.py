@@ -67,6 +67,12 @@ def test_token_counts(spark, sample_dir, model_path):
     assert_same_rows(queries.token_counts(spark, sample_dir), expected)
 
 
+def test_the_best_segmentation_has_the_ids_of_the_library(spark, sample_dir, model_path):
+    ids, texts = zip(*table(sample_dir, "documents", "doc_id", "text"))
+    expected = zip(ids, sentencepiece.SentencePieceProcessor(model_file=model_path).encode([*texts]))
+    assert_same_rows(queries.piece_segmentations(spark, sample_dir).select("doc_id", "piece_ids"), expected)
+
+
 def test_the_last_alternative_decodes_to_the_text(spark, sample_dir, model_path):
     last = queries.piece_segmentations(spark, sample_dir).selectExpr("doc_id", "alternatives[1].piece_ids AS piece_ids")
     decoded = decode(last, model_path).select("doc_id", "decoded_text")

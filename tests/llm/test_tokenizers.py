@@ -1,6 +1,7 @@
-"""Token counts against the SentencePiece library, and N-best segmentations against listing all."""
+"""Token counts and ids against the SentencePiece library, and N-best segmentations against listing all."""
 
 import random
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokehouse.llm import bpe_transducer, token_counts
-from spokehouse.llm.pieces import PieceModel
+from spokehouse.llm.pieces import SPACE_MARK, PieceModel
 from spokehouse.llm.segmentation import Encoder, decode, encode
 from spokehouse.llm.token_counts import TokenCounter, count_tokens, prefix_scan
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose
 
 ANY_TEXTS = st.lists(st.text() | st.text(" ▁\r\n-=aeht.1é", max_size=400), min_size=1, max_size=5)
+SHORT_TEXTS = ["the other one", "a a a a", "hi  there ", "x", "🙂𝔘", "", "aaaaaaaaa"]
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
 
@@ -40,11 +42,24 @@ def encoder(model):
     return Encoder(model, n_best=6)
 
 
+@pytest.fixture(scope="module")
+def likelihood_encoder(model):
+    return Encoder(model, n_best=6, follow_merges=False)
+
+
 def odd_and_long_rows():
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, " ".join(prose(random.Random(1), 500_000)))]
     return [(*row, "clash") for row in rows + rows[3:6]]
 
 
+def texts_of_all_pieces(model):
+    pieces = list(model.ids)
+    random.Random(1).shuffle(pieces)
+    spaced = ["".join(pieces[at : at + 20]) for at in range(0, len(pieces), 20)]
+    runs = [piece * times for piece in " -=*a0" for times in range(1, 70)]
+    return spaced, [text.replace(" ", "") for text in spaced], runs
+
+
 def all_segmentations(text, model):
     if not text:
         return [[]]
@@ -63,11 +78,8 @@ def test_counts_equal_the_library_on_any_text(counter, library, texts):
 def test_counts_equal_the_library_across_the_vocabulary(model, library, monkeypatch):
     monkeypatch.setattr(token_counts, "CHUNK_CHARACTERS", 5)
     monkeypatch.setattr(bpe_transducer, "MAX_STATES", 1000)
-    rng, pieces, counter = random.Random(1), list(model.ids), TokenCounter(model)
-    rng.shuffle(pieces)
-    spaced = ["".join(pieces[at : at + 20]) for at in range(0, len(pieces), 20)]
-    runs = [piece * times for piece in " -=*a0" for times in range(1, 70)]
-    for texts in (spaced, [text.replace(" ", "") for text in spaced], runs):
+    counter = TokenCounter(model)
+    for texts in texts_of_all_pieces(model):
         assert counter(pa.array(texts))["n_tokens"].tolist() == list(map(len, library.encode(texts)))
 
 
@@ -88,13 +100,13 @@ def test_counts_of_odd_long_and_repeated_rows(frame, model_path, library):
     assert_same_rows(counted, [(key, len(text.encode()), len(library.encode(text))) for key, text in texts])
 
 
-@pytest.mark.parametrize("text", ["the other one", "a a a a", "hi  there ", "x", "🙂𝔘", "née ไ▁t", "", "aaaaaaaaa"])
-def test_n_best_are_the_best_of_all_segmentations(encoder, model, text):
-    found = pa.table(encoder(pa.array(["other words first", text]))).to_pylist()[1]
+@pytest.mark.parametrize("text", [*SHORT_TEXTS, "née ไ▁t"])
+def test_n_best_are_the_best_of_all_segmentations(likelihood_encoder, model, text):
+    found = pa.table(likelihood_encoder(pa.array(["other words first", text]))).to_pylist()[1]
     paths, possible = [found, *found["alternatives"]], all_segmentations(f" {text}" if text else "", model)
 
     def score(ids):
-        return -encoder._index.costs[ids].sum() * 1e-6
+        return -likelihood_encoder._index.costs[ids].sum() * 1e-6
 
     best = sorted(map(score, possible), reverse=True)[:6]
     assert [path["log_probability"] for path in paths] == pytest.approx(best)
@@ -103,12 +115,45 @@ def test_n_best_are_the_best_of_all_segmentations(encoder, model, text):
     assert len({tuple(path["piece_ids"]) for path in paths}) == len(paths)
 
 
+@pytest.mark.parametrize("text", [*SHORT_TEXTS, "réeuxment", "thheingor", "       a"])
+def test_n_best_depart_least_from_the_merges(encoder, model, library, text):
+    found = pa.table(encoder(pa.array(["other words first", text]))).to_pylist()[1]
+    paths, possible = [found, *found["alternatives"]], all_segmentations(f" {text}" if text else "", model)
+
+    def departs(ids):
+        merged = library.encode(library.decode(ids)) or [model.ids[" "]]
+        return not library.is_byte(ids[-1]) and merged[-1] != ids[-1]
+
+    def rank(ids):
+        return sum(map(departs, accumulate([piece] for piece in ids))), encoder._index.costs[ids].sum()
+
+    best = sorted(map(rank, possible))[:6]
+    assert [rank(path["piece_ids"]) for path in paths] == best
+    assert [path["log_probability"] for path in paths] == pytest.approx([-cost * 1e-6 for _, cost in best])
+    assert all(path["piece_ids"] in possible for path in paths)
+    assert len({tuple(path["piece_ids"]) for path in paths}) == len(paths)
+
+
+@repeatable
+@given(ANY_TEXTS)
+def test_best_ids_equal_the_library_on_any_text(encoder, library, texts):
+    texts = [text.replace(SPACE_MARK, " ") for text in texts]
+    assert encoder(pa.array(texts))["piece_ids"].to_pylist() == library.encode(texts)
+
+
+def test_best_ids_equal_the_library_across_the_vocabulary(model, library):
+    encoder = Encoder(model, n_best=1)
+    for texts in texts_of_all_pieces(model):
+        assert encoder(pa.array(texts))["piece_ids"].to_pylist() == library.encode(texts)
+
+
 @repeatable
 @given(ANY_TEXTS)
-def test_the_library_decodes_every_segmentation_to_its_text(encoder, library, texts):
-    for text, row in zip(texts, pa.table(encoder(pa.array(texts))).to_pylist()):
-        assert row["round_trip"]
-        assert {library.decode(path["piece_ids"]) for path in [row, *row["alternatives"]] if text} <= {text}
+def test_the_library_decodes_every_segmentation_to_its_text(encoder, likelihood_encoder, library, texts):
+    for kernel in (encoder, likelihood_encoder):
+        for text, row in zip(texts, pa.table(kernel(pa.array(texts))).to_pylist()):
+            assert row["round_trip"]
+            assert {library.decode(path["piece_ids"]) for path in [row, *row["alternatives"]] if text} <= {text}
 
 
 def test_round_trip_of_odd_long_and_repeated_rows(frame, model_path):
