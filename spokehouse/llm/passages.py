@@ -1,7 +1,8 @@
 """Remove passages that an earlier document already holds, with sharded Aho-Corasick automata.
 
 1. Fingerprints of all windows of words meet in buckets. That tells which stretches of which documents recur later.
-2. The wording of those stretches is read from their documents, and cut into phrases wherever a repeat begins or ends.
+2. The wording of those stretches is read from blocks of their documents, and cut into phrases wherever a repeat or a
+   block begins or ends.
 3. The documents are dealt into shards of equal size. Each shard gets the phrases that its documents were seen to
    repeat, compiles them into automata, and streams every one of its documents through them.
 
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from spokehouse.functions.names import quoted
 from spokehouse.llm.batches import ROW_BYTES, arrow_schema, release_free_memory, slices
-from spokehouse.llm.columns import id_of, text_of
+from spokehouse.llm.columns import id_of, text_of, words_of
 from spokehouse.llm.postings import Matching, Postings
 from spokehouse.llm.words import Words, ranges, run_starts
 from spokehouse.operators.joins import broadcast_if_few, lookup
@@ -34,6 +35,8 @@ from spokehouse.storage.scratch import releasing_shuffles, stage
 SHARD_BYTES = 2 << 20
 # An automaton takes about 80 bytes for each character of its phrases.
 AUTOMATON_CHARACTERS = 1 << 20
+# Sources are read in blocks of this many windows. That bounds a phrase, and the text that is copied for one.
+BLOCK_WINDOWS = 512
 BYTES_PER_WORD = 6
 
 _OUTCOME = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
@@ -126,8 +129,9 @@ def _join_into_stretches(findings: Postings) -> dict:
 
 def _phrases_by_shard(texts: DataFrame, repeats: DataFrame, window: int, shards: int) -> DataFrame:
     """The wording of the repeated stretches, with the ``source`` that holds it, for each shard that needs it."""
-    stretches = F.collect_set(F.array("start", "end")).alias("stretches")
-    wanted = repeats.groupBy(_shard(F.col("id"), shards), "source").agg(stretches)
+    parts = _cut_at_blocks(repeats)
+    wanted = parts.groupBy(_shard(F.col("id"), shards), "source", "block")
+    wanted = wanted.agg(F.collect_set("stretch").alias("stretches"))
     sources = texts.withColumnRenamed("id", "source")
     sources = sources.join(broadcast_if_few(repeats.select("source").distinct()), "source", "left_semi")
     schema = "shard long, source long, phrase string"
@@ -143,7 +147,23 @@ def _phrases_by_shard(texts: DataFrame, repeats: DataFrame, window: int, shards:
                 ]
                 yield pa.RecordBatch.from_pylist(phrases, fields)
 
-    return lookup(wanted, sources, "source", "inner").mapInArrow(read_out, schema)
+    return lookup(wanted, _blocks(sources, window), ["source", "block"], "inner").mapInArrow(read_out, schema)
+
+
+def _cut_at_blocks(repeats: DataFrame) -> DataFrame:
+    """One row for each ``block`` of the source that a repeat touches, with the ``stretch`` of windows within it."""
+    first, last = (F.expr(f"{position} div {BLOCK_WINDOWS}") for position in ("start", "(`end` - 1)"))
+    start, end = (F.col(name) - F.col("block") * BLOCK_WINDOWS for name in ("start", "end"))
+    stretch = F.array(F.greatest(start, F.lit(0)), F.least(end, F.lit(BLOCK_WINDOWS))).alias("stretch")
+    return repeats.withColumn("block", F.explode(F.sequence(first, last))).select("id", "source", "block", stretch)
+
+
+def _blocks(sources: DataFrame, window: int) -> DataFrame:
+    """The ``text`` of each ``block`` of each ``source``. Blocks overlap, so that each holds its last window whole."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)), F.lit(BLOCK_WINDOWS))
+    blocks = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, BLOCK_WINDOWS + window - 1)))
+    split = sources.select("source", words_of(F.col("text")).alias("words"))
+    return split.select("source", F.posexplode(blocks).alias("block", "text")).withColumn("block", id_of("block"))
 
 
 def _cut_phrases(text: str, stretches: list[Span], window: int) -> Iterator[str]:

@@ -16,6 +16,7 @@ def tiny_tasks(monkeypatch):
         "llm.postings.BUCKET_POSTINGS": 700,
         "llm.postings.FAN_OUT": 4,
         "llm.passages.SHARD_BYTES": 9000,
+        "llm.passages.BLOCK_WINDOWS": 10,
         "llm.voronoi.TASK_MEMBERS": 9,
         "llm.embeddings.BLOCK_VECTORS": 40,
         "operators.joins.MAX_BROADCAST_IDS": 0,

@@ -54,6 +54,14 @@ def test_passage_at_the_end_of_a_very_long_text(frame):
     assert_same_rows(counts, [(1, 450_000, 0), (2, 70_060, 60)])
 
 
+def test_a_copy_of_a_long_text_becomes_phrases_of_bounded_length(frame):
+    original = prose(random.Random(3), 20_000)
+    texts = frame([(1, " ".join(original))], "id long, text string")
+    repeats = frame([(2, 1, 0, len(original) - 12)], "id long, source long, start long, end long")
+    lengths = [len(words(row.phrase)) for row in passages._phrases_by_shard(texts, repeats, 13, 1).collect()]
+    assert max(lengths) < 1000 and sum(length - 12 for length in lengths) == len(original) - 12
+
+
 def test_layout_null_ids_repeated_rows_and_clashing_columns(frame):
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\ty\n\na  b\nc z\n"), (3, None)]
     docs = frame([(*row, "s", "n", [1]) for row in rows], f"{DOCS}, shard string, N_WORDS string, `i.d` array<int>")
