@@ -11,17 +11,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokehouse.sources.dataset import SCHEMAS
 from spokehouse.sql_specs import expand
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over a data folder, computed by DuckDB."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(expand(statement)))
 
 
