@@ -15,9 +15,10 @@ import sentencepiece
 import corpus_pipeline
 from spokehouse.llm import queries
 from spokehouse.llm.segmentation import decode
-from tests.comparison import assert_same_rows
+from spokehouse.sql_specs import sql_spec
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm import test_jaccard, test_passages
-from tests.llm.corpora import prose
+from tests.llm.corpora import corpus_with_copies, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASSIFIERS = [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 5, 0)]
@@ -31,6 +32,22 @@ def is_held_out(doc_id, folds, remainder):
     return zlib.crc32(str(doc_id).encode()) % folds == remainder
 
 
+@pytest.fixture
+def odd_corpus_dir(frame, tmp_path):
+    """Copies, excerpts and odd texts, with repeated rows and with null ids and sources."""
+    rows = corpus_with_copies(5)
+    rows += [*rows[:9], *((None, text) for _, text in rows[5:20])]
+    documents = frame([(*row, "en", ["web", None][len(row[1] or "") % 2], None) for row in rows], DOCUMENTS)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("data_dir", ["sample_dir", "odd_corpus_dir"], indirect=True)
+@pytest.mark.parametrize("query", [queries.jaccard_components, queries.substring_dedup, queries.quality_rules])
+def test_query_matches_its_sql(spark, query, data_dir):
+    assert_matches_sql(query(spark, data_dir), sql_spec(query.__name__), data_dir)
+
+
 @pytest.mark.parametrize(("query", "label", "folds", "remainder"), CLASSIFIERS)
 def test_held_out_labels_of_both_classes_are_predicted(spark, large_dir, query, label, folds, remainder):
     labels, scored = dict(table(large_dir, "labels", "doc_id", label)), query(spark, large_dir).collect()
