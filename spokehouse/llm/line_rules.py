@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from spokehouse.storage.scratch import Scratch, stage
 
 SYMBOLS = "#*$%&|<>"
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
+# Every position in an array fits in this many bits.
+_POSITION_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,9 @@ def _boilerplate(texts: DataFrame, rules: LineRules) -> DataFrame:
 
 
 def _normalised(line: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", ""), r"\p{N}+", "0")
+    """Letters in lower case, and a 0 for each number. Dropping the spaces first spares the pattern most matches."""
+    letters_and_digits = F.regexp_replace(F.replace(F.lower(line), F.lit(" ")), r"[^\p{L}\p{N}]+", "")
+    return F.regexp_replace(letters_and_digits, r"\p{N}+", "0")
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -119,25 +124,48 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _repeated_words(words: Column, window: int) -> Column:
-    """Sorted by their wording, equal windows are neighbours. Most texts have none, and are spared the sorting."""
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` another one has too. They must sort by that key first, which makes them neighbours."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return key(entry).eqNullSafe(before) | key(entry).eqNullSafe(after)
+
+        return F.filter(ordered, has_twin)
+
+    return _given(F.sort_array(entries), with_twin)
+
 
-    def repeated_starts(ordered: Column) -> Column:
-        def is_repeated(entry: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + step)["wording"] for step in (-1, 1))
-            return entry["wording"].eqNullSafe(before) | entry["wording"].eqNullSafe(after)
+def _window_fingerprints(words: Column, window: int) -> Column:
+    """A hash of each run of ``window`` words. Each step joins two shorter runs into one of up to twice their length."""
+
+    def joined(runs: Column, shift: int) -> Column:
+        return F.transform(runs, lambda run, start: F.xxhash64(run, F.get(runs, start + shift)))
+
+    fingerprints, span = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while span < window:
+        shift = min(span, window - span)
+        fingerprints, span = _given(fingerprints, partial(joined, shift=shift)), span + shift
+    return F.slice(fingerprints, 1, F.size(words) - window + 1)
+
+
+def _repeated_words(words: Column, window: int) -> Column:
+    """Fingerprints single out the few windows that may be repeated. Only those are spelled out, and that decides."""
 
-        return F.sort_array(F.filter(ordered, is_repeated)["start"])
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, window)).alias("wording"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gained = F.transform(starts, lambda start, rank: F.least(start - F.get(starts, rank - 1), F.lit(window)))
         return F.aggregate(gained, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda wording, start: F.struct(wording.alias("wording"), start.alias("start")))
-        starts = _given(F.sort_array(numbered), repeated_starts)
-        return F.when(_surplus(windows) > 0, _given(starts, covered)).otherwise(0)
+    def count(fingerprints: Column) -> Column:
+        # Numbers sort much faster than structs, so a fingerprint and its position share one.
+        packed = F.transform(fingerprints, lambda fingerprint, start: F.shiftleft(fingerprint, _POSITION_BITS) + start)
+        suspects = _recurring(packed, lambda entry: F.shiftright(entry, _POSITION_BITS))
+        repeated = _recurring(F.transform(suspects, spelled), lambda entry: entry["wording"])
+        return F.when(_surplus(fingerprints) > 0, _given(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, window)))
-    return F.when(F.size(words) > window, _given(windows, count)).otherwise(0)
+    return F.when(F.size(words) > window, _given(_window_fingerprints(words, window), count)).otherwise(0)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from spokehouse.llm.line_rules import LineRules, apply_quality_rules
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import DOCS, corpus_with_copies, words
@@ -9,11 +11,11 @@ from tests.llm.corpora import DOCS, corpus_with_copies, words
 HOSTED = f"{DOCS}, source string"
 
 
-def counts(text):
+def counts(text, size=8):
     tokens, lines = words(text), [line for line in text.split("\n") if words(line)]
-    windows = [tuple(tokens[at : at + 8]) for at in range(len(tokens) - 7)]
+    windows = [tuple(tokens[at : at + size]) for at in range(len(tokens) - size + 1)]
     seen = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
+    repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(size)})
     failed = len(tokens) < 20 or 100 * repeated > 30 * len(tokens)
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(tokens), sum(map(len, tokens)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -32,6 +34,16 @@ def test_counts_within_documents(frame):
     assert_same_rows(judged.select("doc_id", *columns), [(doc_id, *counts(text or "")) for doc_id, text in rows])
 
 
+@pytest.mark.parametrize("size", [1, 3, 8, 13])
+def test_windows_with_equal_fingerprints_are_told_apart_by_their_wording(frame, monkeypatch, size):
+    # This leaves two bits of each fingerprint, so nearly all windows collide.
+    monkeypatch.setattr("spokehouse.llm.line_rules._POSITION_BITS", 62)
+    rows = corpus_with_copies(size)
+    judged = apply_quality_rules(frame([(*row, "host") for row in rows], HOSTED), LineRules(repeat_window=size))
+    expected = [(doc_id, *counts(text or "", size)[-2:]) for doc_id, text in rows]
+    assert_same_rows(judged.select("doc_id", "n_repeat_words", "base_failed"), expected)
+
+
 def test_lines_that_a_host_repeats_are_removed_and_deplete(frame):
     footer = "Copyright {} by the shop, with all rights reserved"
     rows = [
