@@ -3,13 +3,16 @@
 Each table sorts the vectors into buckets by the sides of some hyperplanes that they lie on. A task compares the vectors
 of a bucket, and counts a pair only in the first table that brings it together. It returns a count and one edge for each
 vector, never the pairs. Equal vectors are compared once, and crowded buckets are spread over tasks in tiles.
+
+A vector travels without its buckets in other tables, which for a large input would outweigh it. A task works them out
+again for the vectors that it links. Hashing multiplies whole numbers, without rounding, so all tasks agree on them.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,11 @@ BLOCK_VECTORS = 1024
 # Every table shuffles all vectors, so this is the multiple of their size that lies on disk at a time.
 TABLES_PER_PASS = 3
 
+# For hashing alone, a unit of a vector or of a hyperplane's normal is this many whole steps.
+_STEPS = 2**16
+_BUCKET = ["length", "table", "bucket"]
+_ALL_TABLES = slice(0, None)
+
 
 @dataclass(frozen=True)
 class SignHashing:
@@ -45,17 +53,18 @@ class SignHashing:
         parted = 1 - (1 - math.acos(cosine) / math.pi) ** bits
         return cls(bits, math.ceil(math.log(1 - recall, parted)) if parted else 1, seed)
 
-    def buckets(self, matrix: np.ndarray) -> np.ndarray:
-        """The bucket of each row in each table."""
-        sides = matrix @ _hyperplanes(matrix.shape[1], self.tables * self.bits, self.seed) >= 0
-        return sides.reshape(len(matrix), self.tables, self.bits) @ (1 << np.arange(self.bits))
+    def buckets(self, matrix: np.ndarray, tables: slice = _ALL_TABLES) -> np.ndarray:
+        """The bucket of each row in each of the ``tables``. A row's largest component must be of the order of 1."""
+        normals = _normals(self, matrix.shape[1])[tables]
+        sides = np.rint(matrix * _STEPS) @ normals.reshape(-1, matrix.shape[1]).T >= 0
+        return sides.reshape(len(matrix), len(normals), self.bits) @ (1 << np.arange(self.bits))
 
-    def __call__(self, vectors: pa.Array) -> dict:
-        lengths = pc.list_value_length(vectors).to_numpy()
-        buckets = np.empty((len(vectors), self.tables), np.int64)
+    def __call__(self, vectors: pa.Array, tables: slice = _ALL_TABLES) -> dict:
+        lengths, count = pc.list_value_length(vectors).to_numpy(), len(range(self.tables)[tables])
+        buckets = np.empty((len(vectors), count), np.int64)
         for length in np.unique(lengths):
-            buckets[lengths == length] = self.buckets(_matrix(vectors.filter(lengths == length)))
-        return {"buckets": pa.FixedSizeListArray.from_arrays(buckets.ravel(), self.tables).cast(pa.list_(pa.int64()))}
+            buckets[lengths == length] = self.buckets(_matrix(vectors.filter(lengths == length)), tables)
+        return {"buckets": pa.FixedSizeListArray.from_arrays(buckets.ravel(), count).cast(pa.list_(pa.int64()))}
 
 
 def embedding_duplicates(
@@ -87,25 +96,31 @@ def embedding_duplicates(
     distinct = distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, cosine)
+        return _compare(tile, hashing, cosine)
 
     with Scratch(vectors.sparkSession) as scratch, releasing_shuffles(vectors.sparkSession):
-        hashed = with_kernel_columns(distinct, F.col("vector"), hashing, "buckets array<long>")
-        hashed = scratch.stage(hashed.withColumn("length", F.size("vector")))
-        keys = ["length", "table", "bucket"]
-        members = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
-        crowded = members.groupBy(keys).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")).where("blocks > 1")
+        distinct = scratch.stage(distinct.withColumn("length", F.size("vector")))
+        blocks = F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")
+        crowded = _members(distinct, hashing, _ALL_TABLES).groupBy(_BUCKET).agg(blocks).where("blocks > 1")
         crowded = broadcast_if_few(scratch.stage(crowded.hint("rebalance")))
         passes = []
         for first in range(0, hashing.tables, TABLES_PER_PASS):
-            due = members.where(F.col("table").between(first, first + TABLES_PER_PASS - 1))
-            tiles = tiled(lookup(due, crowded, keys)).groupBy(*keys, "tile")
+            members = _members(distinct, hashing, slice(first, first + TABLES_PER_PASS))
+            tiles = tiled(lookup(members, crowded, _BUCKET)).groupBy(*_BUCKET, "tile")
             passes.append(scratch.stage(tiles.applyInArrow(compare, TALLY_SCHEMA)))
         tallies = stage(union_all(passes).groupBy("digest", "node", "neighbour").agg(F.sum("n_links").alias("n_links")))
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     return with_components(digests, tallies).select(F.col("id").alias(id_column), "n_links", "component_id", kept)
 
 
+def _members(vectors: DataFrame, hashing: SignHashing, tables: slice) -> DataFrame:
+    """Each vector once for each ``table`` among the ``tables``, with its ``bucket`` there."""
+    hashed = with_kernel_columns(vectors, F.col("vector"), partial(hashing, tables=tables), "buckets array<long>")
+    # A plain explode would make Spark test for empty lists first, by running the kernel a second time.
+    members = hashed.select(*vectors.columns, F.posexplode_outer("buckets").alias("table", "bucket"))
+    return members.withColumn("table", F.col("table") + tables.start)
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda number: number.isNotNull() & (F.abs(number) < math.inf))
     return finite & F.exists(vector, lambda number: number != 0)
@@ -118,8 +133,10 @@ def _digest(vector: str) -> Column:
 
 
 @lru_cache(maxsize=4)
-def _hyperplanes(length: int, count: int, seed: int) -> np.ndarray:
-    return np.random.default_rng([seed, length]).standard_normal((length, count))
+def _normals(hashing: SignHashing, length: int) -> np.ndarray:
+    """The normals of the hyperplanes for vectors of one length, by table and bit."""
+    random = np.random.default_rng([hashing.seed, length])
+    return np.rint(random.standard_normal((hashing.tables, hashing.bits, length)) * _STEPS)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -129,7 +146,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
-def _compare(tile: pa.Table, cosine: float) -> pa.Table:
+def _compare(tile: pa.Table, hashing: SignHashing, cosine: float) -> pa.Table:
     matrix, rows = _matrix(tile["vector"].combine_chunks()), np.arange(len(tile))
     squares = np.square(matrix).sum(axis=1)
     one_block = tile["side"].null_count > 0
@@ -138,8 +155,11 @@ def _compare(tile: pa.Table, cosine: float) -> pa.Table:
     linked = matrix[left] @ matrix[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= cosine
     first, second = np.nonzero(np.triu(linked, 1) if one_block else linked)
     left, right = left[first], right[second]
-    buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in buckets.T[: tile["table"][0].as_py()]:
+    table, has_link = tile["table"][0].as_py(), np.zeros(len(tile), bool)
+    has_link[left] = has_link[right] = True
+    buckets = np.zeros((table, len(tile)), np.int64)
+    buckets[:, has_link] = hashing.buckets(matrix[has_link], slice(0, table)).T
+    for earlier in buckets:
         new = earlier[left] != earlier[right]
         left, right = left[new], right[new]
     tally = LinkTally(tile)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from spokehouse.llm.embeddings import SignHashing, embedding_duplicates
+from spokehouse.llm.embeddings import SignHashing, _normals, embedding_duplicates
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import components
 
@@ -44,6 +44,15 @@ def test_pairs_at_the_limit_collide_at_every_size(table_size):
     assert (hashing.buckets(first) == hashing.buckets(second)).any(axis=1).mean() >= 0.99
 
 
+def test_buckets_do_not_depend_on_the_batch_or_on_which_tables_are_asked_for():
+    hashing = SignHashing(bits=12, tables=9)
+    # These vectors lie in all the hyperplanes, where a rounded product could fall on either side.
+    normals = _normals(hashing, 200).reshape(-1, 200)
+    vectors = np.linalg.svd(normals).Vh[len(normals) :]
+    one_by_one = [hashing.buckets(vector[None], slice(3, 6))[0] for vector in vectors]
+    assert np.array_equal(one_by_one, hashing.buckets(vectors)[:, 3:6])
+
+
 def test_odd_vectors_null_ids_repeated_rows_and_clashing_columns(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable, start=100), (None, [3.0, 4.0]), (50, [3.0, 4.0, 0.0])]
