@@ -27,16 +27,19 @@ _POSITION_BITS = 31
 class LineRules:
     """The limits of :func:`apply_quality_rules`.
 
-    A line is boilerplate on a host if more than ``max_line_documents`` of its documents have it, and also more than
-    ``max_line_percent`` of them. A document is depleted if, without such lines, it has fewer than ``min_words`` words
-    or less than ``min_kept_percent`` of those it had.
+    A line is boilerplate on a host if more than ``max_line_documents`` of its documents have it, however large the
+    host. A document is depleted if, without such lines, it has fewer than ``min_words`` words or less than
+    ``min_kept_percent`` of those it had.
+
+    ``max_line_percent`` spares the lines that at most this share of a host's documents have. It is off by default,
+    because on a large host even a small share is thousands of documents.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_line_documents: int = 3
-    max_line_percent: float = 0.5
+    max_line_percent: float = 0
     min_kept_percent: int = 50
 
 
@@ -100,11 +103,14 @@ def _boilerplate(texts: DataFrame, rules: LineRules) -> DataFrame:
     lines = texts.select("document", "host", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     with Scratch(texts.sparkSession) as scratch:
         lines = scratch.stage(lines.withColumn("line", F.xxhash64(_normalised(F.col("line")))))
-        hosts = lines.where("number = 0").groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
+        first_lines = lines.where("number = 0")
         lines = lines.where(F.col("line") != F.xxhash64(F.lit("")))
         spread = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
-        frequent = lookup(spread.where(F.col("documents") > rules.max_line_documents), hosts, "host", "inner")
-        frequent = frequent.where(100 * F.col("documents") > rules.max_line_percent * F.col("host_documents"))
+        frequent = spread.where(F.col("documents") > rules.max_line_documents)
+        if rules.max_line_percent:
+            hosts = first_lines.groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
+            frequent = lookup(frequent, hosts, "host", "inner")
+            frequent = frequent.where(100 * F.col("documents") > rules.max_line_percent * F.col("host_documents"))
         found = lookup(lines, scratch.stage(frequent.select("host", "line")), ["host", "line"], "left_semi")
         return stage(found.groupBy("document").agg(F.collect_set("number").alias("removed")))
 

@@ -15,8 +15,7 @@ normalised AS (
     FROM lines),
 judged AS (
     SELECT *, count(DISTINCT document) OVER (PARTITION BY source, letters) AS holders,
-           letters <> '' AND holders > 3 AND 200 * holders > count(DISTINCT document) OVER (PARTITION BY source)
-               AS is_boilerplate
+           letters <> '' AND holders > 3 AS is_boilerplate
     FROM normalised),
 by_lines AS (
     SELECT row_no, count(line) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,

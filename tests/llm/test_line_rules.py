@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 
 from spokehouse.llm.line_rules import LineRules, apply_quality_rules
-from tests.comparison import assert_same_rows
+from spokehouse.llm.queries import quality_rules
+from spokehouse.sql_specs import sql_spec
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import DOCS, corpus_with_copies, words
 
 HOSTED = f"{DOCS}, source string"
@@ -67,6 +69,21 @@ def test_lines_that_a_host_repeats_are_removed_and_deplete(frame):
     assert lenient.where("n_removed_lines > 0").isEmpty()
 
 
+@pytest.mark.parametrize("unrelated", [0, 5000])
+def test_unrelated_documents_do_not_bring_a_repeated_line_back(spark, frame, tmp_path, unrelated):
+    page, footer, rare = body("p", 25), body("f", 5), body("r", 25)
+    spelled = str.maketrans("0123456789", "abcdefghij")
+    own = [body(f"own{number}".translate(spelled), 20) for number in range(4 + unrelated)]
+    cases = [(page, "", False)] * 4 + [(rare, rare, True)] * 3
+    cases += [(f"{text}\n{footer}", text, True) for text in own[:4]] + [(text, text, True) for text in own[4:]]
+    docs = frame([(doc_id, text, "host") for doc_id, (text, *_) in enumerate(cases)], HOSTED)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    judged = quality_rules(spark, str(tmp_path))
+    expected = [(doc_id, *outcome) for doc_id, (_, *outcome) in enumerate(cases)]
+    assert_same_rows(judged.select("doc_id", "kept_text", "kept"), expected)
+    assert_matches_sql(judged, sql_spec("quality_rules"), str(tmp_path))
+
+
 def test_repeated_rows_count_once_and_clashing_columns_are_safe(frame):
     docs = frame([(1, body("a", 25), "host", "r", "k", "d")] * 6, f"{HOSTED}, row string, Kept string, document string")
     assert apply_quality_rules(docs).select("row", "document", "kept").collect() == [("r", "d", True)] * 6
