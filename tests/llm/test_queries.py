@@ -125,6 +125,17 @@ def test_each_stage_takes_effect_and_spares_the_rest(spark, frame, sample_dir):
     assert encoded.where("round_trip").count() == len(rows)
 
 
+def test_the_passage_stage_cuts_short_and_edited_repeats(spark, frame, sample_dir):
+    original = [f"w{number}" for number in range(120)]
+    edited = [f"edit{number}" if number % 40 == 39 else word for number, word in enumerate(original)]
+    excerpts = [[*original[:length], "end"] for length in (12, 13, 49)]
+    texts = [" ".join(words) for words in (original, *excerpts, edited)]
+    docs = frame([(number, text, "en", "web", len(text)) for number, text in enumerate(texts)], DOCUMENTS)
+    left = [*texts[:2], "end", "end", "edit39 edit79 edit119"]
+    expected = [(number, text, "en", "web", len(text)) for number, text in enumerate(left)]
+    assert_same_rows(corpus_pipeline.cut_repeated_passages(spark, docs, sample_dir), expected)
+
+
 @pytest.mark.parametrize("apply", [apply for _, apply in corpus_pipeline.STAGES])
 def test_stage_without_rows(spark, frame, sample_dir, apply):
     assert apply(spark, frame([], DOCUMENTS), sample_dir).collect() == []
