@@ -20,7 +20,7 @@ DEFAULT_SETTINGS = {
 }
 
 # For each session and setting that is overridden just now: by how many blocks, and its value before the first.
-_overrides: dict[tuple[str, str], tuple[int, str]] = {}
+_overrides: dict[tuple[str, str], tuple[int, str | None]] = {}
 _overriding = threading.Lock()
 
 
@@ -39,7 +39,7 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
     """Change a setting for the length of a block. Threads may do so side by side; the last to leave restores it."""
     key = (spark._jsparkSession.sessionUUID(), name)
     with _overriding:
-        blocks, before = _overrides.get(key) or (0, spark.conf.get(name))
+        blocks, before = _overrides.get(key) or (0, spark.conf.get(name, None))
         spark.conf.set(name, value)
         _overrides[key] = (blocks + 1, before)
     try:
@@ -49,5 +49,7 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             blocks, before = _overrides.pop(key)
             if blocks > 1:
                 _overrides[key] = (blocks - 1, before)
+            elif before is None:
+                spark.conf.unset(name)
             else:
                 spark.conf.set(name, before)

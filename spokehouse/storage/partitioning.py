@@ -29,6 +29,7 @@ class Partitioning:
     With a ``derive`` function the partition column is an extra one, added on writing and hidden on reading. Each
     partition's rows are dealt to ``writers`` tasks, which keeps a cluster busy when a write fills few partitions.
     With an ``inner`` layout every folder is divided further, and a partition is a tuple with one value per level.
+    A job whose rows are ``gathered`` by partition already says so, and they are written by the tasks that they are in.
     """
 
     column: str
@@ -37,6 +38,7 @@ class Partitioning:
     derive: Callable[[Column], Column] | None = field(default=None, compare=False)
     writers: int = field(default=1, compare=False)
     inner: Partitioning | None = None
+    gathered: bool = field(default=False, compare=False)
 
     @property
     def levels(self) -> list[Partitioning]:
@@ -77,7 +79,7 @@ class Partitioning:
         Rebalancing gathers each partition's rows, so that not every task writes a small file into every folder, and
         splits a hot partition over as many tasks as its size calls for. A few folders are not worth that shuffle.
         """
-        if partitions is not None and len(partitions) <= _FEW_FOLDERS:
+        if self.gathered or (partitions is not None and len(partitions) <= _FEW_FOLDERS):
             return self.attach(rows)
         writer = F.pmod(F.xxhash64(self.source), F.lit(self.writers))
         return self.attach(rows).withColumn(_WRITER, writer).hint("rebalance", *self.columns, _WRITER).drop(_WRITER)

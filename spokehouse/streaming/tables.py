@@ -9,6 +9,7 @@ the result equals a rebuild from all rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,10 +26,13 @@ from spokehouse.marts import kpis, star
 from spokehouse.operators.joins import known_id_filter, lookup, outside, union_all
 from spokehouse.operators.latest import columns_to_decide, latest_by_key, precedence
 from spokehouse.operators.merge import MergeRule, effective_changes, latest_changes, replacements, superseded
+from spokehouse.operators.skew import hot_keys
+from spokehouse.sizing import count_all, sized_for
 from spokehouse.storage.footprint import Footprint
+from spokehouse.storage.gathering import Gathering, joining_in_place
 from spokehouse.storage.partitioning import by_key_range, by_month
 from spokehouse.storage.scratch import Scratch
-from spokehouse.storage.targets import Target
+from spokehouse.storage.targets import Table, Target
 from spokehouse.storage.upsert import apply_changes, upsert
 from spokehouse.streaming.runner import StreamRun
 
@@ -63,6 +67,8 @@ def maintain_sales_fact(
     The current orders and lines are partitioned like the fact, by ranges of orders, and a batch reads and rewrites only
     its own. A line whose order has not arrived waits among the current lines, and enters the fact with the batch that
     brings the order. Both streams run as one query, so the fact has a single writer and checkpoint.
+
+    A large batch shuffles the rows of each table once: by folder, which serves their deduplication or join as well.
     """
     streams = {"order_items": raw_order_items, "orders": raw_orders}
     fact = house.gold.create().table("fact_sales")
@@ -71,19 +77,43 @@ def maintain_sales_fact(
     current = {name: house.silver.create().table(f"current_{name}", fact.partitioning) for name in streams}
     of_known_products = known_id_filter(products, "product_id")
 
-    def merge(name: str, batch: DataFrame, touched: Footprint) -> None:
+    def versions(name: str, batch: DataFrame, touched: Footprint) -> DataFrame:
         table, rows = current[name], batch.where(F.isnotnull(name)).select(f"{name}.*")
         rows = of_known_products(rows).select(*rows.columns) if name == "order_items" else rows
-        rows = rows.unionByName(touched.covered(table)) if table.exists() else rows
-        touched.overwrite(table, latest_by_key(rows, ENTITIES[name].keys, [INGESTED_AT]))
+        return rows.unionByName(touched.covered(table)) if table.exists() else rows
+
+    def latest(name: str, more_keys: list[str], rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, [*ENTITIES[name].keys, *more_keys], [INGESTED_AT])
+
+    def sales(more_keys: list[str], lines: DataFrame, headers: DataFrame) -> DataFrame:
+        return star.with_amounts(lines.join(headers, ["order_id", *more_keys])).select(*MAINTAINED_FACT)
 
     def apply(batch: DataFrame) -> None:
         order_ids = batch.select(F.coalesce(*(f"{name}.order_id" for name in streams)).alias("order_id"))
         touched = Footprint.measure(order_ids, fact)
-        run_concurrently(fact.spark, {name: partial(merge, name, batch, touched) for name in streams})
-        headers = star.order_headers(apply_rules(touched.covered(current["orders"]), ORDERS))
-        sales = lookup(star.with_amounts(touched.covered(current["order_items"])), headers, "order_id", "inner")
-        touched.overwrite(fact, sales.select(*MAINTAINED_FACT))
+        gathering, row_count = None, touched.count
+        if not touched.is_small:
+            stored = [touched.covered(table).select("order_id") for table in current.values() if table.exists()]
+            row_count += count_all(stored)
+            if touched.partitions:
+                hot_orders = hot_keys(union_all([order_ids, *stored]), "order_id")
+                gathering = Gathering(replace(fact.partitioning, gathered=True), len(touched.partitions), hot_orders)
+
+        def store(table: Table, work: Callable[..., DataFrame], *frames: DataFrame) -> None:
+            if gathering:
+                touched.overwrite(replace(table, partitioning=gathering.layout), gathering.apply(work, *frames))
+            else:
+                touched.overwrite(table, work([], *frames))
+
+        def merge(name: str) -> None:
+            store(current[name], partial(latest, name), versions(name, batch, touched))
+
+        # A batch comes in a session of its own.
+        with sized_for(batch.sparkSession, row_count):
+            run_concurrently(fact.spark, {name: partial(merge, name) for name in streams})
+        with sized_for(fact.spark, row_count), joining_in_place(fact.spark):
+            headers = star.order_headers(apply_rules(touched.covered(current["orders"]), ORDERS))
+            store(fact, sales, touched.covered(current["order_items"]), headers)
 
     return run.each_batch(union_all(raw.select(F.struct("*").alias(name)) for name, raw in streams.items()), apply)
 

@@ -204,3 +204,25 @@ def test_replay_cuts_even_batches_in_arrival_order(spark, run, seconds_apart):
     assert sorted(row.id for batch in batches for row in batch) == list(range(900))
     arrivals = [time for batch in batches for time in sorted(row.at for row in batch)]
     assert arrivals == sorted(arrivals)
+
+
+@pytest.mark.parametrize("hot", [[], [None, *range(0, 60, 2)]], ids=["ordinary", "hot"])
+def test_large_batches_shuffle_the_rows_of_each_table_once(data, run, send, monkeypatch, configure, hot):
+    def recording(table, stored, swap_in=Table.swap_in):
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        shuffles[table.name.rpartition(".")[2]] = plan.count("Exchange hashpartitioning")
+        swap_in(table, stored)
+
+    shuffles = {}
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("spokehouse.storage.footprint.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(tables, "hot_keys", lambda rows, key: hot)
+    monkeypatch.setattr(Table, "swap_in", recording)
+    house = Lakehouse.isolated(data.spark, {"fact_sales": by_key_range("order_id", bits=1, folders=10)})
+    for orders, lines in zip(scattered(data.raw("orders"), 2), scattered(data.raw("order_items"), 2)):
+        streams = send(orders, "orders"), send(lines, "lines")
+        tables.maintain_sales_fact(*streams, data.raw("products"), house, run).awaitTermination()
+
+    assert_matches_sql(house.gold.read("fact_sales"), sql_spec("stream_fact_sales"), data.folder)
+    ways = 2 if hot else 1
+    assert shuffles == {"current_orders": ways, "current_order_items": ways, "fact_sales": 2 * ways}
