@@ -127,7 +127,7 @@ def star_surrogate_keys(
             "dim_staffs": star.staff_dimension(data.current("staffs")),
             "dim_stores": star.store_dimension(data.current("stores")),
         }
-        surrogates.load_keyed_star(gold, dimensions, star.sales_fact(data.sales().lines()))
+        surrogates.load_keyed_star(gold, dimensions, data.sales())
         members.append(stage(surrogates.sales_by_member(gold).select(F.lit(run_no).alias("run_no"), "*")))
     return union_all(members)
 

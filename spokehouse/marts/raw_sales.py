@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from spokehouse.cleaning.clean import current_columns, current_rows
 from spokehouse.entities import ORDER_ITEMS, ORDERS
 from spokehouse.marts import kpis, star
+from spokehouse.operators.joins import lookup
 from spokehouse.operators.skew import by_parent, hot_keys
+from spokehouse.sizing import count_all
 
 # Takes order lines and order headers, and looks at one order at a time.
 OrderWork = Callable[[DataFrame, DataFrame], DataFrame]
@@ -42,6 +44,21 @@ class RawSales:
         headers = describe(star.order_headers(current_rows(self.orders, ORDERS)))
         return self._with_current_lines(self.order_items, headers, _with_headers)
 
+    def sold_orders(self) -> DataFrame:
+        """The headers of the orders that have sales lines. Of the lines, only the ids are read."""
+        ids = star.of_known_products(self.order_items.select("order_id", "product_id"), self.products)
+        headers = star.order_headers(current_rows(self.orders, ORDERS))
+        return headers.join(ids.select("order_id").distinct(), "order_id", "left_semi")
+
+    def lines_with(self, headers: DataFrame, product_columns: DataFrame) -> DataFrame:
+        """:meth:`lines` under the given ``headers``, with the ``product_columns``. Both have one row per id."""
+        lines = lookup(star.of_known_products(self.order_items, self.products), product_columns, "product_id")
+        return self._with_current_lines(lines, headers, _with_headers)
+
+    def row_count(self) -> int:
+        """The number of loaded lines and orders, all versions included."""
+        return count_all([self.order_items, self.orders])
+
     def line_keys(self) -> DataFrame:
         """Only the keys of :meth:`lines`. All versions of a line share them, so no other column is read."""
         keys = star.of_known_products(self.order_items.select(*ORDER_ITEMS.keys), self.products)

@@ -6,7 +6,8 @@ is lost, and the member keeps its key when the row arrives.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.concurrency import run_concurrently
 from spokehouse.lakehouse import Namespace
+from spokehouse.marts import star
+from spokehouse.marts.raw_sales import RawSales
 from spokehouse.operators import running
-from spokehouse.operators.joins import lookup, union_all
+from spokehouse.operators.joins import broadcast_if_few, lookup, union_all
 from spokehouse.operators.merge import MergeRule
+from spokehouse.sizing import sized_for
 from spokehouse.storage.scratch import Scratch
 from spokehouse.storage.targets import Table
 from spokehouse.storage.upsert import upsert
@@ -28,6 +32,8 @@ BUSINESS_IDS = {
     "dim_products": "product_id",
     "dim_customers": "customer_id",
 }
+# The dimensions in which all lines of an order agree.
+_OF_ORDERS = ("dim_stores", "dim_staffs", "dim_customers")
 
 
 def fact_key(business_id: str) -> str:
@@ -35,24 +41,23 @@ def fact_key(business_id: str) -> str:
     return business_id.removesuffix("_id") + "_key"
 
 
-def load_keyed_star(gold: Namespace, dimensions: Mapping[str, DataFrame], sales: DataFrame) -> None:
+def load_keyed_star(gold: Namespace, dimensions: Mapping[str, DataFrame], sales: RawSales | DataFrame) -> None:
     """Merge the four ``dimensions`` into their stored tables, then replace ``fact_sales`` with their keys added.
 
     Members are never removed, and a run that is repeated, or taken up after a failure, changes no key.
+
+    Raw ``sales`` get their keys before lines and orders are joined: those of store, staff and customer once per order.
+    Finished fact rows can be given instead, but are shuffled whole for each dimension that is too large to broadcast.
     """
     gold.create()
     with Scratch(gold.spark) as scratch:
-        sales = scratch.stage(sales)
-        merges = {
-            name: partial(_merge_members, gold.table(name), dimensions[name], sales, business_id, scratch)
-            for name, business_id in BUSINESS_IDS.items()
-        }
-        run_concurrently(gold.spark, merges)
-        keyed = sales
-        for name, business_id in BUSINESS_IDS.items():
-            keys = gold.read(name).select(business_id, F.col(SURROGATE_KEY).alias(fact_key(business_id)))
-            keyed = lookup(keyed, keys, business_id)
-        gold.replace("fact_sales", keyed.select(*map(fact_key, BUSINESS_IDS.values()), *sales.columns))
+        if isinstance(sales, RawSales):
+            with sized_for(gold.spark, sales.row_count()):
+                _load_raw_sales(gold, dimensions, sales, scratch)
+        else:
+            sales = scratch.stage(sales)
+            _merge_dimensions(gold, dimensions, dict.fromkeys(BUSINESS_IDS, sales), scratch)
+            gold.replace("fact_sales", _with_keys(sales, gold, BUSINESS_IDS).select(*_fact_keys(), *sales.columns))
 
 
 def sales_by_member(gold: Namespace) -> DataFrame:
@@ -68,15 +73,54 @@ def sales_by_member(gold: Namespace) -> DataFrame:
     return union_all(map(of_dimension, BUSINESS_IDS, BUSINESS_IDS.values()))
 
 
+def _load_raw_sales(gold: Namespace, dimensions: Mapping[str, DataFrame], sales: RawSales, scratch: Scratch) -> None:
+    orders = scratch.stage(sales.sold_orders())
+    undescribed = sales.products.select("product_id").join(dimensions["dim_products"], "product_id", "left_anti")
+    named_by = {"dim_products": replace(sales, products=scratch.stage(undescribed)).line_keys()}
+    _merge_dimensions(gold, dimensions, named_by | dict.fromkeys(_OF_ORDERS, orders), scratch)
+    lines = sales.lines_with(_with_keys(orders, gold, _OF_ORDERS), _keys(gold, "dim_products"))
+    gold.replace("fact_sales", lines.select(*_fact_keys(), *star.FACT_SALES))
+
+
+def _fact_keys() -> list[str]:
+    return list(map(fact_key, BUSINESS_IDS.values()))
+
+
+def _keys(gold: Namespace, name: str) -> DataFrame:
+    business_id = BUSINESS_IDS[name]
+    return broadcast_if_few(gold.read(name).select(business_id, F.col(SURROGATE_KEY).alias(fact_key(business_id))))
+
+
+def _with_keys(rows: DataFrame, gold: Namespace, names: Iterable[str]) -> DataFrame:
+    for name in names:
+        rows = lookup(rows, _keys(gold, name), BUSINESS_IDS[name])
+    return rows
+
+
+def _merge_dimensions(
+    gold: Namespace, dimensions: Mapping[str, DataFrame], named_by: Mapping[str, DataFrame], scratch: Scratch
+) -> None:
+    merges = {
+        name: partial(_merge_members, gold.table(name), dimensions[name], named_by[name], business_id, scratch)
+        for name, business_id in BUSINESS_IDS.items()
+    }
+    run_concurrently(gold.spark, merges)
+
+
 def _merge_members(table: Table, described: DataFrame, sales: DataFrame, business_id: str, scratch: Scratch) -> None:
-    """Stored members get their latest attributes. New ones are numbered on from the greatest key, in order of id."""
+    """Stored members get their latest attributes. New ones are numbered on from the greatest key, in order of id.
+
+    Only the ids are sorted and numbered; the attributes join them afterwards.
+    """
     described = scratch.stage(described.where(F.isnotnull(business_id)).withColumn("is_placeholder", F.lit(False)))
     awaited = sales.select(business_id).dropna().distinct().join(described, business_id, "left_anti")
-    members, last_key = union_all([described, scratch.stage(awaited).withColumn("is_placeholder", F.lit(True))]), 0
+    members = union_all([described, scratch.stage(awaited).withColumn("is_placeholder", F.lit(True))])
+    new_ids, last_key = members.select(business_id), 0
     if table.exists():
         known = members.join(table.read(), business_id, "left_semi")
         stored = upsert(known, table, MergeRule([business_id], version=business_id, identity=[SURROGATE_KEY]))
-        members = members.join(stored, business_id, "left_anti")
+        new_ids = new_ids.join(stored, business_id, "left_anti")
         last_key = stored.agg(F.max(SURROGATE_KEY)).first()[0] or 0
-    numbered = running.ordered(members, [business_id]).with_preceding(earlier=running.total(F.lit(1))).rows
-    table.append(numbered.select((F.col("earlier") + last_key + 1).alias(SURROGATE_KEY), *members.columns))
+    numbered = running.ordered(new_ids, [business_id]).with_preceding(earlier=running.total(F.lit(1))).rows
+    keys = numbered.select(business_id, (F.col("earlier") + last_key + 1).alias(SURROGATE_KEY))
+    table.append(members.join(keys, business_id).select(SURROGATE_KEY, *members.columns))

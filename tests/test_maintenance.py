@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from spokehouse.cli import main
 from spokehouse.ingest.load import BronzeLoader, LoadOptions
 from spokehouse.maintenance.compaction import compact
+from spokehouse.marts import surrogates
 from spokehouse.marts.queries import star_surrogate_keys
+from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.landing import LandingArea
 from spokehouse.storage.partitioning import by_value
 from spokehouse.storage.targets import Table
@@ -102,3 +104,18 @@ def test_members_keep_their_generated_keys(spark, data_dir):
     distinct = (["business_id"], ["surrogate_key"], ["business_id", "surrogate_key"])
     *counts, least = members.agg(*(F.count_distinct("dimension", *c) for c in distinct), F.min("surrogate_key")).first()
     assert len(set(counts)) == 1 and least == 1
+
+
+def test_the_keys_of_store_staff_and_customer_are_looked_up_once_per_order(spark, edge_dir, monkeypatch, configure):
+    def counting(rows, keys, on, lookup=surrogates.lookup):
+        looked_up[on] = rows.count()
+        return lookup(rows, keys, on)
+
+    looked_up = {}
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("spokehouse.operators.joins.MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(surrogates, "lookup", counting)
+    members = star_surrogate_keys(spark, edge_dir, runs_as_of=(None,))
+    assert_matches_sql(members.drop("run_no", "surrogate_key"), "FROM ${star_members}", edge_dir)
+    orders = Dataset(spark, edge_dir).sales().per_order().count()
+    assert looked_up == dict.fromkeys(["store_id", "staff_id", "customer_id"], orders)
