@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.reports import customers, estimates, inventory, prices, quality, sales, staff
+from spokehouse.sizing import sized_for
 from spokehouse.sources.dataset import Dataset
+from spokehouse.storage.scratch import stage
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +25,9 @@ def category_brand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, gross and net revenue by category and brand, with subtotals and a grand total."""
     data = Dataset(spark, data_dir)
     lines, products = data.sales().lines_of_any_product("order_id"), data.current("products", "category_id", "brand_id")
-    return sales.revenue_by_category_and_brand(lines, products, data.current("brands"), data.current("categories"))
+    totals = sales.revenue_by_category_and_brand(lines, products, data.current("brands"), data.current("categories"))
+    with sized_for(spark, data.sales().row_count()):
+        return stage(totals)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
 """More rows get more tasks, not larger ones, and the session is left as it was."""
 
+import uuid
+
 import pytest
 
 from spokehouse import sizing
+from spokehouse.catalogue import QUERIES
+from spokehouse.sql_specs import sql_spec
+from tests.comparison import assert_matches_sql, run_sql
 
 SCAN_BYTES, CODEC = "spark.sql.files.maxPartitionBytes", "spark.sql.parquet.compression.codec"
 
@@ -21,3 +26,23 @@ def test_a_session_keeps_its_finer_tasks_and_its_codec(spark, configure):
     configure({sizing.SHUFFLE_TASKS: "900", SCAN_BYTES: "1MB", CODEC: "snappy"})
     with sizing.sized_for(spark, 500 * sizing.ROWS_PER_TASK):
         assert [*map(spark.conf.get, (sizing.SHUFFLE_TASKS, SCAN_BYTES, CODEC))] == ["900", "1048576", "snappy"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_brand_rollup",
+    ],
+)
+def test_the_number_of_tasks_follows_the_order_lines(spark, edge_dir, configure, monkeypatch, name):
+    tasks, group, context = 16, uuid.uuid4().hex, spark.sparkContext
+    configure({sizing.SHUFFLE_TASKS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", len(run_sql("FROM raw_order_items", edge_dir)) // tasks)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert_matches_sql(QUERIES[name](spark, edge_dir), sql_spec(name), edge_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(status.getStageInfo, stages) if info) >= tasks
