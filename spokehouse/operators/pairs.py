@@ -27,6 +27,14 @@ def size_histogram(contents: DataFrame) -> dict[int, int]:
     return dict(_sizes(contents).groupBy("size").count().collect())
 
 
+def pair_workload(histogram: Mapping[int, int], block_items: int = BLOCK_ITEMS) -> int:
+    """About how many pairs are listed for a :func:`size_histogram`, to choose the number of tasks by.
+
+    It is exact for small baskets. What a large one lists depends on its overlaps, so it counts one block per item.
+    """
+    return sum(baskets * size * (min(size, block_items) - 1) // 2 for size, baskets in histogram.items())
+
+
 def repeated_pairs(
     contents: DataFrame, block_items: int = BLOCK_ITEMS, histogram: Mapping[int, int] | None = None
 ) -> DataFrame:

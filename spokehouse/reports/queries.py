@@ -54,7 +54,9 @@ def shipping_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share orders, and how much more often than by chance."""
-    return sales.product_affinities(Dataset(spark, data_dir).sales().line_keys())
+    sold = Dataset(spark, data_dir).sales()
+    with sized_for(spark, sold.row_count()):
+        return sales.product_affinities(sold.line_keys())
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from spokehouse.functions.money import comparable_amount, sum_or_zero
 from spokehouse.marts import kpis, star
 from spokehouse.operators import running
 from spokehouse.operators.joins import lookup, union_all
-from spokehouse.operators.pairs import repeated_pairs, size_histogram
+from spokehouse.operators.pairs import pair_workload, repeated_pairs, size_histogram
+from spokehouse.sizing import sized_for
 from spokehouse.storage.scratch import stage
 
 
@@ -157,9 +158,10 @@ def product_affinities(lines: DataFrame) -> DataFrame:
     """The product pairs that share at least two orders, and their ``lift``: how much more often than by chance."""
     contents = stage(lines.select("order_id", "product_id").distinct().toDF("basket", "item"))
     order_sizes = size_histogram(contents)
-    pairs = repeated_pairs(contents, histogram=order_sizes).toDF("product_a", "product_b", "pair_orders")
-    popularity = contents.groupBy("item").count()
-    for side in ("a", "b"):
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    lift = F.col("pair_orders") / F.col("orders_a") * sum(order_sizes.values()) / F.col("orders_b")
-    return pairs.select("product_a", "product_b", "pair_orders", lift.alias("lift"))
+    with sized_for(lines.sparkSession, pair_workload(order_sizes)):
+        pairs = repeated_pairs(contents, histogram=order_sizes).toDF("product_a", "product_b", "pair_orders")
+        popularity = contents.groupBy("item").count()
+        for side in ("a", "b"):
+            pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        lift = F.col("pair_orders") / F.col("orders_a") * sum(order_sizes.values()) / F.col("orders_b")
+        return stage(pairs.select("product_a", "product_b", "pair_orders", lift.alias("lift")))
