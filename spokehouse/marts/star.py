@@ -80,7 +80,8 @@ def order_headers(orders: DataFrame) -> DataFrame:
 
 def sales_lines(order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The order lines whose order and product are known, with all their own columns, amounts and order header."""
-    return lookup(priced_lines(order_items, products), order_headers(orders), "order_id", "inner")
+    # The amounts come last, so that they go through no shuffle.
+    return with_amounts(lookup(of_known_products(order_items, products), order_headers(orders), "order_id", "inner"))
 
 
 def order_amounts(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from spokehouse.entities import ENTITIES
 from spokehouse.ingest.load import LoadOptions, load_landing_area, read_records
 from spokehouse.lakehouse import Lakehouse
 from spokehouse.marts import kpis, star
+from spokehouse.sizing import count_all, sized_for
 
 KPI_KEYS = {"kpi_daily_revenue": "order_date", "kpi_top_products": "product_id", "customer_ltv": "customer_id"}
 
@@ -34,10 +35,10 @@ def build_silver(house: Lakehouse, run_at: datetime | None = None) -> dict[str,
     """Replace the silver table of every entity by its cleaned bronze rows, and return the tables by name."""
     run_at = run_at or datetime.now(timezone.utc)
     house.bronze.create()
-    cleaned = {
-        name: clean(read_records(house.bronze, name), entity, processed_at=run_at) for name, entity in ENTITIES.items()
-    }
-    return house.silver.replace_tables(cleaned)
+    raw = {name: read_records(house.bronze, name) for name in ENTITIES}
+    cleaned = {name: clean(raw[name], entity, processed_at=run_at) for name, entity in ENTITIES.items()}
+    with sized_for(house.silver.spark, count_all(raw.values())):
+        return house.silver.replace_tables(cleaned)
 
 
 def build_gold(house: Lakehouse, run_at: datetime | None = None) -> dict[str, DataFrame]:
@@ -46,8 +47,9 @@ def build_gold(house: Lakehouse, run_at: datetime | None = None) -> dict[str, Da
     The KPIs read the stored sales fact, so its joins run once.
     """
     silver = read_silver(house)
-    star_schema = house.gold.replace_tables(star_tables(silver, run_at))
-    return star_schema | house.gold.replace_tables(kpi_tables(star_schema["fact_sales"], silver))
+    with sized_for(house.gold.spark, count_all(silver.values())):
+        star_schema = house.gold.replace_tables(star_tables(silver, run_at))
+        return star_schema | house.gold.replace_tables(kpi_tables(star_schema["fact_sales"], silver))
 
 
 def read_silver(house: Lakehouse) -> dict[str, DataFrame]:
@@ -58,7 +60,9 @@ def read_silver(house: Lakehouse) -> dict[str, DataFrame]:
 
 def star_tables(silver: Mapping[str, DataFrame], run_at: datetime | None = None) -> dict[str, DataFrame]:
     """The rows of the two facts and four dimensions."""
-    sales = star.sales_fact(star.sales_lines(silver["order_items"], silver["orders"], silver["products"]))
+    # A merge join leaves the lines of an order side by side, so they compress well and the KPIs sum them in place.
+    orders = silver["orders"].hint("merge")
+    sales = star.sales_fact(star.sales_lines(silver["order_items"], orders, silver["products"]))
     return {"fact_sales": sales} | describing_tables(silver, run_at)
 
 
