@@ -47,12 +47,28 @@ class Rollup:
             sales: The sales as they are now, of at least the ranges of those orders.
             more_keys: Keys whose rows are to be computed again although their sales did not change.
         """
-        changed, sales = (rows.withColumn(ORDER_RANGE, self.ranges.value()) for rows in (changed, sales))
         with Scratch(self.gold.spark) as scratch:
-            concerned = scratch.stage(changed.select(self.key, ORDER_RANGE).distinct())
-            fresh = kpis.partial_totals(within(sales, concerned), self.key, ORDER_RANGE)
-            replace_rows(self.partials, concerned, scratch.stage(fresh))
-            keys = concerned.select(self.key)
-            keys = keys if more_keys is None else keys.unionByName(more_keys.select(self.key))
-            totals = self.finish(read_matching(self.partials, keys, [self.key]))
-            replace_rows(self.gold.table(self.name), keys, scratch.stage(totals))
+            concerned = scratch.stage(self._ranged(changed).select(self.key, ORDER_RANGE).distinct())
+            fresh = kpis.partial_totals(within(self._ranged(sales), concerned), self.key, ORDER_RANGE)
+            self._store(concerned, scratch.stage(fresh), more_keys, scratch)
+
+    def refresh_ranges(self, replaced: DataFrame, sales: DataFrame, more_keys: DataFrame | None = None) -> None:
+        """:meth:`refresh` for whole ranges of orders, in which ``sales`` have taken the place of the ``replaced`` ones.
+
+        All of those sales count, so they are read once and never matched with a list of their own keys.
+        """
+        group = self.key, ORDER_RANGE
+        with Scratch(self.gold.spark) as scratch:
+            fresh = scratch.stage(kpis.partial_totals(self._ranged(sales), *group))
+            concerned = self._ranged(replaced).select(*group).union(fresh.select(*group))
+            self._store(scratch.stage(concerned.distinct()), fresh, more_keys, scratch)
+
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(ORDER_RANGE, self.ranges.value())
+
+    def _store(self, concerned: DataFrame, fresh: DataFrame, more_keys: DataFrame | None, scratch: Scratch) -> None:
+        replace_rows(self.partials, concerned, fresh)
+        keys = concerned.select(self.key)
+        keys = keys if more_keys is None else keys.unionByName(more_keys.select(self.key))
+        totals = self.finish(read_matching(self.partials, keys, [self.key]))
+        replace_rows(self.gold.table(self.name), keys, scratch.stage(totals))

@@ -126,14 +126,13 @@ def _update_sales(house: Lakehouse, pending: Pending) -> None:
     sales = star.sales_fact(star.sales_lines(lines, orders.read(outdated), products.read()))
     replaced.append((fact.read(outdated) if fact.exists() else sales.limit(0)).select(*_SALE_KEYS))
     fact.replace_partitions(sales, outdated)
-    sales = fact.read(outdated)
-    _update_kpis(house, replaced.read().unionByName(sales.select(*_SALE_KEYS)), sales, pending["customers"])
+    _update_kpis(house, replaced.read(), fact.read(outdated), pending["customers"])
     replaced.replace(replaced.read().limit(0))
     unknown = lookup(lines.select("order_id", "product_id").dropna(), products.read(), "product_id", "left_anti")
     waiting.replace_partitions(unknown, outdated)
 
 
-def _update_kpis(house: Lakehouse, changed: DataFrame, sales: DataFrame, customer_partitions: set | None) -> None:
+def _update_kpis(house: Lakehouse, replaced: DataFrame, sales: DataFrame, customer_partitions: set | None) -> None:
     customers, ranges = house.silver.table("customers"), house.gold.table("fact_sales").partitioning
 
     def described_value(partials: DataFrame) -> DataFrame:
@@ -145,7 +144,7 @@ def _update_kpis(house: Lakehouse, changed: DataFrame, sales: DataFrame, custome
     value = Rollup(house.gold, "customer_ltv", "customer_id", ranges, described_value)
     side_by_side(
         house.gold.spark,
-        lambda: days.refresh(changed, sales),
-        lambda: products.refresh(changed, sales),
-        lambda: value.refresh(changed, sales, more_keys=customers.read(customer_partitions)),
+        lambda: days.refresh_ranges(replaced, sales),
+        lambda: products.refresh_ranges(replaced, sales),
+        lambda: value.refresh_ranges(replaced, sales, more_keys=customers.read(customer_partitions)),
     )

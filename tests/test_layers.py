@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.changes.rollups import Rollup
 from spokehouse.concurrency import JobsFailed
+from spokehouse.marts import kpis
 from spokehouse.plans.layers import build_gold, build_silver
 from spokehouse.plans.merging import merge_layers
 from spokehouse.plans.reconciliation import compare, reconcile
@@ -95,3 +97,16 @@ def test_comparison_ties_each_value_to_its_key_and_column(frame, summed_by):
     assert not agrees((1, 5, None, 10.0), right[1])
     assert not agrees((1, None, 5, None), right[1])
     assert not agrees((1, None, 5, float("nan")), right[1])
+
+
+def test_replaced_ranges_are_summed_without_a_join_and_lose_their_old_keys(house, frame, monkeypatch):
+    def sales(*rows):
+        return frame(rows, "order_id long, order_date date, net_amount double")
+
+    may, june, july = (date(2024, month, 1) for month in (5, 6, 7))
+    monkeypatch.setattr("spokehouse.changes.rollups.within", lambda *_: pytest.fail("sales joined to their own keys"))
+    days = Rollup(house.gold.create(), "revenue", "order_date", house.gold.layouts["fact_sales"], kpis.daily_revenue)
+    old = [(SECOND_RANGE, may, 2.0), (SECOND_RANGE + 1, june, 4.0)]
+    days.refresh_ranges(sales(), sales((1, may, 1.0), *old))
+    days.refresh_ranges(sales(*old), sales((SECOND_RANGE, july, 8.0), (SECOND_RANGE + 1, None, 16.0)))
+    assert_same_rows(house.gold.read("revenue"), [(may, 1.0), (july, 8.0), (None, 16.0)])
