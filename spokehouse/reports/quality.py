@@ -15,6 +15,8 @@ from spokehouse.functions.money import sum_or_zero
 from spokehouse.functions.text import email_domain
 from spokehouse.operators import running
 from spokehouse.operators.joins import union_all
+from spokehouse.sizing import count_all, sized_for
+from spokehouse.storage.scratch import stage
 
 # Gives the raw rows of an entity by its name, as ``Dataset.raw`` and ``Namespace.read`` do.
 Tables = Callable[[str], DataFrame]
@@ -44,7 +46,7 @@ def duplicate_keys(raw: Tables) -> DataFrame:
         .agg(*sums, F.max_by("versions", INGESTED_AT).alias("latest_versions"))
     )
     rows, distinct_rows, distinct_keys = sum_or_zero("rows"), sum_or_zero("versions"), F.count("rows")
-    return _grouped_by_all(keys, "entity", list(ENTITIES)).agg(
+    report = _grouped_by_all(keys, "entity", list(ENTITIES)).agg(
         rows.alias("raw_count"),
         distinct_keys.alias("key_count"),
         (rows - distinct_rows).alias("copy_count"),
@@ -52,6 +54,8 @@ def duplicate_keys(raw: Tables) -> DataFrame:
         sum_or_zero("null_key_rows").alias("null_key_count"),
         F.count_if(F.col("latest_versions") > 1).alias("tied_key_count"),
     )
+    with sized_for(report.sparkSession, count_all(map(raw, ENTITIES))):
+        return stage(report)
 
 
 def _distinct_versions(raw: DataFrame, entity: str) -> DataFrame:

@@ -34,6 +34,7 @@ def test_a_session_keeps_its_finer_tasks_and_its_codec(spark, configure):
         "category_brand_rollup",
         "products_bought_together",
         "gold_layer_build",
+        "duplicate_key_report",
     ],
 )
 def test_the_number_of_tasks_follows_the_order_lines(spark, edge_dir, configure, monkeypatch, name):
